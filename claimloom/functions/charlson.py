@@ -6,6 +6,7 @@ which Spark pre-aggregates in fixed space however many diagnoses one person has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -20,10 +21,14 @@ class Condition(NamedTuple):
     codes: str
 
     @property
-    def ranges(self) -> list[tuple[str, str]]:
-        """The lowest and highest prefix of each entry in ``codes``."""
-        bounds = (entry.split("-") for entry in self.codes.split())
-        return [(ends[0], ends[-1]) for ends in bounds]
+    def prefixes(self) -> Iterator[str]:
+        """Every prefix that ``codes`` stands for."""
+        for entry in self.codes.split():
+            first, _, last = entry.partition("-")
+            yield first
+            while first < last:
+                first = f"{int(first) + 1:0{len(first)}}"
+                yield first
 
 
 # The ICD-9-CM coding of Quan et al. (2005), without decimal points, and Charlson's own weights.

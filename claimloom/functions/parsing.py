@@ -37,6 +37,15 @@ def parse_date(name: str) -> Column:
     return F.expr(f"case when {text} rlike {_EIGHT_DIGITS} then {day} end")
 
 
+def parse_service_date(name: str) -> Column:
+    """``parse_date`` for the one date of a table that most jobs filter on.
+
+    Catalyst copies an expression into every filter that it pushes past it, so a date range would
+    parse the text four times. A generator of one element is a point that filters do not pass.
+    """
+    return F.explode(F.array(parse_date(name)))
+
+
 def parse_number(name: str) -> Column:
     """An ASCII decimal with optional sign, fraction and exponent, as a double."""
     text = quoted(name)

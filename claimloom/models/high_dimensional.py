@@ -70,15 +70,15 @@ def estimate_effect(
     codes: DataFrame,
     day: int = 365,
     n_covariates: int = 300,
-    penalty: float = 25.0,
+    penalty: float = 4.0,
 ) -> DataFrame:
     """The risk ratio of admission by ``day`` under three models of treatment.
 
     ``crude`` adjusts for nothing, ``investigator`` for the six baseline covariates, and
     ``high_dimensional`` for those and the selected codes. ``mean_code_smd`` and ``max_code_smd``
     show how well each balances the selected codes. The ridge ``penalty`` is a prior belief that
-    one code seldom changes the odds of treatment by half; it keeps the weights of a small cohort
-    steady and fades as the cohort grows.
+    one code seldom triples the odds of treatment; it keeps the weights of a small cohort steady and
+    fades as the cohort grows.
     """
     investigated, (held, n_selected) = run_together(
         members.sparkSession,

@@ -27,16 +27,15 @@ from claimloom.sources.scratch import materialize
 MONTH_DAYS = 30
 
 _HEALTH = ["(age_at_index - 75) / 10", "female", "ln(1 + charlson_index)", "ln(1 + visit_days)"]
-# Most people start in the first two months, and health bears differently on starting and stopping.
+# Health bears differently on starting and on stopping.
 _TREATMENT_TERMS = [
+    "ln(usually_treated / (1 - usually_treated))",
     "was_treated",
-    "month = 1",
-    "month = 2",
-    "month / 12",
     *_HEALTH,
     "if(was_treated, ln(1 + charlson_index), 0)",
+    "if(was_treated, ln(1 + visit_days), 0)",
 ]
-_CENSORING_TERMS = ["treated", "month / 12", *_HEALTH]
+_CENSORING_TERMS = ["ln(usually_censored / (1 - usually_censored))", "treated", *_HEALTH]
 _OUTCOME_TERMS = ["treated", "earlier_months_treated / 12", "month / 12", "pow(month / 12, 2)"]
 
 _IN_ORDER = "over (partition by bene_id order by month)"
@@ -108,26 +107,25 @@ def weighted_months(months: DataFrame) -> DataFrame:
         ),
         "person-months",
     )
+    shares = months.groupBy("month", "was_treated").agg(
+        F.expr("(count_if(treated) + 0.5D) / (count(*) + 1) as usually_treated"),
+        F.expr("(count_if(censored) + 0.5D) / (count(*) + 1) as usually_censored"),
+    )
+    months = months.join(F.broadcast(shares), ["month", "was_treated"])
     treatment, censoring = run_together(
         months.sparkSession,
         lambda: _fit(months, _TREATMENT_TERMS, "treated"),
         lambda: _fit(months, _CENSORING_TERMS, "censored"),
     )
-    history = ["month", "was_treated", "treated"]
-    shares = (
-        months.groupBy(*history)
-        .agg(F.count("*").alias("n"), F.expr("count_if(not censored) as n_kept"))
-        .selectExpr(*history, "n_kept / sum(n) over (partition by month, was_treated) as usual")
+    factor = F.expr(
+        "if(treated, usually_treated / p_treated, (1 - usually_treated) / (1 - p_treated))"
+        " * (1 - usually_censored) / (1 - p_censored)"
     )
-    to_be_treated = treatment.probability()
-    as_received = F.when(F.col("treated"), to_be_treated).otherwise(1 - to_be_treated)
-    factor = F.col("usual") / (as_received * (1 - censoring.probability()))
     so_far = Window.partitionBy("bene_id").orderBy("month")
     return (
         months.where("not censored")
-        .join(F.broadcast(shares), history)
+        .withColumns({"p_treated": treatment.probability(), "p_censored": censoring.probability()})
         .withColumn("weight", F.product(factor).over(so_far))
-        .drop("usual")
     )
 
 

@@ -6,14 +6,13 @@ import math
 from fractions import Fraction
 
 import numpy as np
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.charlson import CONDITION_NAMES
 from claimloom.functions.codes import code_category
+from claimloom.models.itemsets import frequent_sets
 from claimloom.operators.comorbidity import condition_events
-from claimloom.operators.skew import join_lookup
 from claimloom.sources.frames import constant_table
 from claimloom.sources.scratch import materialize
 
@@ -23,38 +22,17 @@ _MAX_SWEEPS = 500
 def frequent_category_sets(
     diagnoses: DataFrame, min_share: float = 0.02, min_people: int = 10
 ) -> DataFrame:
-    """Every set of diagnosis categories that enough people have in full, of any size.
-
-    Categories that are rare on their own are dropped before each person's basket is gathered, which
-    bounds the basket of a catch-all id. FP-growth then finds the sets without listing candidates.
-    """
+    """Every set of diagnosis categories, of any size, that enough people have in full."""
     usable = diagnoses.where("bene_id is not null and dx_dt is not null")
-    held = usable.select("bene_id", code_category("icd9").alias("category")).distinct()
-    held = materialize(held, "person-categories")
-    n_people = held.select("bene_id").distinct().count()
+    held = usable.select(F.col("bene_id").alias("owner"), code_category("icd9").alias("item"))
+    held = materialize(held.distinct(), "person-categories")
+    n_people = held.select("owner").distinct().count()
     needed = max(math.ceil(Fraction(str(min_share)) * n_people), min_people, 1)
-    common = held.groupBy("category").count().where(f"count >= {needed}")
-    baskets = (
-        join_lookup(held, common, "category", "left_semi")
-        .groupBy("bene_id")
-        .agg(F.collect_list("category").alias("items"))
-    )
-    baskets = materialize(baskets.select("items"), "baskets")
-    n_baskets = baskets.count()
-    if n_baskets:
-        # Half a person less, so that FP-growth's own upward rounding gives back `needed`.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / n_baskets,
-            numPartitions=diagnoses.sparkSession.sparkContext.defaultParallelism,
-        )
-        found = miner.fit(baskets).freqItemsets
-    else:
-        found = baskets.selectExpr("items", "0L as freq")
-    return found.selectExpr(
-        "array_join(sort_array(items), '|') as categories",
+    return frequent_sets(held, needed).selectExpr(
+        "array_join(items, '|') as categories",
         "size(items) as set_size",
-        "freq as n_people",
-        f"try_divide(freq, {n_people}) as support",
+        "n_owners as n_people",
+        f"try_divide(n_owners, {n_people}) as support",
     )
 
 

@@ -17,6 +17,15 @@ from claimloom.sources.scratch import materialize
 _PERSON_YEAR = ["bene_id", "year"]
 _MONTH_COUNTS = ("part_a_months", "part_b_months", "part_d_months", "hmo_months")
 
+# The number of services in a year at which a person's own spending counts as much as the model.
+HALF_CREDIBLE = 1000
+
+
+def _spending(amount: str) -> str:
+    """SQL for an amount that is neither negative nor infinite."""
+    return f"least(greatest({amount}, 0), 1e15)"
+
+
 # Model inputs over the columns of ``yearly_features``. Each is finite whatever was delivered.
 FEATURES = (
     "if(age between 0 and 110, (age - 75) / 10, 0)",
@@ -27,13 +36,13 @@ FEATURES = (
     *(f"coalesce(conditions, 0) & {BITS[name]} != 0" for name in CONDITION_NAMES),
     *(f"ln(1 + {count})" for count in ("charlson_index", "n_inpatient", "n_outpatient", "n_fills")),
     *(
-        f"ln(1 + least(greatest({amount}, 0), 1e9) / 100)"
+        f"ln(1 + {_spending(amount)} / 100)"
         for amount in ("inpatient_paid", "outpatient_paid", "drug_cost")
     ),
 )
 
 
-def yearly_features(staged: StagedClaims) -> DataFrame:
+def yearly_features(staged: StagedClaims, drop_copies: bool = True) -> DataFrame:
     """What is known about each person at the end of each year on file, from that year alone."""
     summaries = staged.beneficiaries.groupBy(*_PERSON_YEAR).agg(
         F.expr("year - year(min(birth_dt)) as age"),
@@ -42,7 +51,7 @@ def yearly_features(staged: StagedClaims) -> DataFrame:
         *[F.expr(f"max({name}) as {name}") for name in (*_MONTH_COUNTS, *CHRONIC_FLAGS)],
     )
     return (
-        yearly_cost_and_use(staged)
+        yearly_cost_and_use(staged, drop_copies)
         .join(summaries, _PERSON_YEAR)
         .join(yearly_conditions(staged.diagnoses), _PERSON_YEAR, "left")
         .withColumn("charlson_index", charlson_score("conditions"))
@@ -71,20 +80,24 @@ def next_year_cost(features: DataFrame, year: int = 2009) -> DataFrame:
     """Predicted and actual spending in the year after ``year``, for people on file in both.
 
     Spending is zero for many and huge for a few, which a Tweedie model with a log link allows for.
-    Net refunds count as no spending in training.
+    Net refunds count as no spending in training. The prediction is then blended with the person's
+    own spending, which earns more credibility the more services it rests on. That hardly moves an
+    ordinary person, but it keeps a catch-all id, far outside the model's range, at its true level.
     """
     following = features.selectExpr("bene_id", "year - 1 as year", "total_amount as actual_amount")
     labelled = features.join(following, _PERSON_YEAR).selectExpr(
-        "*", "least(greatest(actual_amount, 0), 1e9) / 1000 as label"
+        "*", f"{_spending('actual_amount')} / 1000 as label"
     )
     regression = GeneralizedLinearRegression(
         family="tweedie", variancePower=1.5, linkPower=0, regParam=0.01
     )
+    credibility = f"(1 - {HALF_CREDIBLE} / ({HALF_CREDIBLE} + n_inpatient + n_outpatient + n_fills))"
+    own = _spending("total_amount")
     return _fit_and_predict(regression, labelled, year).selectExpr(
         "bene_id",
         "total_amount as prior_amount",
         "actual_amount",
-        "1000 * prediction as predicted_amount",
+        f"{credibility} * {own} + (1 - {credibility}) * 1000 * prediction as predicted_amount",
     )
 
 

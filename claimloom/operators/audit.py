@@ -7,11 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.parsing import parse_count, parse_date, parse_number, quoted
+from claimloom.functions.parsing import (
+    parse_count,
+    parse_date,
+    parse_number,
+    parse_service_date,
+    quoted,
+)
 from claimloom.operators.rules import RowRule
 from claimloom.operators.staging import Field, stage
 from claimloom.sources.frames import constant_table, union_by_name
 
+_CAN_FAIL = (parse_date, parse_service_date, parse_number, parse_count)
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows``, ``n_filled``, ``n_distinct`` and ``n_chars`` of each column of text tables."""
@@ -43,7 +51,7 @@ def parse_failures(tables: Mapping[str, tuple[DataFrame, Sequence[Field]]]) -> D
     columns: list[tuple[str, str]] = []
     cells = []
     for table, (raw, fields) in tables.items():
-        typed = [f for f in fields if f.parse in (parse_date, parse_number, parse_count)]
+        typed = [f for f in fields if f.parse in _CAN_FAIL]
         triples = [
             f"{len(columns) + n}, {f.name} is not null, nullif({f.source}, '')"
             for n, f in enumerate(typed)

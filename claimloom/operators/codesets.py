@@ -15,6 +15,11 @@ from claimloom.sources.frames import constant_table
 
 MAX_BROADCAST_PREFIXES = 200_000
 
+# Looking a code up by its three-character category alone is the fastest way, as long as a category
+# has no more than about this many prefixes.
+_CATEGORY_LENGTH = 3
+_PREFIXES_PER_CATEGORY = 16
+
 
 @dataclass(frozen=True)
 class CodeSet:
@@ -34,15 +39,22 @@ class CodeSet:
     @classmethod
     def from_table(cls, prefixes: DataFrame) -> CodeSet:
         """Measure a prefix table of unknown size; runs one job over it."""
-        n_rows, lengths = prefixes.selectExpr("count(*)", "collect_set(length(prefix))").first()
-        return cls(prefixes, tuple(sorted(lengths)) or (0,), n_rows <= MAX_BROADCAST_PREFIXES)
+        n_rows, n_categories, lengths = prefixes.selectExpr(
+            "count(*)",
+            f"approx_count_distinct(left(prefix, {_CATEGORY_LENGTH}), 0.1)",
+            "collect_set(length(prefix))",
+        ).first()
+        if n_rows <= _PREFIXES_PER_CATEGORY * n_categories:
+            lengths = {min(length, _CATEGORY_LENGTH) for length in lengths} or {_CATEGORY_LENGTH}
+        return cls(prefixes, tuple(sorted(lengths)), n_rows <= MAX_BROADCAST_PREFIXES)
 
 
-def range_prefixes(ranges: DataFrame, spread: bool = True) -> DataFrame:
-    """Replace each row's ``code_lo`` and ``code_hi`` by one row per ``prefix`` between them.
+def expand_code_ranges(ranges: DataFrame) -> DataFrame:
+    """The distinct prefixes of each ``condition_name``, with ``n_ranges``, the ranges giving each.
 
-    Equal ends are a single prefix of any form. Two ends of ASCII digits give every integer between
-    them, zero-padded to the width of the lower one. Inverted and other ranges give nothing.
+    Equal ``code_lo`` and ``code_hi`` are a single prefix of any form. Two ends of ASCII digits give
+    every integer between them, zero-padded to the width of the lower one. Inverted and other ranges
+    give nothing. A very wide range is expanded by many tasks.
     """
     low, high = "cast(code_lo as decimal(38))", "cast(code_hi as decimal(38))"
     sized = ranges.selectExpr(
@@ -54,30 +66,23 @@ def range_prefixes(ranges: DataFrame, spread: bool = True) -> DataFrame:
     digits = f"string({low} + _offset)"
     padded = f"lpad({digits}, greatest(length(code_lo), length({digits})), '0')"
     return (
-        explode_range(sized, "_size", "_offset", spread)
-        .selectExpr("*", f"if(code_lo = code_hi, code_lo, {padded}) as prefix")
-        .drop("code_lo", "code_hi", "_size", "_offset")
+        explode_range(sized, "_size", "_offset", spread=True)
+        .groupBy("condition_name", F.expr(f"if(code_lo = code_hi, code_lo, {padded}) as prefix"))
+        .agg(F.count("*").alias("n_ranges"))
     )
 
 
-def expand_code_ranges(ranges: DataFrame) -> DataFrame:
-    """The distinct prefixes of each ``condition_name``, with the number of ranges giving each."""
-    prefixes = range_prefixes(ranges.select("condition_name", "code_lo", "code_hi"))
-    return prefixes.groupBy("condition_name", "prefix").agg(F.count("*").alias("n_ranges"))
-
-
 def condition_code_set(spark: SparkSession, with_depression: bool = False) -> CodeSet:
     """The Charlson prefixes with ``condition``, ``weight`` and the condition's mask ``bit``."""
     conditions = list(CONDITIONS)
     if with_depression:
         conditions.append(Condition(DEPRESSION, 0, " ".join(DEPRESSION_PREFIXES)))
-    ranges = constant_table(
+    prefixes = constant_table(
         spark,
-        [(c.name, c.weight, BITS[c.name], *ends) for c in conditions for ends in c.ranges],
-        "condition string, weight bigint, bit int, code_lo string, code_hi string",
+        [(c.name, c.weight, BITS[c.name], prefix) for c in conditions for prefix in c.prefixes],
+        "condition string, weight bigint, bit int, prefix string",
     )
-    # Few prefixes share a three-character category, so one lookup per code is enough.
-    return CodeSet(range_prefixes(ranges, spread=False), stem_lengths=(3,), small=True)
+    return CodeSet(prefixes, (_CATEGORY_LENGTH,), small=True)
 
 
 def charlson_codes(spark: SparkSession) -> DataFrame:

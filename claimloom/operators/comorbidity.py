@@ -92,6 +92,12 @@ def with_scores(frame: DataFrame) -> DataFrame:
     return frame.withColumns(scores).drop("conditions")
 
 
+def baseline_scores(members: DataFrame, diagnoses: DataFrame, days: int = 365) -> DataFrame:
+    """The ``charlson_index`` of ``baseline_conditions`` in one shuffle, without listing them."""
+    in_baseline = lookback_events(members, condition_events(diagnoses), days)
+    return with_scores(in_baseline.groupBy("bene_id").agg(F.bit_or("bit").alias("conditions")))
+
+
 def yearly_scores(beneficiaries: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The Charlson score of every person on file from each calendar year's own diagnoses."""
     found = yearly_conditions(diagnoses)

@@ -134,7 +134,7 @@ def polypharmacy(fills: DataFrame, first_year: int = 2008, last_year: int = 2010
     starts and lowers it where it ends, and a running sum gives the load between those changes.
     """
     changes = (
-        merge_intervals(fills, ["bene_id", "ingredient"])
+        merge_intervals(fills, ["bene_id", "ingredient"], cluster_by="bene_id")
         .selectExpr("bene_id", "stack(2, start_dt, 1, date_add(end_dt, 1), -1) as (day, change)")
         .groupBy("bene_id", "day")
         .agg(F.sum("change").alias("change"))
@@ -175,9 +175,8 @@ def exposure_intervals(
         "bene_id", "index_dt", "days_followed", "outcome = 'admitted' as ends_admitted"
     )
     member = followed.columns
-    eras = merge_intervals(
-        join_lookup(fills, followed, "bene_id"), [*member, "ingredient"], max_gap
-    )
+    theirs = join_lookup(fills, followed, "bene_id")
+    eras = merge_intervals(theirs, [*member, "ingredient"], max_gap, cluster_by="bene_id")
     switches = eras.where("end_dt > index_dt").selectExpr(
         *member,
         "stack(2, greatest(datediff(start_dt, index_dt), 1), 1, datediff(end_dt, index_dt) + 1, -1)"

@@ -8,31 +8,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_runs(intervals: DataFrame, keys: Sequence[str], max_gap: int = 0) -> DataFrame:
+def number_runs(
+    intervals: DataFrame, keys: Sequence[str], max_gap: int = 0, cluster_by: str | None = None
+) -> DataFrame:
     """Assign each key's start days to runs that bridge at most ``max_gap`` uncovered days.
 
     Returns one row per key and ``start_dt``, with the latest ``end_dt``, ``n_intervals``, the
     ``run`` number and ``new_days``, the days that no earlier interval covers. Intervals with the
     same start are combined first, so the window sees at most one row per key and calendar day.
+    ``cluster_by`` names one of the keys to shuffle on, if later steps group by it alone.
     """
     in_order = Window.partitionBy(*keys).orderBy("start_dt")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.expr(f"_reach is null or datediff(start_dt, _reach) > {max_gap + 1}")
     new_days = F.expr("greatest(datediff(end_dt, greatest(date_sub(start_dt, 1), _reach)), 0)")
+    starts = intervals.groupBy(*keys, "start_dt").agg(
+        F.max("end_dt").alias("end_dt"), F.count("*").alias("n_intervals")
+    )
     return (
-        intervals.groupBy(*keys, "start_dt")
-        .agg(F.max("end_dt").alias("end_dt"), F.count("*").alias("n_intervals"))
+        (starts.repartition(cluster_by) if cluster_by else starts)
         .withColumn("_reach", F.max("end_dt").over(before))
         .withColumns({"run": F.count_if(opens_run).over(so_far), "new_days": new_days})
         .drop("_reach")
     )
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int = 0) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], max_gap: int = 0, cluster_by: str | None = None
+) -> DataFrame:
     """One row per key and run: ``start_dt``, ``end_dt``, ``n_intervals`` and ``days_covered``."""
     return (
-        number_runs(intervals, keys, max_gap)
+        number_runs(intervals, keys, max_gap, cluster_by)
         .groupBy(*keys, "run")
         .agg(
             F.min("start_dt").alias("start_dt"),

@@ -120,8 +120,9 @@ def design_sensitivity(
         SCHEMAS["study_definitions"],
     )
     events = entry_days.withColumn("condition_name", F.lit(design.entry_label))
+    in_scope = beneficiaries.where(f"year in ({design.index_year - 1}, {design.index_year})")
     counts = (
-        cohorts(beneficiaries, events, inpatient, variants)
+        cohorts(in_scope, events, inpatient, variants)
         .join(F.broadcast(variants), "study_id")
         .groupBy("study_id")
         .agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.design import COVERAGE_COLUMNS
@@ -20,27 +22,34 @@ def person_years(beneficiaries: DataFrame) -> DataFrame:
     return beneficiaries.where("bene_id is not null").select("bene_id", "year").distinct()
 
 
-def latest_record(frame: DataFrame, key: str = "bene_id", order: str = "year") -> DataFrame:
-    """The row of each key with the largest ``order``; the other columns break ties.
+def latest_record(
+    frame: DataFrame,
+    key: str = "bene_id",
+    order: str = "year",
+    columns: Sequence[str] | None = None,
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """The ``columns`` of each key's row with the largest ``order``; they also break ties.
 
-    This is an aggregate rather than a window, so each task reduces a hot key to one row.
+    This is an aggregate rather than a window, so each task reduces a hot key to one row, and other
+    ``aggregates`` of the key's rows come with the same shuffle.
     """
-    others = [name for name in frame.columns if name not in (key, order)]
-    latest = frame.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
-    return latest.select(key, "_row.*").select(*frame.columns)
+    columns = columns or [name for name in frame.columns if name not in (key, order)]
+    latest = frame.groupBy(key).agg(F.max(F.struct(order, *columns)).alias("_row"), *aggregates)
+    return latest.selectExpr(key, "_row.*", f"* except ({key}, _row)")
 
 
 def person_records(beneficiaries: DataFrame) -> DataFrame:
     """Each person's most recent demographics, years on file and recorded death dates."""
-    demographics = ("bene_id", "year", "birth_dt", "sex", "race_cd", "state_cd")
-    history = beneficiaries.groupBy(F.col("bene_id").alias("_person")).agg(
-        F.min("year").alias("first_year"),
-        F.count_distinct("year").alias("n_years"),
-        F.min("death_dt").alias("earliest_death_dt"),
-        F.count_distinct("death_dt").alias("n_death_dates"),
-    )
-    latest = latest_record(beneficiaries.select(*demographics))
-    return latest.join(history, F.expr("bene_id <=> _person")).drop("_person")
+    # The calendar bounds both sets, and two distinct counts would shuffle every row three times.
+    history = [
+        F.expr("min(year) as first_year"),
+        F.expr("bigint(size(collect_set(year))) as n_years"),
+        F.expr("min(death_dt) as earliest_death_dt"),
+        F.expr("bigint(size(collect_set(death_dt))) as n_death_dates"),
+    ]
+    demographics = ["birth_dt", "sex", "race_cd", "state_cd"]
+    return latest_record(beneficiaries, columns=demographics, aggregates=history)
 
 
 def enrollment_spans(beneficiaries: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from claimloom.operators.rules import (
     not_null,
     person_status,
     unique_key,
-    with_status,
 )
+from claimloom.operators.skew import join_lookup
 from claimloom.operators.staging import StagedClaims
 from claimloom.operators.utilization import services
 from claimloom.sources.frames import union_by_name, union_tagged
@@ -114,9 +114,8 @@ STANDARD_CHECKS = _numbered(_STANDARD_RULES)
 
 def quality_counts(staged: StagedClaims, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
     """``rule_no``, ``check_name``, ``n_flagged`` and ``n_records``, in one pass per table."""
-    status = person_status(staged.beneficiaries)
     counts = union_by_name(
-        count_violations(staged.table(table), rules, status)
+        count_violations(staged.table(table), rules, person_status(staged.beneficiaries, rules))
         for table, rules in _by_table(checks).items()
     )
     return counts.select(_rule_number(checks), "*")
@@ -135,18 +134,24 @@ def quality_report(staged: StagedClaims, checks: Sequence[Check] = STANDARD_CHEC
 def violations(staged: StagedClaims, tables: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The rows behind the counts of some tables' row rules, identified by ``columns``."""
     checks = [c for c in STANDARD_CHECKS if c.table in tables and isinstance(c.rule, RowRule)]
-    status = person_status(staged.beneficiaries)
     flagged = union_by_name(
-        list_violations(staged.table(table), rules, status).select("check_name", *columns)
+        list_violations(staged.table(table), rules, person_status(staged.beneficiaries, rules))
         for table, rules in _by_table(checks).items()
     )
-    return flagged.select(_rule_number(checks), "*")
+    return flagged.select(_rule_number(checks), "check_name", *columns)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys with more than one row: ``n_surplus`` rows, and ``n_versions`` that differ."""
+    """Keys with more than one row: ``n_surplus`` rows, and ``n_versions`` that differ.
+
+    Repeats are rare, so a first pass shuffles only a hash of each key. Whole rows are compared just
+    for the hashes that recur, which also weeds out any collision.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    suspects = hashed.groupBy("_key").count().where("count > 1")
     return (
-        rows.groupBy(*rows.columns)
+        join_lookup(hashed, suspects, "_key", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.expr("sum(_copies) - 1 as n_surplus"), F.expr("count(*) as n_versions"))
@@ -179,22 +184,6 @@ def orphans(staged: StagedClaims) -> DataFrame:
     ).join(staged.beneficiaries.select("bene_id").distinct(), "bene_id", "left_anti")
 
 
-def quality_by_group(
-    rows: DataFrame, keys: Sequence[str], rules: Mapping[str, RowRule], status: DataFrame
-) -> DataFrame:
-    """Per group: ``n_records``, a count named after each rule, and ``n_flagged`` rows in all."""
-    any_hit = " or ".join(f"{rule.hits} > 0" for rule in rules.values())
-    return (
-        with_status(rows, rules.values(), status)
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) as n_records"),
-            *[F.expr(f"{rule.total} as {name}") for name, rule in rules.items()],
-            F.expr(f"count_if({any_hit}) as n_flagged"),
-        )
-    )
-
-
 def _by_table(checks: Sequence[Check]) -> dict[str, dict[str, Rule]]:
     grouped: dict[str, dict[str, Rule]] = {}
     for check in checks:

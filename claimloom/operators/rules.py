@@ -5,7 +5,7 @@ Rules only report; they remove nothing. A comparison with null never flags a row
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,8 @@ class RowRule:
 
     Attributes:
         hits: SQL for how often the row is flagged, over its columns and those of ``person_status``.
-        concerns: SQL over ``person_status`` for the people whose status can change ``hits``; None
-            if the rule needs no status. Other people are left out of the join.
+        concerns: SQL for the summary rows that can change ``hits``; None if there are none. People
+            without such a row are left out of the join.
     """
 
     hits: str
@@ -78,70 +78,91 @@ def date_order(start: str, end: str) -> RowRule:
 
 def not_after_death(day: str) -> RowRule:
     """Flags a date after the person's earliest recorded death."""
-    return _flag_if(f"{day} > _died", concerns="_died is not null")
+    return _flag_if(f"{day} > _died", concerns="death_dt is not null")
 
 
 def known_person() -> RowRule:
     """Flags a row whose person is null or in no year's summary."""
-    return _flag_if("_listed is null", concerns="_listed")
+    return _flag_if("_listed is null", concerns="true")
 
 
 def covered(day: str, part: str) -> RowRule:
     """Flags a date once per summary row of its person and year with no months of a coverage."""
-    gaps = f"_without_{COVERAGE_COLUMNS[part]}"
-    return RowRule(f"coalesce(try_element_at({gaps}, year({day})), 0)", f"size({gaps}) > 0")
+    months = COVERAGE_COLUMNS[part]
+    return RowRule(f"coalesce(try_element_at(_without_{months}, year({day})), 0)", f"{months} = 0")
 
 
-def person_status(beneficiaries: DataFrame) -> DataFrame:
-    """What rules need to know of each person, in one row so that one join serves them all.
+def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFrame | None:
+    """What some rules need to know of each person, in one row so that one join serves them all.
 
     The row holds the earliest death and, for each kind of coverage, a map from year to the number
     of summary rows without any month of it. Repeated summary rows cannot multiply the checked rows.
+    Returns None if the rules need nothing.
     """
-    parts = COVERAGE_COLUMNS.values()
-    yearly = beneficiaries.groupBy("bene_id", "year").agg(
-        F.min("death_dt").alias("death_dt"),
-        *[F.expr(f"count_if({part} = 0) as {part}") for part in parts],
-    )
+    concerned = sorted({rule.concerns for rule in rules.values() if rule.concerns})
+    if not concerned:
+        return None
+    rows = beneficiaries.where(" or ".join(concerned))
+    parts = [months for months in COVERAGE_COLUMNS.values() if f"{months} = 0" in concerned]
+    if parts:
+        rows = rows.groupBy("bene_id", "year").agg(
+            F.min("death_dt").alias("death_dt"),
+            *[F.expr(f"count_if({months} = 0) as {months}") for months in parts],
+        )
     gaps = "map_from_entries(collect_list(if({0} > 0, (year, {0}), null))) as _without_{0}"
-    return yearly.groupBy("bene_id").agg(
+    return rows.groupBy("bene_id").agg(
         F.expr("true as _listed"),
         F.expr("min(death_dt) as _died"),
-        *[F.expr(gaps.format(part)) for part in parts],
+        *[F.expr(gaps.format(months)) for months in parts],
     )
 
 
-def with_status(rows: DataFrame, rules: Collection[Rule], status: DataFrame | None) -> DataFrame:
-    """Join rows to as much of ``person_status`` as the rules need, which may be nothing."""
-    concerned = sorted({rule.concerns for rule in rules if rule.concerns})
-    if not concerned:
-        return rows
-    if status is None:
-        raise ValueError("these rules need the person status")
-    return join_lookup(rows, status.where(" or ".join(concerned)), "bene_id", "left")
+def with_status(rows: DataFrame, status: DataFrame | None) -> DataFrame:
+    """Join rows to the ``person_status`` of their rules."""
+    return rows if status is None else join_lookup(rows, status, "bene_id", "left")
 
 
 def count_violations(
     rows: DataFrame, rules: Mapping[str, Rule], status: DataFrame | None = None
 ) -> DataFrame:
     """``check_name``, ``n_flagged`` and ``n_records`` of each named rule."""
-    totals = with_status(rows, rules.values(), status).selectExpr(
+    totals = with_status(rows, status).selectExpr(
         "count(*) as n_records", *[f"{rule.total} as _{n}" for n, rule in enumerate(rules.values())]
     )
     lines = ({"check_name": name, "n_flagged": F.col(f"_{n}")} for n, name in enumerate(rules))
     return totals.select(as_rows(lines), "n_records")
 
 
+def count_violations_by(
+    rows: DataFrame,
+    keys: Sequence[str],
+    rules: Mapping[str, RowRule],
+    status: DataFrame | None = None,
+) -> DataFrame:
+    """Per group: ``n_records``, a count named after each rule, and ``n_flagged`` rows in all."""
+    return (
+        with_status(rows, status)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) as n_records"),
+            *[F.expr(f"{rule.total} as {name}") for name, rule in rules.items()],
+            F.expr(f"count_if({_any_hit(rules)}) as n_flagged"),
+        )
+    )
+
+
 def list_violations(
     rows: DataFrame, rules: Mapping[str, RowRule], status: DataFrame | None = None
 ) -> DataFrame:
     """Each row with a ``check_name``, once for every time that a named rule flags it."""
-    any_hit = " or ".join(f"{rule.hits} > 0" for rule in rules.values())
     hits = ({"check_name": name, "_hits": F.expr(rule.hits)} for name, rule in rules.items())
-    flagged = with_status(rows, rules.values(), status).where(any_hit)
-    per_rule = flagged.select(as_rows(hits), *rows.columns)
+    per_rule = with_status(rows, status).where(_any_hit(rules)).select(as_rows(hits), *rows.columns)
     return explode_range(per_rule, "_hits", "_hit").drop("_hits", "_hit")
 
 
+def _any_hit(rules: Mapping[str, RowRule]) -> str:
+    return " or ".join(f"{rule.hits} > 0" for rule in rules.values())
+
+
 def _flag_if(condition: str, concerns: str | None = None) -> RowRule:
     return RowRule(f"if({condition}, 1L, 0L)", concerns)

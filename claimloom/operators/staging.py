@@ -15,9 +15,9 @@ from claimloom.functions.parsing import (
     parse_date,
     parse_flag,
     parse_number,
+    parse_service_date,
     parse_sex,
     parse_text,
-    quoted,
 )
 from claimloom.sources.frames import union_tagged
 
@@ -34,7 +34,7 @@ PERSON = Field("bene_id", "desynpuf_id")
 PROVIDER = Field("prvdr_num", "prvdr_num")
 _CLAIM = Field("clm_id", "clm_id")
 _SEGMENT = Field("segment", "segment")
-_FROM = Field("from_dt", "clm_from_dt", parse_date)
+_FROM = Field("from_dt", "clm_from_dt", parse_service_date)
 _THRU = Field("thru_dt", "clm_thru_dt", parse_date)
 _PAYMENT = Field("payment", "clm_pmt_amt", parse_number)
 
@@ -72,7 +72,7 @@ CARRIER_FIELDS = (PERSON, _CLAIM, _FROM, _THRU, _PAYMENT)
 FILL_FIELDS = (
     PERSON,
     Field("pde_id", "pde_id"),
-    Field("fill_dt", "srvc_dt", parse_date),
+    Field("fill_dt", "srvc_dt", parse_service_date),
     Field("ndc", "prod_srvc_id"),
     Field("quantity", "qty_dspnsd_num", parse_number),
     Field("days_supply", "days_suply_num", parse_count),
@@ -82,7 +82,8 @@ FILL_FIELDS = (
 CHRONIC_FLAGS = tuple(field.name for field in BENEFICIARY_FIELDS if field.parse is parse_flag)
 
 # Numbered diagnosis columns; the group is the position. The admitting diagnosis does not match.
-DIAGNOSIS_COLUMN = r"icd9_dgns_cd_([0-9]+)"
+ANY_DIAGNOSIS = r"icd9_dgns_cd_([0-9]+)"
+PRINCIPAL_DIAGNOSIS = r"icd9_dgns_cd_(0*1)"
 
 
 def stage(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
@@ -119,31 +120,26 @@ def stage_drug_events(raw: DataFrame) -> DataFrame:
     return stage(raw, FILL_FIELDS)
 
 
-def unpivot_codes(
-    raw: DataFrame, ids: Sequence[Field], pattern: str = DIAGNOSIS_COLUMN
-) -> DataFrame:
+def unpivot_codes(raw: DataFrame, ids: Sequence[Field], pattern: str = ANY_DIAGNOSIS) -> DataFrame:
     """One row of ``ids``, ``dx_position`` and ``icd9`` per filled column that matches ``pattern``.
 
-    The ids are parsed once per claim, before the fan-out. Positions are constants taken from the
-    column names, so nothing is extracted per row.
+    The ids are parsed once per claim, before the fan-out.
     """
     matches = [re.fullmatch(pattern, name, re.IGNORECASE) for name in raw.columns]
-    positions = {quoted(match.string): int(match.group(1)) for match in matches if match}
-    cells = [f"{position}, {name}" for name, position in positions.items()] or ["0, ''"]
+    slots = [Field(match[1], match[0].lower(), F.col) for match in matches if match]
+    slots = slots or [Field("0", "no_diagnosis")]
     return (
-        stage(raw, ids, keep=list(positions))
-        .selectExpr(
-            *[field.name for field in ids],
-            f"stack({len(cells)}, {', '.join(cells)}) as (dx_position, icd9)",
-        )
+        stage(raw, [*ids, *slots])
+        .unpivot([field.name for field in ids], None, "dx_position", "icd9")
         .where("icd9 != ''")
+        .withColumn("dx_position", F.expr("int(dx_position)"))
     )
 
 
-def claim_diagnoses(raw_claims: Mapping[str, DataFrame]) -> DataFrame:
-    """The diagnoses of raw claim tables, keyed by setting, in one long table dated by claim start."""
+def claim_diagnoses(raw_claims: Mapping[str, DataFrame], pattern: str = ANY_DIAGNOSIS) -> DataFrame:
+    """The diagnoses of raw claim tables, keyed by setting, in one table dated by claim start."""
     ids = (PERSON, _CLAIM, _FROM._replace(name="dx_dt"))
-    by_setting = {setting: unpivot_codes(raw, ids) for setting, raw in raw_claims.items()}
+    by_setting = {setting: unpivot_codes(raw, ids, pattern) for setting, raw in raw_claims.items()}
     return union_tagged(by_setting, "setting").select(
         "bene_id", "clm_id", "setting", "dx_dt", "dx_position", "icd9"
     )

@@ -42,10 +42,10 @@ def services(staged: StagedClaims, drop_copies: bool = False) -> DataFrame:
     return union_tagged(frames, "source")
 
 
-def yearly_cost_and_use(staged: StagedClaims) -> DataFrame:
-    """Counts and amounts per source for each person and year on file, zero where there are none."""
+def yearly_cost_and_use(staged: StagedClaims, drop_copies: bool = True) -> DataFrame:
+    """Counts and amounts per source for each person and year on file; zero without any."""
     totals = (
-        services(staged, drop_copies=True)
+        services(staged, drop_copies)
         .groupBy("bene_id", F.year("service_dt").alias("year"))
         .agg(
             F.expr("count_if(source = 'inpatient') as n_inpatient"),

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.operators import codesets, funnel, multi_study, summaries
 from claimloom.operators.matching import match_undiagnosed_controls
-from claimloom.operators.staging import claim_diagnoses
-from claimloom.plans.inputs import open_staged, open_study, open_table
+from claimloom.plans.inputs import open_diagnoses, open_staged, open_study, open_table
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
 
@@ -102,7 +101,7 @@ def carrier_definition_comparison(
 ) -> DataFrame:
     """Compare who enters the cohort, and when, with and without physician claims."""
     study = open_study(spark, data_dir, design)
-    carrier = claim_diagnoses({"carrier": open_table(spark, data_dir, "carrier_claims")})
+    carrier = open_diagnoses(spark, data_dir, ["carrier"])
     carrier_events = codesets.code_events(carrier, design.entry_prefixes)
 
     def index_dates(events: DataFrame, name: str) -> DataFrame:

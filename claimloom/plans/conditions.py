@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.models import multimorbidity
 from claimloom.operators import codesets, comorbidity, epidemiology
-from claimloom.plans.inputs import open_staged, open_study, open_table
+from claimloom.operators.staging import PRINCIPAL_DIAGNOSIS
+from claimloom.plans.inputs import open_diagnoses, open_staged, open_study, open_table
 from claimloom.sources.store import TableStore
 
 
@@ -22,8 +21,8 @@ def charlson_code_usage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the Charlson prefixes as ``charlson_codes`` and count the diagnoses under each."""
-    stored = TableStore(spark, out_dir).save("charlson_codes", codesets.charlson_codes(spark))
-    codes = replace(codesets.condition_code_set(spark), prefixes=stored)
+    TableStore(spark, out_dir).save("charlson_codes", codesets.charlson_codes(spark).coalesce(1))
+    codes = codesets.condition_code_set(spark)
     usage = codesets.prefix_usage(open_staged(spark, data_dir).diagnoses, codes)
     return usage.select("condition", "prefix", "weight", "n_diagnoses")
 
@@ -90,7 +89,8 @@ def monthly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 most widespread principal diagnoses in each setting and year."""
-    return epidemiology.top_diagnoses(open_staged(spark, data_dir).diagnoses)
+    principal = open_diagnoses(spark, data_dir, ["inpatient", "outpatient"], PRINCIPAL_DIAGNOSIS)
+    return epidemiology.top_diagnoses(principal)
 
 
 def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.parsing import parse_text, quoted
 from claimloom.operators import codesets, summaries
 from claimloom.operators.audit import column_profile
+from claimloom.operators.comorbidity import charlson_index
 from claimloom.operators.quality import CARRIER_RULES
 from claimloom.operators.rules import count_violations, person_status
 from claimloom.operators.staging import STAGED_TABLES, StagedClaims, claim_diagnoses, stage_carrier
@@ -59,8 +60,8 @@ def run_study(
         lambda: _report_cohort(Study(staged, design, store), store),
         lambda: reports.check_quality(staged, store),
         lambda: reports.PROFILE.write(store, summaries.profile_tables(staged)),
-        lambda: store.save("charlson_codes", codesets.charlson_codes(spark)),
-        lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark)),
+        lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
+        lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
     )
     return reports.read_reports(store)
 
@@ -108,7 +109,7 @@ def add_carrier_claims(
     claims, diagnoses = store.save_all(
         {"stg_carrier": stage_carrier(raw), "stg_carrier_dx": claim_diagnoses({"carrier": raw})}
     ).values()
-    checks = count_violations(claims, CARRIER_RULES, person_status(beneficiaries))
+    checks = count_violations(claims, CARRIER_RULES, person_status(beneficiaries, CARRIER_RULES))
     return checks.withColumn("n_diagnoses", diagnoses.selectExpr("count(*)").scalar())
 
 
@@ -116,7 +117,10 @@ def _report_cohort(study: Study, store: TableStore) -> None:
     attrition = study.attrition
 
     def describe() -> None:
-        cohort = store.save("cohort", study.cohort)
+        conditions = store.save("baseline_conditions", study.baseline_conditions)
+        hierarchy = codesets.charlson_hierarchy(store.spark)
+        scores = store.save("charlson", charlson_index(conditions, hierarchy))
+        cohort = store.save("cohort", study.cohort_scored_by(scores))
         reports.TABLE_ONE.write(store, summaries.table_one(cohort, study.design.index_year))
 
     def account() -> None:

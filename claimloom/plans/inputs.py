@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.design import StudyDesign
 from claimloom.operators.exposure import usable_fills
-from claimloom.operators.staging import StagedClaims
+from claimloom.operators.staging import ANY_DIAGNOSIS, StagedClaims, claim_diagnoses
 from claimloom.sources.folder import DataFolder
 from claimloom.study import Study
 
@@ -22,6 +24,14 @@ def open_staged(spark: SparkSession, data_dir: str) -> StagedClaims:
     return StagedClaims.from_raw(DataFolder(spark, data_dir).raw)
 
 
+def open_diagnoses(
+    spark: SparkSession, data_dir: str, settings: Sequence[str], pattern: str = ANY_DIAGNOSIS
+) -> DataFrame:
+    """The diagnoses on the claims of some settings, from the columns that match ``pattern``."""
+    claims = {setting: open_table(spark, data_dir, f"{setting}_claims") for setting in settings}
+    return claim_diagnoses(claims, pattern)
+
+
 def open_study(spark: SparkSession, data_dir: str, design: StudyDesign) -> Study:
     """A study on the folder's claims."""
     return Study(open_staged(spark, data_dir), design)

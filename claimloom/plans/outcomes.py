@@ -49,7 +49,9 @@ def raked_enrollee_weights(
 def admission_risk_model(spark: SparkSession, data_dir: str, year: int = 2009) -> DataFrame:
     """Predict each person's chance of a hospital admission next year."""
     staged = open_staged(spark, data_dir)
-    return prediction.admission_risk(prediction.yearly_features(staged), staged.inpatient, year)
+    # A copied row barely moves a feature, and dropping copies would shuffle every claim and fill.
+    features = prediction.yearly_features(staged, drop_copies=False)
+    return prediction.admission_risk(features, staged.inpatient, year)
 
 
 def next_year_cost_model(spark: SparkSession, data_dir: str, year: int = 2009) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators import audit, quality
-from claimloom.operators.rules import person_status
+from claimloom.operators.rules import count_violations_by, person_status
 from claimloom.operators.staging import (
     BENEFICIARY_FIELDS,
     FILL_FIELDS,
@@ -67,11 +67,11 @@ def quality_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
         setting: stage(open_table(spark, data_dir, f"{setting}_claims"), fields)
         for setting in ("inpatient", "outpatient")
     }
-    counts = quality.quality_by_group(
+    counts = count_violations_by(
         union_tagged(claims, "setting"),
         ["setting", "prvdr_num"],
         quality.PROVIDER_RULES,
-        person_status(open_staged(spark, data_dir).beneficiaries),
+        person_status(open_staged(spark, data_dir).beneficiaries, quality.PROVIDER_RULES),
     )
     return counts.selectExpr("*", "n_flagged / n_records as flagged_share")
 

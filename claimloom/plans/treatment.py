@@ -8,8 +8,7 @@ from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.models import high_dimensional, marginal_structural, propensity
 from claimloom.models.cox import hazard_ratios
 from claimloom.operators import covariates
-from claimloom.operators.staging import claim_diagnoses
-from claimloom.plans.inputs import open_staged, open_study, open_table, open_usable_fills
+from claimloom.plans.inputs import open_diagnoses, open_staged, open_study, open_usable_fills
 from claimloom.sources.scratch import materialize
 
 
@@ -72,8 +71,7 @@ def high_dimensional_propensity(
 ) -> DataFrame:
     """Estimate the treatment effect with 300 covariates chosen from all baseline codes."""
     members = _comparable_members(spark, data_dir, design)
-    settings = ("inpatient", "outpatient", "carrier")
-    diagnoses = claim_diagnoses({s: open_table(spark, data_dir, f"{s}_claims") for s in settings})
+    diagnoses = open_diagnoses(spark, data_dir, ["inpatient", "outpatient", "carrier"])
     fills = open_usable_fills(spark, data_dir)
     codes = covariates.baseline_codes(members, diagnoses, fills, design.baseline_days)
     return high_dimensional.estimate_effect(members, codes, design.followup_days)

@@ -7,13 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.quality import (
-    FILL_COVERED,
-    FILLED_BEFORE_DEATH,
-    VALID_SUPPLY,
-    quality_by_group,
-)
-from claimloom.operators.rules import person_status
+from claimloom.operators.quality import FILL_COVERED, FILLED_BEFORE_DEATH, VALID_SUPPLY
+from claimloom.operators.rules import count_violations_by, person_status
 from claimloom.operators.staging import stage_drug_events
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -32,11 +27,11 @@ def fill_quality(store: TableStore, fills: DataFrame, beneficiaries: DataFrame)
     Each batch is checked by the batch rules and added to the stored counts, so the stream needs no
     state and its join gets adaptive skew handling.
     """
-    status = materialize(person_status(beneficiaries), "person-status")
+    status = materialize(person_status(beneficiaries, MONITORED_RULES), "person-status")
 
     def totals(batch: DataFrame, stored: DataFrame) -> DataFrame:
         dated = stage_drug_events(batch).withColumn("month", F.trunc("fill_dt", "month"))
-        counts = quality_by_group(dated, ["month"], MONITORED_RULES, status)
+        counts = count_violations_by(dated, ["month"], MONITORED_RULES, status)
         return add_to_totals(counts, stored, ["month"])
 
     schema = "month date, " + ", ".join(f"{n} bigint" for n in ("n_records", *MONITORED_RULES))

@@ -18,9 +18,9 @@ from claimloom.sources.store import TableStore
 class Study:
     """Builds each table of a study on first use.
 
-    With a ``store``, the intermediate tables are saved there under their names. Without one, only
-    the entries are written, to scratch: nearly everything else joins claims to them, and a written
-    table is computed once and can be broadcast if it turns out small.
+    The entries are written to scratch, because nearly everything else joins claims to them: a
+    written table is computed once, and can be broadcast if it turns out small. With a ``store``,
+    ``eligibility`` is saved there, so that cohort and attrition share one pass over the claims.
     """
 
     def __init__(
@@ -42,7 +42,7 @@ class Study:
     def eligibility(self) -> DataFrame:
         """Every summary row of the index year, judged against each criterion."""
         flags = funnel.eligibility_flags(self.staged.beneficiaries, self.entry_events, self.design)
-        return self._keep("eligibility", flags)
+        return self.store.save("eligibility", flags) if self.store else flags
 
     @cached_property
     def attrition(self) -> DataFrame:
@@ -68,17 +68,15 @@ class Study:
     def baseline_conditions(self) -> DataFrame:
         """The members' Charlson conditions before the index date."""
         codes = codesets.condition_code_set(self.members.sparkSession)
-        conditions = comorbidity.baseline_conditions(
+        return comorbidity.baseline_conditions(
             self.members, self._recent_diagnoses, codes, self.design.baseline_days
         )
-        return self._keep("baseline_conditions", conditions)
 
     @cached_property
     def scores(self) -> DataFrame:
         """The Charlson score of each member who has a condition."""
-        hierarchy = codesets.charlson_hierarchy(self.members.sparkSession)
-        scores = comorbidity.charlson_index(self.baseline_conditions, hierarchy)
-        return self._keep("charlson", scores)
+        days = self.design.baseline_days
+        return comorbidity.baseline_scores(self.members, self._recent_diagnoses, days)
 
     @cached_property
     def admissions(self) -> DataFrame:
@@ -90,9 +88,13 @@ class Study:
     @cached_property
     def cohort(self) -> DataFrame:
         """The analysis table, in which repeated summary rows repeat their member."""
+        return self.cohort_scored_by(self.scores)
+
+    def cohort_scored_by(self, scores: DataFrame) -> DataFrame:
+        """The analysis table with each member's ``charlson_index`` taken from ``scores``."""
         return outcomes.assemble_cohort(
             self.entries,
-            self.scores,
+            scores,
             self.admissions,
             self.staged.beneficiaries,
             self.design.index_year,
@@ -116,9 +118,6 @@ class Study:
         year, days = self.design.index_year, self.design.baseline_days
         return self.staged.diagnoses.where(near_year("dx_dt", year, days_before=days))
 
-    def _keep(self, name: str, frame: DataFrame) -> DataFrame:
-        return self.store.save(name, frame) if self.store else frame
-
 
 def build_cohort(staged: StagedClaims, design: StudyDesign = DEPRESSION_STUDY) -> DataFrame:
     """Select a study's cohort and add comorbidity scores and outcomes."""
