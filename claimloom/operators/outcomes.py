@@ -46,8 +46,9 @@ def assemble_cohort(
     paired with every row that its person has in the index year. ``person_level`` has no repeats.
     """
     summary_flag = f"cms_depression_flag_{year}"
+    members = entries.select("bene_id", "index_dt").distinct()
     flags = (
-        beneficiaries.where(f"year = {year}")
+        join_lookup(beneficiaries.where(f"year = {year}"), members, "bene_id", "left_semi")
         .groupBy("bene_id", F.col("cc_depression").alias(summary_flag))
         .agg(F.count("*").alias("_copies"))
     )

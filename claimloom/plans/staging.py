@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import persons
 from claimloom.operators.sampling import PersonSample
 from claimloom.plans.inputs import open_staged
+from claimloom.sources.files import same_location
 from claimloom.sources.folder import DataFolder, summary_table
 from claimloom.sources.frames import union_by_name
 from claimloom.sources.store import TableStore
@@ -61,6 +62,8 @@ def beneficiary_sample(
 
     The output location is itself a data folder, on which studies can be developed cheaply.
     """
+    if out_dir and same_location(spark, out_dir, data_dir):
+        raise ValueError("the sample would replace the tables that it is drawn from")
     folder = DataFolder(spark, data_dir)
     summaries = [summary_table(year) for year in folder.years]
     counted_as = {

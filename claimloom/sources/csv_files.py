@@ -28,7 +28,8 @@ def read_text_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     line, or a part file with a different header, fails the first job that reads every column.
 
     Spark can split a large file among tasks only if no value holds a line break. ``multiline``
-    says whether one may; left at None, a quick scan of the lines finds out.
+    says whether one may; left at None, a quick scan of the lines finds out. Spark's parser makes
+    one change that cannot be turned off: if lines end in CR LF, a CR LF inside a value becomes LF.
     """
     if multiline is None:
         multiline = _has_quoted_line_break(spark, path)

@@ -19,6 +19,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def list_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the location does not exist."""
+    file_system, path = _resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in entries]
+
+
+def same_location(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of one location."""
+    one, other = (_resolve(spark, location) for location in (first, second))
+    return one[0].makeQualified(one[1]).equals(other[0].makeQualified(other[1]))
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one small file, replacing the target's content."""
     source_system, source_path = _resolve(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.parsing import quoted
 from claimloom.session import run_together
-from claimloom.sources.files import child
+from claimloom.sources.files import child, list_names
 from claimloom.sources.scratch import scratch_path
 
+# What Spark leaves in a table's folder: data files, markers, checksums, partitions, unfinished work.
+_TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|\w+=.*|_temporary|__magic.*")
+
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a frame as Parquet, replacing all of an earlier version, and return the stored table."""
+    """Store a frame as Parquet in place of its earlier version, and return the stored table.
+
+    A location that holds anything but Spark's own Parquet output is left alone, and is an error.
+    """
+    _refuse_foreign_content(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -47,9 +55,15 @@ class TableStore:
 
     def replace_partition(self, name: str, column: str, value: int, frame: DataFrame) -> None:
         """Replace the rows of one partition, even by none, without touching the others."""
-        frame.write.mode("overwrite").parquet(child(self.path(name), f"{column}={value}"))
+        save_table(frame, child(self.path(name), f"{column}={value}"))
 
     def load(self, name: str, schema: str | None = None, merge_schemas: bool = False) -> DataFrame:
         """Read a stored table; ``merge_schemas`` aligns partitions whose columns differ."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name), mergeSchema=merge_schemas)
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
+    for name in list_names(spark, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} is not a stored table: it holds {name}")

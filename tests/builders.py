@@ -114,13 +114,13 @@ def write_delivery(folder: Path, summaries: Iterable[dict] = (), **tables) -> st
     return str(folder)
 
 
-def write_csv(path: Path, table: str, rows: Iterable[dict]) -> str:
+def write_csv(path: Path, table: str, rows: Iterable[dict], line_end: str = "\r\n") -> str:
     """Write a table's rows as a CSV file with an upper-case header."""
     path.parent.mkdir(parents=True, exist_ok=True)
     names = _schema(table).names
     lines = [map(str.upper, names), *(map(row.get, names) for row in rows)]
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows(lines)
+        csv.writer(file, lineterminator=line_end).writerows(lines)
     return str(path)
 
 

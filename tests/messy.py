@@ -57,7 +57,8 @@ def messy_tables(seed: int, n_people: int = 120) -> dict[str, list[dict]]:
         index = draw.choice([-165, -164, 0, 17, 100, 199])
         if person not in ("p001", " P002"):
             tables["summaries"] += draw.summaries(person, index)
-        tables["outpatient_claims"].append(draw.claim(person, index, draw.choice(DEPRESSION)))
+        entry = draw.claim(person, index, draw.choice([*DEPRESSION, "4019"]))
+        tables["outpatient_claims"].append(entry)
         for name, most in (("inpatient_claims", 3), ("outpatient_claims", 9), ("carrier_claims", 3)):
             tables[name] += [draw.claim(person, draw.near(index)) for _ in range(draw.randint(0, most))]
         tables["drug_events"] += [draw.fill(person, index) for _ in range(draw.randint(0, 14))]
