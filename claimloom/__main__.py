@@ -1,34 +1,61 @@
-"""Run the whole study from the command line, with ``python -m claimloom`` or ``spark-submit``."""
+"""Run a job from the command line, with ``python -m claimloom`` or ``spark-submit``."""
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
-from claimloom.plans.delivery import run_study
+from claimloom.plans import delivery
+from claimloom.plans.catalog import folder_jobs
 from claimloom.session import build_session
+from claimloom.sources.store import TableStore
 
-_NUMERIC_SETTINGS = ("index_year", "min_age", "washout_days", "baseline_days", "followup_days")
+JOBS = {"run_study": delivery.run_study, "load_raw_files": delivery.load_raw_files, **folder_jobs()}
+PREVIEW_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Build all tables and reports from a delivery, and print the reports."""
+    """Run one job, store its result as ``results/<job>`` and print the first rows."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("claimloom").setLevel(logging.INFO)
+
+    job, spark = JOBS[options.job], build_session()
+    accepted = inspect.signature(job).parameters
+    extras = {"out_dir": options.output} if "out_dir" in accepted else {}
+    if "design" in accepted:
+        extras["design"] = _design(options)
+    result = job(spark, options.input, **extras)
+    stored = TableStore(spark, options.output).save(f"results/{options.job}", result)
+    stored.show(PREVIEW_ROWS, truncate=False)
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="claimloom", description=main.__doc__)
-    parser.add_argument("raw_dir", help="folder with the six delivered CSV files")
-    parser.add_argument("out_dir", help="where the tables and reports go")
-    for name in _NUMERIC_SETTINGS:
-        default = getattr(DEPRESSION_STUDY, name)
-        parser.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
-    parser.add_argument("--entry-label", default=DEPRESSION_STUDY.entry_label)
-    parser.add_argument("--entry-prefixes", nargs="+", default=DEPRESSION_STUDY.entry_prefixes)
-    parser.add_argument("--death-source", choices=("index_year", "any_year"), default="index_year")
-    options = vars(parser.parse_args(arguments))
-
-    folders = options.pop("raw_dir"), options.pop("out_dir")
-    design = StudyDesign(entry_prefixes=tuple(options.pop("entry_prefixes")), **options)
-    lines = run_study(build_session(), *folders, design)
-    lines.orderBy("report", "line_no").show(100, truncate=False)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        parameters, about = inspect.signature(job).parameters, inspect.getdoc(job)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
+        source = "delivered CSV files" if "raw_dir" in parameters else "Parquet tables"
+        command.add_argument("input", help=f"folder with the {source}")
+        command.add_argument("output", help="folder for stored tables, reports and the result")
+        if "design" not in parameters:
+            continue
+        for setting, default in asdict(DEPRESSION_STUDY).items():
+            kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+            flag = f"--{setting.replace('_', '-')}"
+            command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+    return parser
+
+
+def _design(options: Namespace) -> StudyDesign:
+    chosen = {name: getattr(options, name) for name in asdict(DEPRESSION_STUDY)}
+    return StudyDesign(**{k: tuple(v) if isinstance(v, list) else v for k, v in chosen.items()})
 
 
 if __name__ == "__main__":

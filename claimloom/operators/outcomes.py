@@ -32,6 +32,12 @@ def time_to_event(population: DataFrame, days: int | str = 365) -> DataFrame:
     return population.selectExpr("*", f"least({first_event}, {days}) as days_followed")
 
 
+def follow_up(entries: DataFrame, facts: DataFrame, days: int = 365) -> DataFrame:
+    """Entries with their person's ``facts``, among them ``first_admit_dt``, and their outcomes."""
+    joined = join_lookup(entries, facts, "bene_id", "left")
+    return time_to_event(outcome_flags(age_at_index(joined), days), days)
+
+
 def assemble_cohort(
     entries: DataFrame,
     scores: DataFrame,
@@ -53,23 +59,17 @@ def assemble_cohort(
         .agg(F.count("*").alias("_copies"))
     )
     facts = flags.join(scores, "bene_id", "left").join(admissions, "bene_id", "left")
-    return (
-        explode_range(join_lookup(entries, facts, "bene_id"), "_copies", "_copy")
-        .transform(age_at_index)
-        .transform(outcome_flags, days)
-        .transform(time_to_event, days)
-        .selectExpr(
-            "bene_id",
-            "index_dt",
-            "sex",
-            "race_cd",
-            "age_at_index",
-            "coalesce(charlson_index, 0) as charlson_index",
-            summary_flag,
-            "hospitalized_1y",
-            "died_1y",
-            "bigint(days_followed) as days_followed",
-        )
+    return explode_range(follow_up(entries, facts, days), "_copies", "_copy").selectExpr(
+        "bene_id",
+        "index_dt",
+        "sex",
+        "race_cd",
+        "age_at_index",
+        "coalesce(charlson_index, 0) as charlson_index",
+        summary_flag,
+        "hospitalized_1y",
+        "died_1y",
+        "bigint(days_followed) as days_followed",
     )
 
 

@@ -1,8 +1,3 @@
--- The members' scores, severe forms replacing milder ones.
-WITH found AS (
-    SELECT DISTINCT bene_id, condition, weight, severe_form
-    FROM baseline_diagnoses JOIN charlson_prefixes ON icd9 ^@ prefix
-)
+-- The members' scores.
 SELECT bene_id, sum(weight)::BIGINT AS charlson_index, count(condition) AS n_conditions
-FROM found f ANTI JOIN found worse ON (worse.bene_id, worse.condition) = (f.bene_id, f.severe_form)
-GROUP BY ALL
+FROM apply_hierarchy GROUP BY ALL

@@ -1,9 +1,6 @@
 -- Each entry with each 2009 summary row of its person.
-SELECT bene_id, index_dt, e.sex, e.race_cd,
-       (4 * (index_dt - e.birth_dt) // 1461)::INTEGER AS age_at_index, charlson_index,
-       cc_depression AS cms_depression_flag_2009,
-       (first_admit_dt > index_dt) IS TRUE AS hospitalized_1y,
-       (e.death_dt - index_dt <= 365) IS TRUE AS died_1y,
-       least(first_admit_dt - index_dt, e.death_dt - index_dt, 365) AS days_followed
-FROM cohort_entries e JOIN member_facts USING (bene_id) JOIN stage_beneficiaries USING (bene_id)
+SELECT bene_id, index_dt, e.sex, e.race_cd, age_at_index, charlson_index,
+       cc_depression AS cms_depression_flag_2009, hospitalized_1y, died_1y,
+       days_followed::BIGINT AS days_followed
+FROM entry_outcomes e JOIN member_facts USING (bene_id) JOIN stage_beneficiaries USING (bene_id)
 WHERE year = 2009

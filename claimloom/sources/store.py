@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import time
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -13,6 +15,8 @@ from claimloom.session import run_together
 from claimloom.sources.files import child, list_names
 from claimloom.sources.scratch import scratch_path
 
+_LOG = logging.getLogger(__name__)
+
 # What Spark leaves in a table's folder: data files, markers, checksums, partitions, unfinished work.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|\w+=.*|_temporary|__magic.*")
 
@@ -23,8 +27,10 @@ def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     A location that holds anything but Spark's own Parquet output is left alone, and is an error.
     """
     _refuse_foreign_content(frame.sparkSession, path)
+    started = time.monotonic()
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    _LOG.info("stored %s in %.1f s", path, time.monotonic() - started)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns)) if partition_by else stored
 

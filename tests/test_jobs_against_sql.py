@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from claimloom import plans
+from claimloom.__main__ import main
+from claimloom.plans import checks
+from claimloom.plans.catalog import folder_jobs
 from claimloom.plans.sql import Statements
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, rows, run_sql
 
 STATEMENTS = Statements()
-MODULES = [
-    importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-]
-JOBS = {
-    name: job
-    for module in MODULES
-    for name, job in vars(module).items()
-    if name in STATEMENTS and getattr(job, "__module__", None) == module.__name__
-}
+JOBS = {name: job for name, job in folder_jobs().items() if name in STATEMENTS}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -30,17 +22,35 @@ def test_the_jobs_are_found():
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_messy_rows(spark, messy_dir, name):
-    expected = run_sql(messy_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, messy_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_with_shuffle_joins(spark, configure, capsys, sample_dir, name):
+def test_on_messy_rows_with_shuffle_joins(spark, configure, capsys, messy_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = JOBS[name](spark, sample_dir)
+    result, expected = JOBS[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name])
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in UNSCALABLE if operator in plan] == []
-    assert_same(result, run_sql(sample_dir, STATEMENTS[name]))
+    assert expected.num_rows > 0
+    assert_same(result, expected)
+
+
+def test_on_the_sample_with_jobs_sharing_a_session(spark, sample_dir, subtests):
+    def compare(name: str) -> None:
+        assert_same(JOBS[name](spark, sample_dir), run_sql(sample_dir, STATEMENTS[name]))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for name, outcome in {name: pool.submit(compare, name) for name in JOBS}.items():
+            with subtests.test(name):
+                outcome.result()
+
+
+def test_the_single_checks_are_the_lines_of_the_quality_report(spark, messy_dir):
+    single = [job for name, job in vars(checks).items() if name.startswith("dq_")]
+    report = rows(run_sql(messy_dir, STATEMENTS["quality_report"]))
+    assert [rows(job(spark, messy_dir)) for job in single] == [[line[1:4]] for line in report]
+
+
+def test_any_job_runs_from_the_command_line(spark, messy_dir, tmp_path):
+    settings = ["--washout-days", "90", "--coverage-parts", "A", "B"]
+    main(["cohort_entries", messy_dir, str(tmp_path), *settings])
+    stored = spark.read.parquet(str(tmp_path / "results" / "cohort_entries"))
+    sizes = {row[:3]: row[3] for row in rows(run_sql(messy_dir, STATEMENTS["design_sensitivity"]))}
+    assert len(set(rows(stored, "bene_id"))) == sizes[90, 365, False] > sizes[365, 365, True]

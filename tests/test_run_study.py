@@ -44,7 +44,7 @@ def report(out_dir: Path, name: str) -> list[list[str]]:
 @pytest.fixture(scope="module")
 def out_dir(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("study")
-    main([write_delivery(folder / "raw", **ONE_EXCLUSION_EACH), str(folder / "out")])
+    main(["run_study", write_delivery(folder / "raw", **ONE_EXCLUSION_EACH), str(folder / "out")])
     return folder / "out"
 
 
