@@ -24,7 +24,7 @@ def in_days_before(day: str, anchor: str, last: int | str, first: int = 1) -> Co
 
 
 def near_year(day: str, year: int, days_before: int = 0, days_after: int = 0) -> Column:
-    """Whether ``day`` lies in a year or its margins, as a range that Parquet scans can push down."""
+    """Whether ``day`` lies in a year or its margins, as a range that a scan can push down."""
     return F.expr(
         f"{day} between date_sub(make_date({year}, 1, 1), {days_before})"
         f" and date_add(make_date({year}, 12, 31), {days_after})"

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.models.newton import Z_95
+from claimloom.functions.confidence import ratio_limits
 from claimloom.models.propensity import (
     MODEL_TERMS,
     admission_risks,
@@ -97,6 +97,7 @@ def estimate_effect(
     return (
         admission_risks(weighted, _WEIGHTINGS, [day])
         .join(_code_balance(weighted), "weighting", "left")
+        .withColumns(ratio_limits("risk_ratio", "log_ratio_se"))
         .selectExpr(
             "weighting as model",
             f"case weighting when 'crude' then 0 when 'investigator' then {len(MODEL_TERMS)}"
@@ -104,8 +105,8 @@ def estimate_effect(
             "risk_treated",
             "risk_untreated",
             "risk_ratio",
-            f"risk_ratio * exp(-{Z_95}D * log_ratio_se) as ci_low",
-            f"risk_ratio * exp({Z_95}D * log_ratio_se) as ci_high",
+            "ci_low",
+            "ci_high",
             "mean_code_smd",
             "max_code_smd",
         )

@@ -21,7 +21,9 @@ MAX_CANDIDATES = 500_000
 ItemSet = tuple[str, ...]
 
 
-def frequent_sets(held: DataFrame, min_owners: int, max_candidates: int = MAX_CANDIDATES) -> DataFrame:
+def frequent_sets(
+    held: DataFrame, min_owners: int, max_candidates: int = MAX_CANDIDATES
+) -> DataFrame:
     """The sorted ``items`` and ``n_owners`` of every set that at least ``min_owners`` hold in full.
 
     ``held`` has one row per ``owner`` and ``item``. Items that are rare on their own are dropped
@@ -34,8 +36,9 @@ def frequent_sets(held: DataFrame, min_owners: int, max_candidates: int = MAX_CA
     """
     singles = held.groupBy("item").agg(F.count("*").alias("n_owners"))
     singles = materialize(singles.where(f"n_owners >= {min_owners}"), "frequent-items")
-    baskets = join_lookup(held, singles, "item", "left_semi").groupBy("owner")
-    baskets = materialize(baskets.agg(F.collect_list("item").alias("items")).drop("owner"), "baskets")
+    common = join_lookup(held, singles, "item", "left_semi")
+    baskets = common.groupBy("owner").agg(F.collect_list("item").alias("items"))
+    baskets = materialize(baskets.select("items"), "baskets")
 
     found = singles.selectExpr("array(item) as items", "n_owners")
     frequent = [(row.item,) for row in singles.take(max_candidates + 2)]

@@ -16,6 +16,7 @@ from claimloom.models.newton import (
     minimize,
     products,
     symmetric,
+    totals,
 )
 
 
@@ -43,7 +44,7 @@ class LogisticModel:
             .groupBy(cluster)
             .agg(*[F.expr(f"sum(_residual * {term}) as {name}") for name, term in terms.items()])
         )
-        spread = _totals(scores, products(list(terms)))
+        spread = totals(scores, products(list(terms)))
         return self.covariance @ symmetric(spread, len(terms)) @ self.covariance
 
 
@@ -78,7 +79,7 @@ def fit_logistic(
                 "w * (p - y) as residual",
                 "w * p * (1 - p) as curvature",
             )
-            loss, gradient, triangle = np.split(_totals(scored, sums), [1, 1 + len(names)])
+            loss, gradient, triangle = np.split(totals(scored, sums), [1, 1 + len(names)])
             return Expansion(loss[0], gradient, symmetric(triangle, len(names)))
 
         fit = minimize(expand, [intercept_penalty] + [penalty] * len(features))
@@ -87,8 +88,3 @@ def fit_logistic(
 
 def _terms(features: Sequence[str]) -> list[str]:
     return ["1D", *[f"double({feature})" for feature in features]]
-
-
-def _totals(frame: DataFrame, values: Sequence[str]) -> np.ndarray:
-    sums = ", ".join(f"coalesce(sum({value}), 0D)" for value in values)
-    return np.array(frame.selectExpr(f"array({sums}) as sums").first().sums)

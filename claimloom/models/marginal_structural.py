@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.charlson import charlson_score
+from claimloom.functions.confidence import Z_95
 from claimloom.models.logistic import LogisticModel, fit_logistic
-from claimloom.models.newton import Z_95
 from claimloom.operators.comorbidity import condition_events
 from claimloom.operators.events import events_around_index
 from claimloom.operators.persons import enrollment_spans

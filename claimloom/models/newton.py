@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame
 
 MAX_PASSES = 100
 
-# Standard errors on either side of an estimate that make a 95% confidence interval.
-Z_95 = 1.959964
-
 
 class Expansion(NamedTuple):
     """A loss with its first and second derivatives at one point."""
@@ -75,6 +72,12 @@ def symmetric(triangle: np.ndarray, size: int) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
+def totals(frame: DataFrame, values: Sequence[str]) -> np.ndarray:
+    """The sums of SQL expressions over a frame, in one pass."""
+    sums = ", ".join(f"coalesce(sum({value}), 0D)" for value in values)
+    return np.array(frame.selectExpr(f"array({sums}) as sums").first().sums)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor memory for repeated passes; lost parts are recomputed."""

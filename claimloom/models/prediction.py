@@ -91,7 +91,8 @@ def next_year_cost(features: DataFrame, year: int = 2009) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="tweedie", variancePower=1.5, linkPower=0, regParam=0.01
     )
-    credibility = f"(1 - {HALF_CREDIBLE} / ({HALF_CREDIBLE} + n_inpatient + n_outpatient + n_fills))"
+    services = "(n_inpatient + n_outpatient + n_fills)"
+    credibility = f"{services} / ({services} + {HALF_CREDIBLE})"
     own = _spending("total_amount")
     return _fit_and_predict(regression, labelled, year).selectExpr(
         "bene_id",

@@ -16,7 +16,7 @@ from claimloom.functions.rows import as_rows, each_of
 from claimloom.models.logistic import fit_logistic
 from claimloom.operators.covariates import COVARIATES
 from claimloom.operators.matching import match_within_caliper
-from claimloom.sources.frames import constant_table
+from claimloom.sources.frames import with_all_lines
 
 # How each baseline covariate enters a model: age in decades from 75, and counts as logarithms.
 MODEL_TERMS = {
@@ -86,10 +86,8 @@ def covariate_balance(
         )
         .selectExpr("*", "try_divide(mean_treated - mean_untreated, pooled_sd) as smd")
     )
-    lines = constant_table(
-        members.sparkSession, product(weightings, covariates), "weighting string, covariate string"
-    )
-    return lines.join(F.broadcast(measured), lines.columns, "left")
+    lines = product(weightings, covariates)
+    return with_all_lines(measured, lines, "weighting string, covariate string")
 
 
 def admission_risks(
@@ -137,10 +135,7 @@ def admission_risks(
             "if(risk_ratio > 0, error, null) as log_ratio_se",
         )
     )
-    lines = constant_table(
-        members.sparkSession, product(weightings, days), "weighting string, day int"
-    )
-    return lines.join(F.broadcast(compared), lines.columns, "left")
+    return with_all_lines(compared, product(weightings, days), "weighting string, day int")
 
 
 def matched_pairs(scored: DataFrame, caliper_sds: float = 0.2) -> DataFrame:

@@ -16,7 +16,7 @@ from claimloom.functions.parsing import (
 )
 from claimloom.operators.rules import RowRule
 from claimloom.operators.staging import Field, stage
-from claimloom.sources.frames import constant_table, union_by_name
+from claimloom.sources.frames import union_by_name, with_all_lines
 
 _CAN_FAIL = (parse_date, parse_service_date, parse_number, parse_count)
 
@@ -97,9 +97,6 @@ def split_unusable(
 
 def _name_columns(measured: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Swap column numbers for names, adding zero counts for the columns of empty tables."""
-    names = constant_table(
-        measured.sparkSession,
-        [(number, *name) for number, name in enumerate(columns)],
-        "_column int, table_name string, column_name string",
-    )
-    return names.join(F.broadcast(measured), "_column", "left").drop("_column").fillna(0)
+    names = [(number, *name) for number, name in enumerate(columns)]
+    named = with_all_lines(measured, names, "_column int, table_name string, column_name string")
+    return named.drop("_column").fillna(0)

@@ -13,11 +13,21 @@ from claimloom.operators.events import events_around_index, lookback_events
 from claimloom.operators.staging import StagedClaims
 from claimloom.sources.frames import union_by_name, union_tagged
 
-COVARIATES = ("age_at_index", "female", "charlson_index", "prior_admission", "visit_days", "n_drugs")
+COVARIATES = (
+    "age_at_index",
+    "female",
+    "charlson_index",
+    "prior_admission",
+    "visit_days",
+    "n_drugs",
+)
 
 
 def treatment_covariates(
-    people: DataFrame, staged: StagedClaims, fills: DataFrame, design: StudyDesign = DEPRESSION_STUDY
+    people: DataFrame,
+    staged: StagedClaims,
+    fills: DataFrame,
+    design: StudyDesign = DEPRESSION_STUDY,
 ) -> DataFrame:
     """One row per comparable member: ``index_dt``, ``treated``, the covariates and the outcome.
 
@@ -80,12 +90,12 @@ def baseline_codes(
     ``n_days`` counts the distinct days with the code. ``treated`` and ``admitted`` are carried over
     from the rows of ``treatment_covariates``.
     """
+    categories = diagnoses.withColumn("code", code_category("icd9"))
+    drugs = fills.withColumnsRenamed({"start_dt": "dx_dt", "ingredient": "code"})
     codes = union_by_name(
         [
-            diagnoses.select(
-                "bene_id", "dx_dt", F.col("setting").alias("source"), code_category("icd9").alias("code")
-            ),
-            fills.selectExpr("bene_id", "start_dt as dx_dt", "'drug' as source", "ingredient as code"),
+            categories.selectExpr("bene_id", "dx_dt", "setting as source", "code"),
+            drugs.selectExpr("bene_id", "dx_dt", "'drug' as source", "code"),
         ]
     )
     return (
@@ -123,6 +133,7 @@ def confounding_screen(holders: DataFrame, members: DataFrame, keys: Sequence[st
         .selectExpr("*", f"{risk_with} / {risk_without} as risk_ratio")
         .selectExpr(
             "* except (total)",
-            f"({in_treated} * (risk_ratio - 1) + 1) / ({in_untreated} * (risk_ratio - 1) + 1) as bias",
+            f"({in_treated} * (risk_ratio - 1) + 1)"
+            f" / ({in_untreated} * (risk_ratio - 1) + 1) as bias",
         )
     )

@@ -177,5 +177,6 @@ def top_diagnoses(diagnoses: DataFrame, places: int = 20) -> DataFrame:
 
 def _count_each(mask: str, names: Sequence[str]) -> Column:
     """An aggregate ``counts``: for each ``condition``, the number ``n`` of masks that hold it."""
-    counts = [f"('{name}' as condition, count_if({mask} & {BITS[name]} != 0) as n)" for name in names]
+    count = "('{name}' as condition, count_if({mask} & {bit} != 0) as n)"
+    counts = [count.format(name=name, mask=mask, bit=BITS[name]) for name in names]
     return F.expr(f"array({', '.join(counts)}) as counts")

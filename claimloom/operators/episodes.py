@@ -35,6 +35,12 @@ def hospital_stays(inpatient: DataFrame) -> DataFrame:
     )
 
 
+def stay_spans(inpatient: DataFrame) -> DataFrame:
+    """Just the person, ``start_dt`` and ``end_dt`` of each of the ``hospital_stays``."""
+    stays = merge_intervals(_claim_spans(inpatient), ["bene_id"])
+    return stays.select("bene_id", "start_dt", "end_dt")
+
+
 def stay_readmissions(
     inpatient: DataFrame, deaths: DataFrame, days: int = 30, data_end: date = date(2010, 12, 31)
 ) -> DataFrame:
@@ -48,8 +54,8 @@ def stay_readmissions(
     )
     next_start = F.lead("start_dt").over(Window.partitionBy("bene_id").orderBy("start_dt"))
     return (
-        merge_intervals(_claim_spans(inpatient), ["bene_id"])
-        .select("bene_id", "start_dt", "end_dt", next_start.alias("next_start_dt"))
+        stay_spans(inpatient)
+        .withColumn("next_start_dt", next_start)
         .withColumn("gap_days", F.datediff("next_start_dt", "end_dt"))
         .join(deaths, "bene_id", "left")
         .selectExpr("* except (death_dt)", status)
@@ -62,10 +68,7 @@ def fixed_length_episodes(inpatient: DataFrame, outpatient: DataFrame, days: int
     Where an episode starts depends on where the one before it started, which no window frame can
     express. The starts come from a fold over the person's distinct service days instead.
     """
-    claims = union_tagged(
-        {True: inpatient.select("bene_id", "from_dt"), False: outpatient.select("bene_id", "from_dt")},
-        "admission",
-    )
+    claims = union_tagged({True: inpatient, False: outpatient}, "admission")
     calendars = (
         claims.where("bene_id is not null and from_dt is not null")
         .groupBy("bene_id", "from_dt")

@@ -18,7 +18,7 @@ from claimloom.operators.skew import join_lookup
 def events_around_index(
     population: DataFrame, events: DataFrame, day: str, first: int, last: int | str
 ) -> DataFrame:
-    """The events dated ``first`` to ``last`` days after the index date; negative days lie before."""
+    """The events ``first`` to ``last`` days after the index date; negative days lie before it."""
     joined = join_lookup(events, population, "bene_id")
     return joined.where(in_days_after(day, "index_dt", last, first))
 

@@ -170,7 +170,7 @@ def polypharmacy(fills: DataFrame, first_year: int = 2008, last_year: int = 2010
 def exposure_intervals(
     people: DataFrame, fills: DataFrame, max_gap: int = ERA_GAP_DAYS
 ) -> DataFrame:
-    """Split days 1 to ``days_followed`` of each member into runs inside and outside of drug eras."""
+    """Split each member's days 1 to ``days_followed`` into runs inside and outside drug eras."""
     followed = people.where("days_followed > 0").selectExpr(
         "bene_id", "index_dt", "days_followed", "outcome = 'admitted' as ends_admitted"
     )

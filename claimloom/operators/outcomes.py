@@ -80,7 +80,7 @@ def person_level(
     beneficiaries: DataFrame,
     days: int = 365,
 ) -> DataFrame:
-    """One row per member, with deaths from every year's summary and the ``outcome`` of follow-up."""
+    """One row per member, with deaths from every summary and the ``outcome`` of follow-up."""
     members = entries.groupBy("bene_id").agg(
         F.min("index_dt").alias("index_dt"),
         F.min("birth_dt").alias("birth_dt"),

@@ -68,6 +68,6 @@ def explode_range(frame: DataFrame, length: str, name: str, spread: bool = False
         "*", f"explode(sequence(0L, bigint({length}) - 1, {_BLOCK}L)) as _block"
     )
     if spread:
-        blocks = blocks.repartition(frame.sparkSession.sparkContext.defaultParallelism, "_block")
+        blocks = blocks.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     copies = f"explode(sequence(_block, least(_block + {_BLOCK}, bigint({length})) - 1))"
     return blocks.selectExpr("*", f"{copies} as {name}").drop("_block")

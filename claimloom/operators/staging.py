@@ -87,9 +87,14 @@ PRINCIPAL_DIAGNOSIS = r"icd9_dgns_cd_(0*1)"
 
 
 def stage(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """Project raw text to typed fields, passing ``keep`` through. An absent column is null."""
+    """Project raw text to typed fields, passing ``keep`` through.
+
+    An absent column is null, except that a table without the person id is taken to be a wrong file.
+    """
     present = {name.lower() for name in raw.columns}
     absent = [field.source for field in fields if field.source not in present]
+    if PERSON.source in absent:
+        raise ValueError(f"no {PERSON.source} among the columns {raw.columns}")
     if absent:
         raw = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     return raw.select(*[field.parse(field.source).alias(field.name) for field in fields], *keep)

@@ -11,7 +11,7 @@ from claimloom.functions.charlson import SCORE_BANDS
 from claimloom.functions.formatting import mean_sd_text, percent_text
 from claimloom.functions.rows import as_rows, each_of
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.frames import constant_table, union_by_name
+from claimloom.sources.frames import union_by_name, with_all_lines
 
 # Race codes of the summary files and their labels.
 RACE_LABELS = {"1": "White", "2": "Black", "3": "Other", "5": "Hispanic"}
@@ -107,18 +107,15 @@ def summarize(
             F.stddev_samp("value").alias("sd"),
         )
     )
-    lines = constant_table(
-        frame.sparkSession,
-        [(name, n, label) for name in strata for n, label in enumerate(variables, start=1)],
-        "stratum string, position int, variable string",
-    )
-    filled = lines.join(F.broadcast(statistics), ["stratum", "position"], "left")
+    lines = [(name, n, label) for name in strata for n, label in enumerate(variables, start=1)]
+    filled = with_all_lines(statistics, lines, "stratum string, position int, variable string")
     return filled.fillna(0, ["n_rows", "total"])
 
 
 def summarize_continuous(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mean and sample standard deviation of numeric columns."""
-    return summarize(frame, {name: F.col(name) for name in columns}).select("variable", "mean", "sd")
+    variables = {name: F.col(name) for name in columns}
+    return summarize(frame, variables).select("variable", "mean", "sd")
 
 
 def summarize_categories(frame: DataFrame, column: str, labels: Mapping[str, str]) -> DataFrame:
@@ -163,11 +160,8 @@ def table_one(cohort: DataFrame, year: int = 2009) -> DataFrame:
         .when(line == score, mean_sd_text(mean, sd, decimals=2))
         .otherwise(percent_text(mean))
     )
-    return (
-        summarize(cohort, variables)
-        .select(F.col("position").alias("line_no"), line.alias("characteristic"), value.alias("value"))
-        .orderBy("line_no")
-    )
+    lines = summarize(cohort, variables).select("position", line, value)
+    return lines.toDF("line_no", "characteristic", "value").orderBy("line_no")
 
 
 def summary_by_outcome(cohort: DataFrame, year: int = 2009) -> DataFrame:

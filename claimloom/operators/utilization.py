@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.events import events_around_index
 from claimloom.operators.persons import person_years
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.frames import constant_table, union_tagged
+from claimloom.sources.frames import union_tagged, with_all_lines
 
 
 class Source(NamedTuple):
@@ -91,9 +92,5 @@ def cost_around_index(
             F.expr("sum(amount) as amount"),
         )
     )
-    periods = constant_table(
-        members.sparkSession,
-        [(name, period) for name in SOURCES for period in range(-n_periods, n_periods + 1)],
-        "source string, period int",
-    )
-    return periods.join(F.broadcast(totals), ["source", "period"], "left").fillna(0)
+    periods = product(SOURCES, range(-n_periods, n_periods + 1))
+    return with_all_lines(totals, periods, "source string, period int").fillna(0)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
-from claimloom.operators import episodes, utilization
+from claimloom.operators import episodes, providers, utilization
 from claimloom.operators.networks import transfer_networks
 from claimloom.operators.persons import earliest_death
-from claimloom.operators.staging import INPATIENT_FIELDS, PROVIDER, stage
-from claimloom.plans.inputs import open_staged, open_study, open_table
+from claimloom.plans.inputs import open_provider_claims, open_staged, open_study
 
 
 def hospital_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +30,20 @@ def fixed_length_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group hospitals into networks that are linked by patient transfers."""
-    raw = open_table(spark, data_dir, "inpatient_claims")
-    return transfer_networks(stage(raw, (*INPATIENT_FIELDS, PROVIDER)))
+    return transfer_networks(open_provider_claims(spark, data_dir, "inpatient"))
+
+
+def hospital_readmission_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each hospital's readmissions with what its patients' comorbidity predicts."""
+    staged = open_staged(spark, data_dir)
+    claims = open_provider_claims(spark, data_dir, "inpatient")
+    deaths = earliest_death(staged.beneficiaries)
+    return providers.readmission_ratios(claims, staged.diagnoses, deaths)
+
+
+def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each person's outpatient care in a year stays with one facility."""
+    return providers.continuity_of_care(open_provider_claims(spark, data_dir, "outpatient"))
 
 
 def yearly_cost_and_use(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from claimloom.plans import reports
 from claimloom.session import run_together
 from claimloom.sources.csv_files import read_text_csv
 from claimloom.sources.delivery import PUBLIC_USE_LAYOUT, DeliveryLayout, load_raw
-from claimloom.sources.frames import union_tagged
+from claimloom.sources.frames import union_by_name, union_tagged
 from claimloom.sources.schemas import SUMMARY_COLUMNS
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
@@ -49,13 +50,11 @@ def run_study(
     if stop_after == "raw":
         return None
 
-    typed = StagedClaims.from_raw(raw.__getitem__)
-    stored = store.save_all({name: typed.table(name) for name in STAGED_TABLES})
-    staged = StagedClaims(stored.__getitem__)
+    staged = store_staging(StagedClaims.from_raw(raw.__getitem__), store)
     if stop_after == "staging":
         return None
 
-    run_together(
+    (attrition, table_one), quality, profile, *_ = run_together(
         spark,
         lambda: _report_cohort(Study(staged, design, store), store),
         lambda: reports.check_quality(staged, store),
@@ -63,7 +62,25 @@ def run_study(
         lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
         lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
     )
-    return reports.read_reports(store)
+    lines = [
+        reports.PROFILE.listed(profile),
+        reports.QUALITY.listed(quality),
+        reports.ATTRITION.listed(attrition),
+        reports.TABLE_ONE.listed(table_one),
+    ]
+    return union_by_name(lines).select(
+        "report", "line_no", "label", "n", "n_other", "pct_flagged", "value"
+    )
+
+
+def store_staging(typed: StagedClaims, store: TableStore) -> StagedClaims:
+    """Store the five staged tables and return them as stored."""
+
+    def save(name: str) -> DataFrame:
+        return store.save(name, typed.table(name))
+
+    stored = run_together(store.spark, *[partial(save, name) for name in STAGED_TABLES])
+    return StagedClaims(dict(zip(STAGED_TABLES, stored)).__getitem__)
 
 
 def stored_table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -113,17 +130,18 @@ def add_carrier_claims(
     return checks.withColumn("n_diagnoses", diagnoses.selectExpr("count(*)").scalar())
 
 
-def _report_cohort(study: Study, store: TableStore) -> None:
-    attrition = study.attrition
+def _report_cohort(study: Study, store: TableStore) -> list[DataFrame]:
+    """Store a study's tables, and return its attrition report and Table 1 as written."""
+    spark, attrition = store.spark, study.attrition
 
-    def describe() -> None:
-        conditions = store.save("baseline_conditions", study.baseline_conditions)
-        hierarchy = codesets.charlson_hierarchy(store.spark)
-        scores = store.save("charlson", charlson_index(conditions, hierarchy))
-        cohort = store.save("cohort", study.cohort_scored_by(scores))
-        reports.TABLE_ONE.write(store, summaries.table_one(cohort, study.design.index_year))
+    def account() -> DataFrame:
+        return reports.ATTRITION.write(store, store.save("attrition", attrition))
 
-    def account() -> None:
-        reports.ATTRITION.write(store, store.save("attrition", attrition))
+    def describe() -> DataFrame:
+        conditions = store.save("baseline_conditions", study.baseline_conditions)
+        scores = charlson_index(conditions, codesets.charlson_hierarchy(spark))
+        stored = store.save_all({"cohort": study.cohort_scored_by(scores), "charlson": scores})
+        lines = summaries.table_one(stored["cohort"], study.design.index_year)
+        return reports.TABLE_ONE.write(store, lines)
 
-    run_together(store.spark, describe, account)
+    return run_together(spark, account, describe)

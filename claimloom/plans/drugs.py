@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
+from claimloom.models import self_controlled
 from claimloom.operators import exposure
+from claimloom.operators.episodes import stay_spans
+from claimloom.operators.persons import enrollment_spans
 from claimloom.plans.inputs import open_staged, open_study, open_usable_fills
 from claimloom.sources.scratch import materialize
 
@@ -51,6 +54,28 @@ def exposure_intervals(
     return exposure.exposure_intervals(people, fills)
 
 
+def self_controlled_case_series(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+) -> DataFrame:
+    """Compare people's admission rates on antidepressants with their own rates off them."""
+    staged = open_staged(spark, data_dir)
+    people = self_controlled.time_by_period(
+        enrollment_spans(staged.beneficiaries),
+        open_usable_fills(spark, data_dir, design.drug_class),
+        stay_spans(staged.inpatient),
+    )
+    return self_controlled.case_series(people)
+
+
+def prescription_sequence_symmetry(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+) -> DataFrame:
+    """Screen all drugs for being started more often after an antidepressant than before it."""
+    spans = enrollment_spans(open_staged(spark, data_dir).beneficiaries)
+    fills = open_usable_fills(spark, data_dir)
+    return self_controlled.sequence_symmetry(spans, fills, design.drug_class)
+
+
 def _class_fills(spark: SparkSession, data_dir: str, design: StudyDesign) -> DataFrame:
     """The fills of the study's drug class, written down so that all fills are scanned only once."""
     return materialize(open_usable_fills(spark, data_dir, design.drug_class), "class-fills")

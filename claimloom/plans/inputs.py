@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from claimloom.design import StudyDesign
 from claimloom.operators.exposure import usable_fills
-from claimloom.operators.staging import ANY_DIAGNOSIS, StagedClaims, claim_diagnoses
+from claimloom.operators.staging import (
+    ANY_DIAGNOSIS,
+    OUTPATIENT_FIELDS,
+    PROVIDER,
+    StagedClaims,
+    claim_diagnoses,
+    stage,
+)
 from claimloom.sources.folder import DataFolder
 from claimloom.study import Study
 
@@ -24,6 +31,11 @@ def open_staged(spark: SparkSession, data_dir: str) -> StagedClaims:
     return StagedClaims.from_raw(DataFolder(spark, data_dir).raw)
 
 
+def open_provider_claims(spark: SparkSession, data_dir: str, setting: str) -> DataFrame:
+    """The typed claims of one setting with their facility, which the staged tables leave out."""
+    return stage(open_table(spark, data_dir, f"{setting}_claims"), (*OUTPATIENT_FIELDS, PROVIDER))
+
+
 def open_diagnoses(
     spark: SparkSession, data_dir: str, settings: Sequence[str], pattern: str = ANY_DIAGNOSIS
 ) -> DataFrame:

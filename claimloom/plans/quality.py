@@ -12,11 +12,10 @@ from claimloom.operators.staging import (
     FILL_FIELDS,
     INPATIENT_FIELDS,
     OUTPATIENT_FIELDS,
-    PROVIDER,
     stage,
 )
 from claimloom.operators.utilization import SOURCES
-from claimloom.plans.inputs import open_staged, open_table
+from claimloom.plans.inputs import open_provider_claims, open_staged
 from claimloom.sources.folder import DataFolder
 from claimloom.sources.frames import union_by_name, union_tagged
 from claimloom.sources.store import TableStore
@@ -62,11 +61,8 @@ def orphan_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the claim rules down by billing facility, to find who sends bad data."""
-    fields = (*OUTPATIENT_FIELDS, PROVIDER)
-    claims = {
-        setting: stage(open_table(spark, data_dir, f"{setting}_claims"), fields)
-        for setting in ("inpatient", "outpatient")
-    }
+    settings = ("inpatient", "outpatient")
+    claims = {setting: open_provider_claims(spark, data_dir, setting) for setting in settings}
     counts = count_violations_by(
         union_tagged(claims, "setting"),
         ["setting", "prvdr_num"],

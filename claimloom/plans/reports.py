@@ -5,13 +5,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.operators import quality, summaries
 from claimloom.operators.staging import StagedClaims
 from claimloom.plans.inputs import open_staged, open_study
 from claimloom.sources.csv_files import read_report_csv, write_report_csv
-from claimloom.sources.frames import union_tagged
 from claimloom.sources.store import TableStore
 
 
@@ -31,14 +31,15 @@ class Report(NamedTuple):
     combined: dict[str, str]
 
     def write(self, store: TableStore, lines: DataFrame) -> DataFrame:
-        """Write the report and return it as written."""
-        write_report_csv(lines, store.path(f"{self.name}.csv"), self.order_by, list(self.columns))
-        return self.read(store)
-
-    def read(self, store: TableStore) -> DataFrame:
-        """The written report, with ``line_no``."""
+        """Write the report and return it as written, with ``line_no``."""
+        path = store.path(f"{self.name}.csv")
+        write_report_csv(lines, path, self.order_by, list(self.columns))
         schema = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-        return read_report_csv(store.spark, store.path(f"{self.name}.csv"), schema)
+        return read_report_csv(store.spark, path, schema)
+
+    def listed(self, written: DataFrame) -> DataFrame:
+        """The written lines under the column names that all reports share."""
+        return written.withColumnsRenamed(self.combined).withColumn("report", F.lit(self.name))
 
 
 PROFILE = Report("table_profile", "line_no", {"item": "string", "n": "bigint"}, {"item": "label"})
@@ -60,22 +61,12 @@ TABLE_ONE = Report(
     {"characteristic": "string", "value": "string"},
     {"characteristic": "label"},
 )
-REPORTS = (PROFILE, QUALITY, ATTRITION, TABLE_ONE)
-
-
-def read_reports(store: TableStore) -> DataFrame:
-    """The lines of all four written reports in one table."""
-    lines = {r.name: r.read(store).withColumnsRenamed(r.combined) for r in REPORTS}
-    return union_tagged(lines, "report").select(
-        "report", "line_no", "label", "n", "n_other", "pct_flagged", "value"
-    )
 
 
 def check_quality(staged: StagedClaims, store: TableStore) -> DataFrame:
-    """Store the standard checks as ``dq_checks``, write their report and return it."""
-    report = quality.with_percent_flagged(store.save("dq_checks", quality.quality_counts(staged)))
-    QUALITY.write(store, report)
-    return report
+    """Store the standard checks as ``dq_checks``, write their report and return it as written."""
+    counts = store.save("dq_checks", quality.quality_counts(staged))
+    return QUALITY.write(store, quality.with_percent_flagged(counts))
 
 
 def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +77,8 @@ def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the rows that break each of the 17 quality rules, and write ``data_quality.csv``."""
-    return check_quality(open_staged(spark, data_dir), TableStore(spark, out_dir))
+    written = check_quality(open_staged(spark, data_dir), TableStore(spark, out_dir))
+    return written.withColumnRenamed("line_no", "rule_no")
 
 
 def attrition_report(

@@ -12,7 +12,8 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 _NUMBER = (
-    r"CASE WHEN regexp_full_match(trim({0}, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    "CASE WHEN regexp_full_match(trim({0}, ' '),"
+    r" '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
     " THEN TRY_CAST(trim({0}, ' ') AS DOUBLE) END"
 )
 _READERS = {

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.session import run_together
 from claimloom.sources.files import child, copy_file, matching_paths
 from claimloom.sources.frames import union_tagged
 from claimloom.sources.scratch import scratch_path
@@ -45,8 +47,8 @@ def read_yearly_files(
 
     Each year is read on its own, because one read of several files aligns them by position.
     """
-    frames = {year: read_text_csv(spark, path, multiline) for year, path in paths.items()}
-    return union_tagged(frames, "file_year")
+    reads = [partial(read_text_csv, spark, path, multiline) for path in paths.values()]
+    return union_tagged(dict(zip(paths, run_together(spark, *reads))), "file_year")
 
 
 def write_report_csv(
@@ -68,6 +70,6 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside a quoted value, which leaves it with an odd number of quotes."""
+    """Whether some line ends inside a quoted value, and so has an odd number of quotes."""
     quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -21,6 +21,17 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: s
     return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows), strict=True))), fields)
 
 
+def with_all_lines(measured: DataFrame, lines: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Complete a report, so that it has each of its constant ``lines`` even if nothing fell there.
+
+    ``measured`` has at most one row per line, which makes it safe to broadcast. It is joined on the
+    columns that it shares with ``schema``; its other columns are null for missing lines.
+    """
+    wanted = constant_table(measured.sparkSession, lines, schema)
+    keys = [name for name in wanted.columns if name in measured.columns]
+    return wanted.join(F.broadcast(measured), keys, "left")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames, repeats included, aligning columns by name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ from claimloom.sources.scratch import scratch_path
 
 _LOG = logging.getLogger(__name__)
 
-# What Spark leaves in a table's folder: data files, markers, checksums, partitions, unfinished work.
+# What Spark leaves in a table's folder: data, markers, checksums, partitions and unfinished work.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|\w+=.*|_temporary|__magic.*")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ class UpsertTable:
     The table is a snapshot followed by numbered sets of changes, so an update writes only what
     changed. A version counts once Spark has marked its folder with ``_SUCCESS``: readers never see
     a write that stopped half-way, and repeating that write is safe. Once ``max_changes`` sets have
-    piled up, the next version is a fresh snapshot, which keeps reading cheap. Earlier versions stay
+    piled up they are folded into a new snapshot, which keeps reading cheap. Earlier versions stay
     readable.
     """
 
@@ -49,11 +49,18 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        return self._resolve(self._live_commits(before))
+        live = self._live_commits(before)
+        rows = self._scan(live).where("_withdrawn is null")
+        if len(live) > 1:
+            keys = [F.col(name).alias(f"_key_{name}") for name in self.key]
+            latest = self._scan(live[1:]).groupBy(*keys).agg(F.max("_version").alias("_latest"))
+            same_key = " and ".join(f"{name} <=> _key_{name}" for name in self.key)
+            rows = rows.join(latest, F.expr(f"{same_key} and _version < _latest"), "left_anti")
+        return rows.select(*self.schema.names)
 
     def history(self) -> DataFrame:
         """Every row that the table has ever held, possibly several times."""
-        rows = self._scan(self._commits()).where("_withdrawn is not true")
+        rows = self._scan(self._commits()).where("_withdrawn is null")
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
@@ -69,19 +76,19 @@ class UpsertTable:
         of its earlier attempt.
         """
         version = self.next_version() if version is None else version
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_withdrawn"))
+        rows, live = rows.select(*self.schema.names), self._live_commits(version)
+        if not live:
+            self._write(rows, version, "snapshot")
+            return
         if withdraw is not None:
-            withdrawn = withdraw.select(*self.key, F.lit(True).alias("_withdrawn"))
-            changes = union_by_name([changes, withdrawn])
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        live = self._live_commits(version)
-        if live and len(live) <= self.max_changes:
-            self._write(changes, version, "changes")
-        else:
-            self._write(self._resolve(live, changes), version, "snapshot")
+            rows = union_by_name([rows, withdraw.selectExpr(*self.key, "true as _withdrawn")])
+        self._write(rows, version, "changes")
+        if len(live) >= self.max_changes:
+            self._write(self.read(before=version + 1), version, "snapshot")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        stamped = rows.selectExpr("*", f"{version}L as _version")
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(child(self.path, f"{version:010d}-{kind}"))
 
     def _commits(self) -> list[_Commit]:
@@ -105,24 +112,3 @@ class UpsertTable:
                 *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             )
         return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
-
-    def _resolve(self, live: Sequence[_Commit], pending: DataFrame | None = None) -> DataFrame:
-        """Apply stored and pending changes to the snapshot; only the changes are sorted."""
-        columns = self.schema.names
-        snapshot = self._scan(live[:1]).select(*columns)
-        n_sets = len(live[1:]) + (pending is not None)
-        if n_sets == 0:
-            return snapshot
-        changes = self._scan(live[1:])
-        if pending is not None:
-            changes = pending.unionByName(changes) if live[1:] else pending
-        newest = changes
-        if n_sets > 1:
-            latest = F.max("_version").over(Window.partitionBy(*self.key))
-            newest = changes.withColumn("_latest", latest).where("_version = _latest")
-        upserted = newest.where("not _withdrawn").select(*columns)
-        if not live:
-            return upserted
-        touched = changes.select(*[F.col(name).alias(f"_key_{name}") for name in self.key])
-        same_key = F.expr(" and ".join(f"{name} <=> _key_{name}" for name in self.key))
-        return upserted.unionByName(snapshot.join(touched, same_key, "left_anti"))

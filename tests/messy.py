@@ -17,7 +17,7 @@ OTHER_CODES = (
     "4019 486 V700 29640 41001 4280 40403 4373 5715 5722 25000 25040 1629 1970 042 V434 2900 496 09"
 ).split() + [" 311", "296.20", "v434", " ", "", None, 'née "x", \\ 日本\nend', "😀4"]
 BAD_DATES = [None, "", " ", "20090230", "2009-06-15", "2009061", "２００９０６１５", "20090615\n"]
-AMOUNTS = ["10", "20.5", "0", "-0", "-30", " 7.25 ", "1e2", "+.5", "1,250.00", "NaN", "1d", "", None]
+AMOUNTS = ["10", "20.5", "0", "-0", "-30", " 7.25 ", "1e2", "+.5", "1,250", "NaN", "1d", "", None]
 SUPPLIES = ["30"] * 8 + ["1", "90", "365", "6.5", "1e1", "0", "366", "-1", "3e10", "x", None]
 MONTHS = ["12 12 12 0"] * 40 + [
     "12 12 0 0", "0 12 12 0", "12 0 12 0", "12 12 12 3", "12 12 12 -", "12 12 12 -1", "13 12 - 0",
@@ -49,18 +49,17 @@ STUDIES = [
 def messy_tables(seed: int, n_people: int = 120) -> dict[str, list[dict]]:
     """Arguments for ``write_folder``."""
     draw = _Draw(seed)
-    tables: dict[str, list[dict]] = {
-        name: []
-        for name in ("summaries", "inpatient_claims", "outpatient_claims", "carrier_claims", "drug_events")
-    }
+    most_claims = {"inpatient_claims": 3, "outpatient_claims": 9, "carrier_claims": 3}
+    tables = {name: [] for name in ("summaries", *most_claims, "drug_events")}
     for person in [f"P{n:03}" for n in range(n_people)] + [None, "", "p001", " P002"]:
         index = draw.choice([-165, -164, 0, 17, 100, 199])
         if person not in ("p001", " P002"):
             tables["summaries"] += draw.summaries(person, index)
         entry = draw.claim(person, index, draw.choice([*DEPRESSION, "4019"]))
         tables["outpatient_claims"].append(entry)
-        for name, most in (("inpatient_claims", 3), ("outpatient_claims", 9), ("carrier_claims", 3)):
-            tables[name] += [draw.claim(person, draw.near(index)) for _ in range(draw.randint(0, most))]
+        for name, most in most_claims.items():
+            for _ in range(draw.randint(0, most)):
+                tables[name].append(draw.claim(person, draw.near(index)))
         tables["drug_events"] += [draw.fill(person, index) for _ in range(draw.randint(0, 14))]
     for name, rows in tables.items():
         tables[name] = draw.with_copies(rows)
@@ -80,7 +79,8 @@ class _Draw(Random):
         return index + self.choice([-1, 1]) * self.choice(EDGES)
 
     def date(self, offset: int) -> str | None:
-        return self.choices([day(offset), f" {day(offset)} ", self.choice(BAD_DATES)], [18, 1, 1])[0]
+        spellings = [day(offset), f" {day(offset)} ", self.choice(BAD_DATES)]
+        return self.choices(spellings, [18, 1, 1])[0]
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 8)

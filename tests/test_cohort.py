@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from claimloom.design import DEPRESSION_STUDY, StudyDesign
+from claimloom.design import StudyDesign
 from claimloom.operators import criteria
 from claimloom.operators.codesets import match_code_events
 from claimloom.plans.inputs import open_staged
@@ -61,7 +61,8 @@ def staged(spark, tmp_path_factory):
         *[claim(person, -9, *codes) for person, (codes, _) in BASELINE_CODES.items()],
         *[claim(f"comorbidity_{n}", n, "4280") for n in COMORBIDITY_DAYS],
     ]
-    stays = [claim(f"admitted_{n}", n) for n in ADMISSION_DAYS] + [claim("admitted_after_death", 20)]
+    stays = [claim(f"admitted_{n}", n) for n in ADMISSION_DAYS]
+    stays.append(claim("admitted_after_death", 20))
     listed = {row["desynpuf_id"] for row in summaries}
     people = listed | {row["desynpuf_id"] for row in visits + stays}
     folder = write_folder(
@@ -108,7 +109,8 @@ def test_a_death_on_a_later_row_counts_only_on_request(staged, cohort):
 
 
 def test_repeated_summary_rows_are_kept(cohort):
-    flags = [f for p, f in rows(cohort, "bene_id", "cms_depression_flag_2009") if p == "listed_twice"]
+    listed = rows(cohort, "bene_id", "cms_depression_flag_2009")
+    flags = [flag for person, flag in listed if person == "listed_twice"]
     assert flags == [None, None, True, True]
 
 
@@ -122,7 +124,7 @@ def test_the_design_sets_every_window(staged):
 
 
 def test_the_design_words_its_criteria():
-    design = StudyDesign(index_year=2010, prior_years=0, coverage_parts=("A", "B"), entry_label="Gout")
+    design = StudyDesign(2010, entry_label="Gout", prior_years=0, coverage_parts=("A", "B"))
     assert design.criteria[2] == "Continuous Part A and B coverage in 2010"
     assert design.criteria[4] == "Gout diagnosis in 2010 (index date = first)"
 

@@ -22,7 +22,8 @@ STATEMENTS = Statements()
 
 
 def correction(adj_id: int, action: str, content: dict) -> dict:
-    return {**content, "adj_id": adj_id, "adj_action": action, "received_ts": datetime(2011, 1, adj_id)}
+    received = datetime(2011, 1, adj_id)
+    return {**content, "adj_id": adj_id, "adj_action": action, "received_ts": received}
 
 
 def test_merging_in_pieces_newest_first_and_again_gives_the_same_table(spark, messy_dir):
@@ -35,7 +36,8 @@ def test_merging_in_pieces_newest_first_and_again_gives_the_same_table(spark, me
     assert_same(merged, run_sql(messy_dir, STATEMENTS["merge_claim_adjustments"]))
     valid = rows(run_sql(messy_dir, STATEMENTS["valid_corrections"]), "adj_id")
     assert sorted(valid + rows(quarantine, "adj_id")) == rows(feed.select("adj_id").distinct())
-    assert set(rows(quarantine, "reason")) == {("unknown_action",), ("no_claim_id",), ("no_segment",)}
+    reasons = {reason for (reason,) in rows(quarantine, "reason")}
+    assert reasons == {"unknown_action", "no_claim_id", "no_segment"}
 
 
 def test_a_refreshed_study_equals_one_built_afresh(spark, messy_dir, tmp_path):

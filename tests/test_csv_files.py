@@ -16,7 +16,7 @@ from claimloom.sources.store import TableStore
 from tests.builders import claim, fill, insured, write_csv, write_delivery, write_folder
 from tests.compare import rows
 
-AWKWARD = ["007", " padded ", " ", "a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "é日本😀", "#", "null"]
+AWKWARD = ["007", " padded ", " ", "a,b", 'say "hi"', '"', "a\\b\\", '\\"', "é日本😀", "#", "null"]
 
 
 @pytest.mark.parametrize(
@@ -65,7 +65,7 @@ def test_a_missing_file_fails_the_load(spark, tmp_path):
 
 def test_years_are_aligned_by_column_name(spark, tmp_path):
     (tmp_path / "2008.csv").write_text("DESYNPUF_ID,SP_CHF\nA,1\n")
-    (tmp_path / "2009.csv").write_text("﻿sp_copd,sp_chf,desynpuf_id\n1,2,B\n", encoding="utf-8")
+    (tmp_path / "2009.csv").write_text("sp_copd,sp_chf,desynpuf_id\n1,2,B\n", encoding="utf-8-sig")
     raw = read_yearly_files(spark, {year: str(tmp_path / f"{year}.csv") for year in (2008, 2009)})
     assert rows(stage_beneficiaries(raw), "bene_id", "year", "cc_chf", "cc_copd", "birth_dt") == [
         ("A", 2008, True, None, None),
@@ -90,7 +90,13 @@ def test_any_number_of_diagnosis_columns(spark):
         " icd9_dgns_cd_3 string, icd9_dgns_cd_25 string, icd9_dgns_cd_1_note string",
     )
     diagnoses = claim_diagnoses({"wide": wide, "none": wide.select("desynpuf_id")})
-    assert rows(diagnoses, "setting", "dx_position", "icd9") == [("wide", 2, "311"), ("wide", 25, " ")]
+    expected = [("wide", 2, "311"), ("wide", 25, " ")]
+    assert rows(diagnoses, "setting", "dx_position", "icd9") == expected
+
+
+def test_a_table_without_person_ids_is_refused(spark):
+    with pytest.raises(ValueError, match="desynpuf_id"):
+        claim_diagnoses({"wrong": spark.range(1)})
 
 
 def test_a_report_is_one_ordered_file_that_replaces_the_last(spark, tmp_path):
@@ -126,7 +132,8 @@ def test_carrier_claims_are_stored_and_checked(spark, tmp_path):
         claim("bare", 0, end=-1, clm_id=None, clm_pmt_amt="0"),
         claim("stranger", "never", "311"),
     ]
-    path, out_dir = write_csv(tmp_path / "carrier.csv", "carrier_claims", claims), str(tmp_path / "out")
+    path = write_csv(tmp_path / "carrier.csv", "carrier_claims", claims)
+    out_dir = str(tmp_path / "out")
     for _ in range(2):
         checks = delivery.add_carrier_claims(spark, path, beneficiaries, out_dir)
 

@@ -57,7 +57,8 @@ def test_frequent_drugs(spark, data_dir):
     fills = [(day.year, ndc) for day, ndc in exact(data_dir, "stage_drug_events", "fill_dt", "ndc")]
     counts, totals = Counter(fills), Counter(year for year, _ in fills)
     result = rows(estimates.approx_frequent_drugs(spark, data_dir))
-    assert {key for key, n in counts.items() if 200 * n >= totals[key[0]]} <= {r[:2] for r in result}
+    required = {key for key, n in counts.items() if 200 * n >= totals[key[0]]}
+    assert required <= {row[:2] for row in result}
     for year, ndc, n_year, estimate in result:
         assert n_year == totals[year] and counts[year, ndc] >= 0.004 * n_year
         assert abs(estimate - counts[year, ndc]) <= 0.001 * n_year
@@ -66,7 +67,8 @@ def test_frequent_drugs(spark, data_dir):
 def test_frequent_drugs_among_far_more_codes_than_the_sketch_holds(spark):
     ndc = "case when id % 200 = 0 then 'just' when id % 280 = 1 then 'not' else string(id) end"
     fills = spark.range(400_000).selectExpr("date'2009-01-01' as fill_dt", f"{ndc} as ndc")
-    assert rows(sketches.frequent_drugs(fills)) == [(2009, "just", 400_000, pytest.approx(2000, abs=200))]
+    expected = (2009, "just", 400_000, pytest.approx(2000, abs=200))
+    assert rows(sketches.frequent_drugs(fills)) == [expected]
 
 
 def test_condition_overlap(spark, data_dir):
@@ -100,7 +102,7 @@ def test_the_sample_holds_all_rows_of_its_people(spark, messy_dir, tmp_path):
         assert rows(spark.read.parquet(str(table))) == expected
         tallies[table.stem.split("_")[0]].update(row[0] for row in expected)
     kinds = ("bene", "inpatient", "outpatient", "drug")
-    assert counts == sorted((person, *[tallies[kind][person] for kind in kinds]) for person in drawn)
+    assert counts == sorted((p, *[tallies[kind][p] for kind in kinds]) for p in drawn)
 
 
 def test_the_sample_cannot_replace_its_source(spark, tmp_path):

@@ -40,7 +40,7 @@ def test_dates_may_be_padded_with_spaces_only(spark, configure):
 
 
 def test_numbers(spark):
-    expected = {"7": 7, " -7.25 ": -7.25, "+.5": 0.5, "5.": 5, "1.2E3": 1200, "1e-2": 0.01, "007": 7}
+    expected = {"007": 7, " -7.25 ": -7.25, "+.5": 0.5, "5.": 5, "1.2E3": 1200, "1e-2": 0.01}
     malformed = ["", None, ".", "-", "1e", "e1", "1,250.00", "$4", "(3)", "NaN", "Infinity", "1.5d"]
     expected |= dict.fromkeys([*malformed, "0x10", "1_0", "1 0", "1\n", "١٢"])
     assert read_all(spark, parsing.parse_number, expected) == expected
@@ -55,7 +55,8 @@ def test_counts_go_half_away_from_zero_and_fit_32_bits(spark):
 
 def test_codes_are_compared_untrimmed(spark):
     texts = ["1", "2", " 1", "", None]
-    assert list(map(read_all(spark, parsing.parse_sex, texts).get, texts)) == ["M", "F", *[None] * 3]
+    sexes = read_all(spark, parsing.parse_sex, texts)
+    assert list(map(sexes.get, texts)) == ["M", "F", None, None, None]
     flags = read_all(spark, parsing.parse_flag, texts)
     assert list(map(flags.get, texts)) == [True, False, False, None, None]
 

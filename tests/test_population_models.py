@@ -53,7 +53,8 @@ def test_raking_equals_updating_every_person(spark, messy_dir):
 
 def test_raking_ignores_a_level_without_members(spark):
     values = [("a", True), ("a", False), ("b", False)]
-    assert rows(rake(constant_table(spark, values, "t string, member boolean"), ["t"])) == [("a", 2)]
+    population = constant_table(spark, values, "trait string, member boolean")
+    assert rows(rake(population, ["trait"])) == [("a", 2)]
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
@@ -69,15 +70,16 @@ def test_clusters_are_a_stable_k_means_solution(spark, request, folder):
     assert set(people.cluster) == set(range(6))
     means = profiles.groupby(people.cluster).mean().to_numpy()
     distances = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2)
-    assert people.sq_distance.tolist() == pytest.approx(np.choose(people.cluster, distances.T).tolist())
+    assert np.allclose(people.sq_distance, np.choose(people.cluster, distances.T))
     assert people.sq_distance.tolist() == pytest.approx(distances.min(axis=1))
     assert people.sq_distance.mean() < 0.85 * profiles.var(ddof=0).sum()
     assert_same(conditions.comorbidity_clusters(spark, data_dir), result)
 
 
 def test_fewer_profiles_than_clusters(spark, tmp_path, empty_dir):
-    visits = [claim("A", 0, "4280"), claim("B", 0, "428"), claim("C", 0, "40403"), claim("D", 0, "1")]
-    a, b, c = rows(conditions.comorbidity_clusters(spark, write_folder(tmp_path, outpatient_claims=visits)))
+    codes = {"A": "4280", "B": "428", "C": "40403", "D": "1"}
+    folder = write_folder(tmp_path, outpatient_claims=[claim(p, 0, c) for p, c in codes.items()])
+    a, b, c = rows(conditions.comorbidity_clusters(spark, folder))
     assert a[1:] == b[1:] and {a[2], c[2]} == {0, 1} and c[1::2] == (2, 0)
     assert conditions.comorbidity_clusters(spark, empty_dir).isEmpty()
 
@@ -85,10 +87,9 @@ def test_fewer_profiles_than_clusters(spark, tmp_path, empty_dir):
 @pytest.mark.parametrize("max_candidates", [10_000, 30, 1], ids=["bitmaps", "mixed", "fp-growth"])
 def test_frequent_sets_equal_listing_all_subsets(spark, max_candidates):
     random = Random(5)
-    baskets = [sorted(random.sample("abcdefg😀", random.randint(1, 7))) for _ in range(150)] + [["z"]]
-    held = constant_table(
-        spark, [(n, item) for n, items in enumerate(baskets) for item in items], "owner int, item string"
-    )
+    baskets = [sorted(random.sample("abcdefg😀", random.randint(1, 7))) for _ in range(150)]
+    listed = [(n, item) for n, items in enumerate([*baskets, ["rare"]]) for item in items]
+    held = constant_table(spark, listed, "owner int, item string")
     counts = Counter(s for items in baskets for k in range(1, 8) for s in combinations(items, k))
     expected = sorted((list(items), n) for items, n in counts.items() if n >= 12)
     assert max(len(items) for items, _ in expected) >= 5
@@ -101,7 +102,8 @@ def test_admission_risk_beats_the_charlson_score_on_the_held_out_year(spark, lar
     stays = frame(large_sample_dir, "stage_inpatient").dropna(subset="from_dt")
     admitted = people.admitted_next_year
     assert people.charlson_index.to_dict() == dict(zip(scores.bene_id, scores.charlson_index))
-    assert (admitted == people.index.isin(stays.bene_id[[d.year == 2010 for d in stays.from_dt]])).all()
+    in_2010 = stays[[day.year == 2010 for day in stays.from_dt]]
+    assert (admitted == people.index.isin(in_2010.bene_id)).all()
     assert people.risk.between(0, 1).all()
     assert people.risk.mean() == pytest.approx(admitted.mean(), abs=0.03)
     baseline = area_under_curve(people.charlson_index, admitted)
@@ -112,7 +114,8 @@ def test_predicted_cost_beats_last_years_on_the_held_out_year(spark, large_sampl
     people = outcomes.next_year_cost_model(spark, large_sample_dir).toPandas()
     prior, actual, predicted = (c for _, c in people.set_index("bene_id").sort_index().items())
     totals = frame(large_sample_dir, "yearly_cost_and_use")
-    both = totals.pivot(index="bene_id", columns="year", values="total_amount")[[2009, 2010]].dropna()
+    by_year = totals.pivot(index="bene_id", columns="year", values="total_amount")
+    both = by_year[[2009, 2010]].dropna()
     assert np.allclose(both, np.column_stack([prior, actual]))
     assert (predicted >= 0).all() and 0.8 < predicted.mean() / actual.mean() < 1.25
     assert (predicted - actual).abs().mean() < (prior - actual).abs().mean()
@@ -125,13 +128,15 @@ def test_predictions_cannot_see_the_year_they_predict(spark, messy_dir, tmp_path
     busier = write_folder(
         tmp_path,
         part=1,
-        inpatient_claims=[claim(person, "20100101", "1970", clm_pmt_amt="9e4") for person in people],
+        inpatient_claims=[claim(p, "20100101", "1970", clm_pmt_amt="9e4") for p in people],
         drug_events=[fill(person, "20100101", tot_rx_cst_amt="500") for person in people],
     )
     for job, column in {
         outcomes.admission_risk_model: "risk",
         outcomes.next_year_cost_model: "predicted_amount",
     }.items():
-        before, after = (job(spark, d).select("bene_id", column).toArrow() for d in (messy_dir, busier))
+        before, after = (
+            job(spark, folder).select("bene_id", column).toArrow() for folder in (messy_dir, busier)
+        )
         assert before[column].null_count == 0
         assert_same(after, before)

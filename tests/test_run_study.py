@@ -60,7 +60,7 @@ def test_the_member_is_scored_and_followed(spark, out_dir):
     store = TableStore(spark, str(out_dir))
     assert rows(store.load("cohort")) == [("member", INDEX, "F", "2", 78, 3, True, True, False, 92)]
     assert rows(store.load("charlson")) == [("member", 3, 2)]
-    sizes = {"baseline_conditions": 3, "charlson_codes": 235, "charlson_hierarchy": 3, "dq_checks": 17}
+    sizes = dict(baseline_conditions=3, charlson_codes=235, charlson_hierarchy=3, dq_checks=17)
     assert {name: store.load(name).count() for name in sizes} == sizes
 
 

@@ -20,7 +20,7 @@ SCHEMA = "k int, v int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["k"], max_changes=3)
+    return UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["k"], max_changes=4)
 
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):

@@ -31,7 +31,8 @@ def weights(members) -> dict[str, np.ndarray]:
     for _ in range(50_000):
         beta -= (x.T @ (sigmoid(x @ beta) - y) + beta * (np.arange(7) > 0)) * 2 / (x**2).sum()
     p = sigmoid(x @ beta)
-    return {"crude": np.ones(len(y)), "weighted": np.where(y, y.mean() / p, (1 - y.mean()) / (1 - p))}
+    stabilized = np.where(y, y.mean() / p, (1 - y.mean()) / (1 - p))
+    return {"crude": np.ones(len(y)), "weighted": stabilized}
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -45,7 +46,8 @@ def features(people: pd.DataFrame) -> np.ndarray:
 
 
 def to_spark(spark, people: pd.DataFrame):
-    return materialize(spark.createDataFrame(pa.Table.from_pandas(people, preserve_index=False)), "t")
+    table = pa.Table.from_pandas(people, preserve_index=False)
+    return materialize(spark.createDataFrame(table), "people")
 
 
 def test_propensity_scores(spark, sample_dir, members, weights):
@@ -95,14 +97,15 @@ def test_hazard_ratios_minimize_the_partial_likelihood(spark, sample_dir, member
 
     def slopes(function, point: np.ndarray) -> np.ndarray:
         steps = 1e-4 * np.eye(7)
-        return np.array([(function(point + step) - function(point - step)) / 2e-4 for step in steps])
+        return np.array([function(point + step) - function(point - step) for step in steps]) / 2e-4
 
     result = treatment.admission_hazard_ratios(spark, sample_dir).toPandas()
     fitted = np.log(result.hazard_ratio.to_numpy())
     curvature = slopes(lambda point: slopes(objective, point), fitted)
     assert result.term.tolist() == ["treated", *COVARIATES]
     assert slopes(objective, fitted) == pytest.approx(np.zeros(7), abs=1e-4)
-    assert result.std_error.tolist() == pytest.approx(np.diag(np.linalg.inv(curvature)) ** 0.5, rel=1e-4)
+    errors = np.sqrt(np.diag(np.linalg.inv(curvature)))
+    assert result.std_error.tolist() == pytest.approx(errors, rel=1e-4)
     assert set(result.n_events) == {admitted.sum()}
 
 
@@ -117,7 +120,8 @@ def test_nobody_treated_and_nobody_admitted(spark, members):
 
 def test_everybody_treated_leaves_everybody_unmatched(spark, members):
     scored = propensity.propensity_scores(to_spark(spark, members.assign(treated=True)))
-    assert rows(propensity.matched_pairs(scored)) == [(p, None, None, None) for p in members.bene_id]
+    expected = [(person, None, None, None) for person in members.bene_id]
+    assert rows(propensity.matched_pairs(scored)) == expected
 
 
 def test_a_logistic_fit_survives_separation_and_an_outlier(spark):
@@ -177,13 +181,15 @@ def simulated_months(n: int, always: bool | None = None) -> pd.DataFrame:
         admitted = ~censored & (random.random(n) < sigmoid(-3.5 + 2.2 * ill - 0.4 * treated))
         state = {"treated": treated, "admitted": admitted, "censored": censored}
         health = {"charlson_index": 3 * ill, "visit_days": 0, "age_at_index": 75, "female": True}
-        months.append(pd.DataFrame({"bene_id": range(n), "month": month, **state, **health})[at_risk])
+        everybody = pd.DataFrame({"bene_id": range(n), "month": month, **state, **health})
+        months.append(everybody[at_risk])
         at_risk = at_risk & ~admitted & ~censored
     return pd.concat(months)
 
 
 def test_the_marginal_structural_model_recovers_a_simulated_trial(spark):
-    sustained, never = (simulated_months(400_000, on).admitted.sum() / 400_000 for on in (True, False))
+    n = 400_000
+    sustained, never = (simulated_months(n, on).admitted.sum() / n for on in (True, False))
     observed = simulated_months(40_000)
     crude = observed.groupby("treated").admitted.mean()
 
