@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from typing import Any
 
-from claimloom.design import DEPRESSION_STUDY, StudyDesign
+from claimloom.design import DEPRESSION_STUDY
 from claimloom.plans import delivery
 from claimloom.plans.catalog import folder_jobs
 from claimloom.session import build_session
+from claimloom.sources.delivery import PUBLIC_USE_LAYOUT
 from claimloom.sources.store import TableStore
 
 JOBS = {"run_study": delivery.run_study, "load_raw_files": delivery.load_raw_files, **folder_jobs()}
 PREVIEW_ROWS = 50
 
+# Job parameters whose fields become command-line options, with their defaults.
+SETTINGS = {"design": DEPRESSION_STUDY, "layout": PUBLIC_USE_LAYOUT}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result as ``results/<job>`` and print the first rows."""
@@ -27,8 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, spark = JOBS[options.job], build_session()
     accepted = inspect.signature(job).parameters
     extras = {"out_dir": options.output} if "out_dir" in accepted else {}
-    if "design" in accepted:
-        extras["design"] = _design(options)
+    extras |= {name: _chosen(SETTINGS[name], options) for name in SETTINGS if name in accepted}
     result = job(spark, options.input, **extras)
     stored = TableStore(spark, options.output).save(f"results/{options.job}", result)
     stored.show(PREVIEW_ROWS, truncate=False)
@@ -44,18 +48,26 @@ def _parser() -> ArgumentParser:
         source = "delivered CSV files" if "raw_dir" in parameters else "Parquet tables"
         command.add_argument("input", help=f"folder with the {source}")
         command.add_argument("output", help="folder for stored tables, reports and the result")
-        if "design" not in parameters:
-            continue
-        for setting, default in asdict(DEPRESSION_STUDY).items():
-            kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
-            flag = f"--{setting.replace('_', '-')}"
-            command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+        for parameter, defaults in SETTINGS.items():
+            if parameter in parameters:
+                _add_options(command, defaults)
     return parser
 
 
-def _design(options: Namespace) -> StudyDesign:
-    chosen = {name: getattr(options, name) for name in asdict(DEPRESSION_STUDY)}
-    return StudyDesign(**{k: tuple(v) if isinstance(v, list) else v for k, v in chosen.items()})
+def _add_options(command: ArgumentParser, defaults: Any) -> None:
+    for field, default in asdict(defaults).items():
+        if isinstance(default, tuple):
+            kind = {"nargs": "+", "type": type(default[0])}
+        else:
+            kind = {"action": BooleanOptionalAction} if default is None else {"type": type(default)}
+        flag = f"--{field.replace('_', '-')}"
+        command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+
+
+def _chosen(defaults: Any, options: Namespace) -> Any:
+    given = {field: getattr(options, field) for field in asdict(defaults)}
+    lists = {field: tuple(value) for field, value in given.items() if isinstance(value, list)}
+    return replace(defaults, **given | lists)
 
 
 if __name__ == "__main__":

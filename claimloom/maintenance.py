@@ -10,6 +10,7 @@ from claimloom.operators.funnel import attrition_report
 from claimloom.operators.skew import join_lookup
 from claimloom.operators.staging import StagedClaims
 from claimloom.session import run_together
+from claimloom.sources.files import read_text, write_text
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
@@ -37,6 +38,7 @@ class MaintainedStudy:
             f" charlson_index bigint, cms_depression_flag_{design.index_year} boolean,"
             " hospitalized_1y boolean, died_1y boolean, days_followed bigint",
         )
+        self._pin_design()
         if 0 in (self._selection.next_version(), self._cohort.next_version()):
             self._update(staged, people=None)
 
@@ -71,6 +73,14 @@ class MaintainedStudy:
             update_attrition,
         )
 
+    def _pin_design(self) -> None:
+        """Refreshing some people under another design would silently mix two studies."""
+        note = self.store.path("current_cohort.design")
+        stored = read_text(self.store.spark, note)
+        if stored not in ("", repr(self.design)):
+            raise ValueError(f"{self.store.root} holds a study of another design: {stored}")
+        write_text(self.store.spark, note, repr(self.design))
+
     def _table(self, name: str, schema: str) -> UpsertTable:
         path = self.store.path(name)
         return UpsertTable(self.store.spark, path, StructType.fromDDL(schema), ["bene_id"])

@@ -52,7 +52,7 @@ class CorrectedClaims:
 
     A corrected claim keeps the correction that won, and a voided claim stays as a hidden marker.
     An older correction can therefore never undo a newer one, and a feed may be merged again, or in
-    pieces in any order. A merge writes only the claims that the feed names.
+    pieces in any order. A merge writes only the claims that it changes.
     """
 
     def __init__(self, store: TableStore, delivered: DataFrame):
@@ -64,7 +64,7 @@ class CorrectedClaims:
         path = store.path("outpatient_claims")
         self.table = UpsertTable(store.spark, path, original.schema, CLAIM_KEY)
         if self.table.next_version() == 0:
-            self.table.replace(original)
+            self.table.upsert(original)
 
     def read(self) -> DataFrame:
         """The current claims, with the ``adj_id`` that last changed each."""
@@ -72,10 +72,14 @@ class CorrectedClaims:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Apply a feed's valid corrections and quarantine the others; returns the quarantine."""
-        valid, invalid = valid_adjustments(feed), invalid_adjustments(feed)
-        named = valid.select(*CLAIM_KEY).distinct()
-        contested = self._corrected().join(named, CLAIM_KEY, "left_semi")
-        winners = winning_adjustments(union_by_name([contested, valid]))
+        standing = self.table.read().where("adj_id is not null")
+        standing = standing.select(*CLAIM_KEY, F.struct(*ARRIVAL_ORDER).alias("_standing"))
+        winners = (
+            winning_adjustments(valid_adjustments(feed))
+            .join(standing, CLAIM_KEY, "left")
+            .where(F.isnull("_standing") | (F.struct(*ARRIVAL_ORDER) > F.col("_standing")))
+        )
+        invalid = invalid_adjustments(feed)
         path = self.store.path("quarantined_adjustments")
         quarantine = UpsertTable(self.store.spark, path, invalid.schema, ["adj_id"])
         run_together(
@@ -83,11 +87,10 @@ class CorrectedClaims:
         )
         return quarantine.read()
 
-    def people_corrected(self) -> DataFrame:
-        """The ``bene_id`` of everybody who holds a corrected claim or ever held it."""
-        keys = self._corrected().select(*CLAIM_KEY)
-        holders = join_lookup(self.table.history(), keys, CLAIM_KEY, "left_semi")
-        return holders.selectExpr("desynpuf_id as bene_id").where("bene_id != ''").distinct()
-
-    def _corrected(self) -> DataFrame:
-        return self.table.read().where("adj_id is not null")
+    def people_corrected(self, since: int) -> DataFrame:
+        """The ``bene_id`` of everybody who gained or lost a claim from version ``since`` on."""
+        gained = self.table.written_since(since)
+        keys = gained.select(*CLAIM_KEY).distinct()
+        lost = join_lookup(self.table.read(before=since), keys, CLAIM_KEY, "left_semi")
+        holders = union_by_name([gained, lost]).selectExpr("desynpuf_id as bene_id")
+        return holders.where("bene_id != ''").distinct()

@@ -23,19 +23,16 @@ COVARIATES = (
 )
 
 
-def treatment_covariates(
-    people: DataFrame,
+def member_history(
+    members: DataFrame,
     staged: StagedClaims,
     fills: DataFrame,
     design: StudyDesign = DEPRESSION_STUDY,
 ) -> DataFrame:
-    """One row per comparable member: ``index_dt``, ``treated``, the covariates and the outcome.
+    """Each member's use of care during baseline, and whether they took the study's drug class.
 
-    This is a landmark design. Members must be followed beyond the grace period in which treatment
-    is decided, so that waiting for a prescription does not count as protection. Members who used
-    the drug class during baseline are left out. ``fills`` are usable fills.
+    ``fills`` are usable fills. All three sources share one join and one aggregate.
     """
-    landmark = people.where(f"days_followed > {design.grace_days}")
     in_class = F.col("drug_class") == design.drug_class
     history = union_tagged(
         {
@@ -45,8 +42,7 @@ def treatment_covariates(
         },
         "kind",
     )
-    members = landmark.select("bene_id", "index_dt")
-    facts = (
+    return (
         events_around_index(members, history, "start_dt", -design.baseline_days, design.grace_days)
         .where("start_dt < index_dt or in_class")
         .selectExpr(
@@ -67,8 +63,18 @@ def treatment_covariates(
             F.expr("count_if(kind = 'fill' and in_baseline) as n_drugs"),
         )
     )
+
+
+def treatment_covariates(people: DataFrame, history: DataFrame, grace_days: int = 30) -> DataFrame:
+    """One row per comparable member: ``index_dt``, ``treated``, the covariates and the outcome.
+
+    This is a landmark design. Members must be followed beyond the grace period in which treatment
+    is decided, so that waiting for a prescription does not count as protection. Members whose
+    ``member_history`` shows use of the drug class during baseline are left out.
+    """
     return (
-        landmark.join(facts, "bene_id", "left")
+        people.where(f"days_followed > {grace_days}")
+        .join(history, "bene_id", "left")
         .where("prior_user is not true")
         .fillna({"treated": False, "prior_admission": False, "visit_days": 0, "n_drugs": 0})
         .selectExpr(

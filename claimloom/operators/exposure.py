@@ -31,7 +31,7 @@ def usable_fills(fills: DataFrame, products: DataFrame) -> DataFrame:
         "bene_id is not null and fill_dt is not null"
         f" and days_supply between 1 and {MAX_DAYS_SUPPLY}"
     )
-    return valid.join(products, "ndc").selectExpr(
+    return join_lookup(valid, products, "ndc").selectExpr(
         "bene_id",
         "pde_id",
         "ndc",
@@ -134,7 +134,8 @@ def polypharmacy(fills: DataFrame, first_year: int = 2008, last_year: int = 2010
     starts and lowers it where it ends, and a running sum gives the load between those changes.
     """
     changes = (
-        merge_intervals(fills, ["bene_id", "ingredient"], cluster_by="bene_id")
+        merge_intervals(fills, ["bene_id", "ingredient"])
+        .repartition("bene_id")
         .selectExpr("bene_id", "stack(2, start_dt, 1, date_add(end_dt, 1), -1) as (day, change)")
         .groupBy("bene_id", "day")
         .agg(F.sum("change").alias("change"))
@@ -176,7 +177,7 @@ def exposure_intervals(
     )
     member = followed.columns
     theirs = join_lookup(fills, followed, "bene_id")
-    eras = merge_intervals(theirs, [*member, "ingredient"], max_gap, cluster_by="bene_id")
+    eras = merge_intervals(theirs, [*member, "ingredient"], max_gap)
     switches = eras.where("end_dt > index_dt").selectExpr(
         *member,
         "stack(2, greatest(datediff(start_dt, index_dt), 1), 1, datediff(end_dt, index_dt) + 1, -1)"
@@ -186,6 +187,7 @@ def exposure_intervals(
     return (
         union_by_name([switches, followed.selectExpr("*", "1 as first_day", "0 as change")])
         .where("first_day <= days_followed")
+        .repartition("bene_id")
         .groupBy(*member, "first_day")
         .agg(F.sum("change").alias("change"))
         .selectExpr("*", f"sum(change) {in_order} > 0 as exposed")

@@ -56,4 +56,4 @@ def cost_around_index(
 ) -> DataFrame:
     """Trace the cohort's use and spending in 30-day periods before and after the index date."""
     study = open_study(spark, data_dir, design)
-    return utilization.cost_around_index(study.members, study.staged)
+    return utilization.cost_around_index(study.members, study.member_claims)

@@ -9,6 +9,7 @@ from claimloom.maintenance import MaintainedStudy, cohort_changes
 from claimloom.operators.adjustments import CorrectedClaims
 from claimloom.operators.staging import OUTPATIENT_FIELDS, StagedClaims, stage
 from claimloom.session import run_together
+from claimloom.sources.files import read_text, write_text
 from claimloom.sources.folder import DataFolder
 from claimloom.sources.store import TableStore
 
@@ -34,7 +35,8 @@ def refresh_study_cohort(
     """Bring the stored cohort up to date with the corrections, and report who changed and how.
 
     The first run stores the cohort of the delivered claims; later runs on the same ``out_dir``
-    start from the stored one. Only people with a corrected claim are selected and scored again.
+    start from the stored one. Only people whose claims have changed since the last complete refresh
+    are selected and scored again.
     """
     folder, store = DataFolder(spark, data_dir), TableStore(spark, out_dir)
     claims, study = run_together(
@@ -46,7 +48,10 @@ def refresh_study_cohort(
     corrected = StagedClaims.from_raw(
         lambda name: claims.read() if name == "raw_outpatient" else folder.raw(name)
     )
-    study.refresh(corrected, claims.people_corrected())
+    # Version 0 of the claims is the delivery, which the study was first built from.
+    bookmark = store.path("current_cohort.claims_version")
+    study.refresh(corrected, claims.people_corrected(since=int(read_text(spark, bookmark) or 1)))
+    write_text(spark, bookmark, str(claims.table.next_version()))
     return cohort_changes(before, study.cohort())
 
 

@@ -20,6 +20,7 @@ from claimloom.plans import reports
 from claimloom.session import run_together
 from claimloom.sources.csv_files import read_text_csv
 from claimloom.sources.delivery import PUBLIC_USE_LAYOUT, DeliveryLayout, load_raw
+from claimloom.sources.files import write_text
 from claimloom.sources.frames import union_by_name, union_tagged
 from claimloom.sources.schemas import SUMMARY_COLUMNS
 from claimloom.sources.store import TableStore
@@ -41,12 +42,14 @@ def run_study(
     Returns the lines of the reports, or None if ``stop_after`` ends the run early. Each layer is
     built from the stored layer before it, so the CSV text is parsed once. Every table and report
     is replaced, which also makes it safe to start again after a run has stopped at any point.
+    ``status.txt`` reads ``complete`` only while everything stored comes from one finished run.
     Quality findings remove nothing and stop nothing.
     """
     if stop_after not in (None, "raw", "staging"):
         raise ValueError(f"unknown layer to stop after: {stop_after}")
-    store = TableStore(spark, out_dir)
-    raw = store.save_all(load_raw(spark, raw_dir, layout))
+    store, delivered = TableStore(spark, out_dir), load_raw(spark, raw_dir, layout)
+    write_text(spark, store.path("status.txt"), "incomplete")
+    raw = store.save_all(delivered)
     if stop_after == "raw":
         return None
 
@@ -62,6 +65,7 @@ def run_study(
         lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
         lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
     )
+    write_text(spark, store.path("status.txt"), "complete")
     lines = [
         reports.PROFILE.listed(profile),
         reports.QUALITY.listed(quality),

@@ -49,9 +49,9 @@ def exposure_intervals(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Split each member's follow-up into stretches on and off antidepressants."""
-    people = materialize(open_study(spark, data_dir, design).people, "people")
-    fills = open_usable_fills(spark, data_dir, design.drug_class)
-    return exposure.exposure_intervals(people, fills)
+    study = open_study(spark, data_dir, design)
+    fills = study.thinned(open_usable_fills(spark, data_dir, design.drug_class))
+    return exposure.exposure_intervals(materialize(study.people, "people"), fills)
 
 
 def self_controlled_case_series(

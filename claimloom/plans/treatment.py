@@ -8,23 +8,24 @@ from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.models import high_dimensional, marginal_structural, propensity
 from claimloom.models.cox import hazard_ratios
 from claimloom.operators import covariates
-from claimloom.plans.inputs import open_diagnoses, open_staged, open_study, open_usable_fills
+from claimloom.plans.inputs import open_diagnoses, open_study, open_usable_fills
 from claimloom.sources.scratch import materialize
+from claimloom.study import Study
 
 
 def treatment_covariates(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Assemble treatment within 30 days, baseline covariates and outcome for each member."""
-    return _comparable_members(spark, data_dir, design).drop("index_dt")
+    return _covariates(*_study_and_fills(spark, data_dir, design)).drop("index_dt")
 
 
 def baseline_code_screen(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Screen every baseline diagnosis category and drug for its potential to confound."""
-    members = _comparable_members(spark, data_dir, design)
-    diagnoses, fills = open_staged(spark, data_dir).diagnoses, open_usable_fills(spark, data_dir)
+    study, fills = _study_and_fills(spark, data_dir, design)
+    members, diagnoses = _comparable_members(study, fills), study.member_claims.diagnoses
     codes = covariates.baseline_codes(members, diagnoses, fills, design.baseline_days)
     return covariates.confounding_screen(codes, members, ["source", "code"])
 
@@ -62,7 +63,7 @@ def admission_hazard_ratios(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Estimate adjusted hazard ratios of first admission for treatment and the covariates."""
-    members = _comparable_members(spark, data_dir, design)
+    members = _comparable_members(*_study_and_fills(spark, data_dir, design))
     return hazard_ratios(members, {"treated": "treated", **propensity.MODEL_TERMS})
 
 
@@ -70,9 +71,10 @@ def high_dimensional_propensity(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Estimate the treatment effect with 300 covariates chosen from all baseline codes."""
-    members = _comparable_members(spark, data_dir, design)
-    diagnoses = open_diagnoses(spark, data_dir, ["inpatient", "outpatient", "carrier"])
-    fills = open_usable_fills(spark, data_dir)
+    study, fills = _study_and_fills(spark, data_dir, design)
+    members = _comparable_members(study, fills)
+    settings = ["inpatient", "outpatient", "carrier"]
+    diagnoses = study.thinned(open_diagnoses(spark, data_dir, settings))
     codes = covariates.baseline_codes(members, diagnoses, fills, design.baseline_days)
     return high_dimensional.estimate_effect(members, codes, design.followup_days)
 
@@ -81,10 +83,9 @@ def treatment_person_months(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """List each member's treatment, health and fate in every 30-day month of follow-up."""
-    study = open_study(spark, data_dir, design)
+    study, fills = _study_and_fills(spark, data_dir, design, design.drug_class)
     people = materialize(study.people, "people")
-    fills = open_usable_fills(spark, data_dir, design.drug_class)
-    return marginal_structural.person_months(people, study.staged, fills, design)
+    return marginal_structural.person_months(people, study.member_claims, fills, design)
 
 
 def time_varying_treatment_effect(
@@ -96,13 +97,23 @@ def time_varying_treatment_effect(
     return marginal_structural.sustained_effect(months, n_months)
 
 
-def _comparable_members(spark: SparkSession, data_dir: str, design: StudyDesign) -> DataFrame:
+def _study_and_fills(
+    spark: SparkSession, data_dir: str, design: StudyDesign, drug_class: str | None = None
+) -> tuple[Study, DataFrame]:
     study = open_study(spark, data_dir, design)
-    people = materialize(study.people, "people")
-    fills = open_usable_fills(spark, data_dir)
-    members = covariates.treatment_covariates(people, study.staged, fills, design)
-    return materialize(members, "treatment-covariates")
+    return study, study.thinned(open_usable_fills(spark, data_dir, drug_class))
+
+
+def _covariates(study: Study, fills: DataFrame) -> DataFrame:
+    history = covariates.member_history(study.members, study.member_claims, fills, study.design)
+    return covariates.treatment_covariates(study.people, history, study.design.grace_days)
+
+
+def _comparable_members(study: Study, fills: DataFrame) -> DataFrame:
+    """The covariates, written down for models that pass over them many times."""
+    return materialize(_covariates(study, fills), "treatment-covariates")
 
 
 def _scored_members(spark: SparkSession, data_dir: str, design: StudyDesign) -> DataFrame:
-    return propensity.propensity_scores(_comparable_members(spark, data_dir, design))
+    members = _comparable_members(*_study_and_fills(spark, data_dir, design))
+    return propensity.propensity_scores(members)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.session import run_together
-from claimloom.sources.files import child, copy_file, matching_paths
+from claimloom.sources.files import child, copy_file, list_names
 from claimloom.sources.frames import union_tagged
 from claimloom.sources.scratch import scratch_path
 
@@ -59,8 +59,8 @@ def write_report_csv(
     parts = scratch_path(spark, path.rsplit("/", 1)[-1])
     lines = report.repartition(1).sortWithinPartitions(order_by).select(*(columns or ["*"]))
     lines.write.options(**CSV_DIALECT).csv(parts)
-    (part,) = matching_paths(spark, child(parts, "part-*"))
-    copy_file(spark, part, path)
+    (part,) = list_names(spark, parts, "part-*")
+    copy_file(spark, child(parts, part), path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

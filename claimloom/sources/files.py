@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,23 +15,49 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob pattern, last in sort order first.
 
+    Names are fetched from the JVM one by one, so a caller that stops early pays for no more.
+    """
+    file_system, path = _resolve(spark, child(folder, pattern))
+    for status in reversed(file_system.globStatus(path) or []):
+        yield status.getPath().getName()
 
-def list_names(spark: SparkSession, location: str) -> list[str]:
-    """The names in a folder, the name of a file, or nothing if the location does not exist."""
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location exists and is not a folder."""
     file_system, path = _resolve(spark, location)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return [status.getPath().getName() for status in entries]
+    return file_system.isFile(path)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of one location."""
-    one, other = (_resolve(spark, location) for location in (first, second))
-    return one[0].makeQualified(one[1]).equals(other[0].makeQualified(other[1]))
+    resolved = (_resolve(spark, location) for location in (first, second))
+    one, other = (file_system.makeQualified(path) for file_system, path in resolved)
+    return one.equals(other)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a short text file; empty if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text file, replacing its content."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -51,5 +79,5 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

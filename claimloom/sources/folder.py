@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.files import child
+from claimloom.sources.files import child, is_file
 from claimloom.sources.frames import union_tagged
 from claimloom.sources.schemas import SCHEMAS, SUMMARY_SCHEMA, SUMMARY_YEARS
 
@@ -44,10 +44,12 @@ class DataFolder:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of arriving files, with its declared schema."""
+        path = child(self.path, f"{name}.parquet")
+        if is_file(self.spark, path):
+            # The file source takes a folder or a glob; the braces let a single file pass as a glob.
+            path = child(self.path, f"{{{name}.parquet}}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        # The file source takes a folder or a glob; the braces let a single file pass as a glob.
-        pattern = child(self.path, f"{{{name}.parquet}}")
-        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read

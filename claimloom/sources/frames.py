@@ -21,6 +21,11 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: s
     return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows), strict=True))), fields)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def with_all_lines(measured: DataFrame, lines: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Complete a report, so that it has each of its constant ``lines`` even if nothing fell there.
 

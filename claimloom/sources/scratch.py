@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.files import child, make_temporary_folder
+from claimloom.sources.files import child, folder_bytes, make_temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,10 +37,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives lost executors and cuts the lineage. It also has a measured
     size, so Spark can decide to broadcast it before it starts shuffling the other side of a join.
     """
+    return materialize_measured(frame, label)[0]
+
+
+def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, but also returns the size of the written table in bytes."""
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), folder_bytes(spark, path)
 
 
 @cache

@@ -7,18 +7,26 @@ import re
 import time
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimloom.functions.parsing import quoted
 from claimloom.session import run_together
-from claimloom.sources.files import child, list_names
+from claimloom.sources.files import child, is_file, list_names
 from claimloom.sources.scratch import scratch_path
 
 _LOG = logging.getLogger(__name__)
 
 # What Spark leaves in a table's folder: data, markers, checksums, partitions and unfinished work.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|\w+=.*|_temporary|__magic.*")
+_ENTRIES_CHECKED = 500
+
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,8 +36,7 @@ def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """
     _refuse_foreign_content(frame.sparkSession, path)
     started = time.monotonic()
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     _LOG.info("stored %s in %.1f s", path, time.monotonic() - started)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns)) if partition_by else stored
@@ -63,13 +70,21 @@ class TableStore:
         """Replace the rows of one partition, even by none, without touching the others."""
         save_table(frame, child(self.path(name), f"{column}={value}"))
 
-    def load(self, name: str, schema: str | None = None, merge_schemas: bool = False) -> DataFrame:
+    def has(self, name: str) -> bool:
+        """Whether anything has been stored under a name."""
+        return any(list_names(self.spark, self.path(name)))
+
+    def load(
+        self, name: str, schema: StructType | str | None = None, merge_schemas: bool = False
+    ) -> DataFrame:
         """Read a stored table; ``merge_schemas`` aligns partitions whose columns differ."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name), mergeSchema=merge_schemas)
 
 
 def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
-    for name in list_names(spark, path):
+    if is_file(spark, path):
+        raise FileExistsError(f"{path} is a file, not a stored table")
+    for name in islice(list_names(spark, path), _ENTRIES_CHECKED):
         if not _TABLE_ENTRY.fullmatch(name):
             raise FileExistsError(f"{path} is not a stored table: it holds {name}")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.sources.files import child, matching_paths
-from claimloom.sources.frames import union_by_name
+from claimloom.sources.files import child, is_file, list_names
+from claimloom.sources.frames import empty_table, union_by_name
+from claimloom.sources.store import save_table
 
 
 class _Commit(NamedTuple):
@@ -26,7 +27,7 @@ class UpsertTable:
     changed. A version counts once Spark has marked its folder with ``_SUCCESS``: readers never see
     a write that stopped half-way, and repeating that write is safe. Once ``max_changes`` sets have
     piled up they are folded into a new snapshot, which keeps reading cheap. Earlier versions stay
-    readable.
+    readable. There must be only one writer at a time.
     """
 
     def __init__(
@@ -45,27 +46,16 @@ class UpsertTable:
 
     def next_version(self) -> int:
         """The number that follows the latest complete version; 0 for a new table."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return next((commit.version + 1 for commit in self._commits()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        live = self._live_commits(before)
-        rows = self._scan(live).where("_withdrawn is null")
-        if len(live) > 1:
-            keys = [F.col(name).alias(f"_key_{name}") for name in self.key]
-            latest = self._scan(live[1:]).groupBy(*keys).agg(F.max("_version").alias("_latest"))
-            same_key = " and ".join(f"{name} <=> _key_{name}" for name in self.key)
-            rows = rows.join(latest, F.expr(f"{same_key} and _version < _latest"), "left_anti")
-        return rows.select(*self.schema.names)
-
-    def history(self) -> DataFrame:
-        """Every row that the table has ever held, possibly several times."""
-        rows = self._scan(self._commits()).where("_withdrawn is null")
-        return rows.select(*self.schema.names)
+        return self._resolve(self._live_commits(before))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows.select(*self.schema.names), self.next_version(), "snapshot")
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that updates have written from a version on, whether or not they still stand."""
+        updates = [c for c in self._commits() if c.version >= version and c.kind == "changes"]
+        return self._scan(updates).where("_withdrawn is null").select(*self.schema.names)
 
     def upsert(
         self, rows: DataFrame, withdraw: DataFrame | None = None, version: int | None = None
@@ -75,40 +65,54 @@ class UpsertTable:
         A stream passes its batch number as ``version``, so that a replayed batch takes the place
         of its earlier attempt.
         """
-        version = self.next_version() if version is None else version
+        following = self.next_version()
+        version = following if version is None else version
+        if version < following - 1:
+            raise ValueError(f"{self.path} is already past version {version}")
         rows, live = rows.select(*self.schema.names), self._live_commits(version)
         if not live:
             self._write(rows, version, "snapshot")
             return
         if withdraw is not None:
             rows = union_by_name([rows, withdraw.selectExpr(*self.key, "true as _withdrawn")])
-        self._write(rows, version, "changes")
+        written = self._write(rows, version, "changes")
         if len(live) >= self.max_changes:
-            self._write(self.read(before=version + 1), version, "snapshot")
+            self._write(self._resolve([written, *live]), version, "snapshot")
+
+    def _resolve(self, live: Sequence[_Commit]) -> DataFrame:
+        """The rows whose key no later change has touched."""
+        rows, changes = self._scan(live).where("_withdrawn is null"), live[:-1]
+        if changes:
+            keys = [F.col(name).alias(f"_key_{name}") for name in self.key]
+            latest = self._scan(changes).groupBy(*keys).agg(F.max("_version").alias("_latest"))
+            same_key = " and ".join(f"{name} <=> _key_{name}" for name in self.key)
+            rows = rows.join(latest, F.expr(f"{same_key} and _version < _latest"), "left_anti")
+        return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamped = rows.selectExpr("*", f"{version}L as _version")
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(child(self.path, f"{version:010d}-{kind}"))
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
+        commit = _Commit(version, kind, child(self.path, f"{version:010d}-{kind}"))
+        save_table(rows.selectExpr("*", f"{version}L as _version"), commit.path)
+        return commit
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, child(self.path, "[0-9]*-*/_SUCCESS")):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind = folder.rsplit("/", 1)[1].split("-")
-            commits.append(_Commit(int(version), kind, folder))
-        return commits
+    def _commits(self) -> Iterator[_Commit]:
+        """The complete versions, newest first."""
+        for name in list_names(self.spark, self.path, "[0-9]*-{changes,snapshot}"):
+            if is_file(self.spark, child(self.path, f"{name}/_SUCCESS")):
+                version, kind = name.split("-")
+                yield _Commit(int(version), kind, child(self.path, name))
 
     def _live_commits(self, before: int | None) -> list[_Commit]:
-        """The latest snapshot before a version, followed by the changes made to it."""
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        snapshots = [position for position, c in enumerate(commits) if c.kind == "snapshot"]
-        return commits[snapshots[-1] :] if snapshots else []
+        """The changes before a version, newest first, ending with the snapshot that they alter."""
+        live = []
+        for commit in self._commits():
+            if before is None or commit.version < before:
+                live.append(commit)
+                if commit.kind == "snapshot":
+                    break
+        return live
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_withdrawn", "boolean").add("_version", "long")
         if not commits:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])

@@ -12,7 +12,7 @@ from claimloom.operators.rules import count_violations_by, person_status
 from claimloom.operators.staging import stage_drug_events
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
-from claimloom.streaming.live import LiveTable, add_to_totals, upserted_table
+from claimloom.streaming.live import LiveTable, add_to_totals, first_sightings, upserted_table
 
 MONITORED_RULES = {
     "n_bad_supply": VALID_SUPPLY,
@@ -46,7 +46,7 @@ def monthly_drug_spend(store: TableStore, fills: DataFrame, products: DataFrame)
     on only those never seen before.
     """
     key = ["month", "drug_class"]
-    first_sightings = (
+    increments = (
         stage_drug_events(fills)
         .where("fill_dt is not null")
         .join(products.select("ndc", "drug_class"), "ndc", "left")
@@ -56,7 +56,7 @@ def monthly_drug_spend(store: TableStore, fills: DataFrame, products: DataFrame)
             "bene_id",
             "inline(array((pde_id, fill_dt, ndc, quantity, days_supply, total_cost), null))",
         )
-        .dropDuplicates()
+        .transform(first_sightings)
         .selectExpr(
             *key,
             "bigint(fill_dt is not null) as n_fills",
@@ -66,4 +66,4 @@ def monthly_drug_spend(store: TableStore, fills: DataFrame, products: DataFrame)
     )
     schema = "month date, drug_class string, n_fills bigint, n_people bigint, total_cost double"
     totals = partial(add_to_totals, key=key)
-    return upserted_table(store, "monthly_drug_spend", first_sightings, schema, key, totals)
+    return upserted_table(store, "monthly_drug_spend", increments, schema, key, totals)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from claimloom.sources.frames import union_tagged
+from claimloom.sources.frames import empty_table, union_tagged
 from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
 
@@ -57,14 +57,34 @@ class LiveTable:
         return self.read()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch where it first occurs.
+
+    ``dropDuplicates`` would ship every copy of a row to the one task that holds its state. An
+    aggregate combines copies before the shuffle. In a stream the current time is that of the batch,
+    also in a replay, so a row is new if its first and its latest sighting have the same time.
+    """
+    return (
+        rows.withColumn("_seen", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(F.expr("min(_seen) = max(_seen) as _new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def appended_table(store: TableStore, name: str, rows: DataFrame) -> LiveTable:
-    """A Parquet table to which a stream's rows are appended exactly once."""
-    path = store.path(name)
+    """A table with one partition per batch, which a replayed batch overwrites."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.replace_partition(name, "batch", batch_id, batch)
 
     def read() -> DataFrame:
-        return store.spark.read.schema(rows.schema).parquet(path)
+        if not store.has(name):
+            return empty_table(store.spark, rows.schema)
+        return store.load(name, rows.schema).drop("batch")
 
-    return LiveTable(store, name, rows.writeStream.format("parquet").option("path", path), read)
+    return LiveTable(store, name, rows.writeStream.outputMode("update").foreachBatch(append), read)
 
 
 def upserted_table(

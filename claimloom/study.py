@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.dates import near_year
 from claimloom.operators import codesets, comorbidity, funnel, outcomes
-from claimloom.operators.events import first_event_after_index, lookback_events
+from claimloom.operators.events import first_event_after_index, lookback_events, thin_to_people
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import materialize_measured
 from claimloom.sources.store import TableStore
 
+# Up to about this size of the written entries, Spark broadcasts the members by itself.
+BROADCASTABLE_BYTES = 10 * 1024**2
+
 
 class Study:
     """Builds each table of a study on first use.
@@ -49,16 +52,28 @@ class Study:
         """The rows remaining and excluded at each selection step."""
         return funnel.attrition_report(self.eligibility, self.design.criteria)
 
-    @cached_property
+    @property
     def entries(self) -> DataFrame:
         """The summary rows that meet all criteria, with their index date."""
-        return materialize(funnel.cohort_entries(self.eligibility), "entries")
+        return self._written_entries[0]
 
     @cached_property
     def members(self) -> DataFrame:
         """Each member once, as ``bene_id`` and ``index_dt``."""
         return self.entries.select("bene_id", "index_dt").distinct()
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Rows about to be joined to the members, without most of those that cannot match."""
+        entries, n_bytes = self._written_entries
+        if n_bytes <= BROADCASTABLE_BYTES:
+            return rows
+        return thin_to_people(rows, entries, words=n_bytes // 64)
+
+    @cached_property
+    def member_claims(self) -> StagedClaims:
+        """The staged tables, ``thinned``."""
+        return StagedClaims(lambda name: self.thinned(self.staged.table(name)))
+
     @cached_property
     def baseline_diagnoses(self) -> DataFrame:
         """The members' diagnoses before the index date."""
@@ -82,7 +97,7 @@ class Study:
     def admissions(self) -> DataFrame:
         """The first admission during follow-up of each member who has one."""
         year, days = self.design.index_year, self.design.followup_days
-        stays = self.staged.inpatient.where(near_year("from_dt", year, days_after=days))
+        stays = self.member_claims.inpatient.where(near_year("from_dt", year, days_after=days))
         return first_event_after_index(self.members, stays, days)
 
     @cached_property
@@ -96,7 +111,7 @@ class Study:
             self.entries,
             scores,
             self.admissions,
-            self.staged.beneficiaries,
+            self.member_claims.beneficiaries,
             self.design.index_year,
             self.design.followup_days,
         )
@@ -112,11 +127,15 @@ class Study:
             self.design.followup_days,
         )
 
+    @cached_property
+    def _written_entries(self) -> tuple[DataFrame, int]:
+        return materialize_measured(funnel.cohort_entries(self.eligibility), "entries")
+
     @property
     def _recent_diagnoses(self) -> DataFrame:
         """The diagnoses that can lie in anybody's baseline, by a filter that reaches the scan."""
         year, days = self.design.index_year, self.design.baseline_days
-        return self.staged.diagnoses.where(near_year("dx_dt", year, days_before=days))
+        return self.member_claims.diagnoses.where(near_year("dx_dt", year, days_before=days))
 
 
 def build_cohort(staged: StagedClaims, design: StudyDesign = DEPRESSION_STUDY) -> DataFrame:

@@ -7,7 +7,9 @@ from pathlib import Path
 from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
+import pytest
 
+from claimloom.design import StudyDesign
 from claimloom.maintenance import MaintainedStudy
 from claimloom.operators.adjustments import CorrectedClaims
 from claimloom.operators.staging import OUTPATIENT_FIELDS, stage
@@ -84,3 +86,8 @@ def test_each_kind_of_change_and_a_later_feed(spark, tmp_path):
     write_folder(tmp_path / "data", 1, claim_adjustments=[correction(5, "void", entries["loses"])])
     again = dict(rows(refresh_study_cohort(spark, data_dir, out_dir), "bene_id", "change"))
     assert again == {"gains": "removed", **dict.fromkeys(people[2:], "unchanged")}
+    last_update = spark.read.parquet(f"{out_dir}/current_cohort/0000000002-changes")
+    assert rows(last_update, "bene_id") == [("gains",), ("loses",)]
+
+    with pytest.raises(ValueError, match="another design"):
+        refresh_study_cohort(spark, data_dir, out_dir, StudyDesign(min_age=70))

@@ -22,8 +22,9 @@ def test_the_jobs_are_found():
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_messy_rows_with_shuffle_joins(spark, configure, capsys, messy_dir, name):
+def test_on_messy_rows_as_if_they_were_huge(spark, configure, monkeypatch, capsys, messy_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("claimloom.study.BROADCASTABLE_BYTES", 0)
     result, expected = JOBS[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name])
     result.explain()
     plan = capsys.readouterr().out

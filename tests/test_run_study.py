@@ -106,7 +106,9 @@ def test_a_restart_over_stale_output_equals_a_clean_run(spark, messy_dir, tmp_pa
     full = write_delivery(tmp_path / "full", **messy_tables(seed=7))
     delivery.run_study(spark, earlier, store.root)
     assert delivery.run_study(spark, full, store.root, stop_after="staging") is None
+    assert Path(store.path("status.txt")).read_text() == "incomplete"
     delivery.run_study(spark, full, store.root)
+    assert Path(store.path("status.txt")).read_text() == "complete"
 
     statements = Statements()
     for table, job in {

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimloom.operators import quality, rules
-from claimloom.operators.events import first_event_after_index
+from claimloom.operators.events import first_event_after_index, thin_to_people
 from claimloom.operators.skew import explode_range, join_lookup, rank_in_groups
 from claimloom.operators.staging import STAGED_TABLES, StagedClaims
 from claimloom.plans import conditions
@@ -69,6 +69,13 @@ def test_quality_rules_split_a_hot_person(tiny_partitions, capsys, claims):
     assert "skew=true" in final_plan(counts, capsys)
 
 
+def test_thinning_keeps_every_member_and_few_others(spark):
+    everybody = spark.range(100_000).selectExpr("id", "string(id) as bene_id")
+    kept = thin_to_people(everybody, everybody.where("id < 2000"), words=500)
+    members, others = kept.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
+    assert members == 2000 and others < 7000
+
+
 @pytest.mark.parametrize("keys", [["bene_id"], []], ids=["hot group", "one group"])
 def test_ranks_across_slices_equal_a_window(tiny_partitions, claims, keys):
     order = ["from_dt", "id"]

@@ -77,9 +77,17 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, table):
     }
 
 
+def test_only_the_latest_version_can_be_replayed_even_if_it_made_a_snapshot(spark, table):
+    for version in (0, 1, 2, 3, 4, 4):
+        table.upsert(constant_table(spark, [(version, 0)], SCHEMA), version=version)
+    assert rows(table.read()) == [(key, 0) for key in range(5)]
+    with pytest.raises(ValueError, match="past version 0"):
+        table.upsert(constant_table(spark, [(0, 0)], SCHEMA), version=0)
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, table):
     assert rows(table.read()) == []
-    table.replace(constant_table(spark, [(1, 1), (2, 2)], SCHEMA))
+    table.upsert(constant_table(spark, [(1, 1), (2, 2)], SCHEMA))
     failing = spark.range(0, 4, 1, 4).selectExpr("int(id) as k", "int(6 / (id - 3)) as v")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.upsert(failing)

@@ -7,6 +7,7 @@ from pathlib import Path
 from shutil import copytree
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from claimloom.plans import streams
 from claimloom.plans.sql import Statements
@@ -61,6 +62,11 @@ def test_a_late_claim_merges_two_episodes_while_the_query_runs(spark, tmp_path):
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
 
+def test_a_missing_feed_is_an_error_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_claim_diagnoses(spark, str(tmp_path))
+
+
 def test_a_late_correction_renumbers_later_versions(spark, tmp_path):
     def arrive(part: int, *days: int):
         feed = [
