@@ -54,14 +54,14 @@ def candidate_covariates(codes: DataFrame, members: DataFrame, per_source: int =
 def select_covariates(
     codes: DataFrame, members: DataFrame, n_covariates: int = 300, per_source: int = 200
 ) -> DataFrame:
-    """The candidates with the greatest potential for bias, numbered from 1 in ``covariate``."""
+    """The candidates with the greatest potential for bias, each named in ``covariate``."""
     holders = _holders(codes, candidate_covariates(codes, members, per_source))
     order = [F.expr("abs(ln(bias))").desc(), *_CODE, "min_days"]
     return (
         confounding_screen(holders, members, [*_CODE, "min_days"])
         .orderBy(*order)
         .limit(n_covariates)
-        .withColumn("covariate", F.row_number().over(Window.orderBy(*order)))
+        .withColumn("covariate", F.concat_ws(":", "min_days", *_CODE))
     )
 
 
@@ -80,7 +80,7 @@ def estimate_effect(
     one code seldom triples the odds of treatment; it keeps the weights of a small cohort steady and
     fades as the cohort grows.
     """
-    investigated, (held, n_selected) = run_together(
+    investigated, (held, selected) = run_together(
         members.sparkSession,
         lambda: propensity_scores(members),
         lambda: _held_covariates(codes, members, n_covariates),
@@ -92,7 +92,7 @@ def estimate_effect(
         .withColumn("held", F.expr("coalesce(held, array())"))
     )
     weighted = with_stabilized_weights(
-        materialize(rows, "code-holders"), lambda rows: _add_propensity(rows, n_selected, penalty)
+        materialize(rows, "code-holders"), lambda rows: _add_propensity(rows, selected, penalty)
     )
     return (
         admission_risks(weighted, _WEIGHTINGS, [day])
@@ -101,7 +101,7 @@ def estimate_effect(
         .selectExpr(
             "weighting as model",
             f"case weighting when 'crude' then 0 when 'investigator' then {len(MODEL_TERMS)}"
-            f" else {len(MODEL_TERMS) + n_selected} end as n_covariates",
+            f" else {len(MODEL_TERMS) + len(selected)} end as n_covariates",
             "risk_treated",
             "risk_untreated",
             "risk_ratio",
@@ -118,19 +118,21 @@ def _holders(codes: DataFrame, covariates: DataFrame) -> DataFrame:
     return codes.join(F.broadcast(covariates), _CODE).where("n_days >= min_days")
 
 
-def _held_covariates(codes: DataFrame, members: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The numbers of the selected covariates that each member has, and how many were selected."""
+def _held_covariates(
+    codes: DataFrame, members: DataFrame, limit: int
+) -> tuple[DataFrame, list[str]]:
+    """The selected covariates that each member has, and the names of all that were selected."""
     codes = materialize(codes, "baseline-codes")
     selected = materialize(select_covariates(codes, members, limit), "selected-codes")
-    held = F.expr("collect_list(string(covariate)) as held")
-    return _holders(codes, selected).groupBy("bene_id").agg(held), selected.count()
+    by_member = _holders(codes, selected).groupBy("bene_id")
+    held = by_member.agg(F.collect_list("covariate").alias("held"))
+    return held, sorted(row.covariate for row in selected.collect())
 
 
-def _add_propensity(rows: DataFrame, n_selected: int, penalty: float) -> DataFrame:
+def _add_propensity(rows: DataFrame, selected: list[str], penalty: float) -> DataFrame:
     """Fit treatment on the baseline covariates and the sparse vector of ``held`` covariates."""
     terms = {f"_{name}": F.expr(f"double({sql})") for name, sql in MODEL_TERMS.items()}
-    vocabulary = [str(number) for number in range(n_selected + 1)]
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, "held", "_codes")
+    indicators = CountVectorizerModel.from_vocabulary(selected or ["none"], "held", "_codes")
     assembler = VectorAssembler(inputCols=[*terms, "_codes"], outputCol="features")
     labelled = rows.withColumns({**terms, "label": F.expr("double(treated)")})
     training = assembler.transform(indicators.transform(labelled))
@@ -141,16 +143,16 @@ def _add_propensity(rows: DataFrame, n_selected: int, penalty: float) -> DataFra
 
 def _code_balance(weighted: DataFrame) -> DataFrame:
     """The mean and largest absolute standardized difference of the codes, per weighting."""
-    # Everybody is given covariate 0, so its sums are the sizes of the two groups.
+    # Everybody is given the covariate "all", so its sums are the sizes of the two groups.
     share = "try_divide({0}, max({0}) over (partition by weighting))"
     crude_sd = "max(if(weighting = 'crude', sd, 0)) over (partition by covariate)"
     return (
         under_each(weighted, _WEIGHTINGS)
-        .selectExpr("*", "explode(array_append(held, '0')) as covariate")
+        .selectExpr("*", "explode(array_append(held, 'all')) as covariate")
         .groupBy("weighting", "covariate")
         .agg(F.expr("sum(if(treated, w, 0)) as w1"), F.expr("sum(if(treated, 0, w)) as w0"))
         .selectExpr("*", f"{share.format('w1')} as p1", f"{share.format('w0')} as p0")
-        .where("covariate != '0'")
+        .where("covariate != 'all'")
         .selectExpr("*", "sqrt((p1 * (1 - p1) + p0 * (1 - p0)) / 2) as sd")
         .selectExpr("weighting", f"try_divide(abs(p1 - p0), {crude_sd}) as smd")
         .groupBy("weighting")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,12 +112,14 @@ def _fit_and_predict(
     """
     inputs = [f"_{n}" for n in range(len(FEATURES))]
     columns = [f"double({sql}) as {name}" for sql, name in zip(FEATURES, inputs)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="inputs")
     rows = assembler.transform(labelled.selectExpr("*", *columns)).drop(*inputs)
     current = rows.where(f"year = {year}")
-    with cached(rows.where(f"year = {year - 1}").select("features", "label")) as training:
+    with cached(rows.where(f"year = {year - 1}").select("inputs", "label")) as training:
         low, high = training.selectExpr("min(label)", "max(label)").first()
         if low == high:
             return current.withColumn("prediction", F.lit(low or 0.0))
-        model = regression.fit(training)
+        # A constant input, such as a flag that the training year lacks, makes the fit singular.
+        varying = VarianceThresholdSelector(featuresCol="inputs", outputCol="features")
+        model = Pipeline(stages=[varying, regression]).fit(training)
     return model.transform(current).withColumn("prediction", F.least("prediction", F.lit(high)))

@@ -126,18 +126,21 @@ def observable_population(
 def attrition_counts(
     flags: DataFrame, criteria: Sequence[str] = DEPRESSION_STUDY.criteria
 ) -> DataFrame:
-    """The rows left after each step, as ``step``, ``criterion`` and ``n_remaining``."""
-    counts = [f"count(*) - count_if(first_failed_step <= {step}) as n_{step}" for step in STEPS]
-    return flags.selectExpr(*counts).select(
-        as_rows(
-            {"step": step, "criterion": criterion, "n_remaining": F.col(f"n_{step}")}
-            for step, criterion in zip(STEPS, criteria, strict=True)
-        )
+    """Each ``step`` and ``criterion`` with ``n_remaining`` and ``excluded``, from one aggregate."""
+    lines = (
+        {
+            "step": step,
+            "criterion": criterion,
+            "n_remaining": F.expr(f"count(*) - count_if(first_failed_step <= {step})"),
+            "excluded": F.expr(f"count_if(first_failed_step = {step})"),
+        }
+        for step, criterion in zip(STEPS, criteria, strict=True)
     )
+    return flags.select(as_rows(lines))
 
 
-def attrition_excluded(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``excluded``, the rows lost at each of the seven steps of each funnel in ``keys``."""
+def attrition_excluded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``excluded`` to funnels, one per ``keys``, of which only ``n_remaining`` is known."""
     previous = F.lag("n_remaining").over(Window.partitionBy(*keys).orderBy("step"))
     return counts.withColumn("excluded", F.coalesce(previous - F.col("n_remaining"), F.lit(0)))
 
@@ -146,4 +149,4 @@ def attrition_report(
     flags: DataFrame, criteria: Sequence[str] = DEPRESSION_STUDY.criteria
 ) -> DataFrame:
     """The rows remaining and excluded at each step, in step order."""
-    return attrition_excluded(attrition_counts(flags, criteria)).orderBy("step")
+    return attrition_counts(flags, criteria).orderBy("step")

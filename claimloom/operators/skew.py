@@ -24,7 +24,7 @@ def join_lookup(
     own. A lookup that Spark measures to be small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lane = F.hash(*keys)
+    lane = F.expr(f"hash(string({keys[0]}))")
     left, right = rows.withColumn("_lane", lane), lookup.withColumn("_lane", lane)
     return left.join(right, [*keys, "_lane"], how).drop("_lane")
 
@@ -38,6 +38,9 @@ def rank_in_groups(
     the sorted rows into even slices, which are written down so that they cannot shift. Each slice
     is numbered on its own, and a group that began in earlier slices adds its count from those.
     """
+    if not keys:
+        one_group = frame.withColumn("_all", F.lit(0))
+        return rank_in_groups(one_group, ["_all"], order, name).drop("_all")
     sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "ranked")
     earlier_slices = (

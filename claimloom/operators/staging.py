@@ -178,6 +178,10 @@ class StagedClaims:
         raw = cache(open_raw)
         return cls(lambda name: _STAGERS[name](raw))
 
+    def with_tables(self, **tables: DataFrame) -> StagedClaims:
+        """The same claims with some tables swapped, by name."""
+        return StagedClaims(lambda name: tables[name] if name in tables else self.table(name))
+
     @property
     def beneficiaries(self) -> DataFrame:
         return self.table("stg_bene")

@@ -12,6 +12,7 @@ from claimloom.operators import quality, summaries
 from claimloom.operators.staging import StagedClaims
 from claimloom.plans.inputs import open_staged, open_study
 from claimloom.sources.csv_files import read_report_csv, write_report_csv
+from claimloom.sources.folder import DataFolder
 from claimloom.sources.store import TableStore
 
 
@@ -71,7 +72,10 @@ def check_quality(staged: StagedClaims, store: TableStore) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the size of the staged data in seven counts, and write ``table_profile.csv``."""
-    profile = summaries.profile_tables(open_staged(spark, data_dir))
+    # Staging keeps every row, and the rows of a raw table can be counted from its file footers.
+    folder = DataFolder(spark, data_dir)
+    counted = {f"stg_{s}": folder.raw(f"raw_{s}") for s in ("inpatient", "outpatient", "pde")}
+    profile = summaries.profile_tables(open_staged(spark, data_dir).with_tables(**counted))
     return PROFILE.write(TableStore(spark, out_dir), profile)
 
 

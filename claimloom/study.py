@@ -14,7 +14,7 @@ from claimloom.operators.staging import StagedClaims
 from claimloom.sources.scratch import materialize_measured
 from claimloom.sources.store import TableStore
 
-# Up to about this size of the written entries, Spark broadcasts the members by itself.
+# Up to this size of the written entries the members are broadcast; beyond it, claims are thinned.
 BROADCASTABLE_BYTES = 10 * 1024**2
 
 
@@ -22,7 +22,7 @@ class Study:
     """Builds each table of a study on first use.
 
     The entries are written to scratch, because nearly everything else joins claims to them: a
-    written table is computed once, and can be broadcast if it turns out small. With a ``store``,
+    written table is computed once, and its size decides how to join. With a ``store``,
     ``eligibility`` is saved there, so that cohort and attrition share one pass over the claims.
     """
 
@@ -60,7 +60,9 @@ class Study:
     @cached_property
     def members(self) -> DataFrame:
         """Each member once, as ``bene_id`` and ``index_dt``."""
-        return self.entries.select("bene_id", "index_dt").distinct()
+        entries, n_bytes = self._written_entries
+        members = entries.select("bene_id", "index_dt").distinct()
+        return members.hint("broadcast") if n_bytes <= BROADCASTABLE_BYTES else members
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Rows about to be joined to the members, without most of those that cannot match."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -17,30 +17,49 @@ JOBS = {name: job for name, job in folder_jobs().items() if name in STATEMENTS}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def compare(spark, data_dir: str, name: str) -> None:
+    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    assert expected.num_rows > 0
+    assert_same(result, expected)
+
+
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the comparisons of all tests that use a fixture, several at a time to save time."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample_dir):
+    return compare_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy_rows(request, spark, messy_dir):
+    """With the plans that huge tables would get."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("claimloom.study.BROADCASTABLE_BYTES", 0)
+        return compare_selected(request, session, messy_dir)
+
+
 def test_the_jobs_are_found():
     assert {"study_cohort", "quality_report", "drug_eras", "stream_new_diagnoses"} <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_messy_rows_as_if_they_were_huge(spark, configure, monkeypatch, capsys, messy_dir, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("claimloom.study.BROADCASTABLE_BYTES", 0)
-    result, expected = JOBS[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name])
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
-    assert expected.num_rows > 0
-    assert_same(result, expected)
-
+def test_on_the_sample(on_the_sample, name):
+    on_the_sample[name].result()
 
-def test_on_the_sample_with_jobs_sharing_a_session(spark, sample_dir, subtests):
-    def compare(name: str) -> None:
-        assert_same(JOBS[name](spark, sample_dir), run_sql(sample_dir, STATEMENTS[name]))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for name, outcome in {name: pool.submit(compare, name) for name in JOBS}.items():
-            with subtests.test(name):
-                outcome.result()
+@pytest.mark.parametrize("name", JOBS)
+def test_on_messy_rows(on_messy_rows, name):
+    on_messy_rows[name].result()
 
 
 def test_the_single_checks_are_the_lines_of_the_quality_report(spark, messy_dir):

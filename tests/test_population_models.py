@@ -15,7 +15,7 @@ from claimloom.models.raking import rake
 from claimloom.plans import conditions, outcomes
 from claimloom.plans.sql import Statements
 from claimloom.sources.frames import constant_table
-from tests.builders import claim, fill, write_folder
+from tests.builders import claim, fill, insured, write_folder
 from tests.compare import assert_same, rows, run_sql
 from tests.messy import messy_tables
 
@@ -122,6 +122,16 @@ def test_predicted_cost_beats_last_years_on_the_held_out_year(spark, large_sampl
     assert predicted.rank().corr(actual.rank()) > prior.rank().corr(actual.rank())
 
 
+def test_people_who_look_alike_get_the_average_risk(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        summaries=[row for person in "ABCD" for row in insured(person, born=None)],
+        inpatient_claims=[claim("A", 0)],
+    )
+    risks = rows(outcomes.admission_risk_model(spark, folder), "risk")
+    assert risks == [(pytest.approx(0.25),)] * 4
+
+
 def test_predictions_cannot_see_the_year_they_predict(spark, messy_dir, tmp_path):
     write_folder(tmp_path, **messy_tables(seed=7))
     people = [f"P{n:03}" for n in range(60)]

@@ -57,6 +57,11 @@ def test_a_hot_key_is_split_although_the_lookup_was_just_aggregated(
     assert_same(split, plain)
 
 
+def test_integer_keys_of_different_widths_match(spark):
+    narrow = spark.range(5).selectExpr("int(id) as id")
+    assert join_lookup(spark.range(9), narrow, "id").count() == 5
+
+
 def test_follow_up_splits_a_hot_member(tiny_partitions, capsys, claims):
     members = claims.groupBy("bene_id").agg(F.min("from_dt").alias("index_dt"))
     assert "skew=true" in final_plan(first_event_after_index(members, claims), capsys)
