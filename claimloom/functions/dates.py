@@ -18,11 +18,6 @@ def in_days_after(day: str, anchor: str, last: int | str, first: int = 1) -> Col
     return F.expr(f"datediff({day}, {anchor}) between {first} and {last}")
 
 
-def in_days_before(day: str, anchor: str, last: int | str, first: int = 1) -> Column:
-    """Whether ``day`` lies ``first`` to ``last`` days before ``anchor``, both included."""
-    return in_days_after(anchor, day, last, first)
-
-
 def near_year(day: str, year: int, days_before: int = 0, days_after: int = 0) -> Column:
     """Whether ``day`` lies in a year or its margins, as a range that a scan can push down."""
     return F.expr(

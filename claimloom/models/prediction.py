@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from claimloom.functions.charlson import BITS, CONDITION_NAMES, charlson_score
 from claimloom.models.newton import cached
 from claimloom.operators.comorbidity import yearly_conditions
+from claimloom.operators.persons import PERSON_YEAR
 from claimloom.operators.staging import CHRONIC_FLAGS, StagedClaims
 from claimloom.operators.utilization import yearly_cost_and_use
 from claimloom.sources.scratch import materialize
 
-_PERSON_YEAR = ["bene_id", "year"]
 _MONTH_COUNTS = ("part_a_months", "part_b_months", "part_d_months", "hmo_months")
 
 # The number of services in a year at which a person's own spending counts as much as the model.
@@ -45,7 +45,7 @@ FEATURES = (
 
 def yearly_features(staged: StagedClaims, drop_copies: bool = True) -> DataFrame:
     """What is known about each person at the end of each year on file, from that year alone."""
-    summaries = staged.beneficiaries.groupBy(*_PERSON_YEAR).agg(
+    summaries = staged.beneficiaries.groupBy(*PERSON_YEAR).agg(
         F.expr("year - year(min(birth_dt)) as age"),
         F.expr("bool_or(sex <=> 'F') as female"),
         F.expr("bool_or(year(death_dt) <= year) is true as deceased"),
@@ -53,8 +53,8 @@ def yearly_features(staged: StagedClaims, drop_copies: bool = True) -> DataFrame
     )
     return (
         yearly_cost_and_use(staged, drop_copies)
-        .join(summaries, _PERSON_YEAR)
-        .join(yearly_conditions(staged.diagnoses), _PERSON_YEAR, "left")
+        .join(summaries, PERSON_YEAR)
+        .join(yearly_conditions(staged.diagnoses), PERSON_YEAR, "left")
         .withColumn("charlson_index", charlson_score("conditions"))
     )
 
@@ -67,7 +67,7 @@ def admission_risk(features: DataFrame, inpatient: DataFrame, year: int = 2009)
     admitted = inpatient.selectExpr("bene_id", "year(from_dt) - 1 as year", "true as admitted")
     labelled = (
         features.where(f"year in ({year - 1}, {year})")
-        .join(admitted.distinct(), _PERSON_YEAR, "left")
+        .join(admitted.distinct(), PERSON_YEAR, "left")
         .selectExpr("*", "double(admitted is true) as label")
     )
     labelled = materialize(labelled, "admission-features")
@@ -86,7 +86,7 @@ def next_year_cost(features: DataFrame, year: int = 2009) -> DataFrame:
     ordinary person, but it keeps a catch-all id, far outside the model's range, at its true level.
     """
     following = features.selectExpr("bene_id", "year - 1 as year", "total_amount as actual_amount")
-    labelled = features.join(following, _PERSON_YEAR).selectExpr(
+    labelled = features.join(following, PERSON_YEAR).selectExpr(
         "*", f"{_spending('actual_amount')} / 1000 as label"
     )
     regression = GeneralizedLinearRegression(

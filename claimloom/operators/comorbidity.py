@@ -15,12 +15,10 @@ from claimloom.operators.codesets import (
     match_code_prefixes,
 )
 from claimloom.operators.events import lookback_events
-from claimloom.operators.persons import person_years
+from claimloom.operators.persons import PERSON_YEAR, person_years
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.frames import union_by_name
 
-PERSON_YEAR = ("bene_id", "year")
-
 
 def baseline_conditions(
     members: DataFrame, diagnoses: DataFrame, codes: CodeSet, days: int = 365
@@ -101,7 +99,7 @@ def baseline_scores(members: DataFrame, diagnoses: DataFrame, days: int = 365) -
 def yearly_scores(beneficiaries: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The Charlson score of every person on file from each calendar year's own diagnoses."""
     found = yearly_conditions(diagnoses)
-    return with_scores(person_years(beneficiaries).join(found, list(PERSON_YEAR), "left"))
+    return with_scores(person_years(beneficiaries).join(found, PERSON_YEAR, "left"))
 
 
 def scores_on_days(

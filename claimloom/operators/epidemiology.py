@@ -11,6 +11,7 @@ from claimloom.functions.charlson import BITS, CONDITION_NAMES, DEPRESSION, has_
 from claimloom.functions.rows import as_rows
 from claimloom.operators.comorbidity import condition_events, yearly_conditions
 from claimloom.operators.multi_study import two_year_enrollment
+from claimloom.operators.persons import PERSON_YEAR
 from claimloom.sources.frames import constant_table
 
 # The summaries' chronic-condition flags, each with the claims-based conditions that bear it out.
@@ -22,8 +23,6 @@ FLAG_EVIDENCE = {
     "cc_alzheimers": ("dementia",),
 }
 
-_PERSON_YEAR = ["bene_id", "year"]
-
 
 def confirmed_cases(events: DataFrame, min_gap: int = 30, max_gap: int = 365) -> DataFrame:
     """Apply the rule "one inpatient or two separate outpatient diagnoses" to dated diagnoses.
@@ -61,9 +60,9 @@ def flag_agreement(beneficiaries: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Cross-tabulate each summary flag with the same year's diagnoses, over person-years."""
     units = (
         beneficiaries.where("bene_id is not null")
-        .groupBy(*_PERSON_YEAR)
+        .groupBy(*PERSON_YEAR)
         .agg(*[F.expr(f"bool_or({flag}) as {flag}") for flag in FLAG_EVIDENCE])
-        .join(yearly_conditions(diagnoses, with_depression=True), _PERSON_YEAR, "left")
+        .join(yearly_conditions(diagnoses, with_depression=True), PERSON_YEAR, "left")
     )
     comparisons = as_rows(
         {"flag": flag, "flagged": F.col(flag), "claimed": has_any("conditions", *conditions)}
@@ -94,12 +93,12 @@ def condition_prevalence(beneficiaries: DataFrame, diagnoses: DataFrame) -> Data
     )
     finest = (
         beneficiaries.where("bene_id is not null")
-        .groupBy(*_PERSON_YEAR)
+        .groupBy(*PERSON_YEAR)
         .agg(
             F.expr("coalesce(min(sex), 'unknown') as sex"),
             F.expr("year - year(min(birth_dt)) as age"),
         )
-        .join(yearly_conditions(diagnoses), _PERSON_YEAR, "left")
+        .join(yearly_conditions(diagnoses), PERSON_YEAR, "left")
         .groupBy("year", "sex", F.expr(age_band))
         .agg(F.count("*").alias("n_people"), _count_each("conditions", CONDITION_NAMES))
     )
@@ -133,7 +132,7 @@ def monthly_incidence(
         .agg(F.expr("bit_or(today & ~coalesce(recent, 0)) as onsets"))
         .where("onsets != 0")
         .withColumn("year", F.year("month"))
-        .join(enrolled, _PERSON_YEAR, "left_semi")
+        .join(enrolled, PERSON_YEAR, "left_semi")
         .groupBy("month")
         .agg(_count_each("onsets", list(BITS)))
         .selectExpr("month", "inline(counts)")

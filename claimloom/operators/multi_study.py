@@ -23,12 +23,12 @@ from claimloom.operators.criteria import is_fully_covered
 from claimloom.operators.events import first_event_after_index
 from claimloom.operators.funnel import STEPS, attrition_excluded, judge, passing_rows
 from claimloom.operators.outcomes import time_to_event
+from claimloom.operators.persons import PERSON_YEAR
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.frames import constant_table, union_by_name
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.scratch import materialize
 
-_PERSON_YEAR = ["bene_id", "year"]
 _MEMBER = ["study_id", "bene_id"]
 _DIAGNOSIS_STEP = 5
 
@@ -48,7 +48,7 @@ def two_year_enrollment(beneficiaries: DataFrame) -> DataFrame:
     """
     yearly = (
         beneficiaries.where("bene_id is not null")
-        .groupBy(*_PERSON_YEAR)
+        .groupBy(*PERSON_YEAR)
         .agg(
             F.bool_or(is_fully_covered("AB")).alias("medical"),
             F.bool_or(is_fully_covered("ABD")).alias("drug"),
@@ -57,7 +57,7 @@ def two_year_enrollment(beneficiaries: DataFrame) -> DataFrame:
     )
     both = "over (partition by bene_id order by year range between 1 preceding and current row)"
     return yearly.selectExpr(
-        *_PERSON_YEAR,
+        *PERSON_YEAR,
         f"count_if(medical) {both} = 2 as medical_cover",
         f"count_if(drug) {both} = 2 as drug_cover",
         f"count(*) {both} = 2 and max(hmo_months) {both} <=> 0 as fee_for_service",
@@ -136,8 +136,8 @@ def design_sensitivity(
 
 
 def _enrolled_rows(beneficiaries: DataFrame) -> DataFrame:
-    rows = beneficiaries.select(*_PERSON_YEAR, "birth_dt", "death_dt")
-    return join_lookup(rows, two_year_enrollment(beneficiaries), _PERSON_YEAR, "left")
+    rows = beneficiaries.select(*PERSON_YEAR, "birth_dt", "death_dt")
+    return join_lookup(rows, two_year_enrollment(beneficiaries), PERSON_YEAR, "left")
 
 
 def _diagnosed_rows(rows: DataFrame, events: DataFrame, studies: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _diagnosed_rows(rows: DataFrame, events: DataFrame, studies: DataFrame) -> D
         .agg(F.min("dx_dt").alias("index_dt"), F.max("dx_dt").alias("last_dt"))
         .withColumn("prior_dt", F.lag("last_dt").over(earlier_years))
     )
-    diagnosed = join_lookup(rows, first_of_year, _PERSON_YEAR)
+    diagnosed = join_lookup(rows, first_of_year, PERSON_YEAR)
     return _judge_for_studies(diagnosed, studies, ["condition_name", "year"])
 
 

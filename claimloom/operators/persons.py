@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from claimloom.design import COVERAGE_COLUMNS
 from claimloom.operators.intervals import merge_intervals
 
+PERSON_YEAR = ["bene_id", "year"]
+
 
 def earliest_death(beneficiaries: DataFrame) -> DataFrame:
     """The earliest ``death_dt`` on any row of each person who has one."""
@@ -19,7 +21,7 @@ def earliest_death(beneficiaries: DataFrame) -> DataFrame:
 
 def person_years(beneficiaries: DataFrame) -> DataFrame:
     """The distinct ``bene_id`` and ``year`` of identified people."""
-    return beneficiaries.where("bene_id is not null").select("bene_id", "year").distinct()
+    return beneficiaries.where("bene_id is not null").select(*PERSON_YEAR).distinct()
 
 
 def latest_record(

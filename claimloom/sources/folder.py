@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.files import child, is_file
+from claimloom.sources.files import child, is_file, list_names
 from claimloom.sources.frames import union_tagged
-from claimloom.sources.schemas import SCHEMAS, SUMMARY_SCHEMA, SUMMARY_YEARS
+from claimloom.sources.schemas import SCHEMAS, SUMMARY_SCHEMA
 
 # Claim tables have any number of diagnosis columns, so batch jobs take their schema from the files.
 _OPEN_ENDED = ("inpatient_claims", "outpatient_claims", "carrier_claims")
@@ -26,10 +26,18 @@ MAX_BATCH_BYTES = 64 * 1024**3
 class DataFolder:
     """Opens the tables of a data folder. A table is one Parquet file or a folder of them."""
 
-    def __init__(self, spark: SparkSession, path: str, years: Sequence[int] = SUMMARY_YEARS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.years = tuple(years)
+
+    @cached_property
+    def years(self) -> range:
+        """The years from the folder's first summary to its last; a gap fails when it is read."""
+        names = list_names(self.spark, self.path, f"{summary_table('[0-9]' * 4)}.parquet")
+        found = [int(name.removesuffix(".parquet")[-4:]) for name in names]
+        if not found:
+            raise FileNotFoundError(f"no {summary_table('<year>')}.parquet in {self.path}")
+        return range(min(found), max(found) + 1)
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema, or else with the columns that its files have."""
@@ -56,6 +64,6 @@ class DataFolder:
         return reader.parquet(child(self.path, f"{name}.parquet"))
 
 
-def summary_table(year: int) -> str:
+def summary_table(year: int | str) -> str:
     """The name of a year's beneficiary summary in a data folder."""
     return f"bene_summary_{year}"

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.files import child, folder_bytes, make_temporary_folder
 
+# The largest written table that is sent whole to every executor.
+BROADCASTABLE_BYTES = 10 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.

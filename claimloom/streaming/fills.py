@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.quality import FILL_COVERED, FILLED_BEFORE_DEATH, VALID_SUPPLY
 from claimloom.operators.rules import count_violations_by, person_status
 from claimloom.operators.staging import stage_drug_events
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import BROADCASTABLE_BYTES, materialize, materialize_measured
 from claimloom.sources.store import TableStore
 from claimloom.streaming.live import LiveTable, add_to_totals, first_sightings, upserted_table
 
@@ -46,10 +46,14 @@ def monthly_drug_spend(store: TableStore, fills: DataFrame, products: DataFrame)
     on only those never seen before.
     """
     key = ["month", "drug_class"]
+    # A stateful stream runs without adaptive execution, so the lookup's size is checked here.
+    classes, n_bytes = materialize_measured(products.select("ndc", "drug_class"), "drug-classes")
+    if n_bytes <= BROADCASTABLE_BYTES:
+        classes = F.broadcast(classes)
     increments = (
         stage_drug_events(fills)
         .where("fill_dt is not null")
-        .join(products.select("ndc", "drug_class"), "ndc", "left")
+        .join(classes, "ndc", "left")
         .selectExpr(
             "trunc(fill_dt, 'month') as month",
             "coalesce(drug_class, 'unknown') as drug_class",

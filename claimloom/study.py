@@ -11,19 +11,17 @@ from claimloom.functions.dates import near_year
 from claimloom.operators import codesets, comorbidity, funnel, outcomes
 from claimloom.operators.events import first_event_after_index, lookback_events, thin_to_people
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.scratch import materialize_measured
+from claimloom.sources.scratch import BROADCASTABLE_BYTES, materialize_measured
 from claimloom.sources.store import TableStore
 
-# Up to this size of the written entries the members are broadcast; beyond it, claims are thinned.
-BROADCASTABLE_BYTES = 10 * 1024**2
-
 
 class Study:
     """Builds each table of a study on first use.
 
     The entries are written to scratch, because nearly everything else joins claims to them: a
-    written table is computed once, and its size decides how to join. With a ``store``,
-    ``eligibility`` is saved there, so that cohort and attrition share one pass over the claims.
+    written table is computed once, and its size decides whether the members are broadcast or the
+    claims are thinned. With a ``store``, ``eligibility`` is saved there, so that cohort and
+    attrition share one pass over the claims.
     """
 
     def __init__(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from shutil import copytree
 
 import pytest
 
@@ -123,6 +124,16 @@ def test_the_design_sets_every_window(staged):
     assert dict(rows(cohort, "bene_id", "charlson_index"))["comorbidity_-366"] == 1
 
 
+def test_a_study_of_other_years(spark, tmp_path):
+    source = tmp_path / "source"
+    write_folder(source, summaries=insured("A"), outpatient_claims=[claim("A", "20150301", "311")])
+    names = {f"bene_summary_{year}": "bene_summary_2009" for year in (2014, 2015)}
+    for name in (*names, "inpatient_claims", "outpatient_claims"):
+        copytree(source / f"{names.get(name, name)}.parquet", tmp_path / f"{name}.parquet")
+    cohort = build_cohort(open_staged(spark, str(tmp_path)), StudyDesign(index_year=2015))
+    assert rows(cohort, "bene_id", "age_at_index", "cms_depression_flag_2015") == [("A", 84, None)]
+
+
 def test_the_design_words_its_criteria():
     design = StudyDesign(2010, entry_label="Gout", prior_years=0, coverage_parts=("A", "B"))
     assert design.criteria[2] == "Continuous Part A and B coverage in 2010"

@@ -17,9 +17,14 @@ from claimloom.sources.scratch import materialize
 from tests.compare import rows, run_sql
 
 
+@pytest.fixture(scope="module", params=["messy_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def members(sample_dir) -> pd.DataFrame:
-    table = run_sql(sample_dir, Statements()["treatment_covariates"])
+def members(data_dir) -> pd.DataFrame:
+    table = run_sql(data_dir, Statements()["treatment_covariates"])
     return table.to_pandas().sort_values("bene_id", ignore_index=True)
 
 
@@ -50,14 +55,14 @@ def to_spark(spark, people: pd.DataFrame):
     return materialize(spark.createDataFrame(table), "people")
 
 
-def test_propensity_scores(spark, sample_dir, members, weights):
-    result = treatment.propensity_scores(spark, sample_dir).toPandas().sort_values("bene_id")
+def test_propensity_scores(spark, data_dir, members, weights):
+    result = treatment.propensity_scores(spark, data_dir).toPandas().sort_values("bene_id")
     assert result.bene_id.tolist() == members.bene_id.tolist()
     assert result.weight.tolist() == pytest.approx(weights["weighted"], rel=1e-9)
     assert result.propensity.mean() == pytest.approx(members.treated.mean(), rel=1e-12)
 
 
-def test_covariate_balance(spark, sample_dir, members, weights):
+def test_covariate_balance(spark, data_dir, members, weights):
     expected = []
     groups = members.treated.to_numpy(), ~members.treated.to_numpy()
     for weighting, weight in weights.items():
@@ -66,11 +71,11 @@ def test_covariate_balance(spark, sample_dir, members, weights):
             means = [np.average(values[group], weights=weight[group]) for group in groups]
             sd = np.sqrt(np.mean([values[group].var() for group in groups]))
             expected.append((weighting, covariate, *means, sd, (means[0] - means[1]) / sd))
-    result = rows(treatment.weighted_covariate_balance(spark, sample_dir))
+    result = rows(treatment.weighted_covariate_balance(spark, data_dir))
     assert result == [pytest.approx(row, abs=1e-8) for row in expected]
 
 
-def test_weighted_risks(spark, sample_dir, members, weights):
+def test_weighted_risks(spark, data_dir, members, weights):
     def risk(weight: np.ndarray, last_day: int) -> float:
         survival = 1.0
         for day in range(last_day + 1):
@@ -83,11 +88,11 @@ def test_weighted_risks(spark, sample_dir, members, weights):
         for day in (90, 180, 365):
             risks = [risk(weight * (members.treated == side), day) for side in (True, False)]
             expected.append((weighting, day, *risks, risks[0] / risks[1]))
-    result = rows(treatment.weighted_treatment_effect(spark, sample_dir))
+    result = rows(treatment.weighted_treatment_effect(spark, data_dir))
     assert result == [pytest.approx(row, abs=1e-8) for row in expected]
 
 
-def test_hazard_ratios_minimize_the_partial_likelihood(spark, sample_dir, members):
+def test_hazard_ratios_minimize_the_partial_likelihood(spark, data_dir, members):
     x = np.column_stack([members.treated, features(members)])
     days, admitted = members.days_followed.to_numpy(), members.admitted.to_numpy()
     at_risk = days >= days[admitted, None]
@@ -99,7 +104,7 @@ def test_hazard_ratios_minimize_the_partial_likelihood(spark, sample_dir, member
         steps = 1e-4 * np.eye(7)
         return np.array([function(point + step) - function(point - step) for step in steps]) / 2e-4
 
-    result = treatment.admission_hazard_ratios(spark, sample_dir).toPandas()
+    result = treatment.admission_hazard_ratios(spark, data_dir).toPandas()
     fitted = np.log(result.hazard_ratio.to_numpy())
     curvature = slopes(lambda point: slopes(objective, point), fitted)
     assert result.term.tolist() == ["treated", *COVARIATES]
