@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,9 @@ from claimloom.operators.rules import (
 from claimloom.operators.skew import join_lookup
 from claimloom.operators.staging import StagedClaims
 from claimloom.operators.utilization import services
+from claimloom.session import run_together
 from claimloom.sources.frames import union_by_name, union_tagged
+from claimloom.sources.scratch import materialize
 
 MAX_DAYS_SUPPLY = 365
 
@@ -148,7 +151,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     for the hashes that recur, which also weeds out any collision.
     """
     hashed = rows.withColumn("_key", F.xxhash64(*key))
-    suspects = hashed.groupBy("_key").count().where("count > 1")
+    suspects = materialize(hashed.groupBy("_key").count().where("count > 1"), "repeated-keys")
     return (
         join_lookup(hashed, suspects, "_key", "left_semi")
         .groupBy(*rows.columns)
@@ -161,12 +164,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(staged: StagedClaims) -> DataFrame:
     """The repeated keys of all staged tables, with each key as up to two text columns."""
-    found = {}
-    for name, (table, key) in TABLE_KEYS.items():
+
+    def search(table: str, key: Sequence[str]) -> DataFrame:
         first, second, *_ = (*key, "null")
-        found[name] = repeated_keys(staged.table(table), key).selectExpr(
+        return repeated_keys(staged.table(table), key).selectExpr(
             f"string({first}) as key_1", f"string({second}) as key_2", "n_surplus", "n_versions"
         )
+
+    searches = [partial(search, table, key) for table, key in TABLE_KEYS.values()]
+    found = dict(zip(TABLE_KEYS, run_together(staged.beneficiaries.sparkSession, *searches)))
     return union_tagged(found, "check_name").select(
         "check_name", "key_1", "key_2", "n_surplus", "n_versions"
     )

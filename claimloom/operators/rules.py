@@ -15,6 +15,8 @@ from claimloom.design import COVERAGE_COLUMNS
 from claimloom.functions.rows import as_rows
 from claimloom.operators.skew import explode_range, join_lookup
 
+_EVERYBODY = "true"
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -83,7 +85,7 @@ def not_after_death(day: str) -> RowRule:
 
 def known_person() -> RowRule:
     """Flags a row whose person is null or in no year's summary."""
-    return _flag_if("_listed is null", concerns="true")
+    return _flag_if("_listed is null", concerns=_EVERYBODY)
 
 
 def covered(day: str, part: str) -> RowRule:
@@ -99,10 +101,10 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
     of summary rows without any month of it. Repeated summary rows cannot multiply the checked rows.
     Returns None if the rules need nothing.
     """
-    concerned = sorted({rule.concerns for rule in rules.values() if rule.concerns})
+    concerned = {rule.concerns for rule in rules.values() if rule.concerns}
     if not concerned:
         return None
-    rows = beneficiaries.where(" or ".join(concerned))
+    rows = beneficiaries.where(" or ".join(sorted(concerned - {_EVERYBODY})) or "false")
     parts = [months for months in COVERAGE_COLUMNS.values() if f"{months} = 0" in concerned]
     if parts:
         rows = rows.groupBy("bene_id", "year").agg(
@@ -110,11 +112,12 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
             *[F.expr(f"count_if({months} = 0) as {months}") for months in parts],
         )
     gaps = "map_from_entries(collect_list(if({0} > 0, (year, {0}), null))) as _without_{0}"
-    return rows.groupBy("bene_id").agg(
-        F.expr("true as _listed"),
-        F.expr("min(death_dt) as _died"),
-        *[F.expr(gaps.format(months)) for months in parts],
+    status = rows.groupBy("bene_id").agg(
+        F.expr("min(death_dt) as _died"), *[F.expr(gaps.format(months)) for months in parts]
     )
+    if _EVERYBODY in concerned:
+        status = beneficiaries.select("bene_id").distinct().join(status, "bene_id", "left")
+    return status.withColumn("_listed", F.lit(True))
 
 
 def with_status(rows: DataFrame, status: DataFrame | None) -> DataFrame:
