@@ -37,11 +37,15 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are spellings of one location."""
-    resolved = (_resolve(spark, location) for location in (first, second))
-    one, other = (file_system.makeQualified(path) for file_system, path in resolved)
-    return one.equals(other)
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.sources.files import child, folder_bytes, make_temporary_folder
 
@@ -51,6 +52,13 @@ def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     return spark.read.schema(frame.schema).parquet(path), folder_bytes(spark, path)
 
 
+def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``materialize``, but also counts the rows that meet a condition as they are written."""
+    seen = Observation()
+    table = materialize(frame.observe(seen, F.expr(f"count_if({where}) as n")), label)
+    return table, seen.get["n"]
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
     return make_temporary_folder(spark, parent, "claimloom")
