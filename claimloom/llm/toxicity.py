@@ -43,8 +43,9 @@ class ToxicitySettings:
     """The network's shape and how it is fitted.
 
     The fit uses a sample of at most ``max_documents`` distinct texts and ``max_bytes``, half for
-    each class. ``label_noise`` is the share of labels assumed to be wrong, which keeps the network
-    from memorising them.
+    each class. ``label_noise`` is the share of labels assumed to be wrong. That, the ``decay`` of
+    the recurrent weights and the pull of ``sparsity`` on the embeddings keep the network from
+    memorising single texts.
     """
 
     window: int = 48
@@ -58,6 +59,8 @@ class ToxicitySettings:
     batch: int = 32
     rate: float = 0.02
     embedding_rate: float = 0.002
+    decay: float = 0.6
+    sparsity: float = 0.6
     label_noise: float = 0.02
     max_documents: int = 8000
     max_bytes: int = 24 << 20
@@ -179,6 +182,11 @@ def fit(sample: Sample, settings: ToxicitySettings = ToxicitySettings()) -> Toxi
         slowing = min(1, 2 * (1 - step / settings.steps))
         network.step(gradients, settings.rate * slowing)
         embeddings.step(of_embeddings, settings.embedding_rate * slowing)
+        for name in ("input", "state"):
+            model.parameters[name] *= 1 - settings.decay * settings.rate * slowing
+        pull = settings.sparsity * settings.embedding_rate * slowing
+        for name in of_embeddings:
+            model.parameters[name] -= model.parameters[name].clip(-pull, pull)
     return model
 
 
