@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache, lru_cache, partial
+from functools import cache, lru_cache, partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.core.batches import Columns, map_texts
 from claimloom.llm.core.components import LINKS, connected_components
-from claimloom.llm.core.documents import KEY, attach, keyed, unwrap, valid_text
+from claimloom.llm.core.documents import KEY, attach, keyed, unwrap
 from claimloom.llm.core.sieve import Sieve
 from claimloom.llm.core.tiles import Tile, deal_into_tiles, map_tiles
-from claimloom.llm.minhash import MinHash, shared_buckets
+from claimloom.llm.minhash import MinHash, jaccard, shared_buckets
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.scratch import materialize, materialize_counted
 
@@ -53,14 +54,15 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Like ``dedup_lines`` without the count; a document that it leaves blank is dropped."""
     cleaned = _cleaned(docs, threshold, minhash, block_bytes)
-    written = F.filter(F.split("doc.text", "\n"), lambda line: F.btrim(line, F.lit(_MARGIN)) != "")
-    has_content = (F.col("removed") == 0) | (F.col("removed") < F.size(written))
+    # A generator keeps the filter from being pushed down, which would build each text twice.
+    cleaned = cleaned.withColumn("text", F.explode(F.array("text")))
+    has_content = (F.col("removed") == 0) | F.col("text").rlike(f"[^{_MARGIN}\n]")
     return unwrap(cleaned.where(has_content), text=F.col("text"))
 
 
 def _cleaned(docs: DataFrame, threshold: float, minhash: MinHash, block_bytes: int) -> DataFrame:
     """Each ``doc`` beside its new ``text`` and the number of lines ``removed``."""
-    texts = keyed(docs, valid_text().alias("text"))
+    texts = keyed(docs, F.col("text").cast("string"))
     places, count = materialize_counted(_lines(texts).drop("text"), "lines")
     in_order = _lines(texts.sortWithinPartitions(*KEY)).select("node", "text")
     members, count = materialize_counted(shared_buckets(in_order, count, minhash), "buckets")
@@ -76,19 +78,17 @@ def _cleaned(docs: DataFrame, threshold: float, minhash: MinHash, block_bytes: i
 
 
 def _lines(texts: DataFrame) -> DataFrame:
+    # Trimming by a set of characters walks the whole line, so it is done only where it is needed.
+    line = F.col("text")
+    has_margin = reduce(or_, [line.startswith(char) | line.endswith(char) for char in _MARGIN])
     return (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .withColumn("text", F.btrim("text", F.lit(_MARGIN)))
-        .where(F.col("text") != "")
+        .withColumn("text", F.when(has_margin, F.btrim(line, F.lit(_MARGIN))).otherwise(line))
+        .where(line != "")
         .withColumn("node", F.xxhash64("text"))
     )
 
 
-def _is_similar(one: set[str], other: set[str], threshold: float) -> bool:
-    shared = len(one & other)
-    return shared / (len(one) + len(other) - shared) >= threshold
-
-
 def _pivot_links(
     members: DataFrame, lines: DataFrame, threshold: float, minhash: MinHash
 ) -> DataFrame:
@@ -97,7 +97,7 @@ def _pivot_links(
     def verify(pairs: pa.RecordBatch) -> Columns:
         of_pivot = lru_cache(maxsize=16)(minhash.shingles)
         similar = [
-            _is_similar(minhash.shingles(text), of_pivot(pivot), threshold)
+            jaccard(minhash.shingles(text), of_pivot(pivot)) >= threshold
             for text, pivot in zip(pairs["text"].to_pylist(), pairs["pivot_text"].to_pylist())
         ]
         return pairs.select(["node", "pivot"]).filter(similar).columns
@@ -139,7 +139,7 @@ def _link_tiles(
             others = np.arange(max(right.start, one + 1), right.stop)
             for other in others[roots[others] != roots[one]].tolist():
                 apart = roots[one] != roots[other]
-                if apart and _is_similar(shingles(one), shingles(other), threshold):
+                if apart and jaccard(shingles(one), shingles(other)) >= threshold:
                     tile_roots[tile_roots == roots[other]] = roots[one]
     return known[known != roots], roots[known != roots]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,16 @@ class MinHash:
         """The chance that two texts of this similarity share a bucket."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def shingles(self, text: str) -> set[str]:
-        """The exact shingles of a text."""
-        size = self.shingle
-        return {text[start : start + size] for start in range(max(len(text) - size, 0) + 1)}
+    def shingles(self, text: str) -> np.ndarray:
+        """All distinct shingles of a text, as sorted 64-bit codes."""
+        chars = np.frombuffer(text.ljust(self.shingle, "\n").encode("utf-32-le"), np.uint32)
+        codes = np.correlate(chars, self._place_values)
+        codes.sort()
+        return np.append(codes[:-1][codes[1:] != codes[:-1]], codes[-1])
+
+    @cached_property
+    def _place_values(self) -> np.ndarray:
+        return mix(np.arange(1, self.shingle + 1)) | 1
 
     def band_keys(self, texts: pa.Array) -> np.ndarray:
         """A 64-bit key for each band (rows) of each text (columns)."""
@@ -63,6 +69,14 @@ class MinHash:
         return keys
 
 
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The similarity of two results of ``MinHash.shingles``."""
+    both = np.concatenate((one, other))
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
+
+
 def shared_buckets(texts: DataFrame, count: int, minhash: MinHash) -> DataFrame:
     """The ``bucket`` memberships that a ``node`` shares, each with a ``pivot`` to compare it to.
 
