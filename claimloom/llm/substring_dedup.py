@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -85,12 +85,26 @@ def _repeated_spans(
     if n_common:
         crowded = _segment_texts(texts, distinct.join(common, "anchor", "left_semi"), count)
         crowded = materialize(crowded.toDF(*KEY, "text", "copies"), "crowded")
-        spans = spans.union(_repeated_spans(crowded, length, anchor_sizes[1:], block_bytes))
+        finer = _repeated_spans(crowded, length, anchor_sizes[1:], block_bytes)
+        spans = spans.union(materialize(_merged(finer), "spans"))
     return join_lookup(places, spans, _SEGMENT).selectExpr(
         *KEY, "offset + start as start", "offset + `end` as `end`"
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join each segment's overlapping spans before they are handed to all its occurrences."""
+    along = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("detached", F.col("start") > reached)
+        .withColumn("run", F.count_if("detached").over(along))
+        .groupBy(*KEY, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _shared_segments(texts: DataFrame, length: int, anchor_size: int) -> tuple[DataFrame, int]:
     """Where the segments lie whose anchor occurs more than once, and how many there are."""
     segments = map_texts(
