@@ -1,8 +1,8 @@
 """The high-dimensional propensity score of Schneeweiss et al. (2009).
 
 Claims record much that no investigator would list as a covariate, but that stands in for frailty,
-access to care and other unmeasured confounders. The method proposes every common code of every
-data source as a covariate, and keeps those that could bias the comparison the most.
+access to care and other unmeasured confounders. The method proposes every code of every data
+source as a covariate, and keeps those that could bias the comparison the most.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.confidence import ratio_limits
@@ -22,6 +22,7 @@ from claimloom.models.propensity import (
     with_stabilized_weights,
 )
 from claimloom.operators.covariates import confounding_screen
+from claimloom.operators.skew import join_lookup
 from claimloom.session import run_together
 from claimloom.sources.scratch import materialize
 
@@ -29,33 +30,23 @@ _CODE = ["source", "code"]
 _WEIGHTINGS = {"crude": "1D", "investigator": "investigator_weight", "high_dimensional": "weight"}
 
 
-def candidate_covariates(codes: DataFrame, members: DataFrame, per_source: int = 200) -> DataFrame:
-    """Up to three covariates, "code on at least ``min_days`` days", for each source's top codes.
+def candidate_covariates(codes: DataFrame) -> DataFrame:
+    """Up to three covariates, "code on at least ``min_days`` days", for every code, however rare.
 
-    Codes rank by how evenly they split the members. The thresholds are one day, and the median and
-    upper quartile among the code's holders. ``codes`` are the rows of ``baseline_codes``.
+    The thresholds are one day, and the median and upper quartile among the code's holders.
+    ``codes`` are the rows of ``baseline_codes``.
     """
-    ranking = Window.partitionBy("source").orderBy(F.desc("evenness"), "code")
-    everybody = members.selectExpr("count(*)").scalar()
     thresholds = "array_distinct(array(1L, ceil(quartiles[0]), ceil(quartiles[1])))"
     return (
         codes.groupBy(*_CODE)
-        .agg(
-            F.count("*").alias("holders"),
-            F.expr("percentile(n_days, array(0.5D, 0.75D)) as quartiles"),
-        )
-        .withColumn("evenness", F.least("holders", everybody - F.col("holders")))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {per_source}")
+        .agg(F.expr("percentile(n_days, array(0.5D, 0.75D)) as quartiles"))
         .selectExpr(*_CODE, f"explode({thresholds}) as min_days")
     )
 
 
-def select_covariates(
-    codes: DataFrame, members: DataFrame, n_covariates: int = 300, per_source: int = 200
-) -> DataFrame:
+def select_covariates(codes: DataFrame, members: DataFrame, n_covariates: int = 300) -> DataFrame:
     """The candidates with the greatest potential for bias, each named in ``covariate``."""
-    holders = _holders(codes, candidate_covariates(codes, members, per_source))
+    holders = _holders(codes, candidate_covariates(codes))
     order = [F.expr("abs(ln(bias))").desc(), *_CODE, "min_days"]
     return (
         confounding_screen(holders, members, [*_CODE, "min_days"])
@@ -114,8 +105,8 @@ def estimate_effect(
 
 
 def _holders(codes: DataFrame, covariates: DataFrame) -> DataFrame:
-    """One row per member and covariate that they meet; the covariates are a short top list."""
-    return codes.join(F.broadcast(covariates), _CODE).where("n_days >= min_days")
+    """One row per member and covariate that they meet."""
+    return join_lookup(codes, covariates, _CODE).where("n_days >= min_days")
 
 
 def _held_covariates(

@@ -8,6 +8,8 @@ observation, up to that month.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from claimloom.functions.confidence import Z_95
 from claimloom.models.logistic import LogisticModel, fit_logistic
 from claimloom.operators.comorbidity import condition_events
 from claimloom.operators.events import events_around_index
-from claimloom.operators.persons import enrollment_spans
+from claimloom.operators.persons import observed_follow_up
 from claimloom.operators.staging import StagedClaims
 from claimloom.session import run_together
 from claimloom.sources.frames import constant_table, union_by_name
@@ -41,6 +43,11 @@ _OUTCOME_TERMS = ["treated", "earlier_months_treated / 12", "month / 12", "pow(m
 _IN_ORDER = "over (partition by bene_id order by month)"
 
 
+def months_in(days: int) -> int:
+    """How many months begin within a follow-up of so many days."""
+    return max(math.ceil(days / MONTH_DAYS), 1)
+
+
 def person_months(
     people: DataFrame,
     staged: StagedClaims,
@@ -52,19 +59,13 @@ def person_months(
     The state on the eve of a month uses nothing dated later. ``treated``: some supply, extended by
     the grace period, is running. ``charlson_index``: from all diagnoses since baseline began.
     ``visit_days``: outpatient days in the month just ended. During the month the member may be
-    ``admitted``, or else ``censored`` by death or by the end of full fee-for-service coverage.
+    ``admitted``, or else ``censored`` by death or by the end of full fee-for-service coverage. The
+    last month is as long as follow-up leaves it: days 361 to 365 of a year.
     """
-    observed = (
-        people.join(enrollment_spans(staged.beneficiaries), "bene_id")
-        .where("index_dt between start_dt and end_dt")
-        .selectExpr(
-            "bene_id",
-            "age_at_index",
-            "female",
-            "least(days_followed, datediff(end_dt, index_dt)) as last_day",
-            "outcome = 'admitted' and last_day = days_followed as ends_admitted",
-        )
+    observed = observed_follow_up(people, staged.beneficiaries).select(
+        "bene_id", "age_at_index", "female", "last_day", "ends_admitted"
     )
+    month_end = f"least(month * {MONTH_DAYS}, {design.followup_days})"
     eve = f"(month - 1) * {MONTH_DAYS}"
     return (
         _monthly_news(people.select("bene_id", "index_dt"), staged, fills, design)
@@ -87,8 +88,8 @@ def person_months(
             "female",
             "charlson_index",
             "visit_days",
-            f"ends_admitted and last_day <= month * {MONTH_DAYS} as admitted",
-            f"not ends_admitted and last_day < month * {MONTH_DAYS} as censored",
+            f"ends_admitted and last_day <= {month_end} as admitted",
+            f"not ends_admitted and last_day < {month_end} as censored",
         )
     )
 
@@ -129,8 +130,8 @@ def weighted_months(months: DataFrame) -> DataFrame:
     )
 
 
-def sustained_effect(months: DataFrame, n_months: int = 12) -> DataFrame:
-    """Compare being treated in every month with never being treated, by ``month``.
+def sustained_effect(months: DataFrame, days: int = 365) -> DataFrame:
+    """Compare being treated in every month with never being treated, for ``days`` days.
 
     ``hazard_ratio`` comes with a 95% interval that allows for the weights and for repeated months
     of one person. ``risk_sustained`` and ``risk_never`` are the cumulative risks of admission. The
@@ -138,8 +139,10 @@ def sustained_effect(months: DataFrame, n_months: int = 12) -> DataFrame:
     A ``mean_weight`` far from 1, or a large ``max_weight``, warns against trusting them.
     """
     weighted = materialize(weighted_months(months), "weighted-months")
-    model = _fit(weighted, _OUTCOME_TERMS, "admitted", "weight")
-    curves = _strategy_curves(model, model.clustered_covariance(weighted, "bene_id"), n_months)
+    # A short last month has a hazard of its own.
+    n_months, is_short = months_in(days), f"month * {MONTH_DAYS} > {days}"
+    model = _fit(weighted, [*_OUTCOME_TERMS, is_short], "admitted", "weight")
+    curves = _strategy_curves(model, model.clustered_covariance(weighted, "bene_id"), days)
     estimates = constant_table(
         months.sparkSession,
         zip(range(1, n_months + 1), *curves.values()),
@@ -168,7 +171,7 @@ def _monthly_news(
 
     An event informs the first month that begins after it, so all of baseline informs month 1.
     """
-    n_months = design.followup_days // MONTH_DAYS
+    n_months = months_in(design.followup_days)
     history = union_by_name(
         [
             fills.selectExpr("bene_id", "start_dt as day", "end_dt"),
@@ -204,14 +207,13 @@ def _fit(months: DataFrame, terms: list[str], label: str, weight: str = "1D") ->
 
 
 def _strategy_curves(
-    model: LogisticModel, covariance: np.ndarray, n_months: int
+    model: LogisticModel, covariance: np.ndarray, days: int
 ) -> dict[str, np.ndarray]:
     """What the outcome model predicts for each month if everybody, or nobody, is ever treated."""
-    month = np.arange(1, n_months + 1)
-    one = np.ones(n_months)
+    month = np.arange(1, months_in(days) + 1)
+    one, time = np.ones(len(month)), [month / 12, (month / 12) ** 2, month * MONTH_DAYS > days]
     sustained, never = (
-        np.column_stack([one, on * one, on * (month - 1) / 12, month / 12, (month / 12) ** 2])
-        for on in (1, 0)
+        np.column_stack([one, on * one, on * (month - 1) / 12, *time]) for on in (1, 0)
     )
     risk_sustained, risk_never = (
         1 - np.cumprod(1 / (1 + np.exp(terms @ model.coefficients))) for terms in (sustained, never)

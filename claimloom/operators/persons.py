@@ -67,3 +67,19 @@ def enrollment_spans(beneficiaries: DataFrame) -> DataFrame:
         .where("start_dt <= end_dt")
         .selectExpr("*", "datediff(end_dt, start_dt) + 1 as n_days")
     )
+
+
+def observed_follow_up(people: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """Add the ``last_day`` of each member's follow-up under coverage, and if it ``ends_admitted``.
+
+    Entering the cohort vouches for the rest of the index year. Later days count only as far as an
+    enrollment span goes on from there.
+    """
+    new_year = "make_date(year(index_dt) + 1, 1, 1)"
+    spans = enrollment_spans(beneficiaries).selectExpr("bene_id as _id", "start_dt", "end_dt")
+    goes_on = F.expr(f"bene_id = _id and {new_year} between start_dt and end_dt")
+    return people.join(spans, goes_on, "left").selectExpr(
+        *people.columns,
+        f"least(days_followed, datediff(coalesce(end_dt, {new_year} - 1), index_dt)) as last_day",
+        "outcome = 'admitted' and last_day = days_followed as ends_admitted",
+    )

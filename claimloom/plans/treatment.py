@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
-from claimloom.models import high_dimensional, marginal_structural, propensity
+from claimloom.models import high_dimensional, marginal_structural, monthly_weights, propensity
 from claimloom.models.cox import hazard_ratios
 from claimloom.operators import covariates
 from claimloom.plans.inputs import open_diagnoses, open_study, open_usable_fills
@@ -88,13 +88,22 @@ def treatment_person_months(
     return marginal_structural.person_months(people, study.member_claims, fills, design)
 
 
+def time_varying_weights(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+) -> DataFrame:
+    """Weight every month of follow-up for the treatment so far and for staying uncensored."""
+    study, fills = _study_and_fills(spark, data_dir, design, design.drug_class)
+    days = design.followup_days
+    months = monthly_weights.follow_up_months(study.people, study.member_claims, fills, days)
+    return monthly_weights.with_monthly_weights(months, days)
+
+
 def time_varying_treatment_effect(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Estimate the effect of sustained treatment, weighting for changing health and censoring."""
     months = treatment_person_months(spark, data_dir, design)
-    n_months = design.followup_days // marginal_structural.MONTH_DAYS
-    return marginal_structural.sustained_effect(months, n_months)
+    return marginal_structural.sustained_effect(months, design.followup_days)
 
 
 def _study_and_fills(

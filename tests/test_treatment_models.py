@@ -167,9 +167,24 @@ def test_high_dimensional_adjustment_removes_confounding_that_only_codes_reveal(
     assert full.max_code_smd < 0.05 < 0.5 < crude.max_code_smd
 
 
+def test_a_confounder_rarer_than_hundreds_of_other_codes_is_selected(spark):
+    members = spark.range(2000).selectExpr(
+        "string(id) as bene_id",
+        "id < 80 as frail",
+        "frail or id % 4 = 0 as treated",
+        "frail or id % 7 = 0 as admitted",
+    )
+    codes = (
+        members.selectExpr("*", "explode(sequence(0, 400)) as n")
+        .where("if(n = 0, frail, pmod(hash(bene_id, n), 5) = 0)")
+        .selectExpr("*", "'outpatient' as source", "string(n) as code", "1 as n_days")
+    )
+    assert rows(high_dimensional.select_covariates(codes, members, 1), "code") == [("0",)]
+
+
 def test_recurring_codes_give_up_to_three_covariates(spark):
     codes = spark.range(1, 10).selectExpr("'drug' as source", "'x' as code", "id as n_days")
-    candidates = high_dimensional.candidate_covariates(codes, spark.range(20))
+    candidates = high_dimensional.candidate_covariates(codes)
     assert rows(candidates, "min_days") == [(1,), (5,), (7,)]
 
 
@@ -198,7 +213,7 @@ def test_the_marginal_structural_model_recovers_a_simulated_trial(spark):
     observed = simulated_months(40_000)
     crude = observed.groupby("treated").admitted.mean()
 
-    result = marginal_structural.sustained_effect(to_spark(spark, observed), n_months=4)
+    result = marginal_structural.sustained_effect(to_spark(spark, observed), days=120)
 
     last = result.where("month = 4").first()
     assert crude[True] / crude[False] > 0.95 > 0.65 > sustained / never
@@ -211,4 +226,45 @@ def test_open_ended_models_of_an_empty_cohort_have_no_estimates(spark, empty_dir
     models = treatment.high_dimensional_propensity(spark, empty_dir)
     assert rows(models, "risk_ratio") == [(None,)] * 3
     months = treatment.time_varying_treatment_effect(spark, empty_dir)
-    assert rows(months, "n_people", "hazard_ratio") == [(0, None)] * 12
+    assert rows(months, "n_people", "hazard_ratio") == [(0, None)] * 13
+
+
+def test_open_ended_models_from_claims_to_estimates(spark, large_sample_dir):
+    models = treatment.high_dimensional_propensity(spark, large_sample_dir).toPandas()
+    crude, _, full = models.sort_values("n_covariates").itertuples()
+    assert full.n_covariates == 306 and full.mean_code_smd < crude.mean_code_smd
+    assert ((models.ci_low < models.risk_ratio) & (models.risk_ratio < models.ci_high)).all()
+
+    effect = treatment.time_varying_treatment_effect(spark, large_sample_dir).toPandas()
+    effect = effect.sort_values("month")
+    months = run_sql(large_sample_dir, Statements()["treatment_person_months"]).to_pandas()
+    assert effect.n_admitted.tolist() == months.groupby("month").admitted.sum().tolist()
+    assert len(effect) == 13 and effect.n_admitted.iloc[-1] > 0
+    assert effect.risk_never.is_monotonic_increasing and effect.mean_weight.between(0.9, 1.1).all()
+
+
+def test_monthly_weights(spark, data_dir):
+    months = run_sql(data_dir, Statements()["follow_up_months"]).to_pandas()
+    months = months.sort_values(["bene_id", "month"], ignore_index=True)
+    health = [(months.age_at_index - 75) / 10, months.female, months.charlson_index]
+
+    def chance(label: pd.Series, columns: list, used: pd.Series) -> np.ndarray:
+        x = np.column_stack([months.month > 0, np.eye(13)[months.month - 1], *columns]).astype(float)
+        beta, ridge = np.zeros(x.shape[1]), np.diag(np.arange(x.shape[1]) > 0)
+        for _ in range(30):
+            p = sigmoid(x @ beta)
+            curvature = x.T * (used * p * (1 - p)).to_numpy() @ x + ridge
+            beta -= np.linalg.solve(curvature, x.T @ (used * (p - label)) + ridge @ beta)
+        return np.where(label, p, 1 - p)
+
+    def factor(label: pd.Series, history: pd.Series, used: pd.Series) -> pd.Series:
+        return pd.Series(chance(label, [history], used) / chance(label, [history, *health], used))
+
+    previous = months.groupby("bene_id").treated.shift(fill_value=False)
+    staying = factor(months.censored, months.treated, ~months.admitted)
+    both = factor(months.treated, previous, months.month > 0) * staying
+    months["weight"] = both.groupby(months.bene_id).cumprod() / staying
+
+    result = treatment.time_varying_weights(spark, data_dir)
+    expected = months[result.columns].itertuples(index=False, name=None)
+    assert rows(result) == [(*row[:-1], pytest.approx(row[-1], rel=1e-8)) for row in expected]
