@@ -2,99 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.frames import constant_table
-from claimloom.sources.scratch import materialize
-
-MAX_CANDIDATES = 500_000
+from claimloom.sources.frames import union_by_name
+from claimloom.sources.scratch import materialize, materialize_counted
 
-ItemSet = tuple[str, ...]
 
-
-def frequent_sets(
-    held: DataFrame, min_owners: int, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
+def frequent_sets(held: DataFrame, min_owners: int) -> DataFrame:
     """The sorted ``items`` and ``n_owners`` of every set that at least ``min_owners`` hold in full.
 
     ``held`` has one row per ``owner`` and ``item``. Items that are rare on their own are dropped
     before baskets are gathered, which bounds the basket of a catch-all owner.
 
-    Sets grow by one item per pass over the baskets (Agrawal and Srikant, 1994). How many candidates
-    that takes depends on the threshold as a share, not on the number of owners. If there are more
-    than ``max_candidates`` to send to every task, FP-growth does the work instead: it lists no
-    candidates, but is many times slower on sparse baskets.
+    Sets grow by one item per pass: wherever a basket holds a frequent set, each later item of that
+    basket extends it. So only sets that occur are ever counted, and each level is a table. Baskets
+    list their rarest item first, which leaves few items after the common ones that most sets hold.
     """
-    singles = held.groupBy("item").agg(F.count("*").alias("n_owners"))
-    singles = materialize(singles.where(f"n_owners >= {min_owners}"), "frequent-items")
-    common = join_lookup(held, singles, "item", "left_semi")
-    baskets = common.groupBy("owner").agg(F.collect_list("item").alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-
-    found = singles.selectExpr("array(item) as items", "n_owners")
-    frequent = [(row.item,) for row in singles.take(max_candidates + 2)]
-    while candidates := list(islice(_extensions(frequent), max_candidates + 1)):
-        if len(candidates) > max_candidates:
-            return _fp_growth(baskets, min_owners)
-        counts = _count_owners(baskets, candidates, min_owners)
-        frequent = list(counts)
-        if counts:
-            schema = "items array<string>, n_owners bigint"
-            found = found.union(constant_table(held.sparkSession, counts.items(), schema))
-    return found
-
-
-def _extensions(frequent: Sequence[ItemSet]) -> Iterator[ItemSet]:
-    """The sets one item larger, all of whose subsets are frequent."""
-    known = set(frequent)
-    for stem, siblings in groupby(sorted(known), key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in siblings], 2):
-            candidate = stem + ending
-            if known.issuperset(combinations(candidate, len(candidate) - 1)):
-                yield candidate
-
-
-def _count_owners(
-    baskets: DataFrame, candidates: Sequence[ItemSet], min_owners: int
-) -> dict[ItemSet, int]:
-    """The candidates that enough baskets contain.
-
-    Each task turns its baskets into one bitmap per item, and counts a set by intersecting bitmaps.
-    """
-    names = sorted({item for candidate in candidates for item in candidate})
-    numbers = {name: number for number, name in enumerate(names)}
-    wanted = np.array([[numbers[item] for item in items] for items in candidates], dtype=np.int32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(wanted), dtype=np.int64)
-        for batch in batches:
-            items = batch.column(0)
-            rows = pc.index_in(items.flatten(), pa.array(names)).fill_null(len(names))
-            holds = np.zeros((len(names) + 1, 64 * (len(items) // 64 + 1)), dtype=bool)
-            holds[rows.to_numpy(), items.value_parent_indices().to_numpy()] = True
-            bitmaps = np.packbits(holds, axis=1).view(np.uint64)
-            for start in range(0, len(wanted), 1024):
-                shared = np.bitwise_and.reduce(bitmaps[wanted[start : start + 1024]], axis=1)
-                totals[start : start + 1024] += np.bitwise_count(shared).sum(1, dtype=np.int64)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch([seen, totals[seen]], ["candidate", "n"])
-
-    totals = baskets.mapInArrow(count, "candidate long, n long").groupBy("candidate")
-    enough = totals.agg(F.sum("n").alias("n")).where(f"n >= {min_owners}")
-    return {candidates[row.candidate]: row.n for row in enough.collect()}
-
 
-def _fp_growth(baskets: DataFrame, min_owners: int) -> DataFrame:
-    # Half an owner less, so that FP-growth's own upward rounding gives back the threshold.
-    miner = FPGrowth(minSupport=(min_owners - 0.5) / baskets.count())
-    sets = miner.fit(baskets).freqItemsets
-    return sets.selectExpr("sort_array(items) as items", "freq as n_owners")
+    def frequent(counted: DataFrame) -> tuple[DataFrame, int]:
+        enough = counted.where(f"n_owners >= {min_owners}")
+        return materialize_counted(enough.withColumn("id", F.monotonically_increasing_id()), "sets")
+
+    n_owners = F.count("*").alias("n_owners")
+    singles, size = frequent(held.groupBy("item").agg(n_owners, F.array("item").alias("items")))
+    baskets = (
+        join_lookup(held, singles, "item")
+        .groupBy("owner")
+        .agg(F.expr("sort_array(collect_list((n_owners, id))).id as basket"))
+    )
+    found = materialize(baskets, "baskets").selectExpr("basket", "posexplode(basket) as (last, id)")
+    names, levels = singles.selectExpr("id as added", "item"), [singles]
+    while size:
+        extended = (
+            found.where("last + 1 < size(basket)")
+            .selectExpr("basket", "id", "explode(sequence(last + 1, size(basket) - 1)) as next")
+            .selectExpr("basket", "next as last", "id as stem", "basket[next] as added")
+        )
+        counted = extended.groupBy("stem", "added").agg(n_owners)
+        stems = levels[-1].selectExpr("id as stem", "items")
+        named = join_lookup(join_lookup(counted, stems, "stem"), names, "added")
+        level, size = frequent(named.withColumn("items", F.array_append("items", F.col("item"))))
+        found = join_lookup(extended, level.select("stem", "added", "id"), ["stem", "added"])
+        levels.append(level)
+    return union_by_name(levels).selectExpr("sort_array(items) as items", "n_owners")

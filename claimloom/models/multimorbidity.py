@@ -87,5 +87,5 @@ def _k_means(
         distances = distances_to(means)
         nearest = distances.argmin(axis=1)
         if (nearest == clusters).all() or len(np.unique(nearest)) < k:
-            break
-    return clusters, distances[np.arange(len(points)), clusters]
+            return clusters, distances[np.arange(len(points)), clusters]
+    raise ArithmeticError(f"no convergence within {_MAX_SWEEPS} sweeps")

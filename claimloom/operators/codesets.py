@@ -20,6 +20,8 @@ MAX_BROADCAST_PREFIXES = 200_000
 _CATEGORY_LENGTH = 3
 _PREFIXES_PER_CATEGORY = 16
 
+_TAIL_DIGITS = 18
+
 
 @dataclass(frozen=True)
 class CodeSet:
@@ -56,14 +58,29 @@ def expand_code_ranges(ranges: DataFrame) -> DataFrame:
     every integer between them, zero-padded to the width of the lower one. Inverted and other ranges
     give nothing. A very wide range is expanded by many tasks.
     """
-    low, high = "cast(code_lo as decimal(38))", "cast(code_hi as decimal(38))"
+    numeric = r"code_lo rlike r'^[0-9]+\z' and code_hi rlike r'^[0-9]+\z'"
+    # Ends of any length are a head of text and a tail that fits a number. A range short enough to
+    # list carries into the head at most once.
+    width = f"greatest(length(code_lo), length(code_hi), {_TAIL_DIGITS})"
+    head_lo, head_hi = (f"left({end}, {width} - {_TAIL_DIGITS})" for end in ("_lo", "_hi"))
+    tail_lo, tail_hi = (f"bigint(right({end}, {_TAIL_DIGITS}))" for end in ("_lo", "_hi"))
+    stem, carry = f"trim(trailing '9' from {head_lo})", f"{10**_TAIL_DIGITS}L"
+    next_stem = f"left({stem}, length({stem}) - 1) || char(ascii(right({stem}, 1)) + 1)"
     sized = ranges.selectExpr(
+        "*", f"lpad(code_lo, {width}, '0') as _lo", f"lpad(code_hi, {width}, '0') as _hi"
+    ).selectExpr(
         "*",
-        "case when code_lo = code_hi then 1"
-        r" when code_lo rlike r'^[0-9]+\z' and code_hi rlike r'^[0-9]+\z'"
-        f" then {high} - {low} + 1 end as _size",
+        f"case when code_lo = code_hi then 1 when ({numeric} and _lo <= _hi) is not true then 0"
+        f" when {head_lo} = {head_hi} then {tail_hi} - {tail_lo} + 1"
+        f" when {next_stem} = trim(trailing '0' from {head_hi})"
+        f" then {carry} + {tail_hi} - {tail_lo} + 1"
+        " else raise_error('too many codes from ' || code_lo || ' to ' || code_hi) end as _size",
+    )
+    tail = f"({tail_lo} + _offset)"
+    digits = (
+        f"trim(leading '0' from if({tail} < {carry}, {head_lo}, {head_hi})"
+        f" || lpad(string({tail} % {carry}), {_TAIL_DIGITS}, '0'))"
     )
-    digits = f"string({low} + _offset)"
     padded = f"lpad({digits}, greatest(length(code_lo), length({digits})), '0')"
     return (
         explode_range(sized, "_size", "_offset", spread=True)

@@ -18,9 +18,8 @@ from claimloom.operators.funnel import observable_population
 from claimloom.operators.skew import join_lookup, rank_in_groups
 from claimloom.sources.frames import constant_table, union_tagged
 
-# Scores are matched on a grid of this width. With the limit, it bounds the number of grid cells.
+# Scores are matched on a grid of this width. The log-odds of a double span under a million cells.
 CELL_WIDTH = 0.001
-MAX_SCORE = 40
 
 _STRATUM = {"sex": "sex", "birth_year": "year(birth_dt)", "state_cd": "state_cd"}
 
@@ -71,10 +70,11 @@ def match_within_caliper(people: DataFrame, caliper: float, seed: int = 0) -> Da
     Returns every treated row with ``control_id`` and ``distance``, which are null if no unused
     control lies within the caliper. People are counted on a fine grid of scores, that histogram
     decides how many pairs each two cells form, and Spark then deals out the people. The result is
-    a greedy nearest-neighbour matching to within two cell widths.
+    a greedy nearest-neighbour matching to within two cell widths. People without a finite score
+    stay unmatched.
     """
-    cell = F.expr(f"floor(least(greatest(score, -{MAX_SCORE}), {MAX_SCORE}) / {CELL_WIDTH}D)")
-    scored = people.where("score is not null").withColumn("cell", cell)
+    cell = F.expr(f"floor(score / {CELL_WIDTH}D)")
+    scored = people.where("abs(score) < double('infinity')").withColumn("cell", cell)
     ranked = _shuffled_ranks(scored, ["treated", "cell"], seed)
     histogram = ranked.groupBy("cell", "treated").count().collect()
     sizes = {(row["cell"], row["treated"]): row["count"] for row in histogram}

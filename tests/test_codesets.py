@@ -36,6 +36,15 @@ def test_wide_ranges_and_long_codes(spark):
     assert list(expanded(spark, ("9" * 24 + "0", "9" * 24 + "1"))) == ["9" * 24 + d for d in "01"]
 
 
+def test_ends_of_any_length(spark):
+    assert expanded(spark, ("1" + "0" * 39, "5"), ("0" * 50 + "2", "1")) == {}
+    carried = ["1" + "9" * 44, "2" + "0" * 44, "2" + "0" * 43 + "1"]
+    found = expanded(spark, (carried[0], carried[-1]), ("0", "0" * 60 + "1"))
+    assert set(found) == {*carried, "0", "1"}
+    with pytest.raises(Exception, match="too many codes"):
+        expanded(spark, ("1", "5" + "0" * 30))
+
+
 def test_the_charlson_table_is_the_expansion_of_its_ranges(spark):
     ends = [(c.name, entry.split("-")) for c in CONDITIONS for entry in c.codes.split()]
     ranges = constant_table(spark, [(name, e[0], e[-1]) for name, e in ends], RANGE_SCHEMA)

@@ -44,6 +44,14 @@ def test_caliper_matching_when_a_third_share_one_score(spark, treated_share, cal
     assert rows(shuffled, "bene_id", "control_id", "distance") == pairs
 
 
+def test_the_caliper_holds_at_extreme_scores(spark):
+    scores = {"a": -45.0, "b": -90.0, "c": 700.0, "d": 700.05, "e": np.inf, "f": np.inf}
+    listed = [(person, person in "ace", score) for person, score in scores.items()]
+    people = constant_table(spark, listed, "bene_id string, treated boolean, score double")
+    pairs = rows(match_within_caliper(people, 0.1), "bene_id", "control_id")
+    assert pairs == [("a", None), ("c", "d"), ("e", None)]
+
+
 def test_propensity_matched_pairs(spark, sample_dir):
     scored = rows(treatment.propensity_scores(spark, sample_dir))
     log_odds = {person: np.log(p / (1 - p)) for person, _, p, _ in scored}

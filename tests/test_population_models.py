@@ -84,8 +84,13 @@ def test_fewer_profiles_than_clusters(spark, tmp_path, empty_dir):
     assert conditions.comorbidity_clusters(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("max_candidates", [10_000, 30, 1], ids=["bitmaps", "mixed", "fp-growth"])
-def test_frequent_sets_equal_listing_all_subsets(spark, max_candidates):
+def test_clustering_that_has_not_settled_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("claimloom.models.multimorbidity._MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        conditions.comorbidity_clusters(spark, sample_dir)
+
+
+def test_frequent_sets_equal_listing_all_subsets(spark):
     random = Random(5)
     baskets = [sorted(random.sample("abcdefg😀", random.randint(1, 7))) for _ in range(150)]
     listed = [(n, item) for n, items in enumerate([*baskets, ["rare"]]) for item in items]
@@ -93,7 +98,7 @@ def test_frequent_sets_equal_listing_all_subsets(spark, max_candidates):
     counts = Counter(s for items in baskets for k in range(1, 8) for s in combinations(items, k))
     expected = sorted((list(items), n) for items, n in counts.items() if n >= 12)
     assert max(len(items) for items, _ in expected) >= 5
-    assert rows(frequent_sets(held, 12, max_candidates)) == expected
+    assert rows(frequent_sets(held, 12)) == expected
 
 
 def test_admission_risk_beats_the_charlson_score_on_the_held_out_year(spark, large_sample_dir):
