@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.intervals import merge_intervals, number_runs
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.frames import union_tagged
+from claimloom.sources.schemas import DATA_END
 
 
 def hospital_stays(inpatient: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def stay_spans(inpatient: DataFrame) -> DataFrame:
 
 
 def stay_readmissions(
-    inpatient: DataFrame, deaths: DataFrame, days: int = 30, data_end: date = date(2010, 12, 31)
+    inpatient: DataFrame, deaths: DataFrame, days: int = 30, data_end: date = DATA_END
 ) -> DataFrame:
     """What followed each stay within ``days`` days: readmission, death, or neither."""
     status = (

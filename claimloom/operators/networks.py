@@ -32,15 +32,10 @@ def transfer_networks(claims: DataFrame) -> DataFrame:
     named = claims.where("prvdr_num is not null")
     hospitals = rank_in_groups(named.select("prvdr_num").distinct(), [], ["prvdr_num"], "node")
     hospitals = materialize(hospitals, "hospitals")
-    partners = materialize(_partner_bitmaps(join_lookup(named, hospitals, "prvdr_num")), "partners")
-    degrees = partners.groupBy("node").agg(F.expr("sum(bit_count(bits)) as n_partners"))
-    edges = (
-        partners.selectExpr("*", "explode(sequence(0, 63)) as bit")
-        .where("getbit(bits, bit) = 1")
-        .selectExpr("node as u", "64 * word + bit as v")
-        .where("u > v")
-    )
-    members = hospitals.join(connected_components(edges), "node", "left")
+    moves = materialize(hospital_moves(join_lookup(named, hospitals, "prvdr_num")), "moves")
+    degrees = _partner_bitmaps(moves).groupBy("node")
+    degrees = degrees.agg(F.expr("sum(bit_count(bits)) as n_partners"))
+    members = hospitals.join(connected_components(transfer_stars(moves)), "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     networks = members.groupBy("root").agg(
         F.min("prvdr_num").alias("network_id"), F.count("*").alias("network_size")
@@ -50,18 +45,35 @@ def transfer_networks(claims: DataFrame) -> DataFrame:
     )
 
 
-def _partner_bitmaps(claims: DataFrame) -> DataFrame:
-    """Each hospital's partners as a sparse bitmap: ``bits`` stands for 64 hospitals per ``word``.
-
-    A catch-all patient id can leave and enter very many hospitals on one day. Rather than pairing
-    them all, each side of that day is packed into words, which the other side takes over whole.
-    """
+def hospital_moves(claims: DataFrame) -> DataFrame:
+    """Each ``day`` on which a person ``arrives`` at a hospital ``node``, or can have left it."""
     comings_and_goings = "stack(3, from_dt, true, thru_dt, false, date_add(thru_dt, 1), false)"
-    moves = (
+    return (
         claims.selectExpr("bene_id", "node", f"{comings_and_goings} as (day, arrives)")
         .where("bene_id is not null and day is not null")
         .distinct()
     )
+
+
+def transfer_stars(moves: DataFrame) -> DataFrame:
+    """At most one edge per move that together connect the hospitals as all transfers do.
+
+    On a day with both a departure and an arrival, all of a person's hospitals are connected.
+    """
+    hubs = (
+        moves.groupBy("bene_id", "day")
+        .agg(F.min("node").alias("v"), F.expr("min(arrives) != max(arrives) as transfers"))
+        .where("transfers")
+    )
+    return join_lookup(moves, hubs, ["bene_id", "day"]).selectExpr("node as u", "v").distinct()
+
+
+def _partner_bitmaps(moves: DataFrame) -> DataFrame:
+    """Each hospital's partners as a sparse bitmap: ``bits`` stands for 64 hospitals per ``word``.
+
+    A catch-all patient id can leave and enter very many hospitals on one day. Rather than pairing
+    them all, each side of that day is packed into words, which the other side takes over whole.
+    """
     other_side = moves.groupBy(
         "bene_id", "day", F.expr("not arrives as arrives"), F.expr("node div 64 as word")
     ).agg(F.expr("bit_or(shiftleft(1L, int(node % 64))) as bits"))

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +14,32 @@ from claimloom.functions.charlson import score_band
 from claimloom.functions.confidence import poisson_limits
 from claimloom.operators.comorbidity import scores_on_days
 from claimloom.operators.episodes import stay_readmissions
+from claimloom.sources.schemas import DATA_END
 from claimloom.sources.scratch import materialize
 
 
-def readmission_ratios(claims: DataFrame, diagnoses: DataFrame, deaths: DataFrame) -> DataFrame:
+def readmission_ratios(
+    claims: DataFrame,
+    diagnoses: DataFrame,
+    deaths: DataFrame,
+    days: int = 30,
+    data_end: date = DATA_END,
+) -> DataFrame:
     """Each hospital's 30-day readmissions, divided by the number that its patients predict.
 
     A stay belongs to the hospital of the claim that ends it, the smallest id if there are several.
-    Stays that end in death or too late to be followed are left out. The ``expected`` number applies
-    the rate of all hospitals in each comorbidity band to the hospital's own stays, so that taking
-    sicker patients does not count against it.
+    Stays that end in death are left out. So are all that end too late to be followed for ``days``
+    days, even if a readmission is seen. The ``expected`` number applies the rate of all hospitals
+    in each comorbidity band to the hospital's own stays, so that taking sicker patients does not
+    count against it.
     """
     discharging = claims.where("from_dt is not null").groupBy(
         "bene_id", F.expr("greatest(from_dt, thru_dt) as end_dt")
     )
     scores = scores_on_days(claims, diagnoses).withColumnRenamed("from_dt", "start_dt")
     cells = (
-        stay_readmissions(claims, deaths)
-        .where("status not in ('died_by_discharge', 'incomplete')")
+        stay_readmissions(claims, deaths, days, data_end)
+        .where(f"status != 'died_by_discharge' and end_dt + {days} <= date'{data_end}'")
         .join(scores, ["bene_id", "start_dt"])
         .join(discharging.agg(F.min("prvdr_num").alias("prvdr_num")), ["bene_id", "end_dt"])
         .where("prvdr_num is not null")

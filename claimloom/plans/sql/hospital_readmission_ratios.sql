@@ -6,7 +6,7 @@ WITH stays AS (
            (status = 'readmitted')::INTEGER AS readmitted, least((charlson_index + 1) // 2, 2) AS band
     FROM stay_readmissions s
     JOIN charlson_at_admission a ON a.bene_id = s.bene_id AND a.from_dt = start_dt
-    WHERE status IN ('readmitted', 'died', 'none')
+    WHERE status != 'died_by_discharge' AND end_dt <= DATE '2010-12-01'
 ), rated AS (
     SELECT *, avg(readmitted) OVER (PARTITION BY band) AS rate FROM stays WHERE prvdr_num IS NOT NULL
 ), totals AS (

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 SUMMARY_YEARS = (2008, 2009, 2010)
+DATA_END = date(SUMMARY_YEARS[-1], 12, 31)
+
+LOOKUP_TABLES = ("drug_products", "condition_weights", "condition_ranges", "study_definitions")
 
 # Column names of the delivered files, in file order.
 SUMMARY_COLUMNS = (

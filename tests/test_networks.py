@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
-from claimloom.operators.networks import connected_components
+from claimloom.operators.networks import connected_components, hospital_moves, transfer_stars
 from claimloom.plans.care import hospital_transfer_networks
 from claimloom.sources.frames import constant_table
 from tests.builders import claim, write_folder
@@ -29,3 +29,10 @@ def test_a_catch_all_patient_links_every_departure_with_every_arrival(spark, tmp
         ("late", 0, "late", 1),
         ("nobody", 0, "nobody", 1),
     ]
+
+
+def test_the_edges_of_a_catch_all_patient_grow_with_the_claims(spark):
+    claims = spark.range(2000).selectExpr(
+        "'all' as bene_id", "id as node", "date'2009-01-01' as from_dt", "from_dt as thru_dt"
+    )
+    assert transfer_stars(hospital_moves(claims)).count() == 2000
