@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.parsing import quoted
 from claimloom.session import run_together
 from claimloom.sources.files import child, copy_file, list_names
 from claimloom.sources.frames import union_tagged
@@ -22,6 +26,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FILE = "_metadata.file_path"
+
+# Whole fields and then a quoted value that is still open. Only a field's first quote opens one.
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+
 
 def read_text_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read a headered CSV file, folder or glob with every column as unchanged text.
@@ -29,15 +39,22 @@ def read_text_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     Column names are lower-cased and empty fields are null. A missing file fails at once. A ragged
     line, or a part file with a different header, fails the first job that reads every column.
 
-    Spark can split a large file among tasks only if no value holds a line break. ``multiline``
-    says whether one may; left at None, a quick scan of the lines finds out. Spark's parser makes
-    one change that cannot be turned off: if lines end in CR LF, a CR LF inside a value becomes LF.
+    Spark can split a file among tasks only if none of its values holds a line break. A quick scan
+    of the lines finds the files that have one, and only those are read whole. ``multiline`` can
+    give the answer for all files instead.
     """
+    if multiline is False:
+        return _read(spark, path)
+    lines = spark.read.text(path)
     if multiline is None:
-        multiline = _has_quoted_line_break(spark, path)
-    reader = spark.read.options(**CSV_DIALECT)
-    frame = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
-    return frame.toDF(*[name.lower() for name in frame.columns])
+        lines = lines.where(F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_QUOTES))
+    unsplittable = [file for (file,) in lines.select(_FILE).distinct().collect()]
+    if not unsplittable:
+        return _read(spark, path)
+    parts = [_read(spark, path, skip=unsplittable)]
+    for crlf, files in _by_line_end(spark, unsplittable).items():
+        parts.append(_read_crlf(spark, files) if crlf else _read(spark, files, multiLine=True))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_yearly_files(
@@ -69,7 +86,45 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return lines.selectExpr("int(monotonically_increasing_id() + 1) as line_no", "*")
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside a quoted value, and so has an odd number of quotes."""
-    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _read(
+    spark: SparkSession, paths: str | list[str], skip: Sequence[str] = (), **options: Any
+) -> DataFrame:
+    # Looking for a header in multi-line mode would take a file name with brackets for a pattern.
+    header = spark.read.options(**CSV_DIALECT, **options).csv(paths, multiLine=False).schema
+    reader = spark.read.options(**CSV_DIALECT, **options)
+    frame = reader.csv(paths, header, mode="FAILFAST", enforceSchema=False)
+    if skip:
+        frame = frame.where(~F.col(_FILE).isin(skip))
+    return frame.toDF(*[name.lower().removesuffix("\r") for name in frame.columns])
+
+
+def _read_crlf(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Read files with CR LF line ends and line breaks inside values.
+
+    Told that lines end in CR LF, the parser would turn every CR LF inside a value into LF. So it is
+    told that they end in LF, and the CR that this leaves on the last column is removed.
+    """
+    frame = _read(spark, files, multiLine=True, lineSep="\n")
+    last = frame.columns[-1]
+    return frame.withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
+
+
+def _by_line_end(spark: SparkSession, uris: Sequence[str]) -> dict[bool, list[str]]:
+    """Patterns that match exactly these files, by whether their header ends in CR LF."""
+    lines = spark.read.text([_pattern(uri) for uri in uris], lineSep="\n").selectExpr(
+        f"{_FILE} as file",
+        "(_metadata.file_block_start, monotonically_increasing_id()) as place",
+        r"value rlike r'^[^\r]*\r\z' as crlf",
+        r"""value rlike r'\r"\r?\z' as value_ends_in_cr""",
+    )
+    files = lines.groupBy("file").agg(F.min_by("crlf", "place"), F.bool_or("value_ends_in_cr"))
+    groups: dict[bool, list[str]] = {}
+    for file, crlf, value_ends_in_cr in files.collect():
+        if crlf and value_ends_in_cr:
+            raise ValueError(f"{file}: a last value that ends in CR cannot be read unchanged")
+        groups.setdefault(crlf, []).append(_pattern(file))
+    return groups
+
+
+def _pattern(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

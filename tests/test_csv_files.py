@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from claimloom.operators.staging import claim_diagnoses, stage_beneficiaries
 from claimloom.plans import delivery
@@ -31,17 +32,30 @@ def test_values_survive_unchanged(spark, tmp_path, line_end, breaks):
     assert rows(loaded, "desynpuf_id", "pde_id", "tot_rx_cst_amt") == expected
 
 
-def test_crlf_inside_a_value_of_a_crlf_file_is_read_as_lf(spark, tmp_path):
-    (tmp_path / "notes.csv").write_bytes(b'a,b\r\n"x\r\ny",1\r\n')
-    assert rows(read_text_csv(spark, str(tmp_path / "notes.csv"))) == [("x\ny", "1")]
+def test_crlf_inside_a_value_of_a_crlf_file_survives(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes(b'a,b\r\n"x\r\ny",1\r\n2,\r\n3,"z\r\n"\r\n"4\r",""\r\n')
+    expected = [("2", None), ("3", "z\r\n"), ("4\r", None), ("x\r\ny", "1")]
+    assert rows(read_text_csv(spark, str(tmp_path))) == expected
 
 
-def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, configure, tmp_path):
+def test_a_value_that_cannot_be_told_from_its_line_end_is_refused(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'a,b\r\n1,"x\r"\r\n')
+    with pytest.raises(ValueError, match="notes.csv"):
+        read_text_csv(spark, str(tmp_path))
+
+
+def test_only_a_file_with_a_line_break_in_a_value_is_read_whole(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
-    fills = [fill('quoted "id"', offset) for offset in range(500)]
-    loaded = read_text_csv(spark, write_csv(tmp_path / "fills.csv", "drug_events", fills))
-    tasks = rows(loaded.selectExpr("spark_partition_id()"))
-    assert len(tasks) == 500 and len(set(tasks)) > 3
+    lines = {"quoted": '"say ""hi"", then"', "stray": '5" needle', "broken": '"two\nlines"'}
+    for name, value in lines.items():
+        (tmp_path / f"{name}.csv").write_text("file,note\n" + f"{name},{value}\n" * 2000)
+    loaded = read_text_csv(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() as task")
+    spread = loaded.groupBy("file", "note").agg(F.count("*"), F.count_distinct("task") > 3)
+    assert rows(spread) == [
+        ("broken", "two\nlines", 2000, False),
+        ("quoted", 'say "hi", then', 2000, True),
+        ("stray", '5" needle', 2000, True),
+    ]
 
 
 @pytest.mark.parametrize("line", ["1", "1,2,3"], ids=["short", "long"])
