@@ -10,13 +10,10 @@ from dataclasses import asdict, replace
 from typing import Any
 
 from claimloom.design import DEPRESSION_STUDY
-from claimloom.plans import delivery
-from claimloom.plans.catalog import folder_jobs
+from claimloom.plans.catalog import all_jobs, run_job
 from claimloom.session import build_session
 from claimloom.sources.delivery import PUBLIC_USE_LAYOUT
-from claimloom.sources.store import TableStore
 
-JOBS = {"run_study": delivery.run_study, "load_raw_files": delivery.load_raw_files, **folder_jobs()}
 PREVIEW_ROWS = 50
 
 # Job parameters whose fields become command-line options, with their defaults.
@@ -29,25 +26,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
 
-    job, spark = JOBS[options.job], build_session()
-    accepted = inspect.signature(job).parameters
-    extras = {"out_dir": options.output} if "out_dir" in accepted else {}
-    extras |= {name: _chosen(SETTINGS[name], options) for name in SETTINGS if name in accepted}
-    result = job(spark, options.input, **extras)
-    stored = TableStore(spark, options.output).save(f"results/{options.job}", result)
+    accepted = inspect.signature(all_jobs()[options.job]).parameters
+    settings = {name: _chosen(SETTINGS[name], options) for name in SETTINGS if name in accepted}
+    settings["lookup_dir"] = getattr(options, "lookup_dir", None)
+    stored = run_job(build_session(), options.job, options.input, options.output, **settings)
     stored.show(PREVIEW_ROWS, truncate=False)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="claimloom", description=main.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in all_jobs().items():
         parameters, about = inspect.signature(job).parameters, inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        source = "delivered CSV files" if "raw_dir" in parameters else "Parquet tables"
+        source = "delivered CSV files" if "raw_dir" in parameters else "raw or staged tables"
         command.add_argument("input", help=f"folder with the {source}")
         command.add_argument("output", help="folder for stored tables, reports and the result")
+        if "lookup_dir" in parameters:
+            command.add_argument("--lookup-dir", help="folder with the lookup tables")
         for parameter, defaults in SETTINGS.items():
             if parameter in parameters:
                 _add_options(command, defaults)

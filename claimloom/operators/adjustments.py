@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.skew import join_lookup, rank_in_groups
 from claimloom.session import run_together
-from claimloom.sources.frames import union_by_name
+from claimloom.sources.frames import empty_table, union_by_name
 from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
 
@@ -52,7 +52,8 @@ class CorrectedClaims:
 
     A corrected claim keeps the correction that won, and a voided claim stays as a hidden marker.
     An older correction can therefore never undo a newer one, and a feed may be merged again, or in
-    pieces in any order. A merge writes only the claims that it changes.
+    pieces in any order. A merge writes only the claims that it changes. Claims and feed are aligned
+    by column name, so either may have more diagnosis columns than the other.
     """
 
     def __init__(self, store: TableStore, delivered: DataFrame):
@@ -65,6 +66,8 @@ class CorrectedClaims:
         self.table = UpsertTable(store.spark, path, original.schema, CLAIM_KEY)
         if self.table.next_version() == 0:
             self.table.upsert(original)
+        else:
+            self.table.widen()
 
     def read(self) -> DataFrame:
         """The current claims, with the ``adj_id`` that last changed each."""
@@ -72,10 +75,12 @@ class CorrectedClaims:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Apply a feed's valid corrections and quarantine the others; returns the quarantine."""
+        self.table.widen(feed.schema)
+        aligned = union_by_name([empty_table(self.store.spark, self.table.schema), feed])
         standing = self.table.read().where("adj_id is not null")
         standing = standing.select(*CLAIM_KEY, F.struct(*ARRIVAL_ORDER).alias("_standing"))
         winners = (
-            winning_adjustments(valid_adjustments(feed))
+            winning_adjustments(valid_adjustments(aligned))
             .join(standing, CLAIM_KEY, "left")
             .where(F.isnull("_standing") | (F.struct(*ARRIVAL_ORDER) > F.col("_standing")))
         )

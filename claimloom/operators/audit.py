@@ -20,6 +20,15 @@ from claimloom.sources.frames import union_by_name, with_all_lines
 
 _CAN_FAIL = (parse_date, parse_service_date, parse_number, parse_count)
 
+# What a value of each type adds to a control total.
+_AMOUNTS = {
+    "int": "{}",
+    "bigint": "{}",
+    "boolean": "{}",
+    "date": "unix_date({})",
+    "string": "length({})",
+}
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows``, ``n_filled``, ``n_distinct`` and ``n_chars`` of each column of text tables."""
@@ -42,6 +51,38 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _name_columns(measured, columns)
 
 
+def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``n_rows``, ``n_filled``, ``n_distinct`` and a control ``total`` of each typed column.
+
+    Integers and booleans are summed as they are, dates as days since 1970 and text by its length.
+    Other types have no total.
+    """
+    columns, cells = [], []
+    for table, frame in tables.items():
+        parts = []
+        for name, kind in frame.dtypes:
+            # Adding zero makes -0.0 the same value as 0.0.
+            value = f"{quoted(name)} + 0D" if kind == "double" else quoted(name)
+            amount = _AMOUNTS.get(kind, "null").format(value)
+            parts.append(f"{len(columns)}, string({value}), bigint({amount})")
+            columns.append((len(columns), table, name, kind in _AMOUNTS))
+        stacked = f"stack({len(parts)}, {', '.join(parts)}) as (_column, value, amount)"
+        cells.append(frame.selectExpr(stacked))
+    measured = (
+        union_by_name(cells)
+        .groupBy("_column")
+        .agg(
+            F.expr("count(*) as n_rows"),
+            F.expr("count(value) as n_filled"),
+            F.expr("count(distinct value) as n_distinct"),
+            F.expr("sum(amount) as total"),
+        )
+    )
+    schema = "_column int, table_name string, column_name string, _summed boolean"
+    named = with_all_lines(measured, columns, schema).fillna(0)
+    return named.withColumn("total", F.expr("if(_summed, total, null)")).drop("_column", "_summed")
+
+
 def parse_failures(tables: Mapping[str, tuple[DataFrame, Sequence[Field]]]) -> DataFrame:
     """Why typed values are null, for raw tables given with their fields.
 

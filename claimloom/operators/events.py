@@ -6,30 +6,32 @@ The population should have few rows per person; the events may have any number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import in_days_after
 from claimloom.operators.skew import join_lookup
+from claimloom.sources.scratch import materialize
 
 # 268 million bits, about 100 MB as a broadcast table, whatever the number of people.
 MAX_FILTER_WORDS = 1 << 22
 
 
-def thin_to_people(events: DataFrame, people: DataFrame, words: int) -> DataFrame:
-    """All events of some people and few of anybody else's, without shuffling the events.
+def people_filter(people: DataFrame, words: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows of some people and few of anybody else's, without a shuffle.
 
     A cohort is a few percent of the population, but can still be too large to broadcast. A bitmap
     of its hashed ids, in ``words`` of 64 bits, never is. Filtering by that bitmap first spares the
-    exact join most of its shuffle.
+    exact join most of its shuffle. The bitmap is written once, for any number of tables.
     """
     slot = f"pmod(xxhash64(bene_id), {64 * min(max(words, 1), MAX_FILTER_WORDS)})"
     word, bit = f"{slot} div 64", f"shiftleft(1L, int({slot} % 64))"
     bitmap = people.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bit}) as _bits"))
+    bitmap = F.broadcast(materialize(bitmap, "people-bitmap"))
     is_set = F.expr(f"{word} = _word and _bits & {bit} != 0")
-    return events.join(F.broadcast(bitmap), is_set, "left_semi")
+    return lambda rows: rows.join(bitmap, is_set, "left_semi")
 
 
 def events_around_index(

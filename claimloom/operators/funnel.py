@@ -43,7 +43,8 @@ def index_events(events: DataFrame, year: int, day: str = "dx_dt") -> DataFrame:
     washout. That saves joining the events a second time.
     """
     return (
-        events.groupBy("bene_id")
+        events.where(f"{day} <= make_date({year}, 12, 31)")
+        .groupBy("bene_id")
         .agg(
             F.expr(f"min(if(year({day}) = {year}, {day}, null)) as index_dt"),
             F.expr(f"max(if(year({day}) < {year}, {day}, null)) as prior_dt"),

@@ -49,17 +49,18 @@ def assemble_cohort(
     """The analysis table of a study: demographics, score, summary flag and outcomes.
 
     Repeated summary rows are reported by the quality rules but never removed, so every entry is
-    paired with every row that its person has in the index year. ``person_level`` has no repeats.
+    paired with every row that its person has in the index year. Equal pairings are one row with
+    their number in ``copies``, until ``expand_cohort`` lists them. ``person_level`` has no repeats.
     """
     summary_flag = f"cms_depression_flag_{year}"
     members = entries.select("bene_id", "index_dt").distinct()
     flags = (
         join_lookup(beneficiaries.where(f"year = {year}"), members, "bene_id", "left_semi")
         .groupBy("bene_id", F.col("cc_depression").alias(summary_flag))
-        .agg(F.count("*").alias("_copies"))
+        .agg(F.count("*").alias("copies"))
     )
     facts = flags.join(scores, "bene_id", "left").join(admissions, "bene_id", "left")
-    return explode_range(follow_up(entries, facts, days), "_copies", "_copy").selectExpr(
+    return follow_up(entries, facts, days).selectExpr(
         "bene_id",
         "index_dt",
         "sex",
@@ -70,9 +71,15 @@ def assemble_cohort(
         "hospitalized_1y",
         "died_1y",
         "bigint(days_followed) as days_followed",
+        "copies",
     )
 
 
+def expand_cohort(cohort: DataFrame) -> DataFrame:
+    """One row per copy. A person's k entries make k * k rows, so they are dealt out first."""
+    return explode_range(cohort, "copies", "_copy", spread=True).drop("copies", "_copy")
+
+
 def person_level(
     entries: DataFrame,
     scores: DataFrame,

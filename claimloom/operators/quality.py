@@ -29,7 +29,7 @@ from claimloom.operators.staging import StagedClaims
 from claimloom.operators.utilization import services
 from claimloom.session import run_together
 from claimloom.sources.frames import union_by_name, union_tagged
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import materialize, materialize_measured
 
 MAX_DAYS_SUPPLY = 365
 
@@ -116,9 +116,14 @@ STANDARD_CHECKS = _numbered(_STANDARD_RULES)
 
 
 def quality_counts(staged: StagedClaims, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
-    """``rule_no``, ``check_name``, ``n_flagged`` and ``n_records``, in one pass per table."""
+    """``rule_no``, ``check_name``, ``n_flagged`` and ``n_records`` of each check.
+
+    What the checks need to know of each person is worked out once, for all tables.
+    """
+    status = person_status(staged.beneficiaries, {check.name: check.rule for check in checks})
+    written = () if status is None else materialize_measured(status, "person-status")
     counts = union_by_name(
-        count_violations(staged.table(table), rules, person_status(staged.beneficiaries, rules))
+        count_violations(staged.table(table), rules, *written)
         for table, rules in _by_table(checks).items()
     )
     return counts.select(_rule_number(checks), "*")

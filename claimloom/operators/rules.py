@@ -1,4 +1,4 @@
-"""Seven kinds of data-quality rule, and evaluating any set of them in one pass over a table.
+"""Seven kinds of data-quality rule, and evaluating any set of them with one join.
 
 Rules only report; they remove nothing. A comparison with null never flags a row.
 """
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from claimloom.design import COVERAGE_COLUMNS
 from claimloom.functions.rows import as_rows
+from claimloom.operators.events import people_filter
 from claimloom.operators.skew import explode_range, join_lookup
+from claimloom.sources.frames import union_by_name
+from claimloom.sources.scratch import BROADCASTABLE_BYTES
 
 _EVERYBODY = "true"
 
@@ -26,10 +29,13 @@ class RowRule:
         hits: SQL for how often the row is flagged, over its columns and those of ``person_status``.
         concerns: SQL for the summary rows that can change ``hits``; None if there are none. People
             without such a row are left out of the join.
+        suspects: SQL for the rows of ``person_status`` whose person can be flagged; None if that
+            may be anybody.
     """
 
     hits: str
     concerns: str | None = None
+    suspects: str | None = None
 
     @property
     def total(self) -> str:
@@ -41,7 +47,7 @@ class KeyRule:
     """A rule that counts the surplus rows of repeated keys, nulls being equal."""
 
     key: tuple[str, ...]
-    concerns = None
+    concerns = suspects = None
 
     @property
     def total(self) -> str:
@@ -80,7 +86,7 @@ def date_order(start: str, end: str) -> RowRule:
 
 def not_after_death(day: str) -> RowRule:
     """Flags a date after the person's earliest recorded death."""
-    return _flag_if(f"{day} > _died", concerns="death_dt is not null")
+    return _flag_if(f"{day} > _died", "death_dt is not null", "_died is not null")
 
 
 def known_person() -> RowRule:
@@ -91,7 +97,8 @@ def known_person() -> RowRule:
 def covered(day: str, part: str) -> RowRule:
     """Flags a date once per summary row of its person and year with no months of a coverage."""
     months = COVERAGE_COLUMNS[part]
-    return RowRule(f"coalesce(try_element_at(_without_{months}, year({day})), 0)", f"{months} = 0")
+    hits = f"coalesce(try_element_at(_without_{months}, year({day})), 0)"
+    return RowRule(hits, f"{months} = 0", f"size(_without_{months}) > 0")
 
 
 def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFrame | None:
@@ -104,7 +111,7 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
     concerned = {rule.concerns for rule in rules.values() if rule.concerns}
     if not concerned:
         return None
-    rows = beneficiaries.where(" or ".join(sorted(concerned - {_EVERYBODY})) or "false")
+    rows = beneficiaries.where(" or ".join(sorted(concerned)))
     parts = [months for months in COVERAGE_COLUMNS.values() if f"{months} = 0" in concerned]
     if parts:
         rows = rows.groupBy("bene_id", "year").agg(
@@ -115,8 +122,6 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
     status = rows.groupBy("bene_id").agg(
         F.expr("min(death_dt) as _died"), *[F.expr(gaps.format(months)) for months in parts]
     )
-    if _EVERYBODY in concerned:
-        status = beneficiaries.select("bene_id").distinct().join(status, "bene_id", "left")
     return status.withColumn("_listed", F.lit(True))
 
 
@@ -126,12 +131,26 @@ def with_status(rows: DataFrame, status: DataFrame | None) -> DataFrame:
 
 
 def count_violations(
-    rows: DataFrame, rules: Mapping[str, Rule], status: DataFrame | None = None
+    rows: DataFrame,
+    rules: Mapping[str, Rule],
+    status: DataFrame | None = None,
+    status_bytes: int | None = None,
 ) -> DataFrame:
-    """``check_name``, ``n_flagged`` and ``n_records`` of each named rule."""
-    totals = with_status(rows, status).selectExpr(
-        "count(*) as n_records", *[f"{rule.total} as _{n}" for n, rule in enumerate(rules.values())]
+    """``check_name``, ``n_flagged`` and ``n_records`` of each named rule.
+
+    Rules that need no person are counted in the scan. If the others can flag only some people, just
+    their rows are joined; ``status_bytes``, the size of a written ``status``, keeps the rest out of
+    the shuffle as well.
+    """
+    numbered = [(rule, f"{rule.total} as _{n}") for n, rule in enumerate(rules.values())]
+    personal = [total for rule, total in numbered if rule.concerns]
+    totals = rows.selectExpr(
+        "count(*) as n_records", *[total for rule, total in numbered if not rule.concerns]
     )
+    if personal:
+        joined = _rows_in_question(rows, rules, status, status_bytes)
+        both = union_by_name([totals, joined.selectExpr(*personal)])
+        totals = both.agg(*[F.max(name).alias(name) for name in both.columns])
     lines = ({"check_name": name, "n_flagged": F.col(f"_{n}")} for n, name in enumerate(rules))
     return totals.select(as_rows(lines), "n_records")
 
@@ -163,9 +182,23 @@ def list_violations(
     return explode_range(per_rule, "_hits", "_hit").drop("_hits", "_hit")
 
 
+def _rows_in_question(
+    rows: DataFrame, rules: Mapping[str, Rule], status: DataFrame, status_bytes: int | None
+) -> DataFrame:
+    conditions = [rule.suspects for rule in rules.values() if rule.concerns]
+    if None in conditions:
+        return with_status(rows, status)
+    suspects = status.where(" or ".join(conditions))
+    if status_bytes is None:
+        return join_lookup(rows, suspects, "bene_id")
+    if status_bytes <= BROADCASTABLE_BYTES:
+        return rows.join(F.broadcast(suspects), "bene_id")
+    return join_lookup(people_filter(suspects, status_bytes // 64)(rows), suspects, "bene_id")
+
+
 def _any_hit(rules: Mapping[str, RowRule]) -> str:
     return " or ".join(f"{rule.hits} > 0" for rule in rules.values())
 
 
-def _flag_if(condition: str, concerns: str | None = None) -> RowRule:
-    return RowRule(f"if({condition}, 1L, 0L)", concerns)
+def _flag_if(condition: str, concerns: str | None = None, suspects: str | None = None) -> RowRule:
+    return RowRule(f"if({condition}, 1L, 0L)", concerns, suspects)

@@ -68,6 +68,7 @@ INPATIENT_FIELDS = (
     Field("drg", "clm_drg_cd"),
 )
 OUTPATIENT_FIELDS = (PERSON, _CLAIM, _SEGMENT, _FROM, _THRU, _PAYMENT)
+FACILITY_FIELDS = (*OUTPATIENT_FIELDS, PROVIDER)
 CARRIER_FIELDS = (PERSON, _CLAIM, _FROM, _THRU, _PAYMENT)
 FILL_FIELDS = (
     PERSON,
@@ -161,11 +162,19 @@ _STAGERS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
 }
 STAGED_TABLES = tuple(_STAGERS)
 
+# Further tables, which the study itself does without.
+_STAGERS |= {
+    "stg_inpatient_facility": lambda raw: stage(raw("raw_inpatient"), FACILITY_FIELDS),
+    "stg_outpatient_facility": lambda raw: stage(raw("raw_outpatient"), FACILITY_FIELDS),
+    "stg_carrier": lambda raw: stage_carrier(raw("raw_carrier")),
+    "stg_carrier_dx": lambda raw: claim_diagnoses({"carrier": raw("raw_carrier")}),
+}
+
 
 class StagedClaims:
-    """The five staged tables, each opened on first use by a function of its name.
+    """The staged tables, each opened on first use by a function of its name.
 
-    Pass ``TableStore.load`` to work on stored staging, or use ``from_raw`` to type raw tables on
+    Pass ``DataFolder.staged`` to work on stored staging, or use ``from_raw`` to type raw tables on
     the fly.
     """
 

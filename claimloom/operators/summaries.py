@@ -11,7 +11,7 @@ from claimloom.functions.charlson import SCORE_BANDS
 from claimloom.functions.formatting import mean_sd_text, percent_text
 from claimloom.functions.rows import as_rows, each_of
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.frames import union_by_name, with_all_lines
+from claimloom.sources.frames import union_by_name
 
 # Race codes of the summary files and their labels.
 RACE_LABELS = {"1": "White", "2": "Black", "3": "Other", "5": "Hispanic"}
@@ -85,57 +85,72 @@ def bands(column: str, limits: Mapping[str, tuple[int, int | None]]) -> Variable
 
 
 def summarize(
-    frame: DataFrame, variables: Variables, strata: Mapping[str, Column] | None = None
+    frame: DataFrame,
+    variables: Variables,
+    strata: Mapping[str, Column] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """``n_rows``, ``total``, ``mean`` and sample ``sd`` per ``stratum`` and ``variable``.
 
     ``strata`` are named conditions, which may overlap; by default there is one, ``all``. An empty
     stratum still appears. ``position`` counts the variables from 1. The mean of an indicator is a
-    share of all rows in the stratum.
+    share of all rows in the stratum. If ``copies`` names a column, each row counts that many times.
     """
-    strata = strata or {"all": F.lit(True)}
-    values = F.posexplode(F.array(*variables.values())).alias("position", "value")
-    statistics = (
-        frame.withColumn("stratum", each_of(F.when(test, name) for name, test in strata.items()))
-        .where("stratum is not null")
-        .select("stratum", values)
-        .groupBy("stratum", F.expr("position + 1 as position"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("value").alias("total"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("sd"),
-        )
+    each = F.col(copies) if copies else F.lit(1)
+    weights = {name: F.when(test, each) for name, test in (strata or {"all": F.lit(True)}).items()}
+    narrow = frame.select(
+        *[weight.alias(f"w{n}") for n, weight in enumerate(weights.values())],
+        *[value.alias(f"x{n}") for n, value in enumerate(variables.values(), start=1)],
+    )
+    lines = (
+        {"stratum": stratum, "position": n, "variable": label, **_statistics(f"x{n}", f"w{s}")}
+        for s, stratum in enumerate(weights)
+        for n, label in enumerate(variables, start=1)
     )
-    lines = [(name, n, label) for name in strata for n, label in enumerate(variables, start=1)]
-    filled = with_all_lines(statistics, lines, "stratum string, position int, variable string")
-    return filled.fillna(0, ["n_rows", "total"])
+    return narrow.select(as_rows(lines))
 
 
-def summarize_continuous(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def summarize_continuous(
+    frame: DataFrame, columns: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """The mean and sample standard deviation of numeric columns."""
     variables = {name: F.col(name) for name in columns}
-    return summarize(frame, variables).select("variable", "mean", "sd")
+    return summarize(frame, variables, copies=copies).select("variable", "mean", "sd")
+
+
+def summarize_shares(
+    frame: DataFrame, indicators: Variables, copies: str | None = None
+) -> DataFrame:
+    """The number ``n`` and the ``share`` of all rows for which each indicator is 1."""
+    lines = summarize(frame, indicators, copies=copies)
+    return lines.selectExpr("variable", "total as n", "mean as share")
 
 
-def summarize_categories(frame: DataFrame, column: str, labels: Mapping[str, str]) -> DataFrame:
+def summarize_categories(
+    frame: DataFrame, column: str, labels: Mapping[str, str], copies: str | None = None
+) -> DataFrame:
     """The share of all rows that has each listed value."""
-    return _shares(frame, categories(column, labels))
+    return summarize_shares(frame, categories(column, labels), copies)
 
 
 def summarize_bands(
-    frame: DataFrame, column: str, limits: Mapping[str, tuple[int, int | None]]
+    frame: DataFrame,
+    column: str,
+    limits: Mapping[str, tuple[int, int | None]],
+    copies: str | None = None,
 ) -> DataFrame:
     """The share of all rows in each inclusive band."""
-    return _shares(frame, bands(column, limits))
+    return summarize_shares(frame, bands(column, limits), copies)
 
 
-def summarize_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def summarize_flags(
+    frame: DataFrame, columns: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """The share of all rows in which each flag is true."""
-    return _shares(frame, flags({name: name for name in columns}))
+    return summarize_shares(frame, flags({name: name for name in columns}), copies)
 
 
-def table_one(cohort: DataFrame, year: int = 2009) -> DataFrame:
+def table_one(cohort: DataFrame, year: int = 2009, copies: str | None = None) -> DataFrame:
     """A cohort's size, baseline characteristics and outcomes in 14 formatted lines."""
     size, age, score = "Beneficiaries", "Age at index, mean (SD)", "Charlson index, mean (SD)"
     variables = {
@@ -160,11 +175,11 @@ def table_one(cohort: DataFrame, year: int = 2009) -> DataFrame:
         .when(line == score, mean_sd_text(mean, sd, decimals=2))
         .otherwise(percent_text(mean))
     )
-    lines = summarize(cohort, variables).select("position", line, value)
+    lines = summarize(cohort, variables, copies=copies).select("position", line, value)
     return lines.toDF("line_no", "characteristic", "value").orderBy("line_no")
 
 
-def summary_by_outcome(cohort: DataFrame, year: int = 2009) -> DataFrame:
+def summary_by_outcome(cohort: DataFrame, year: int = 2009, copies: str | None = None) -> DataFrame:
     """The variables of ``table_one`` as numbers, overall and by whether members were admitted."""
     band_names = ("charlson_0", "charlson_1_2", "charlson_3_plus")
     variables = {
@@ -177,12 +192,19 @@ def summary_by_outcome(cohort: DataFrame, year: int = 2009) -> DataFrame:
     }
     admitted = F.col("hospitalized_1y")
     strata = {"all": F.lit(True), "hospitalized": admitted, "not_hospitalized": ~admitted}
-    return summarize(cohort, variables, strata).drop("position")
+    return summarize(cohort, variables, strata, copies).drop("position")
 
 
 def _indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def _shares(frame: DataFrame, indicators: Variables) -> DataFrame:
-    return summarize(frame, indicators).selectExpr("variable", "total as n", "mean as share")
+def _statistics(value: str, weight: str) -> Variables:
+    known, total = f"sum(if({value} is null, null, {weight}))", f"sum({weight} * 1L * {value})"
+    squares = f"sum(double({weight}) * {value} * {value}) - double({total}) * {total} / {known}"
+    return {
+        "n_rows": F.expr(f"coalesce(sum({weight}), 0)"),
+        "total": F.expr(f"coalesce({total}, 0)"),
+        "mean": F.expr(f"{total} / {known}"),
+        "sd": F.expr(f"if({known} > 1, sqrt(greatest({squares}, 0) / ({known} - 1)), null)"),
+    }

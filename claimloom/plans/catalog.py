@@ -1,15 +1,21 @@
-"""Finding jobs by name."""
+"""Finding and running jobs by name."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import plans
+from claimloom.operators.audit import value_profile
+from claimloom.plans import delivery
+from claimloom.session import run_together
+from claimloom.sources.store import TableStore
 
 _NOT_JOBS = ("catalog", "inputs", "sql")
 
@@ -26,3 +32,29 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
             if own and "data_dir" in inspect.signature(function).parameters:
                 jobs[name] = function
     return jobs
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that start from delivered files, and the ``folder_jobs``."""
+    loaders = (delivery.run_study, delivery.stage_delivery, delivery.load_raw_files)
+    return {job.__name__: job for job in loaders} | folder_jobs()
+
+
+def run_job(
+    spark: SparkSession, name: str, source: str, out_dir: str, **settings: Any
+) -> DataFrame:
+    """Run a job with those ``settings`` that it takes, and store its rows as ``results/<name>``."""
+    job = all_jobs()[name]
+    accepted = inspect.signature(job).parameters
+    given = {"out_dir": out_dir, **settings}
+    result = job(spark, source, **{key: value for key, value in given.items() if key in accepted})
+    return TableStore(spark, out_dir).save(f"results/{name}", result)
+
+
+def run_analyses(
+    spark: SparkSession, names: Sequence[str], source: str, out_dir: str, **settings: Any
+) -> DataFrame:
+    """Run several jobs side by side, and account for every column of their stored results."""
+    runs = [partial(run_job, spark, name, source, out_dir, **settings) for name in names]
+    profile = value_profile(dict(zip(names, run_together(spark, *runs))))
+    return profile.withColumnRenamed("table_name", "job")

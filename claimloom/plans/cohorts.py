@@ -68,8 +68,8 @@ def cohort_summary_by_outcome(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Summarize the cohort as numbers, overall and by whether members were hospitalized."""
-    cohort = open_study(spark, data_dir, design).cohort
-    return summaries.summary_by_outcome(cohort, design.index_year)
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    return summaries.summary_by_outcome(cohort, design.index_year, "copies")
 
 
 def matched_controls(

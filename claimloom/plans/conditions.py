@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.models import multimorbidity
 from claimloom.operators import codesets, comorbidity, epidemiology
-from claimloom.operators.staging import PRINCIPAL_DIAGNOSIS
-from claimloom.plans.inputs import open_diagnoses, open_staged, open_study, open_table
+from claimloom.plans.inputs import open_principal_diagnoses, open_staged, open_study, open_table
 from claimloom.sources.store import TableStore
 
 
@@ -89,8 +88,7 @@ def monthly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 most widespread principal diagnoses in each setting and year."""
-    principal = open_diagnoses(spark, data_dir, ["inpatient", "outpatient"], PRINCIPAL_DIAGNOSIS)
-    return epidemiology.top_diagnoses(principal)
+    return epidemiology.top_diagnoses(open_principal_diagnoses(spark, data_dir))
 
 
 def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:

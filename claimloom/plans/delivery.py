@@ -13,16 +13,19 @@ from claimloom.functions.parsing import parse_text, quoted
 from claimloom.operators import codesets, summaries
 from claimloom.operators.audit import column_profile
 from claimloom.operators.comorbidity import charlson_index
+from claimloom.operators.outcomes import expand_cohort
 from claimloom.operators.quality import CARRIER_RULES
 from claimloom.operators.rules import count_violations, person_status
-from claimloom.operators.staging import STAGED_TABLES, StagedClaims, claim_diagnoses, stage_carrier
+from claimloom.operators.staging import STAGED_TABLES, StagedClaims
 from claimloom.plans import reports
-from claimloom.session import run_together
+from claimloom.session import once, run_together
 from claimloom.sources.csv_files import read_text_csv
 from claimloom.sources.delivery import PUBLIC_USE_LAYOUT, DeliveryLayout, load_raw
-from claimloom.sources.files import write_text
+from claimloom.sources.files import child, list_names, write_text
+from claimloom.sources.folder import STATUS_FILE, DataFolder
 from claimloom.sources.frames import union_by_name, union_tagged
-from claimloom.sources.schemas import SUMMARY_COLUMNS
+from claimloom.sources.schemas import LOOKUP_TABLES, SUMMARY_COLUMNS
+from claimloom.sources.staged import save_staged
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
 
@@ -39,24 +42,29 @@ def run_study(
 ) -> DataFrame | None:
     """Run the whole study: six delivered CSV files in, stored tables and four CSV reports out.
 
-    Returns the lines of the reports, or None if ``stop_after`` ends the run early. Each layer is
-    built from the stored layer before it, so the CSV text is parsed once. Every table and report
-    is replaced, which also makes it safe to start again after a run has stopped at any point.
+    Returns the lines of the reports, or None if ``stop_after`` ends the run early. Each table is
+    built from stored tables as soon as those are there, so the CSV text is parsed once and the
+    cohort does not wait for the fills. Every table and report is replaced, which also makes it safe
+    to start again after a run has stopped at any point. Any job accepts the output as its input.
     ``status.txt`` reads ``complete`` only while everything stored comes from one finished run.
     Quality findings remove nothing and stop nothing.
     """
     if stop_after not in (None, "raw", "staging"):
         raise ValueError(f"unknown layer to stop after: {stop_after}")
     store, delivered = TableStore(spark, out_dir), load_raw(spark, raw_dir, layout)
-    write_text(spark, store.path("status.txt"), "incomplete")
-    raw = store.save_all(delivered)
-    if stop_after == "raw":
-        return None
-
-    staged = store_staging(StagedClaims.from_raw(raw.__getitem__), store)
-    if stop_after == "staging":
+    write_text(spark, store.path(STATUS_FILE), "incomplete")
+    raw = {name: once(partial(store.save, name, table)) for name, table in delivered.items()}
+    typed = StagedClaims.from_raw(lambda name: raw[name]())
+    staging = {name: once(partial(_store_staged, store, typed, name)) for name in STAGED_TABLES}
+    if stop_after:
+        run_together(spark, *(raw if stop_after == "raw" else staging).values())
         return None
 
+    # The cohort is a long chain of small steps. Its inputs go first, and the fills, which are most
+    # of the data, then use the cores that it leaves idle.
+    for_cohort = [write for name, write in staging.items() if name != "stg_pde"]
+    run_together(spark, *for_cohort)
+    staged = StagedClaims(lambda name: staging[name]())
     (attrition, table_one), quality, profile, *_ = run_together(
         spark,
         lambda: _report_cohort(Study(staged, design, store), store),
@@ -64,8 +72,9 @@ def run_study(
         lambda: reports.PROFILE.write(store, summaries.profile_tables(staged)),
         lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
         lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
+        staging["stg_pde"],
     )
-    write_text(spark, store.path("status.txt"), "complete")
+    write_text(spark, store.path(STATUS_FILE), "complete")
     lines = [
         reports.PROFILE.listed(profile),
         reports.QUALITY.listed(quality),
@@ -77,14 +86,38 @@ def run_study(
     )
 
 
-def store_staging(typed: StagedClaims, store: TableStore) -> StagedClaims:
-    """Store the five staged tables and return them as stored."""
-
-    def save(name: str) -> DataFrame:
-        return store.save(name, typed.table(name))
+def stage_delivery(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    lookup_dir: str | None = None,
+    design: StudyDesign = DEPRESSION_STUDY,
+    layout: DeliveryLayout = PUBLIC_USE_LAYOUT,
+) -> DataFrame:
+    """Run the study and add what other analyses need, so that all run from the output alone.
 
-    stored = run_together(store.spark, *[partial(save, name) for name in STAGED_TABLES])
-    return StagedClaims(dict(zip(STAGED_TABLES, stored)).__getitem__)
+    That is the claims with their facility, the physician claims if the delivery has any, and the
+    lookup tables found in ``lookup_dir``, by default beside the delivery. Returns the reports.
+    """
+    store, lookups = TableStore(spark, out_dir), DataFolder(spark, lookup_dir or raw_dir)
+    has_carrier = bool(list_names(spark, raw_dir, layout.carrier))
+    if store.has("stg_carrier") and not has_carrier:
+        raise FileNotFoundError(f"no {layout.carrier} to replace the physician claims in {out_dir}")
+    lines = run_study(spark, raw_dir, out_dir, design, layout)
+
+    write_text(spark, store.path(STATUS_FILE), "incomplete")
+    present = [name for name in LOOKUP_TABLES if list_names(spark, lookups.path, f"{name}.parquet")]
+    tables = {f"{name}.parquet": lookups.table(name) for name in present}
+    further = ["stg_inpatient_facility", "stg_outpatient_facility"]
+    if has_carrier:
+        path = child(raw_dir, layout.carrier)
+        tables["raw_carrier"] = read_text_csv(spark, path, layout.multiline)
+        further += ["stg_carrier", "stg_carrier_dx"]
+    store.save_all(tables)
+    typed = StagedClaims.from_raw(store.load)
+    run_together(spark, *[partial(_store_staged, store, typed, name) for name in further])
+    write_text(spark, store.path(STATUS_FILE), "complete")
+    return lines
 
 
 def stored_table_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -127,13 +160,17 @@ def add_carrier_claims(
     """Load a CSV file of physician claims, store it typed and as diagnoses, and check it."""
     store = TableStore(spark, out_dir)
     raw = store.save("raw_carrier", read_text_csv(spark, path))
-    claims, diagnoses = store.save_all(
-        {"stg_carrier": stage_carrier(raw), "stg_carrier_dx": claim_diagnoses({"carrier": raw})}
-    ).values()
+    typed = StagedClaims.from_raw(lambda _: raw)
+    writes = [partial(_store_staged, store, typed, n) for n in ("stg_carrier", "stg_carrier_dx")]
+    claims, diagnoses = run_together(spark, *writes)
     checks = count_violations(claims, CARRIER_RULES, person_status(beneficiaries, CARRIER_RULES))
     return checks.withColumn("n_diagnoses", diagnoses.selectExpr("count(*)").scalar())
 
 
+def _store_staged(store: TableStore, typed: StagedClaims, name: str) -> DataFrame:
+    return save_staged(store, name, typed.table(name))
+
+
 def _report_cohort(study: Study, store: TableStore) -> list[DataFrame]:
     """Store a study's tables, and return its attrition report and Table 1 as written."""
     spark, attrition = store.spark, study.attrition
@@ -144,7 +181,8 @@ def _report_cohort(study: Study, store: TableStore) -> list[DataFrame]:
     def describe() -> DataFrame:
         conditions = store.save("baseline_conditions", study.baseline_conditions)
         scores = charlson_index(conditions, codesets.charlson_hierarchy(spark))
-        stored = store.save_all({"cohort": study.cohort_scored_by(scores), "charlson": scores})
+        cohort = expand_cohort(study.cohort_scored_by(scores))
+        stored = store.save_all({"cohort": cohort, "charlson": scores})
         lines = summaries.table_one(stored["cohort"], study.design.index_year)
         return reports.TABLE_ONE.write(store, lines)
 

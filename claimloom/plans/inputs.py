@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from claimloom.design import StudyDesign
 from claimloom.operators.exposure import usable_fills
-from claimloom.operators.staging import (
-    ANY_DIAGNOSIS,
-    OUTPATIENT_FIELDS,
-    PROVIDER,
-    StagedClaims,
-    claim_diagnoses,
-    stage,
-)
+from claimloom.operators.staging import PRINCIPAL_DIAGNOSIS, StagedClaims, claim_diagnoses
 from claimloom.sources.folder import DataFolder
+from claimloom.sources.frames import union_by_name
 from claimloom.study import Study
 
 
@@ -27,21 +21,30 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def open_staged(spark: SparkSession, data_dir: str) -> StagedClaims:
-    """The folder's claims, typed on the fly; a job reads only the columns that it uses."""
-    return StagedClaims.from_raw(DataFolder(spark, data_dir).raw)
+    """The staged tables that a study run has stored, or else the claims typed on the fly."""
+    folder = DataFolder(spark, data_dir)
+    return StagedClaims(folder.staged) if folder.is_staged else StagedClaims.from_raw(folder.raw)
 
 
 def open_provider_claims(spark: SparkSession, data_dir: str, setting: str) -> DataFrame:
-    """The typed claims of one setting with their facility, which the staged tables leave out."""
-    return stage(open_table(spark, data_dir, f"{setting}_claims"), (*OUTPATIENT_FIELDS, PROVIDER))
+    """The typed claims of one setting with their facility, which the main tables leave out."""
+    return open_staged(spark, data_dir).table(f"stg_{setting}_facility")
 
 
-def open_diagnoses(
-    spark: SparkSession, data_dir: str, settings: Sequence[str], pattern: str = ANY_DIAGNOSIS
-) -> DataFrame:
-    """The diagnoses on the claims of some settings, from the columns that match ``pattern``."""
-    claims = {setting: open_table(spark, data_dir, f"{setting}_claims") for setting in settings}
-    return claim_diagnoses(claims, pattern)
+def open_diagnoses(spark: SparkSession, data_dir: str, settings: Sequence[str]) -> DataFrame:
+    """The diagnoses on the claims of some settings."""
+    staged = open_staged(spark, data_dir)
+    names = {"stg_carrier_dx" if setting == "carrier" else "stg_claim_dx" for setting in settings}
+    return union_by_name(map(staged.table, sorted(names))).where(F.col("setting").isin(*settings))
+
+
+def open_principal_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first diagnosis of each hospital and clinic claim; other raw columns are not read."""
+    folder = DataFolder(spark, data_dir)
+    if folder.is_staged:
+        return folder.staged("stg_claim_dx").where("dx_position = 1")
+    claims = {setting: folder.raw(f"raw_{setting}") for setting in ("inpatient", "outpatient")}
+    return claim_diagnoses(claims, PRINCIPAL_DIAGNOSIS)
 
 
 def open_study(spark: SparkSession, data_dir: str, design: StudyDesign) -> Study:

@@ -72,11 +72,12 @@ def check_quality(staged: StagedClaims, store: TableStore) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the size of the staged data in seven counts, and write ``table_profile.csv``."""
-    # Staging keeps every row, and the rows of a raw table can be counted from its file footers.
-    folder = DataFolder(spark, data_dir)
-    counted = {f"stg_{s}": folder.raw(f"raw_{s}") for s in ("inpatient", "outpatient", "pde")}
-    profile = summaries.profile_tables(open_staged(spark, data_dir).with_tables(**counted))
-    return PROFILE.write(TableStore(spark, out_dir), profile)
+    folder, staged = DataFolder(spark, data_dir), open_staged(spark, data_dir)
+    if not folder.is_staged:
+        # Staging keeps every row, and the rows of a raw table can be counted from its file footers.
+        sources = ("inpatient", "outpatient", "pde")
+        staged = staged.with_tables(**{f"stg_{s}": folder.raw(f"raw_{s}") for s in sources})
+    return PROFILE.write(TableStore(spark, out_dir), summaries.profile_tables(staged))
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,5 +104,6 @@ def table_one(
     design: StudyDesign = DEPRESSION_STUDY,
 ) -> DataFrame:
     """Describe the cohort's baseline and outcomes in 14 lines, and write ``table1.csv``."""
-    lines = summaries.table_one(open_study(spark, data_dir, design).cohort, design.index_year)
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    lines = summaries.table_one(cohort, design.index_year, "copies")
     return TABLE_ONE.write(TableStore(spark, out_dir), lines)

@@ -9,8 +9,9 @@ from claimloom.operators import persons
 from claimloom.operators.sampling import PersonSample
 from claimloom.plans.inputs import open_staged
 from claimloom.sources.files import same_location
-from claimloom.sources.folder import DataFolder, summary_table
+from claimloom.sources.folder import DataFolder
 from claimloom.sources.frames import union_by_name
+from claimloom.sources.staged import save_staged
 from claimloom.sources.store import TableStore
 
 
@@ -65,15 +66,15 @@ def beneficiary_sample(
     if out_dir and same_location(spark, out_dir, data_dir):
         raise ValueError("the sample would replace the tables that it is drawn from")
     folder = DataFolder(spark, data_dir)
-    summaries = [summary_table(year) for year in folder.years]
+    summaries = folder.summaries()
     counted_as = {
         **dict.fromkeys(summaries, "n_summaries"),
         "inpatient_claims": "n_inpatient",
         "outpatient_claims": "n_outpatient",
         "drug_events": "n_fills",
     }
-    tables = {name: folder.table(name) for name in counted_as}
-    sample = PersonSample([tables[name] for name in summaries], fraction, seed)
+    tables = summaries | {name: folder.table(name) for name in counted_as if name not in summaries}
+    sample = PersonSample(list(summaries.values()), fraction, seed)
     stored = TableStore(spark, out_dir).save_all(
         {f"{name}.parquet": sample.rows_of(table) for name, table in tables.items()}
     )
@@ -86,4 +87,7 @@ def beneficiary_sample(
 
 
 def _store_staged(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    return TableStore(spark, out_dir).save(name, open_staged(spark, data_dir).table(name))
+    table = open_staged(spark, data_dir).table(name)
+    if out_dir and same_location(spark, out_dir, data_dir) and DataFolder(spark, out_dir).is_staged:
+        return table
+    return save_staged(TableStore(spark, out_dir), name, table)

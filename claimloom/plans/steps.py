@@ -11,7 +11,6 @@ from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.charlson import SCORE_BANDS
 from claimloom.operators import codesets, comorbidity, criteria, outcomes, persons, summaries
 from claimloom.plans.inputs import open_diagnoses, open_staged, open_study
-from claimloom.sources.frames import union_by_name
 from claimloom.sources.scratch import materialize
 
 
@@ -125,27 +124,28 @@ def summarize_continuous(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Give the mean and standard deviation of the cohort's age and score."""
-    cohort = open_study(spark, data_dir, design).cohort
-    return summaries.summarize_continuous(cohort, ["age_at_index", "charlson_index"])
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    return summaries.summarize_continuous(cohort, ["age_at_index", "charlson_index"], "copies")
 
 
 def summarize_categories(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Give the shares of the cohort that are female and of each race."""
-    cohort = materialize(open_study(spark, data_dir, design).cohort, "cohort")
-    return union_by_name(
-        summaries.summarize_categories(cohort, column, labels)
-        for column, labels in (("sex", {"F": "Female"}), ("race_cd", summaries.RACE_LABELS))
-    )
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    levels = {
+        **summaries.categories("sex", {"F": "Female"}),
+        **summaries.categories("race_cd", summaries.RACE_LABELS),
+    }
+    return summaries.summarize_shares(cohort, levels, "copies")
 
 
 def summarize_bands(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:
     """Give the share of the cohort in each band of the score."""
-    cohort = open_study(spark, data_dir, design).cohort
-    return summaries.summarize_bands(cohort, "charlson_index", SCORE_BANDS)
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    return summaries.summarize_bands(cohort, "charlson_index", SCORE_BANDS, "copies")
 
 
 def summarize_flags(
@@ -153,4 +153,5 @@ def summarize_flags(
 ) -> DataFrame:
     """Give the shares of the cohort that were flagged in the summary, hospitalized and died."""
     flags = [f"cms_depression_flag_{design.index_year}", "hospitalized_1y", "died_1y"]
-    return summaries.summarize_flags(open_study(spark, data_dir, design).cohort, flags)
+    cohort = open_study(spark, data_dir, design).counted_cohort
+    return summaries.summarize_flags(cohort, flags, "copies")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,3 +45,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """An action that runs for its first caller; all others wait for that result or error."""
+    started, outcome = Lock(), Future()
+
+    def run() -> Any:
+        if started.acquire(blocking=False):
+            try:
+                outcome.set_result(action())
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
+
+    return run

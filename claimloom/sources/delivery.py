@@ -24,6 +24,7 @@ class DeliveryLayout:
     inpatient: str = "DE1_0_2008_to_2010_Inpatient_Claims_Sample_*.csv"
     outpatient: str = "DE1_0_2008_to_2010_Outpatient_Claims_Sample_*.csv"
     fills: str = "DE1_0_2008_to_2010_Prescription_Drug_Events_Sample_*.csv"
+    carrier: str = "DE1_0_2008_to_2010_Carrier_Claims_Sample_*.csv"
     years: tuple[int, ...] = SUMMARY_YEARS
     multiline: bool | None = None
 

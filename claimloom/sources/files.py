@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,14 +15,18 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
-    """The names in a folder that match a glob pattern, last in sort order first.
-
-    Names are fetched from the JVM one by one, so a caller that stops early pays for no more.
-    """
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern, last in sort order first."""
     file_system, path = _resolve(spark, child(folder, pattern))
-    for status in reversed(file_system.globStatus(path) or []):
-        yield status.getPath().getName()
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    # The paths leave the JVM as one string, since every call to it has a fixed cost.
+    typed = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    paths = spark.sparkContext._gateway.new_array(spark._jvm.Object, len(typed))
+    spark._jvm.System.arraycopy(typed, 0, paths, 0, len(typed))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+    return [each.rpartition("/")[2] for each in reversed(joined.split("\0"))]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -82,6 +86,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder that is removed again at the end of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,23 +1,34 @@
-"""A data folder: the delivered tables and the lookup tables, each as ``<name>.parquet``."""
+"""A data folder: the delivered tables and the lookup tables, each as ``<name>.parquet``.
+
+The output location of a study run is a data folder too, which also holds the staged tables.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from claimloom.sources.files import child, is_file, list_names
+from claimloom.sources.files import child, is_file, list_names, read_text
 from claimloom.sources.frames import union_tagged
 from claimloom.sources.schemas import SCHEMAS, SUMMARY_SCHEMA
+from claimloom.sources.staged import load_staged
+from claimloom.sources.store import TableStore
+
+# A study run leaves this file, which reads "complete" while all its tables come from that one run.
+STATUS_FILE = "status.txt"
 
-# Claim tables have any number of diagnosis columns, so batch jobs take their schema from the files.
-_OPEN_ENDED = ("inpatient_claims", "outpatient_claims", "carrier_claims")
+# These tables have any number of diagnosis columns, so their columns are taken from all files.
+_OPEN_ENDED = ("inpatient_claims", "outpatient_claims", "carrier_claims", "claim_adjustments")
 
 _RAW_TABLES = {
     "raw_inpatient": "inpatient_claims",
     "raw_outpatient": "outpatient_claims",
+    "raw_carrier": "carrier_claims",
     "raw_pde": "drug_events",
 }
+_STORED_AS = {delivered: raw for raw, delivered in _RAW_TABLES.items()}
 
 # A stream works through a backlog in batches of this size, which bounds the work lost in a stop.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -30,10 +41,21 @@ class DataFolder:
         self.spark = spark
         self.path = path
 
+    @cached_property
+    def is_staged(self) -> bool:
+        """Whether this is the output of a study run. That of an unfinished run is refused."""
+        status = read_text(self.spark, child(self.path, STATUS_FILE))
+        if status == "incomplete":
+            raise ValueError(f"{self.path} holds an unfinished run, whose tables may not agree")
+        return status == "complete"
+
     @cached_property
     def years(self) -> range:
         """The years from the folder's first summary to its last; a gap fails when it is read."""
-        names = list_names(self.spark, self.path, f"{summary_table('[0-9]' * 4)}.parquet")
+        if self.is_staged:
+            names = list_names(self.spark, child(self.path, "stg_bene"), "year=*")
+        else:
+            names = list_names(self.spark, self.path, f"{summary_table('[0-9]' * 4)}.parquet")
         found = [int(name.removesuffix(".parquet")[-4:]) for name in names]
         if not found:
             raise FileNotFoundError(f"no {summary_table('<year>')}.parquet in {self.path}")
@@ -43,25 +65,51 @@ class DataFolder:
         """A table with its declared schema, or else with the columns that its files have."""
         return self._read(name, None if name in _OPEN_ENDED else SCHEMAS.get(name))
 
+    def summaries(self) -> dict[str, DataFrame]:
+        """The yearly summaries as delivered, by table name."""
+        if not self.is_staged:
+            return {summary_table(year): self.table(summary_table(year)) for year in self.years}
+        stacked = self.raw("raw_bene")
+        yearly = {year: stacked.where(f"file_year = {year}") for year in self.years}
+        return {summary_table(year): rows.drop("file_year") for year, rows in yearly.items()}
+
     def raw(self, name: str) -> DataFrame:
-        """One of the four raw tables that a CSV delivery would be loaded into."""
+        """One of the raw tables that a CSV delivery would be loaded into."""
         if name != "raw_bene":
             return self.table(_RAW_TABLES[name])
+        if self.is_staged:
+            return self.spark.read.parquet(child(self.path, name))
         yearly = {year: self._read(summary_table(year), SUMMARY_SCHEMA) for year in self.years}
         return union_tagged(yearly, "file_year")
 
+    def staged(self, name: str) -> DataFrame:
+        """A typed table of a folder that ``is_staged``."""
+        return load_staged(TableStore(self.spark, self.path), name)
+
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of arriving files, with its declared schema."""
-        path = child(self.path, f"{name}.parquet")
-        if is_file(self.spark, path):
+        """A table as a stream of arriving files.
+
+        Its schema is the declared one, and any further columns of the files that are there when it
+        is opened. Restart a running query before delivering files with more columns than those.
+        """
+        path, schema = self._location(name), StructType.fromDDL(SCHEMAS[name])
+        single = is_file(self.spark, path)
+        if name in _OPEN_ENDED and (single or list_names(self.spark, path, "[!._]*")):
+            further = self.table(name).drop(*schema.names).schema
+            schema = StructType([*schema, *further])
+        if single:
             # The file source takes a folder or a glob; the braces let a single file pass as a glob.
             path = child(self.path, f"{{{name}.parquet}}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(schema)
         return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(child(self.path, f"{name}.parquet"))
+        return reader.parquet(self._location(name), mergeSchema=name in _OPEN_ENDED)
+
+    def _location(self, name: str) -> str:
+        stored = name in _STORED_AS and self.is_staged
+        return child(self.path, _STORED_AS[name] if stored else f"{name}.parquet")
 
 
 def summary_table(year: int | str) -> str:

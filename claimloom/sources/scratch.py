@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.files import child, folder_bytes, make_temporary_folder
+from claimloom.sources.files import child, folder_bytes, make_temporary_folder, passing_folder
 
 # The largest written table that is sent whole to every executor.
 BROADCASTABLE_BYTES = 10 * 1024**2
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -32,7 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, whose content lasts until the application ends."""
-    return child(_application_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    folder = _SCOPE.get() or _application_folder(spark, shared_folder(spark))
+    return child(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that this thread writes within the block last only until its end."""
+    with passing_folder(spark, _application_folder(spark, shared_folder(spark)), "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -7,7 +7,6 @@ import re
 import time
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +20,6 @@ _LOG = logging.getLogger(__name__)
 
 # What Spark leaves in a table's folder: data, markers, checksums, partitions and unfinished work.
 _TABLE_ENTRY = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|\w+=.*|_temporary|__magic.*")
-_ENTRIES_CHECKED = 500
 
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -85,6 +83,8 @@ class TableStore:
 def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
     if is_file(spark, path):
         raise FileExistsError(f"{path} is a file, not a stored table")
-    for name in islice(list_names(spark, path), _ENTRIES_CHECKED):
+    for name in list_names(spark, path):
         if not _TABLE_ENTRY.fullmatch(name):
             raise FileExistsError(f"{path} is not a stored table: it holds {name}")
+        if "=" in name:
+            _refuse_foreign_content(spark, child(path, name))

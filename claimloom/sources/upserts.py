@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from claimloom.sources.files import child, is_file, list_names
 from claimloom.sources.frames import empty_table, union_by_name
 from claimloom.sources.store import save_table
 
+_ALL_FILES = {"recursiveFileLookup": True}
+
 
 class _Commit(NamedTuple):
     version: int
@@ -28,6 +30,9 @@ class UpsertTable:
     a write that stopped half-way, and repeating that write is safe. Once ``max_changes`` sets have
     piled up they are folded into a new snapshot, which keeps reading cheap. Earlier versions stay
     readable. There must be only one writer at a time.
+
+    With ``buckets``, every version is split by a hash of the first key column, so that a few keys
+    can be looked up without scanning everything. A stored table must keep its number of buckets.
     """
 
     def __init__(
@@ -37,12 +42,23 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         max_changes: int = 32,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.max_changes = max_changes
+        self.buckets = buckets
+
+    def widen(self, columns: StructType | None = None) -> None:
+        """Add the given columns, or else all that stored versions have; other rows read null."""
+        if columns is None:
+            paths = [commit.path for commit in self._live_commits(None)]
+            columns = self.spark.read.parquet(*paths, mergeSchema=True, **_ALL_FILES).schema
+        known = {name.lower() for name in (*self.schema.names, "_withdrawn", "_version")}
+        further = [column for column in columns.toNullable() if column.name.lower() not in known]
+        self.schema = StructType([*self.schema, *further])
 
     def next_version(self) -> int:
         """The number that follows the latest complete version; 0 for a new table."""
@@ -52,6 +68,11 @@ class UpsertTable:
         """The current rows, or the rows as they were before a version."""
         return self._resolve(self._live_commits(before))
 
+    def read_near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the buckets in which some ``keys`` fall."""
+        touched = keys.select(self._bucket()).distinct().collect()
+        return self._resolve(self._live_commits(before), {f"bucket={n}" for (n,) in touched})
+
     def written_since(self, version: int) -> DataFrame:
         """The rows that updates have written from a version on, whether or not they still stand."""
         updates = [c for c in self._commits() if c.version >= version and c.kind == "changes"]
@@ -79,21 +100,28 @@ class UpsertTable:
         if len(live) >= self.max_changes:
             self._write(self._resolve([written, *live]), version, "snapshot")
 
-    def _resolve(self, live: Sequence[_Commit]) -> DataFrame:
+    def _resolve(self, live: Sequence[_Commit], buckets: set[str] | None = None) -> DataFrame:
         """The rows whose key no later change has touched."""
-        rows, changes = self._scan(live).where("_withdrawn is null"), live[:-1]
+        rows, changes = self._scan(live, buckets).where("_withdrawn is null"), live[:-1]
         if changes:
             keys = [F.col(name).alias(f"_key_{name}") for name in self.key]
-            latest = self._scan(changes).groupBy(*keys).agg(F.max("_version").alias("_latest"))
+            latest = self._scan(changes, buckets).groupBy(*keys)
+            latest = latest.agg(F.max("_version").alias("_latest"))
             same_key = " and ".join(f"{name} <=> _key_{name}" for name in self.key)
             rows = rows.join(latest, F.expr(f"{same_key} and _version < _latest"), "left_anti")
         return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         commit = _Commit(version, kind, child(self.path, f"{version:010d}-{kind}"))
-        save_table(rows.selectExpr("*", f"{version}L as _version"), commit.path)
+        rows = rows.selectExpr("*", f"{version}L as _version")
+        if self.buckets:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        save_table(rows, commit.path, ["bucket"] if self.buckets else [])
         return commit
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets))
+
     def _commits(self) -> Iterator[_Commit]:
         """The complete versions, newest first."""
         for name in list_names(self.spark, self.path, "[0-9]*-{changes,snapshot}"):
@@ -111,8 +139,12 @@ class UpsertTable:
                     break
         return live
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], buckets: set[str] | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_withdrawn", "boolean").add("_version", "long")
-        if not commits:
+        paths = [commit.path for commit in commits]
+        if buckets is not None:
+            entries = [(path, name) for path in paths for name in list_names(self.spark, path)]
+            paths = [child(*at) for at in entries if at[1] in buckets or at[1].startswith("part-")]
+        if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+        return self.spark.read.schema(schema).parquet(*paths, **_ALL_FILES)

@@ -99,11 +99,12 @@ def discharge_followup(
     return upserted_table(store, "discharge_followup", linked, schema, key, lambda batch, _: batch)
 
 
-def claim_versions(store: TableStore, feed: DataFrame) -> LiveTable:
+def claim_versions(store: TableStore, feed: DataFrame, buckets: int = 32) -> LiveTable:
     """The numbered versions of each corrected claim, with the time span in which each was valid.
 
     The stored history is the only state. A batch renumbers the claims that it touches, and writes
-    the versions that are new or whose number or end has changed.
+    the versions that are new or whose number or end has changed. It reads only those of the
+    history's ``buckets`` that hold its claims; choose more for a long history and small batches.
     """
     envelope = ["adj_id", "received_ts", "adj_action"]
     typed = stage(valid_adjustments(feed), OUTPATIENT_FIELDS, keep=envelope).drop("thru_dt")
@@ -126,4 +127,4 @@ def claim_versions(store: TableStore, feed: DataFrame) -> LiveTable:
         " valid_from timestamp, valid_to timestamp, bene_id string, from_dt date, payment double"
     )
     key = [*CLAIM_KEY, "adj_id"]
-    return upserted_table(store, "claim_versions", typed, schema, key, renumbered)
+    return upserted_table(store, "claim_versions", typed, schema, key, renumbered, buckets)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimloom.sources.frames import empty_table, union_tagged
+from claimloom.sources.scratch import scratch_scope
 from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
 
@@ -94,17 +95,21 @@ def upserted_table(
     schema: str,
     key: Sequence[str],
     changes: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = 0,
 ) -> LiveTable:
     """A table in which each batch replaces the rows of some keys.
 
     ``changes`` gets a batch and the table as it was before that batch, and returns the new rows. A
-    replayed batch sees the same table and overwrites its own output, so it takes effect once.
+    replayed batch sees the same table and overwrites its own output, so it takes effect once. With
+    ``buckets``, it gets only those parts of the table in which the batch's keys fall.
     """
     path, columns = store.path(name), StructType.fromDDL(schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = UpsertTable(batch.sparkSession, path, columns, key)
-        table.upsert(changes(batch, table.read(before=batch_id)), version=batch_id)
+        table = UpsertTable(batch.sparkSession, path, columns, key, buckets=buckets)
+        stored = table.read_near(batch, batch_id) if buckets else table.read(before=batch_id)
+        with scratch_scope(store.spark):
+            table.upsert(changes(batch, stored), version=batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return LiveTable(store, name, writer, UpsertTable(store.spark, path, columns, key).read)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.dates import near_year
 from claimloom.operators import codesets, comorbidity, funnel, outcomes
-from claimloom.operators.events import first_event_after_index, lookback_events, thin_to_people
+from claimloom.operators.events import first_event_after_index, lookback_events, people_filter
 from claimloom.operators.staging import StagedClaims
-from claimloom.sources.scratch import BROADCASTABLE_BYTES, materialize_measured
+from claimloom.sources.scratch import BROADCASTABLE_BYTES, materialize, materialize_measured
 from claimloom.sources.store import TableStore
 
 
@@ -60,14 +61,16 @@ class Study:
         """Each member once, as ``bene_id`` and ``index_dt``."""
         entries, n_bytes = self._written_entries
         members = entries.select("bene_id", "index_dt").distinct()
-        return members.hint("broadcast") if n_bytes <= BROADCASTABLE_BYTES else members
+        small = n_bytes <= BROADCASTABLE_BYTES
+        return members.hint("broadcast") if small else materialize(members, "members")
 
-    def thinned(self, rows: DataFrame) -> DataFrame:
-        """Rows about to be joined to the members, without most of those that cannot match."""
+    @cached_property
+    def thinned(self) -> Callable[[DataFrame], DataFrame]:
+        """Rids rows about to be joined to the members of most of those that cannot match."""
         entries, n_bytes = self._written_entries
         if n_bytes <= BROADCASTABLE_BYTES:
-            return rows
-        return thin_to_people(rows, entries, words=n_bytes // 64)
+            return lambda rows: rows
+        return people_filter(entries, words=n_bytes // 64)
 
     @cached_property
     def member_claims(self) -> StagedClaims:
@@ -103,10 +106,15 @@ class Study:
     @cached_property
     def cohort(self) -> DataFrame:
         """The analysis table, in which repeated summary rows repeat their member."""
+        return outcomes.expand_cohort(self.counted_cohort)
+
+    @cached_property
+    def counted_cohort(self) -> DataFrame:
+        """The analysis table with repeats counted in ``copies``, which serves all summaries."""
         return self.cohort_scored_by(self.scores)
 
     def cohort_scored_by(self, scores: DataFrame) -> DataFrame:
-        """The analysis table with each member's ``charlson_index`` taken from ``scores``."""
+        """The ``counted_cohort`` with each member's ``charlson_index`` taken from ``scores``."""
         return outcomes.assemble_cohort(
             self.entries,
             scores,

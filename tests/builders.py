@@ -94,7 +94,10 @@ def write_folder(folder: Path, part: int = 0, summaries: Iterable[dict] = (), **
     for name, rows in _all_tables(summaries, tables).items():
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         if rows or part == 0:
-            table = pa.Table.from_pylist(rows, _schema(name))
+            schema = _schema(name)
+            codes = {column for row in rows for column in row if column.startswith("icd9")}
+            further = [pa.field(column, pa.string()) for column in sorted(codes - set(schema.names))]
+            table = pa.Table.from_pylist(rows, pa.schema([*schema, *further]))
             pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)
 

@@ -91,3 +91,21 @@ def test_each_kind_of_change_and_a_later_feed(spark, tmp_path):
 
     with pytest.raises(ValueError, match="another design"):
         refresh_study_cohort(spark, data_dir, out_dir, StudyDesign(min_age=70))
+
+
+@pytest.mark.parametrize(("in_claims", "in_feed"), [(11, 11), (11, 1), (1, 12)])
+def test_diagnosis_columns_past_the_tenth(spark, tmp_path, in_claims, in_feed):
+    def depressed(person: str, position: int) -> dict:
+        return claim(person, 0, **{f"icd9_dgns_cd_{position}": "311"})
+
+    data_dir = write_folder(
+        tmp_path / "data",
+        summaries=insured("delivered") + insured("added"),
+        outpatient_claims=[depressed("delivered", in_claims)],
+        claim_adjustments=[correction(1, "add", depressed("added", in_feed))],
+    )
+    store = TableStore(spark, str(tmp_path / "out"))
+    changes = rows(refresh_study_cohort(spark, data_dir, store.root), "bene_id", "change")
+    assert changes == [("added", "added"), ("delivered", "unchanged")]
+    reopened = CorrectedClaims(store, open_table(spark, data_dir, "outpatient_claims")).read()
+    assert ("added", "311") in rows(reopened, "desynpuf_id", f"icd9_dgns_cd_{in_feed}")

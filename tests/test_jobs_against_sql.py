@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from claimloom.__main__ import main
 from claimloom.plans import checks
@@ -17,10 +18,28 @@ JOBS = {name: job for name, job in folder_jobs().items() if name in STATEMENTS}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(frame: DataFrame) -> None:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of everything that a job stores, since its result may be just a scan."""
+    open_writer = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, frame: DataFrame) -> None:
+        assert_scalable(frame)
+        open_writer(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 def compare(spark, data_dir: str, name: str) -> None:
     result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    assert_scalable(result)
     assert expected.num_rows > 0
     assert_same(result, expected)
 
@@ -45,6 +64,7 @@ def on_messy_rows(request, spark, messy_dir):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("claimloom.study.BROADCASTABLE_BYTES", 0)
+        patch.setattr("claimloom.operators.rules.BROADCASTABLE_BYTES", 0)
         return compare_selected(request, session, messy_dir)
 
 

@@ -10,6 +10,7 @@ import pytest
 from claimloom.__main__ import main
 from claimloom.plans import delivery
 from claimloom.plans.sql import Statements
+from claimloom.sources.staged import load_staged
 from claimloom.sources.store import TableStore
 from tests.builders import INDEX, claim, fill, insured, write_delivery
 from tests.compare import assert_same, rows, run_sql
@@ -122,7 +123,7 @@ def test_a_restart_over_stale_output_equals_a_clean_run(spark, messy_dir, tmp_pa
         "cohort": "study_cohort",
         "attrition": "attrition_report",
     }.items():
-        assert_same(store.load(table), run_sql(messy_dir, statements[job]))
+        assert_same(load_staged(store, table), run_sql(messy_dir, statements[job]))
     for name, job in {
         "table_profile": "table_profile",
         "data_quality": "quality_report",

@@ -7,13 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimloom.operators import quality, rules
-from claimloom.operators.events import first_event_after_index, thin_to_people
+from claimloom.operators.events import first_event_after_index, people_filter
 from claimloom.operators.skew import explode_range, join_lookup, rank_in_groups
 from claimloom.operators.staging import STAGED_TABLES, StagedClaims
-from claimloom.plans import conditions
+from claimloom.plans import conditions, reports
 from claimloom.plans.inputs import open_staged
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
+from tests.builders import claim, insured, summary, write_folder
 from tests.compare import assert_same, rows
 
 
@@ -74,9 +75,28 @@ def test_quality_rules_split_a_hot_person(tiny_partitions, capsys, claims):
     assert "skew=true" in final_plan(counts, capsys)
 
 
+def test_fills_of_unsuspected_people_are_dropped_before_the_shuffle(tiny_partitions, capsys, claims):
+    people = claims.selectExpr("bene_id", "if(bene_id = '7', from_dt, null) as death_dt")
+    named = {"dated": quality.HAS_START, "after_death": quality.STARTS_BEFORE_DEATH}
+    counts = rules.count_violations(claims, named, rules.person_status(people, named), 2**30)
+    assert "BroadcastHashJoin LeftSemi" in final_plan(counts, capsys)
+    assert rows(counts) == [("after_death", 19, 60_000), ("dated", 0, 60_000)]
+
+
+def test_one_persons_thousand_rows_are_paired_by_many_tasks_or_not_at_all(spark, tmp_path):
+    repeated = insured("A") + 999 * [summary("A", 2009)]
+    data_dir = write_folder(tmp_path, summaries=repeated, outpatient_claims=[claim("A", 0, "311")])
+    study = Study(open_staged(spark, data_dir))
+    per_task = [n for _, n in rows(study.cohort.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1_000_000 and len(per_task) == spark.sparkContext.defaultParallelism
+    assert study.counted_cohort.count() == 1000
+    lines = rows(reports.table_one(spark, data_dir))
+    assert [value for *_, value in lines[:2]] == ["1,000,000", "78.0 (0.0)"]
+
+
 def test_thinning_keeps_every_member_and_few_others(spark):
     everybody = spark.range(100_000).selectExpr("id", "string(id) as bene_id")
-    kept = thin_to_people(everybody, everybody.where("id < 2000"), words=500)
+    kept = people_filter(everybody.where("id < 2000"), words=500)(everybody)
     members, others = kept.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
     assert members == 2000 and others < 7000
 

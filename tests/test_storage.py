@@ -52,6 +52,15 @@ def test_saving_never_replaces_somebody_elses_files(spark, tmp_path):
     assert (tmp_path / "cohort" / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("foreign", ["a-note.txt", "year=2009/a-note.txt"])
+def test_a_foreign_file_is_found_among_many_parts(spark, tmp_path, foreign):
+    (tmp_path / "t" / "year=2009").mkdir(parents=True)
+    for name in [foreign, *[f"part-{number}.parquet" for number in range(2000)]]:
+        (tmp_path / "t" / name).touch()
+    with pytest.raises(FileExistsError, match="a-note.txt"):
+        TableStore(spark, str(tmp_path)).save("t", spark.range(1))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from claimloom.plans import streams
 from claimloom.plans.sql import Statements
 from claimloom.sources.folder import DataFolder
+from claimloom.sources.scratch import scratch_path
 from claimloom.sources.store import TableStore
+from claimloom.sources.upserts import UpsertTable
 from claimloom.streaming.claims import episode_registry
 from claimloom.streaming.live import STATE_SETTINGS
 from tests.builders import claim, on, write_folder
@@ -79,3 +81,33 @@ def test_a_late_correction_renumbers_later_versions(spark, tmp_path):
 
     assert arrive(0, 1, 9) == [(1, 1, 9), (9, 2, None)]
     assert arrive(1, 5, 9) == [(1, 1, 5), (5, 2, 9), (9, 3, None)]
+
+
+def test_a_later_file_may_have_more_diagnosis_columns(spark, tmp_path):
+    for part, visit in enumerate([claim("A", 0, "486"), claim("B", 0, icd9_dgns_cd_11="311")]):
+        folders = write_folder(tmp_path / "in", part, outpatient_claims=[visit]), str(tmp_path)
+        diagnoses = streams.stream_claim_diagnoses(spark, *folders)
+        episodes = streams.stream_new_diagnoses(spark, *folders)
+    assert rows(diagnoses, "dx_position", "icd9") == [(1, "486"), (11, "311")]
+    assert rows(episodes) == [("B", on(0), on(0), 1)]
+
+
+def test_a_small_batch_reads_one_bucket_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    opened, read_near = [], UpsertTable.read_near
+
+    def watched(*arguments):
+        stored = read_near(*arguments)
+        opened.append({file.split("/")[-2] for file in stored.inputFiles()})
+        return stored
+
+    monkeypatch.setattr(UpsertTable, "read_near", watched)
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    for part, days in enumerate([range(200), [7], [7]]):
+        envelope = {"adj_action": "add", "received_ts": datetime(2011, 1, 1 + part)}
+        feed = [claim("A", day, adj_id=1000 * part + day, **envelope) for day in days]
+        data_dir = write_folder(tmp_path / "data", part, claim_adjustments=feed)
+        history = streams.stream_claim_versions(spark, data_dir, str(tmp_path / "out"))
+    assert rows(history.where("clm_id = 'A/7'"), "version") == [(1,), (2,), (3,)]
+    assert [len(buckets) for buckets in opened] == [0, 1, 1] and len(history.inputFiles()) > 20
+    assert set(scratch.iterdir()) == before

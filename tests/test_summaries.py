@@ -23,6 +23,14 @@ def test_mean_and_sample_deviation_skip_nulls(people):
     assert rows(summaries.summarize_continuous(people, ["score"])) == [expected]
 
 
+def test_copies_count_as_rows(people):
+    counted = people.selectExpr("score", "coalesce(score, 1) as copies")
+    values = [2] * 2 + [7] * 7
+    expected = ("score", statistics.mean(values), statistics.stdev(values))
+    result = summaries.summarize_continuous(counted, ["score"], "copies")
+    assert rows(result) == [pytest.approx(expected)]
+
+
 def test_shares_keep_nulls_and_unlisted_values_in_the_denominator(people):
     by_kind = summaries.summarize_categories(people, "kind", {"a": "A", "b": "B"})
     assert rows(by_kind) == [("A", 2, 0.5), ("B", 0, 0.0)]
