@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.charlson import BITS, CONDITION_NAMES, DEPRESSION, has_any
+from claimloom.functions.dates import in_days_after
 from claimloom.functions.rows import as_rows
 from claimloom.operators.comorbidity import condition_events, yearly_conditions
 from claimloom.operators.multi_study import two_year_enrollment
-from claimloom.operators.persons import PERSON_YEAR
+from claimloom.operators.persons import PERSON_YEAR, earliest_death
 from claimloom.sources.frames import constant_table
 
 # The summaries' chronic-condition flags, each with the claims-based conditions that bear it out.
@@ -87,19 +88,10 @@ def condition_prevalence(beneficiaries: DataFrame, diagnoses: DataFrame) -> Data
 
     Subtotals are added up from the finest groups, so each person is counted once, not four times.
     """
-    age_band = (
-        "case when age < 65 then '<65' when age < 75 then '65-74' when age < 85 then '75-84'"
-        " when age >= 85 then '85+' else 'unknown' end as age_band"
-    )
     finest = (
-        beneficiaries.where("bene_id is not null")
-        .groupBy(*PERSON_YEAR)
-        .agg(
-            F.expr("coalesce(min(sex), 'unknown') as sex"),
-            F.expr("year - year(min(birth_dt)) as age"),
-        )
+        _described_years(beneficiaries)
         .join(yearly_conditions(diagnoses), PERSON_YEAR, "left")
-        .groupBy("year", "sex", F.expr(age_band))
+        .groupBy("year", "sex", "age_band")
         .agg(F.count("*").alias("n_people"), _count_each("conditions", CONDITION_NAMES))
     )
     return (
@@ -112,6 +104,43 @@ def condition_prevalence(beneficiaries: DataFrame, diagnoses: DataFrame) -> Data
     )
 
 
+def standardized_mortality(
+    beneficiaries: DataFrame, members: DataFrame, days: int = 365
+) -> DataFrame:
+    """The members' deaths within ``days`` days of the index date, against those ``expected``.
+
+    The expectation applies the daily death rate of everybody of the same year, sex and age band to
+    the members' days. A row with ``all`` in its three keys has the totals.
+    """
+    last_followed = f"least(last_dt, index_dt + {days})"
+    units = (
+        _described_years(beneficiaries)
+        .join(earliest_death(beneficiaries), "bene_id", "left")
+        .join(members, "bene_id", "left")
+        .withColumn("first_dt", F.expr("make_date(year, 1, 1)"))
+        .withColumn("last_dt", F.expr("least(make_date(year, 12, 31), death_dt)"))
+        .where("first_dt <= last_dt")
+    )
+    member_days = f"greatest(datediff({last_followed}, greatest(first_dt, index_dt)) + 1, 0)"
+    strata = (
+        units.groupBy(F.expr("string(year) as period"), "sex", "age_band")
+        .agg(
+            F.expr("sum(datediff(last_dt, first_dt) + 1) as n_days"),
+            F.expr("count_if(death_dt = last_dt) as n_deaths"),
+            F.expr(f"sum(if(index_dt is null, 0, {member_days})) as member_days"),
+            F.count_if(
+                F.expr("death_dt = last_dt") & in_days_after("death_dt", "index_dt", days, first=0)
+            ).alias("member_deaths"),
+        )
+        .selectExpr("*", "double(member_days) * n_deaths / n_days as expected")
+    )
+    keys, values = strata.columns[:3], strata.columns[3:]
+    totals = strata.selectExpr(
+        *[f"'all' as {key}" for key in keys], *[f"coalesce(sum({v}), 0) as {v}" for v in values]
+    )
+    return strata.union(totals).selectExpr("*", "try_divide(member_deaths, expected) as ratio")
+
+
 def monthly_incidence(
     beneficiaries: DataFrame,
     diagnoses: DataFrame,
@@ -179,3 +208,20 @@ def _count_each(mask: str, names: Sequence[str]) -> Column:
     count = "('{name}' as condition, count_if({mask} & {bit} != 0) as n)"
     counts = [count.format(name=name, mask=mask, bit=BITS[name]) for name in names]
     return F.expr(f"array({', '.join(counts)}) as counts")
+
+
+def _described_years(beneficiaries: DataFrame) -> DataFrame:
+    """Each identified person and year with one ``sex`` and one ``age_band``."""
+    age_band = (
+        "case when age < 65 then '<65' when age < 75 then '65-74' when age < 85 then '75-84'"
+        " when age >= 85 then '85+' else 'unknown' end as age_band"
+    )
+    return (
+        beneficiaries.where("bene_id is not null")
+        .groupBy(*PERSON_YEAR)
+        .agg(
+            F.expr("coalesce(min(sex), 'unknown') as sex"),
+            F.expr("year - year(min(birth_dt)) as age"),
+        )
+        .selectExpr(*PERSON_YEAR, "sex", age_band)
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.models import self_controlled
-from claimloom.operators import exposure
+from claimloom.operators import exposure, pathways, signals
 from claimloom.operators.episodes import stay_spans
-from claimloom.operators.persons import enrollment_spans
+from claimloom.operators.persons import earliest_death, enrollment_spans
 from claimloom.plans.inputs import open_staged, open_study, open_usable_fills
 from claimloom.sources.scratch import materialize
 
@@ -76,6 +76,23 @@ def prescription_sequence_symmetry(
     return self_controlled.sequence_symmetry(spans, fills, design.drug_class)
 
 
+def drug_outcome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every drug for diagnoses that follow its start more often than they precede it."""
+    staged, fills = open_staged(spark, data_dir), open_usable_fills(spark, data_dir)
+    spans = enrollment_spans(staged.beneficiaries)
+    return signals.drug_outcome_screen(fills, staged.diagnoses, spans)
+
+
+def treatment_pathways(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+) -> DataFrame:
+    """Map the antidepressants, switches and combinations that follow a first diagnosis."""
+    study = open_study(spark, data_dir, design)
+    fills = open_usable_fills(spark, data_dir, design.drug_class)
+    deaths = earliest_death(study.staged.beneficiaries)
+    return pathways.pathway_counts(pathways.regimen_steps(study.entry_events, fills, deaths))
+
+
 def _class_fills(spark: SparkSession, data_dir: str, design: StudyDesign) -> DataFrame:
     """The fills of the study's drug class, written down so that all fills are scanned only once."""
     return materialize(open_usable_fills(spark, data_dir, design.drug_class), "class-fills")

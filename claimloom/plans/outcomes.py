@@ -9,7 +9,7 @@ from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.rows import each_of
 from claimloom.models import prediction, raking
 from claimloom.models.bootstrap import bootstrap_intervals
-from claimloom.operators import survival
+from claimloom.operators import epidemiology, survival
 from claimloom.plans.inputs import open_staged, open_study
 from claimloom.sources.scratch import materialize
 
@@ -31,6 +31,15 @@ def admission_rates_by_band(
     return survival.admission_rates(people, ["charlson_band", "female"])
 
 
+def standardized_mortality(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+) -> DataFrame:
+    """Compare the cohort's deaths with those expected from everybody of the same sex and age."""
+    study = open_study(spark, data_dir, design)
+    everybody = study.staged.beneficiaries
+    return epidemiology.standardized_mortality(everybody, study.members, design.followup_days)
+
+
 def bootstrap_outcome_intervals(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
 ) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.operators import audit, quality
+from claimloom.operators.repair import repair
 from claimloom.operators.rules import count_violations_by, person_status
 from claimloom.operators.staging import (
     BENEFICIARY_FIELDS,
@@ -15,10 +20,16 @@ from claimloom.operators.staging import (
     stage,
 )
 from claimloom.operators.utilization import SOURCES
-from claimloom.plans.inputs import open_provider_claims, open_staged
+from claimloom.plans.inputs import open_provider_claims, open_staged, open_study
+from claimloom.session import run_together
+from claimloom.sources.files import same_location
 from claimloom.sources.folder import DataFolder
 from claimloom.sources.frames import union_by_name, union_tagged
+from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
+from claimloom.study import Study
+
+_REPAIRED_TABLES = ("inpatient_claims", "outpatient_claims", "carrier_claims", "drug_events")
 
 # How each source is typed, and why one of its rows cannot be placed in time.
 _QUARANTINE_RULES = {
@@ -116,3 +127,44 @@ def quarantine_unusable_rows(
             F.expr("coalesce(sum(amount), 0) as amount"),
         )
     )
+
+
+def repair_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEPRESSION_STUDY,
+) -> DataFrame:
+    """Mend misformatted ids, dates and codes in copies of the claims and fills, and log changes.
+
+    The copies are stored beside the summaries and drug products, so the output is a data folder
+    itself. ``repair_quality`` and ``repair_attrition`` hold the study's counts for the ``version``
+    before and after, and ``repair_log`` the returned log.
+    """
+    if out_dir and same_location(spark, out_dir, data_dir):
+        raise ValueError("the repaired tables would replace the delivered ones")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, out_dir)
+    products = folder.table("drug_products")
+    people = materialize(folder.raw("raw_bene").select("desynpuf_id").distinct(), "known-people")
+    drugs = products.select("ndc")
+    runs = [partial(repair, folder.table(name), people, drugs) for name in _REPAIRED_TABLES]
+    repairs = dict(zip(_REPAIRED_TABLES, run_together(spark, *runs)))
+
+    tables = {name: mended.table for name, mended in repairs.items()}
+    tables |= {**folder.summaries(), "drug_products": products}
+    log = union_tagged({name: mended.log for name, mended in repairs.items()}, "table_name")
+    log = log.selectExpr("table_name", "* except (table_name)")
+    stored = store.save_all({"repair_log": log} | {f"{n}.parquet": t for n, t in tables.items()})
+
+    folders = {"before": data_dir, "after": store.root}
+    studies = {version: open_study(spark, path, design) for version, path in folders.items()}
+
+    def compare(name: str, counts: Callable[[Study], DataFrame]) -> None:
+        store.save(name, union_tagged({v: counts(study) for v, study in studies.items()}, "version"))
+
+    run_together(
+        spark,
+        partial(compare, "repair_quality", lambda study: quality.quality_counts(study.staged)),
+        partial(compare, "repair_attrition", lambda study: study.attrition),
+    )
+    return stored["repair_log"]
