@@ -6,9 +6,7 @@ the schema. Unsigned 64-bit hashes become Spark longs with the same bits.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -19,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import claimloom
 from claimloom.llm.core.arrays import run_bounds, slices
+from claimloom.llm.core.workers import prepare_workers, release_memory
 
 Columns = Sequence[Any]
 Batches = Iterable[pa.RecordBatch]
@@ -34,10 +32,11 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of output batches."""
-    fields = _prepare(schema)
+    fields = _prepare(frame.sparkSession, schema)
 
     def run(batches: Batches) -> Batches:
-        return filter(len, (_record_batch(columns, fields) for columns in function(batches)))
+        yield from filter(len, (_record_batch(columns, fields) for columns in function(batches)))
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -53,7 +52,7 @@ def map_groups(
     frame: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Call a function once per group. The caller must have bounded the groups' size."""
-    fields = _prepare(schema)
+    fields = _prepare(frame.sparkSession, schema)
     return frame.groupBy(key).applyInArrow(
         lambda group: pa.table(_record_batch(function(group), fields)), schema
     )
@@ -89,12 +88,13 @@ def text_function(
     function: Callable[..., Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that returns a struct. Its first argument is a non-null text."""
-    fields = _prepare(schema)
+    fields = _prepare(SparkSession.active(), schema)
 
     def run(*columns):
         parts = slices(_sizes(columns[0]), chunk_bytes)
         results = (function(*[column[part] for column in columns]) for part in parts)
-        return pa.concat_batches([_record_batch(each, fields) for each in results]).to_struct_array()
+        batches = [_record_batch(result, fields) for result in results]
+        return pa.concat_batches(batches).to_struct_array()
 
     return F.arrow_udf(run, StructType.fromDDL(schema))
 
@@ -125,13 +125,6 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=fields)
 
 
-def _prepare(schema: str) -> pa.Schema:
-    """The Arrow form of a schema. Also lets local workers import a library that isn't installed."""
-    environment = SparkSession.active().sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), _library_parent()]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    prepare_workers(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _library_parent() -> str:
-    return str(Path(claimloom.__file__).resolve().parents[1])

@@ -20,7 +20,7 @@ from claimloom.llm.core.texts import binary_array, utf8_bytes
 # Texts are encoded in chunks of this size, large enough for most words to repeat.
 ENCODE_BYTES = 4 << 20
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 48 << 20
 _CALL_BYTES = 1 << 14
 _IDS = pa.list_(pa.uint32())
 _SPACES, _STOPS = b" \n", b".,;:!?"
