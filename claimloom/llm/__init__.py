@@ -1,10 +1,10 @@
 """Preparing a text corpus for training language models.
 
 Operators take a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Unless its
-docstring says otherwise, each one reads a null text as empty, accepts null and repeated ids, returns
-one row per input row, and passes other columns through whatever they are called; a column that it
-adds replaces one of the same name. An empty table gives an empty result. Texts are never cut short,
-so a task needs memory in proportion to the longest single text.
+docstring says otherwise, each one reads a null text as empty, accepts null and repeated ids,
+returns one row per input row, and passes other columns through whatever they are called; a column
+that it adds replaces one of the same name. An empty table gives an empty result. Texts are never
+cut short, so a task needs memory in proportion to the longest single text.
 
 ``core`` holds what the operators share, and ``jobs`` applies them to the tables of a corpus folder.
 """

@@ -29,7 +29,7 @@ def describe_text() -> list[Column]:
 def draw_sample(texts: DataFrame, labelled: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """Up to half of ``max_rows`` and of ``max_bytes`` from each class, by the texts' hashes.
 
-    ``labelled`` has a ``label`` beside the columns of ``describe_text``, so that ``texts`` are never
+    ``labelled`` has a ``label`` beside the columns of ``describe_text``, so ``texts`` are never
     shuffled. Copies of a text count once, with the label that most have; a tie counts as 1.
     """
     distinct = labelled.groupBy("digest", "size").agg(F.expr("int(avg(label) >= 0.5) as label"))

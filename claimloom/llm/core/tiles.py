@@ -27,7 +27,7 @@ def deal_into_tiles(members: DataFrame, capacity: int, merge_equal: bool = False
 
     A block holds members with a total ``weight`` of about ``capacity``. A member that is a
     ``visitor`` meets the residents of the bucket, but no other visitor. Buckets in which nobody
-    meets are left out. With ``merge_equal``, so are all but the first of buckets with equal members.
+    meets are left out. With ``merge_equal``, so are later buckets with the same members.
     """
     sizes = members.groupBy("bucket").agg(
         F.expr(f"int(ceil(sum(if(visitor, 0, weight)) / {capacity})) as resident_blocks"),
@@ -66,7 +66,7 @@ def map_tiles(
     def run(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         block, first, second = numbers(batch, "block", "first_block", "second_block")
         starts, ends = bounds[:-1], bounds[1:]
-        left, right = (np.add.reduceat(block == side, starts, dtype=int) for side in (first, second))
+        left, right = (np.add.reduceat(block == own, starts, dtype=int) for own in (first, second))
         spans = np.column_stack((starts, starts + left, ends - right, ends))[left * right > 0]
         yield function(batch, [(slice(a, b), slice(c, d)) for a, b, c, d in spans.tolist()])
 

@@ -26,7 +26,7 @@ _IDS = pa.list_(pa.uint32())
 _SPACES, _STOPS = b" \n", b".,;:!?"
 
 # A made-up text with every kind of cut, to find tokenizers that look across them.
-_PROBE = "It's 3.50,  isn't it?!\nÉté; ça: va.\n\n  New York (U.S.), x.y \t z... \"Да\".\n'tis done. "
+_PROBE = "It's 3.50,  isn't it?!\nÉté; ça: va.\n\n  Rio (U.S.), x.y \t z... \"Да\".\n'tis done. "
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

@@ -261,7 +261,8 @@ def _one_per_family(texts: pa.Array) -> np.ndarray:
     minima = [np.zeros(0, np.uint64)]
     for _, words in _in_chunks(texts):
         minima.append(np.full(len(words.offsets) - 1, np.iinfo(np.uint64).max, np.uint64))
-        np.minimum.at(minima[-1], owners_of(np.diff(words.offsets)), rolling_hashes(words.hashes, 2))
+        rows = owners_of(np.diff(words.offsets))
+        np.minimum.at(minima[-1], rows, rolling_hashes(words.hashes, 2))
     return np.unique(np.concatenate(minima), return_index=True)[1]
 
 

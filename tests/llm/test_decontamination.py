@@ -63,7 +63,8 @@ def test_cases(matches, case):
 
 def test_with_inconsistent_names_only_the_stretches_between_them_count(matches):
     (consistent,), (partial,) = (matches[case].matches for case in ("other people", "long stretch"))
-    assert (consistent.item_tokens, consistent.matched_tokens, partial.matched_tokens) == (27, 27, 21)
+    assert consistent.item_tokens == consistent.matched_tokens == 27
+    assert partial.matched_tokens == 21
 
 
 def test_odd_rows_stay_and_the_end_of_a_long_text_is_read(spark, benchmark):

@@ -31,8 +31,8 @@ def test_clusters_chains_and_a_crowd_match_all_pairs(spark, tmp_path):
     pq.write_table(table, tmp_path / "embeddings.parquet")
     expected = run_sql(tmp_path, EMBEDDING_COMPONENTS)
     assert len(set(expected["n_links"].to_pylist())) > 50
-    found = dedup_embeddings(spark.createDataFrame(table), within="label", miss_rate=1e-9, block_rows=40)
-    assert_same(found, expected)
+    frame = spark.createDataFrame(table)
+    assert_same(dedup_embeddings(frame, within="label", miss_rate=1e-9, block_rows=40), expected)
 
 
 def test_odd_vectors(spark):

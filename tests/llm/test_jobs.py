@@ -114,7 +114,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts):
     assert leaked(sample_dir, unique) and not leaked(sample_dir, clean)
 
     packed = corpus_pipeline.run(spark, sample_dir).groupBy("doc_id").sum("length")
-    sizes = {doc_id: len(token_ids("word_bpe_49k.json", text)) + 1 for doc_id, text in clean.items()}
+    sizes = {key: len(token_ids("word_bpe_49k.json", text)) + 1 for key, text in clean.items()}
     assert dict(rows(packed)) == sizes
 
 

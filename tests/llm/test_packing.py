@@ -18,7 +18,8 @@ TOKENIZER = "word_bpe_49k.json"
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4), st.integers(0, 90))
 def test_the_fill_is_the_best_possible(stock, room):
-    totals = (np.dot(counts, list(stock)) for counts in product(*[range(n + 1) for n in stock.values()]))
+    multisets = product(*[range(count + 1) for count in stock.values()])
+    totals = (np.dot(counts, list(stock)) for counts in multisets)
     chosen = closest_fill(stock.items(), room)
     assert all(count <= stock[length] for length, count in chosen.items())
     assert sum(length * n for length, n in chosen.items()) == max(t for t in totals if t <= room)
@@ -27,7 +28,7 @@ def test_the_fill_is_the_best_possible(stock, room):
 @given(st.lists(st.integers(1, 70)), st.integers(0, 20))
 def test_every_position_is_in_one_piece_and_padding_is_bounded(sizes, max_padding):
     plan = list(plan_sequences(sizes, 20, max_padding))
-    covered = [(p.document, p.start + n) for pieces in plan for p in pieces for n in range(p.length)]
+    covered = [(p.document, p.start + n) for each in plan for p in each for n in range(p.length)]
     assert sorted(covered) == [(d, n) for d, size in enumerate(sizes) for n in range(size)]
     filled = [sum(piece.length for piece in pieces) for pieces in plan]
     assert all(0 < n <= 20 for n in filled) and all(n >= 20 - max_padding for n in filled[:-1])

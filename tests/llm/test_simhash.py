@@ -29,14 +29,16 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def close_groups(prints: set[int], distance: int) -> dict[int, int]:
-    links = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     return smallest_reached(prints, links)
 
 
 @pytest.fixture(scope="module")
 def grouped_rows():
     rng = random.Random(14)
-    texts = [edited(rng, base, n % 4) for base in [prose(rng, 400) for _ in range(8)] for n in range(9)]
+    bases = [prose(rng, 400) for _ in range(8)]
+    texts = [edited(rng, base, n % 4) for base in bases for n in range(9)]
     texts += ["A b\x0bC", " a  B\tc\n", "É a", "é a", "a b c d e", "a\u00a0b c"]
     rows = [*enumerate(texts), *odd_rows()]
     group = close_groups({plain_fingerprint(text) for _, text in rows}, 4)
@@ -58,7 +60,8 @@ def test_no_link_is_missed_in_crowded_shards(spark, distance):
 
 
 def test_groups(spark, grouped_rows):
-    found = bag(simhash_groups(documents(spark, grouped_rows)), "doc_id", "fingerprint", "component_id")
+    groups = simhash_groups(documents(spark, grouped_rows))
+    found = bag(groups, "doc_id", "fingerprint", "component_id")
     assert found == Counter((i, plain_fingerprint(text), first) for i, text, first in grouped_rows)
     assert len({row[2] for row in found}) < len({row[1] for row in found}) - 20
 

@@ -56,7 +56,8 @@ def test_edges_of_the_length_overlaps_and_odd_rows(spark):
     rng = random.Random(7)
     exact, short, split = ("".join(rng.choices("abcdefgh", k=size)) for size in (200, 199, 300))
     passage = prose(rng, 200)
-    texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", split, split[:150], split[150:]]
+    texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4"]
+    texts += [split, split[:150], split[150:]]
     texts += ["q" * 200, "r" * 201, "xyz" * 4000, exact, f"{exact}{passage}"]
     texts += [prose(rng, 9) + edited(rng, passage, 3) + prose(rng, 9) for _ in range(10)]
     rows = [*enumerate(texts), *odd_rows()]

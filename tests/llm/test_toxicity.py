@@ -38,7 +38,8 @@ def test_gradients_match_finite_differences():
     inputs, by_logit = rng.normal(size=(5, 2, 4)), np.array([0.7, -1.3])
     present = np.arange(5)[:, None] < [5, 3]
     gradients, by_input = gru.forward(parameters, inputs, present, learning=True)[1](by_logit)
-    for array, gradient in [(inputs, by_input), *[(parameters[n], gradients[n]) for n in parameters]]:
+    pairs = [(inputs, by_input), *[(parameters[name], gradients[name]) for name in parameters]]
+    for array, gradient in pairs:
         direction, losses = 1e-6 * rng.normal(size=array.shape), []
         for step in (1, -2):
             array += step * direction
@@ -49,7 +50,8 @@ def test_gradients_match_finite_differences():
 
 def test_unseen_texts_are_told_apart_despite_wrong_labels(model):
     rng = random.Random(10)
-    toxic, clean = ([make(rng, rng.randint(3, 400)) for _ in range(200)] for make in (insulting, prose))
+    toxic = [insulting(rng, rng.randint(3, 400)) for _ in range(200)]
+    clean = [prose(rng, rng.randint(3, 400)) for _ in range(200)]
     assert (model.score(pa.array(toxic)) >= 0.5).mean() >= 0.98
     assert (model.score(pa.array(clean)) < 0.5).mean() >= 0.98
 

@@ -36,7 +36,7 @@ def labelled_urls(seed: int) -> list[tuple[str, str]]:
 
 
 def test_parts_and_longest_rule(spark):
-    pages = spark.createDataFrame([(case[0], "old") for case in CASES * 2], "url string, host string")
+    pages = spark.createDataFrame([(url, "old") for url, *_ in CASES * 2], "url string, host string")
     found = apply_rules(pages, URL_RULES).select("url", "host", "path", "rule", "verdict")
     assert [tuple(row) for row in found.collect()] == CASES * 2
 
