@@ -42,7 +42,7 @@ def release_cohort_extract(
 ) -> DataFrame:
     """Store the cohort and its diagnoses for outside analysts, and return the crosswalk.
 
-    Only the folder ``release`` may be handed out; ``restricted/crosswalk`` leads back to the people.
+    Only the folder ``release`` may be handed out; ``restricted/crosswalk`` leads back to people.
     Pseudonyms and date shifts derive from the session setting ``spark.claimloom.release.secret``.
     Without it a public trial secret is used, which protects nobody.
     """

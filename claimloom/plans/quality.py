@@ -160,7 +160,8 @@ def repair_delivery(
     studies = {version: open_study(spark, path, design) for version, path in folders.items()}
 
     def compare(name: str, counts: Callable[[Study], DataFrame]) -> None:
-        store.save(name, union_tagged({v: counts(study) for v, study in studies.items()}, "version"))
+        both = {version: counts(study) for version, study in studies.items()}
+        store.save(name, union_tagged(both, "version"))
 
     run_together(
         spark,

@@ -96,7 +96,7 @@ def write_folder(folder: Path, part: int = 0, summaries: Iterable[dict] = (), **
         if rows or part == 0:
             schema = _schema(name)
             codes = {column for row in rows for column in row if column.startswith("icd9")}
-            further = [pa.field(column, pa.string()) for column in sorted(codes - set(schema.names))]
+            further = [pa.field(code, pa.string()) for code in sorted(codes - set(schema.names))]
             table = pa.Table.from_pylist(rows, pa.schema([*schema, *further]))
             pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)

@@ -19,11 +19,12 @@ PRODUCTS = [{"ndc": ndc, "ingredient": "alpha"} for ndc in ("00000000012", "0000
 
 
 def test_repairs_are_logged_restore_a_member_and_are_final(spark, tmp_path):
+    visits = 2 * [claim(" ab", " 06/15/2009", " 311", "v45.1", "3.1", end="2009-02-30")]
+    visits += [claim("cd", "2009-06-15", "e8800", end=None), claim("ef", "0000-01-01")]
     data_dir = write_folder(
         tmp_path / "data",
         summaries=[*insured("AB"), *insured("CD"), *insured("cd")],
-        outpatient_claims=2 * [claim(" ab", " 06/15/2009", " 311", "v45.1", "3.1", end="2009-02-30")]
-        + [claim("cd", "2009-06-15", "e8800", end=None), claim("ef", "0000-01-01"), claim(None, 0)],
+        outpatient_claims=[*visits, claim(None, 0)],
         drug_events=[fill("ab", 0, ndc) for ndc in ("12", "7", "13", " 12", None)],
         drug_products=PRODUCTS,
     )
@@ -54,9 +55,9 @@ def test_linked_tables_reject_with_a_reason_and_notice_broken_keys(spark, tmp_pa
     data_dir = write_folder(
         tmp_path / "data",
         summaries=[*insured("A"), *insured("idle")],
-        inpatient_claims=[claim("A", 0, "311", "486", clm_id=None), claim("A", 0, "311", clm_id="")],
+        inpatient_claims=[claim("A", 0, "311", "486", clm_id=missing) for missing in (None, "")],
         carrier_claims=[claim("A", 0), claim("A", None, "311"), claim("B", 0), claim("B", 0)],
-        drug_events=[fill("A", 0, "7"), fill("A", 0, "7"), fill("A", 1, supply="-1"), fill(None, 0)],
+        drug_events=2 * [fill("A", 0, "7")] + [fill("A", 1, supply="-1"), fill(None, 0)],
         drug_products=PRODUCTS,
     )
     store = TableStore(spark, str(tmp_path / "out"))
@@ -90,7 +91,9 @@ def test_a_release_coarsens_traits_until_groups_are_large_enough(spark, configur
         summaries=[
             row
             for person, (_, sex, born, state, _) in people.items()
-            for row in insured(person, born=f"{born}0101", bene_sex_ident_cd=sex, sp_state_code=state)
+            for row in insured(
+                person, born=f"{born}0101", bene_sex_ident_cd=sex, sp_state_code=state
+            )
         ],
         outpatient_claims=[claim(p, day, "311", "311") for p in people for day in (0, None)],
     )
@@ -102,7 +105,8 @@ def test_a_release_coarsens_traits_until_groups_are_large_enough(spark, configur
     assert {row[5:] for row in crosswalk if row[1] == 3} == {(None,) * 4}
     released = [row for row in crosswalk if row[1] < 3]
     for person, *_, pseudonym, shift, index_dt, n_diagnoses in released:
-        assert pseudonym == hmac.digest(b"made up " * 10, f"pseudonym:{person}".encode(), "sha256").hex()
+        message = f"pseudonym:{person}".encode()
+        assert pseudonym == hmac.digest(b"made up " * 10, message, "sha256").hex()
         assert 1 <= shift <= 365 and (index_dt, n_diagnoses) == (INDEX - timedelta(shift), 2)
     assert len({row[6] for row in released}) > 35
     members, diagnoses = (store.load(f"release/{name}") for name in ("members", "diagnoses"))

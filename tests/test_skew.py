@@ -75,7 +75,7 @@ def test_quality_rules_split_a_hot_person(tiny_partitions, capsys, claims):
     assert "skew=true" in final_plan(counts, capsys)
 
 
-def test_fills_of_unsuspected_people_are_dropped_before_the_shuffle(tiny_partitions, capsys, claims):
+def test_rows_of_unsuspected_people_are_not_shuffled(tiny_partitions, capsys, claims):
     people = claims.selectExpr("bene_id", "if(bene_id = '7', from_dt, null) as death_dt")
     named = {"dated": quality.HAS_START, "after_death": quality.STARTS_BEFORE_DEATH}
     counts = rules.count_violations(claims, named, rules.person_status(people, named), 2**30)

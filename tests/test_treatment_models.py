@@ -249,7 +249,7 @@ def test_monthly_weights(spark, data_dir):
     health = [(months.age_at_index - 75) / 10, months.female, months.charlson_index]
 
     def chance(label: pd.Series, columns: list, used: pd.Series) -> np.ndarray:
-        x = np.column_stack([months.month > 0, np.eye(13)[months.month - 1], *columns]).astype(float)
+        x = np.column_stack([np.ones(len(months)), np.eye(13)[months.month - 1], *columns])
         beta, ridge = np.zeros(x.shape[1]), np.diag(np.arange(x.shape[1]) > 0)
         for _ in range(30):
             p = sigmoid(x @ beta)
