@@ -29,9 +29,10 @@ _PRIME = 15_485_863
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
-    """Each ``node`` that links ``(a, b)`` join to another, with the smallest one reached, ``root``."""
-    forests = map_batches(links, lambda batches: map(_spanning_forest, batches), LINKS)
-    table, count = materialize_counted(forests, "links")
+    """Each ``node`` that links ``(a, b)`` join to another, and the smallest reached, ``root``."""
+    # Links are written first. Thinning them in the task that found them would need a second worker.
+    table, count = materialize_counted(links.toDF("a", "b"), "links")
+    table = map_batches(table, lambda batches: map(_spanning_forest, batches), LINKS)
     parts = max(_MIN_PARTS, math.ceil(count / links_per_task))
     part_a, part_b = (F.pmod(end, F.lit(_PRIME)) % parts for end in "ab")
     hang_down, hang_up = partial(_small_star, parts=parts), partial(_large_star, parts=parts)
