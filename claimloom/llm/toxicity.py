@@ -36,6 +36,7 @@ from claimloom.llm.core.texts import Words, classify, code_points, find_words
 from claimloom.operators.skew import join_lookup
 
 _WINDOWS_AT_ONCE = 1536
+_LONG_TEXT_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -172,11 +173,9 @@ def fit(sample: Sample, settings: ToxicitySettings = ToxicitySettings()) -> Toxi
     if not all(map(len, classes)):
         model.parameters["bias"][:] = np.inf if len(classes[1]) else -np.inf
         return model
-    half = settings.batch // 2
-    weights = np.repeat([sample.weights[rows].sum() / half for rows in classes], half)
     network, embeddings = Adam(model.parameters), Adam(model.parameters)
     for step in range(settings.steps):
-        rows = np.concatenate([random.choice(rows, half) for rows in classes])
+        rows, weights = _draw_batch(sample, classes, settings.batch // 2, random)
         gradients = _gradients(model, sample.texts.take(rows), sample.labels[rows], weights)
         of_embeddings = {name: gradients.pop(name) for name in ("terms", "trigrams")}
         slowing = min(1, 2 * (1 - step / settings.steps))
@@ -190,6 +189,21 @@ def fit(sample: Sample, settings: ToxicitySettings = ToxicitySettings()) -> Toxi
     return model
 
 
+def _draw_batch(
+    sample: Sample, classes: list[np.ndarray], per_class: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of the sample, with weights that restore the classes' shares.
+
+    A text teaches through one window however long it is, so very long ones are drawn less often.
+    """
+    odds = 1 / np.maximum(pc.binary_length(sample.texts).to_numpy(), _LONG_TEXT_BYTES)
+    weights = np.zeros(len(odds))
+    for rows in classes:
+        drawn = random.choice(rows, per_class, p=odds[rows] / odds[rows].sum())
+        np.add.at(weights, drawn, sample.weights[rows].sum() / per_class)
+    return np.flatnonzero(weights), weights[weights > 0]
+
+
 def _read_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
     """Lower-case characters with zeros between the words and after each text, and the words."""
     chars, offsets = code_points(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
