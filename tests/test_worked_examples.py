@@ -111,6 +111,16 @@ def test_late_stays_leave_both_sides_of_a_readmission_ratio(spark, folder):
     assert [row[:5] for row in rows(result)] == [("H", 3, 1, 0.75, 4 / 3), ("K", 1, 0, 0.25, 0)]
 
 
+def test_an_episode_lasts_ninety_days_from_the_service_that_opens_it(spark, folder):
+    visits = [claim("A", day) for day in (0, 0, 89, 90, 300)]
+    data_dir = folder(outpatient_claims=visits, inpatient_claims=[claim("A", 179)])
+    assert rows(care.fixed_length_episodes(spark, data_dir)) == [
+        ("A", 1, on(0), on(89), 2, False),
+        ("A", 2, on(90), on(179), 2, True),
+        ("A", 3, on(300), on(300), 1, False),
+    ]
+
+
 def test_continuity_of_care(spark, folder):
     visits = [(0, "H"), (0, "H"), (1, "H"), (2, "H"), (2, "K"), (3, None), (300, "K")]
     claims = [claim("A", day, prvdr_num=facility) for day, facility in visits]
