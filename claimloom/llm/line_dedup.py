@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, lru_cache, partial, reduce
+from functools import lru_cache, partial, reduce
 from operator import or_
 
 import numpy as np
@@ -16,7 +16,7 @@ from claimloom.llm.core.components import LINKS, connected_components
 from claimloom.llm.core.documents import KEY, attach, keyed, unwrap
 from claimloom.llm.core.sieve import Sieve
 from claimloom.llm.core.tiles import Tile, deal_into_tiles, map_tiles
-from claimloom.llm.minhash import MinHash, jaccard, shared_buckets
+from claimloom.llm.minhash import MinHash, ShingleSets, jaccard, shared_buckets
 from claimloom.operators.skew import join_lookup
 from claimloom.sources.scratch import materialize, materialize_counted
 
@@ -129,18 +129,18 @@ def _unsettled(members: DataFrame, groups: DataFrame, lines: DataFrame) -> DataF
 def _link_tiles(
     threshold: float, minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile]
 ) -> Columns:
-    """A spanning forest of each tile, comparing only lines that are not connected yet."""
-    texts, known = batch["text"], pc.coalesce(batch["root"], batch["node"]).to_numpy()
+    """A spanning forest of each tile. A line that is connected to all its partners is skipped."""
+    texts, known = batch["text"].to_pylist(), pc.coalesce(batch["root"], batch["node"]).to_numpy()
     roots = known.copy()
     for left, right in tiles:
-        shingles = cache(lambda row: minhash.shingles(texts[row].as_py()))
-        tile_roots = roots[left.start : right.stop]
-        for one in range(left.start, left.stop):
-            others = np.arange(max(right.start, one + 1), right.stop)
-            for other in others[roots[others] != roots[one]].tolist():
-                apart = roots[one] != roots[other]
-                if apart and jaccard(shingles(one), shingles(other)) >= threshold:
-                    tile_roots[tile_roots == roots[other]] = roots[one]
+        rows = slice(left.start, right.stop)
+        sets, groups = ShingleSets([minhash.shingles(text) for text in texts[rows]]), roots[rows]
+        for one in range(left.stop - left.start):
+            first = max(right.start - left.start, one + 1)
+            if (apart := groups[first:] != groups[one]).any():
+                reached = groups[first:][apart & (sets.similarities(one, first) >= threshold)]
+                for group in set(reached.tolist()):
+                    groups[groups == group] = groups[one]
     return known[known != roots], roots[known != roots]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from claimloom.llm.core.arrays import mix, ranges, rolling_hashes, run_bounds
+from claimloom.llm.core.arrays import mix, offsets_of, ranges, rolling_hashes, run_bounds
 from claimloom.llm.core.batches import Batches, Columns, map_batches, map_groups, text_chunks
 from claimloom.llm.core.texts import code_points
 
@@ -77,6 +77,26 @@ def jaccard(one: np.ndarray, other: np.ndarray) -> float:
     return shared / (len(both) - shared)
 
 
+class ShingleSets:
+    """Several results of ``MinHash.shingles``, laid out to compare one with many in one pass."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        numbered = pa.array(np.concatenate(sets)).dictionary_encode()
+        self._numbers = numbered.indices.to_numpy().astype(np.intp)
+        self._marked = np.zeros(len(numbered.dictionary), np.int32)
+        self._sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        self._offsets = offsets_of(self._sizes)
+
+    def similarities(self, one: int, first: int) -> np.ndarray:
+        """The ``jaccard`` of set ``one`` with each set from ``first`` on."""
+        own, starts = self._numbers[slice(*self._offsets[one : one + 2])], self._offsets[first:-1]
+        self._marked[own] = 1
+        hits = self._marked.take(self._numbers[starts[0] :])
+        self._marked[own] = 0
+        shared = np.add.reduceat(hits, starts - starts[0], dtype=np.int32)
+        return shared / (self._sizes[one] + self._sizes[first:] - shared)
+
+
 def shared_buckets(texts: DataFrame, count: int, minhash: MinHash) -> DataFrame:
     """The ``bucket`` memberships that a ``node`` shares, each with a ``pivot`` to compare it to.
 

@@ -7,9 +7,11 @@ from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 
 from claimloom.llm.line_dedup import dedup_lines, drop_repeated_lines
-from claimloom.llm.minhash import MinHash
+from claimloom.llm.minhash import MinHash, ShingleSets
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, smallest_reached
 
 
@@ -35,6 +37,16 @@ def brute_force(rows: list[tuple[int, str]]) -> Counter:
     return result
 
 
+@given(st.lists(st.text("aé🙂", min_size=1, max_size=30), min_size=1, max_size=8), st.data())
+def test_one_line_against_many_gives_exact_similarities(lines, data):
+    lines += [line + "a" for line in lines]
+    one, first = (data.draw(st.integers(0, len(lines) - 1)) for _ in range(2))
+    sets = ShingleSets([MinHash().shingles(line) for line in lines])
+    for row in (one, first):
+        expected = [jaccard(shingles(lines[row]), shingles(other)) for other in lines[first:]]
+        assert sets.similarities(row, first).tolist() == expected
+
+
 def test_chains_and_crowded_buckets_match_all_pairs(spark):
     rng = random.Random(3)
     chain, crowd = [prose(rng, 30)], prose(rng, 30)
