@@ -2,8 +2,8 @@
 
 Fingerprints within a small distance are nearly equal in at least one of their segments (Norouzi,
 Punjani and Fleet, 2012). Each segment has a table, sharded by the segment's leading bits. A
-fingerprint is sent to the shards that its Hamming ball reaches; there the ball is enumerated,
-matching entries are fetched, and complete distances are verified. No link is missed.
+fingerprint is sent to the shards that its Hamming ball reaches; each enumerates its own part of the
+ball, fetches the matching entries and verifies complete distances. No link is missed.
 """
 
 from __future__ import annotations
@@ -34,11 +34,15 @@ _MIN_SHARD_BITS = 3
 
 
 class _Segment(NamedTuple):
-    """``width`` bits of a fingerprint from bit ``shift``, searched within ``radius``."""
+    """``width`` bits of a fingerprint from bit ``shift``, searched within ``radius``.
+
+    Its leading ``shard_bits`` name a shard of its table.
+    """
 
     shift: int
     width: int
     radius: int
+    shard_bits: int
 
 
 def fingerprint(text: str = "text", shingle: int = 4, seed: int = 42) -> Column:
@@ -82,29 +86,47 @@ def drop_near_duplicates(
 
 
 def hamming_links(
-    nodes: DataFrame, count: int, max_distance: int, block_rows: int = 8192
+    nodes: DataFrame,
+    count: int,
+    max_distance: int,
+    block_rows: int = 8192,
+    n_segments: int | None = None,
 ) -> DataFrame:
-    """Links that connect ``count`` distinct 64-bit ``node`` values as all close pairs would."""
-    segments = _segments(max_distance)
+    """Links that connect ``count`` distinct 64-bit ``node`` values as all close pairs would.
+
+    ``n_segments`` defaults to ``segments_needed``, and changes the cost but not the result.
+    """
     shard_bits = max((2 * count // block_rows).bit_length(), _MIN_SHARD_BITS)
+    n_segments = n_segments or segments_needed(count, max_distance)
+    segments = _segments(max_distance, n_segments, shard_bits)
     routes = []
-    for number, (shift, width, radius) in enumerate(segments):
-        bits = min(shard_bits, width)
-        home = f"(shiftrightunsigned(node, {shift + width - bits}) & {(1 << bits) - 1}L)"
-        routes += [f"{number}, {home}, {home} ^ {mask}L" for mask in _ball(bits, radius).tolist()]
-    routed = f"stack({len(routes)}, {', '.join(routes)}) as (segment, home, shard)"
+    for number, (shift, width, radius, bits) in enumerate(segments):
+        home = f"shiftrightunsigned(node, {shift + width - bits}) & {(1 << bits) - 1}L"
+        masks = ", ".join(f"{mask}L" for mask in _ball(bits, radius).tolist())
+        routes.append(f"{number}, {home}, array({masks})")
+    routed = f"stack({n_segments}, {', '.join(routes)}) as (segment, home, ball)"
     # A pair in two shards meets in the lower one only.
     members = (
         nodes.selectExpr("node", routed)
-        .where("shard <= home")
+        .selectExpr("node", "segment", "home", "explode(ball) as mask")
+        .where("(home ^ mask) <= home")
         .selectExpr(
             "node",
-            f"shard * {len(segments)} + segment as bucket",
-            "shard != home as visitor",
+            f"(home ^ mask) * {n_segments} + segment as bucket",
+            "mask != 0 as visitor",
             "1 as weight",
         )
     )
-    return map_tiles(deal_into_tiles(members, block_rows), partial(_search, max_distance), LINKS)
+    search = partial(_search, segments, max_distance)
+    return map_tiles(deal_into_tiles(members, block_rows), search, LINKS)
+
+
+def segments_needed(count: int, max_distance: int) -> int:
+    """Segments of about log2(count) bits, so that few fingerprints share a segment by chance.
+
+    Small tables stop at the number of segments that needs a radius of only 1.
+    """
+    return min(round(64 / max(count.bit_length(), 1)), max_distance // 2 + 1)
 
 
 def _label_groups(rows: DataFrame, label: str, max_distance: int, block_rows: int) -> DataFrame:
@@ -142,14 +164,14 @@ def _fingerprints(texts: pa.Array, shingle: int, seed: int) -> np.ndarray:
     return result.view("<u8").ravel()
 
 
-def _segments(max_distance: int) -> list[_Segment]:
-    """Segments with radii of 1 or 0, such that a close pair cannot exceed them all."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("the distance must be from 0 to 63 bits")
-    count = max_distance // 2 + 1
+def _segments(max_distance: int, count: int, shard_bits: int) -> list[_Segment]:
+    """Segments with the smallest radii such that a close pair cannot exceed them all."""
+    if not 0 < count <= max_distance + 1 <= 64:
+        raise ValueError("the distance must be from 0 to 63 bits, with at most one segment more")
     widths = [(64 + number) // count for number in range(count)]
-    radii = [1] * (count - 1) + [max_distance % 2]
-    return list(map(_Segment, offsets_of(widths).tolist(), widths, radii))
+    radii = [(max_distance - number) // count for number in range(count)]
+    sharded = [min(shard_bits, width) for width in widths]
+    return list(map(_Segment, offsets_of(widths).tolist(), widths, radii, sharded))
 
 
 @cache
@@ -159,9 +181,11 @@ def _ball(width: int, radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
 
 
-def _search(max_distance: int, batch: pa.RecordBatch, tiles: list[Tile]) -> Columns:
+def _search(
+    segments: list[_Segment], max_distance: int, batch: pa.RecordBatch, tiles: list[Tile]
+) -> Columns:
     nodes, buckets = numbers(batch, "node", "bucket")
-    prints, segments, roots = nodes.view(np.uint64), _segments(max_distance), np.arange(len(batch))
+    prints, roots = nodes.view(np.uint64), np.arange(len(batch))
     for table, probes in tiles:
         segment = segments[buckets[table.start] % len(segments)]
         for entries, askers in _table_matches(prints[table], prints[probes], segment):
@@ -174,12 +198,22 @@ def _search(max_distance: int, batch: pa.RecordBatch, tiles: list[Tile]) -> Colu
 def _table_matches(
     table: np.ndarray, probes: np.ndarray, segment: _Segment
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of table entries and of the probes in whose ball their segment lies."""
+    """The positions of one shard's entries and of the probes in whose ball their segment lies.
+
+    A probe from another shard has spent part of its radius on the leading bits.
+    """
     keys, centres = (each >> segment.shift & (1 << segment.width) - 1 for each in (table, probes))
-    order = np.argsort(keys)
-    keys = keys[order]
-    for mask in _ball(segment.width, segment.radius):
-        firsts, ends = (np.searchsorted(keys, centres ^ mask, side) for side in ("left", "right"))
-        counts = ends - firsts
-        for part in slices(counts, _PAIRS_AT_ONCE):
-            yield order[ranges(firsts[part], counts[part])], part.start + owners_of(counts[part])
+    inner_bits = segment.width - segment.shard_bits
+    crossing = (centres ^ keys[0]) >> inner_bits << inner_bits
+    centres, spent = centres ^ crossing, np.bitwise_count(crossing)
+    entries, in_order = np.argsort(keys), np.argsort(centres)
+    keys = keys[entries]
+    for flips in np.unique(spent).tolist():
+        askers = in_order[spent[in_order] == flips]
+        for mask in _ball(inner_bits, segment.radius - flips):
+            wanted = centres[askers] ^ mask
+            firsts, ends = (np.searchsorted(keys, wanted, side) for side in ("left", "right"))
+            counts = ends - firsts
+            for part in slices(counts, _PAIRS_AT_ONCE):
+                found = ranges(firsts[part], counts[part])
+                yield entries[found], np.repeat(askers[part], counts[part])

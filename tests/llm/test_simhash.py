@@ -10,7 +10,12 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from claimloom.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from claimloom.llm.simhash import (
+    drop_near_duplicates,
+    hamming_links,
+    segments_needed,
+    simhash_groups,
+)
 from claimloom.sources.frames import constant_table
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, smallest_reached
 
@@ -48,17 +53,23 @@ def grouped_rows():
     return [(*row, first[root]) for row, root in zip(rows, roots)]
 
 
-@pytest.mark.parametrize("distance", [1, 4, 7])
-def test_no_link_is_missed_in_crowded_shards(spark, distance):
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(0, None), (1, None), (4, None), (7, None), (4, 2), (7, 3)]
+)
+def test_no_link_is_missed_in_crowded_shards(spark, distance, segments):
     rng, prints = random.Random(distance), set()
     for centre in [0, 2**64 - 1] * 40 + [rng.getrandbits(64) for _ in range(200)]:
         for flips in (0, distance, distance + 1, distance + 2):
             prints.add(signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), flips))))
     nodes = constant_table(spark, [(each,) for each in prints], "node long")
-    links = hamming_links(nodes, len(prints), distance, block_rows=32).collect()
+    links = hamming_links(nodes, len(prints), distance, 32, segments).collect()
     assert smallest_reached(prints, links) == close_groups(prints, distance)
 
 
+def test_segments_widen_as_the_table_grows():
+    assert [segments_needed(count, 4) for count in (0, 10**6, 10**9, 10**11)] == [3, 3, 2, 2]
+
+
 def test_groups(spark, grouped_rows):
     groups = simhash_groups(documents(spark, grouped_rows))
     found = bag(groups, "doc_id", "fingerprint", "component_id")
