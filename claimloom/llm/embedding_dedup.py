@@ -20,6 +20,8 @@ from claimloom.sources.scratch import materialize
 # A bucket's number starts with that of its table, so that earlier tables have smaller numbers.
 _TABLE_SHIFT = 54
 _IDENTITY = ["digest", "checksum"]
+_MAX_TABLES = (1 << 63 - _TABLE_SHIFT) - 1
+_USUAL_BITS = 20
 
 
 def tables_needed(threshold: float, bits: int, miss_rate: float) -> int:
@@ -28,11 +30,17 @@ def tables_needed(threshold: float, bits: int, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log1p(-collides)) if collides < 1 else 1
 
 
+def bits_needed(count: int, threshold: float, miss_rate: float) -> int:
+    """Enough bits for a bucket per vector, as far as the tables that they call for can be had."""
+    wanted = range(max(count.bit_length(), _USUAL_BITS), 1, -1)
+    return next((n for n in wanted if tables_needed(threshold, n, miss_rate) <= _MAX_TABLES), 1)
+
+
 def dedup_embeddings(
     vectors: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
-    bits: int = 20,
+    bits: int | None = None,
     miss_rate: float = 1e-5,
     block_rows: int = 512,
 ) -> DataFrame:
@@ -43,12 +51,14 @@ def dedup_embeddings(
     empty, zero or not finite, or whose ``within`` is null, links with nothing. Repeated rows link
     with each other. ``component_id`` is the smallest ``vec_id`` reached, and rows with it are kept.
 
-    Each table hashes a vector to the signs of ``bits`` projections. Raise ``bits`` by one for each
-    doubling of a group beyond a million vectors; the tables follow, so recall stays the same.
-    Identical vectors are compared only once. ``block_rows`` bounds a task's memory.
+    Each table hashes a vector to the signs of ``bits`` projections. By default they grow with the
+    number of rows, which keeps chance collisions from growing with its square; the tables follow,
+    so recall is the same at every size. Identical vectors are compared only once. ``block_rows``
+    bounds a task's memory.
     """
+    bits = bits or bits_needed(vectors.count(), threshold, miss_rate)
     tables = tables_needed(threshold, bits, miss_rate)
-    if bits > 62 or tables >= 1 << 63 - _TABLE_SHIFT:
+    if bits > 62 or tables > _MAX_TABLES:
         raise ValueError(f"{bits} bits would need {tables} tables; choose fewer")
     rows = _identified(vectors, within)
     distinct = (

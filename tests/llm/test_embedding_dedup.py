@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from claimloom.llm.embedding_dedup import dedup_embeddings
+from claimloom.llm.embedding_dedup import bits_needed, dedup_embeddings
 from claimloom.llm.sql import EMBEDDING_COMPONENTS
 from tests.compare import assert_same, run_sql
 
@@ -48,5 +48,17 @@ def test_odd_vectors(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_signatures_lengthen_as_the_table_grows():
+    assert [bits_needed(count, 0.98, 1e-5) for count in (0, 10**6, 10**10)] == [20, 20, 34]
+
+
+def test_a_low_threshold_gets_shorter_signatures_and_all_its_links(spark):
+    vectors = np.random.default_rng(1).normal(size=(120, 6))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(120), "embedding": list(vectors)}))
+    found = dedup_embeddings(frame, threshold=0.7).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == ((units @ units.T >= 0.7).sum(axis=1) - 1).tolist()
+
+
 def test_an_empty_table(spark):
     assert dedup_embeddings(spark.createDataFrame([], SCHEMA)).collect() == []
