@@ -7,6 +7,9 @@ and empty tables are treated as the operators in ``claimloom.llm`` describe.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,13 @@ from claimloom.llm.decontamination import decontaminate
 from claimloom.llm.line_dedup import drop_repeated_lines
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.toxicity import drop_toxic
-from claimloom.sources.scratch import materialize
+from claimloom.session import build_session
+from claimloom.sources.files import qualified, read_text, write_text
+from claimloom.sources.scratch import scratch_scope
+from claimloom.sources.store import TableStore
+
+# The corpus folder of a run, followed by one line for each stage that it has finished.
+PROGRESS_FILE = "progress.txt"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +64,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = jobs.open_table(spark, sf_dir, "documents")
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    Results lie under the stages' names in ``out_dir``, or else in the shared scratch folder. What a
+    stage writes along the way is removed when it ends. With ``resume``, the stages that the last
+    run into ``out_dir`` finished are not run again; that run must have read the same folder.
+    """
+    store, source = TableStore(spark, out_dir), qualified(spark, sf_dir)
+    docs, progress = jobs.open_table(spark, sf_dir, "documents"), store.path(PROGRESS_FILE)
+    recorded = read_text(spark, progress).splitlines() if resume else []
+    earlier_source, *finished = recorded or [source]
+    if earlier_source != source:
+        raise ValueError(f"{out_dir} holds a run on {earlier_source}, not on {source}")
+    write_text(spark, progress, "\n".join([source, *finished]))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in finished:
+            with scratch_scope(spark):
+                store.save(name, stage(spark, docs, sf_dir))
+            finished.append(name)
+            write_text(spark, progress, "\n".join([source, *finished]))
+        docs = store.load(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into packed training sequences, and print the rows that each stage left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already finished")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.corpus, options.output, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {TableStore(spark, options.output).load(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
