@@ -128,8 +128,12 @@ def _add_propensity(rows: DataFrame, selected: list[str], penalty: float) -> Dat
     labelled = rows.withColumns({**terms, "label": F.expr("double(treated)")})
     training = assembler.transform(indicators.transform(labelled))
     regression = LogisticRegression(regParam=penalty / rows.count(), standardization=False)
-    scored = regression.fit(training).transform(training)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("propensity"))
+    model = regression.fit(training)
+    # The model refers to its session, which cannot be sent to tasks once it has had an Observation.
+    coefficients = F.lit(model.coefficients.toArray().tolist())
+    products = F.zip_with(vector_to_array("features"), coefficients, lambda x, beta: x * beta)
+    log_odds = F.aggregate(products, F.lit(model.intercept), lambda total, term: total + term)
+    return training.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("propensity"))
 
 
 def _code_balance(weighted: DataFrame) -> DataFrame:
