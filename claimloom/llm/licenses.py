@@ -3,7 +3,8 @@
 Every word k-gram of every document is joined to its positions in the templates. The hits of one
 copy of a template share a *diagonal*, their position in the document minus that in the template;
 inserted and dropped words move the rest to a neighbouring diagonal. Bands of diagonals with enough
-votes are then verified word by word.
+votes are then verified word by word. A long template repeats its own phrases, whose stray votes
+widen a band and can join those of several copies, so verification searches the band for each copy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.llm.alignment import Aligner
 from claimloom.llm.core.arrays import rolling_hashes
 from claimloom.llm.core.batches import Columns, map_texts, text_function
 from claimloom.llm.core.documents import KEY, attach, keyed, text_bytes, unwrap
@@ -43,6 +45,8 @@ def scan_licenses(
     its ``first_word``, counted from 0, its ``n_words``, the template's ``name`` and ``label``, and
     a ``score``: the words that both have in the same order, as a share of the longer. At the
     default ``min_score``, a template of up to four words must therefore match exactly.
+
+    Every row comes out once, repeated rows too. A null or empty text has no words and no places.
     """
     words = [_WORD.findall(template.text.encode().lower()) for template in templates]
     if not words or not all(words) or sum(map(len, words)) > MAX_TEMPLATE_WORDS:
@@ -58,7 +62,7 @@ def scan_licenses(
     )
     bands = _vote(hits.withColumn("diagonal", F.expr(f"index div {len(sizes)} - position")))
 
-    shared = docs.sparkSession.sparkContext.broadcast(list(zip(templates, words)))
+    shared = docs.sparkSession.sparkContext.broadcast(list(zip(templates, map(Aligner, words))))
     verify = text_function(
         lambda texts, found: _verify(shared.value, min_score, texts, found),
         f"n_words long, licenses array<{_PLACE}>",
@@ -126,31 +130,17 @@ def _vote(hits: DataFrame) -> DataFrame:
 
 
 def _verify(
-    templates: list[tuple[LicenseTemplate, list[bytes]]],
+    templates: list[tuple[LicenseTemplate, Aligner]],
     min_score: float,
     texts: pa.Array,
     found: pa.Array,
 ) -> Columns:
     licenses = []
     for text, bands in zip(texts, found.to_pylist()):
-        words, places = _WORD.findall(text.as_py().lower()) if bands else [], []
+        words, places = _WORD.findall(text.as_py().lower()) if bands else [], set()
         for band in bands or ():
-            (template, wanted), start = templates[band["template"]], max(band["start"], 0)
-            span = words[start : band["end"]]
-            score = _common_words(wanted, span) / max(len(wanted), len(span))
-            if score >= min_score:
-                places.append((start, len(span), template.name, template.label, score))
+            (template, aligner), first = templates[band["template"]], max(band["start"], 0)
+            for start, length, score in aligner.copies(words[first : band["end"]], min_score):
+                places.add((first + start, length, template.name, template.label, score))
         licenses.append(sorted(places))
     return np.diff(_read_words(texts).offsets), licenses
-
-
-def _common_words(template: list[bytes], span: list[bytes]) -> int:
-    """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    positions: dict[bytes, int] = {}
-    for position, word in enumerate(template):
-        positions[word] = positions.get(word, 0) | 1 << position
-    unmatched = everything = (1 << len(template)) - 1
-    for word in span:
-        matches = unmatched & positions.get(word, 0)
-        unmatched = (unmatched + matches | unmatched - matches) & everything
-    return len(template) - unmatched.bit_count()

@@ -6,10 +6,13 @@ import random
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from claimloom.llm.alignment import Aligner
 from claimloom.llm.license_texts import NOTICES, LicenseTemplate
 from claimloom.llm.licenses import scan_licenses
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose
 
 GRANT = re.findall(r"\w+", NOTICES[0].text)
 FILLER = prose(random.Random(12), 100)
@@ -57,6 +60,39 @@ def test_scores_and_word_counts(scanned):
         assert row.n_words == len(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
+def test_long_templates_that_repeat_their_own_phrases(spark):
+    # Made-up terms that, like a whole license, come back to a few phrases again and again.
+    rng = random.Random(14)
+    phrases = [prose(rng, 4) for _ in range(6)]
+    terms = " ".join(f"{prose(rng, rng.randint(3, 15))} {rng.choice(phrases)}" for _ in range(80))
+    size, around = len(terms.split()), prose(rng, 2000)
+    texts = [terms, " ".join([terms] * 3), edited(rng, terms, 50), " ".join(phrases * 100)]
+    docs = documents(spark, [(n, f"{around} {text} {around}") for n, text in enumerate(texts)])
+    found = scan_licenses(docs, [LicenseTemplate("terms", "own", terms)]).orderBy("doc_id")
+    assert [[(p.first_word, p.n_words, p.score) for p in r.licenses] for r in found.collect()] == [
+        [(2000, size, 1.0)],
+        [(2000 + copy * size, size, 1.0) for copy in range(3)],
+        [(2000, size, (size - 50) / size)],
+        [],
+    ]
+
+
+@given(st.text("abc", min_size=1, max_size=12), st.text("abcd", max_size=30), st.booleans())
+def test_bit_parallel_alignment_equals_the_plain_tables(template, words, anchored):
+    edits, common, expected = list(range(len(template) + 1)), [0] * (len(template) + 1), []
+    for word in words:
+        next_edits, next_common = [edits[0] + anchored], [0]
+        for n, wanted in enumerate(template):
+            next_edits.append(min(edits[n] + (word != wanted), edits[n + 1] + 1, next_edits[n] + 1))
+            next_common.append(max(common[n] + (word == wanted), common[n + 1], next_common[n]))
+        edits, common = next_edits, next_common
+        expected.append(edits[-1])
+    aligner = Aligner(template)
+    assert list(aligner.edits(words, anchored)) == expected
+    assert aligner.common_words(words) == common[-1]
+    assert any(copy.score == 1 for copy in aligner.copies(list(words), 0.8)) == (template in words)
+
+
 def test_an_empty_table_and_a_template_without_words(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
