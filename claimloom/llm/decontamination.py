@@ -1,4 +1,9 @@
-"""Finding benchmark items in documents, even with other numbers, names and units filled in."""
+"""Finding benchmark items in documents, even with other numbers, names and units filled in.
+
+Only windows that pass a sieve of the benchmark's windows leave the scan. Those that a document
+shares with the benchmark are its *excerpt*, and each distinct excerpt is aligned with the items
+once. So wording that stands in many documents and in many items does not pair them all.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.core.arrays import ranges, rolling_hashes
@@ -16,12 +21,13 @@ from claimloom.llm.core.documents import KEY, attach, keyed, unwrap, valid_text
 from claimloom.llm.core.sieve import Sieve, passing_positions
 from claimloom.llm.templates import Slot, Template, canonical_forms
 from claimloom.operators.skew import join_lookup
-from claimloom.sources.scratch import materialize_counted
+from claimloom.sources.scratch import materialize, materialize_counted
 
 _WINDOWS = (
     "key_id long, key_hash long, form int, hash long, position long, tokens long,"
     " slots array<tinyint>, values array<long>"
 )
+_SHAPE = ["hash", "form"]
 
 # Given a template, a window size and the hashes of all such windows, the positions to keep.
 _Chooser = Callable[[Template, int, np.ndarray], np.ndarray]
@@ -45,20 +51,23 @@ class MatchRule:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """Add ``contaminated`` and ``matches``, the ``benchmark`` items that each document contains.
+    """Add whether each document is ``contaminated``, by ``n_items`` items, and the ``closest``.
 
     A match has the ``item_id``, its ``item_tokens``, how many are ``matched_tokens``, and how many
     ``changed_slots`` there are: none in a verbatim copy. Windows that line up must fill the slots
     consistently: what is one number, unit or name in the item is one in the document too, and
-    different names stay different. Items that are null or have too few words match nothing; a null
-    ``item_id`` is reported as 0.
+    different names stay different. The closest match has the most tokens, then the fewest changes,
+    then the smallest id. ``list_matches`` has all of them, under the document's ``excerpt_id``.
 
-    Only windows that pass a sieve of the benchmark's windows leave the scan for the join.
+    Every row comes out once; null and empty texts are clean. Items that are null or have too few
+    words match nothing, repeated items count once, and a null ``item_id`` is reported as 0.
     """
     return unwrap(
-        _with_matches(docs, benchmark, rule),
-        contaminated=F.col("matches").isNotNull(),
-        matches=F.coalesce("matches", F.array()),
+        _with_closest(docs, benchmark, rule),
+        contaminated=F.col("closest").isNotNull(),
+        n_items=F.coalesce("n_items", F.lit(0)),
+        closest=F.col("closest"),
+        excerpt_id=F.col("excerpt_id"),
     )
 
 
@@ -66,10 +75,31 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The documents that contain no benchmark item, with their own columns."""
-    return unwrap(_with_matches(docs, benchmark, rule).where("matches is null"))
+    return unwrap(_with_closest(docs, benchmark, rule).where("closest is null"))
+
 
+def list_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """One row per ``excerpt_id`` and item that it matches, with the ``n_documents`` that have it.
+
+    Summed by item, that says how often each has leaked. Repeated rows count as one document.
+    """
+    holders, matches = _overlap(docs, benchmark, rule)
+    spread = holders.groupBy("excerpt_id").agg(F.count("*").alias("n_documents"))
+    return join_lookup(matches.select("excerpt_id", "match.*"), spread, "excerpt_id")
+
+
+def _with_closest(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    holders, matches = _overlap(docs, benchmark, rule)
+    remoteness = "struct(-match.matched_tokens, match.changed_slots, match)"
+    verdicts = matches.groupBy("excerpt_id").agg(
+        F.count("*").alias("n_items"), F.expr(f"min({remoteness}).match as closest")
+    )
+    return attach(docs, join_lookup(holders, verdicts, "excerpt_id"))
+
+
+def _overlap(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt_id`` of each document that has one, and each ``match`` of an excerpt."""
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     def of_items(template: Template, size: int, _: np.ndarray) -> np.ndarray:
         lengths = np.diff(template.offsets)
         suits = np.minimum(lengths, rule.window) == size
@@ -84,7 +114,21 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Dat
     found = _windows(
         docs, sizes, lambda _template, _size, hashes: passing_positions(shared.value, hashes), rule
     )
-    return attach(docs, _matches(_consistent_alignments(found, wanted), rule))
+    found = materialize(_as_excerpts(found, wanted), "excerpts")
+    alignments = _consistent_alignments(found.drop(*KEY).distinct(), wanted)
+    return found.select(*KEY, "excerpt_id").distinct(), _matches(alignments, rule)
+
+
+def _as_excerpts(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that the benchmark has, placed from their document's first, and a hash of all."""
+    in_document = Window.partitionBy(*KEY)
+    digest = F.xxhash64("form", "hash", "position", "values")
+    return (
+        join_lookup(found.drop("tokens"), wanted.select(*_SHAPE).distinct(), _SHAPE)
+        .distinct()
+        .withColumn("position", F.col("position") - F.min("position").over(in_document))
+        .withColumn("excerpt_id", F.bit_xor(digest).over(in_document))
+    )
 
 
 def _windows(docs: DataFrame, sizes: Sequence[int], choose: _Chooser, rule: MatchRule) -> DataFrame:
@@ -141,16 +185,16 @@ def _consistent_alignments(found: DataFrame, wanted: DataFrame) -> DataFrame:
     fillings = f"filter(arrays_zip(slots, item_values, values), s -> s.slots >= {Slot.NUMBER:d})"
     names = f"filter(fillings, filling -> filling.slots = {Slot.NAME:d})"
     return (
-        join_lookup(found, wanted, ["hash", "form"])
+        join_lookup(found, wanted, _SHAPE)
         .selectExpr(
-            *KEY,
+            "excerpt_id",
             "item",
             "form",
             "position - item_position as shift",
             "sequence(item_position, item_position + size(slots) - 1) as covered",
             f"{fillings} as fillings",
         )
-        .groupBy(*KEY, "item", "form", "shift")
+        .groupBy("excerpt_id", "item", "form", "shift")
         .agg(
             F.expr("array_distinct(flatten(collect_set(covered))) as covered"),
             F.expr("array_distinct(flatten(collect_set(fillings))) as fillings"),
@@ -161,18 +205,16 @@ def _consistent_alignments(found: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _matches(alignments: DataFrame, rule: MatchRule) -> DataFrame:
+    """The ``match`` of each excerpt and item, in the form that covers more of the item."""
     changed = "size(filter(fillings, filling -> filling.item_values != filling.values))"
     match = "struct(item.id as item_id, item.tokens as item_tokens, matched_tokens, changed_slots)"
     return (
-        alignments.groupBy(*KEY, "item", "form")
+        alignments.groupBy("excerpt_id", "item", "form")
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(covered)))) as matched_tokens"),
             F.expr(f"max({changed}) as changed_slots"),
         )
         .where(f"matched_tokens >= least({rule.min_tokens}, {rule.min_share} * item.tokens)")
-        .repartition(*KEY)
-        .groupBy(*KEY, F.col("item.id"), F.col("item.key_hash").alias("item_hash"))
+        .groupBy("excerpt_id", F.col("item.id"), F.col("item.key_hash"))
         .agg(F.expr(f"max_by({match}, struct(matched_tokens, -form)) as match"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
     )

@@ -60,9 +60,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains a benchmark item, and which."""
+    """Whether each document contains benchmark items, how many, and the closest."""
     benchmark = open_table(spark, data_dir, "benchmark")
-    return find_contamination(_texts(spark, data_dir), benchmark).drop("text")
+    return find_contamination(_texts(spark, data_dir), benchmark).drop("text", "excerpt_id")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from claimloom.llm.decontamination import decontaminate, find_contamination
+from claimloom.llm.decontamination import decontaminate, find_contamination, list_matches
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 WALK = (
@@ -50,19 +50,26 @@ def benchmark(spark):
 def matches(spark, benchmark):
     rng = random.Random(5)
     texts = [f"{prose(rng, 40)} {text} {prose(rng, 40)}" for text, _ in CASES.values()]
-    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark)
-    return dict(zip(CASES, found.orderBy("doc_id").collect(), strict=True))
+    docs = documents(spark, list(enumerate(texts)))
+    rows = find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    listed = list_matches(docs, benchmark).orderBy("item_id").collect()
+    return {
+        case: (row, [match for match in listed if match.excerpt_id == row.excerpt_id])
+        for case, row in zip(CASES, rows, strict=True)
+    }
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_cases(matches, case):
-    row, expected = matches[case], CASES[case][1]
-    assert [(match.item_id, match.changed_slots) for match in row.matches] == expected
-    assert row.contaminated == bool(expected)
+    (row, listed), expected = matches[case], CASES[case][1]
+    assert [(match.item_id, match.changed_slots) for match in listed] == expected
+    assert (row.contaminated, row.n_items) == (bool(expected), len(expected))
+    closest = [(row.closest.item_id, row.closest.changed_slots)] if row.closest else []
+    assert closest == expected[:1]
 
 
 def test_with_inconsistent_names_only_the_stretches_between_them_count(matches):
-    (consistent,), (partial,) = (matches[case].matches for case in ("other people", "long stretch"))
+    (consistent,), (partial,) = (matches[case][1] for case in ("other people", "long stretch"))
     assert consistent.item_tokens == consistent.matched_tokens == 27
     assert partial.matched_tokens == 21
 
@@ -74,6 +81,18 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_is_read(spark, benchmark):
     assert bag(decontaminate(docs, benchmark), "doc_id", "text") == Counter(odd_rows() + halves)
 
 
+def test_wording_in_many_documents_and_many_items_is_aligned_once(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 14)
+    items = [(number, f"{passage} q{prose(rng, 20)}") for number in range(200)]
+    rows = [(n, f"{prose(rng, n % 50)} {passage} {prose(rng, 20)}") for n in range(300)]
+    docs = documents(spark, [*rows, rows[0], (300, items[77][1])])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_contamination(docs, benchmark).select("n_items", "closest.item_id")
+    assert bag(found, "n_items", "item_id") == {(200, 0): 301, (200, 77): 1}
+    assert bag(list_matches(docs, benchmark), "n_documents") == {(300,): 200, (1,): 200}
+
+
 def test_empty_tables(spark, benchmark):
     assert decontaminate(documents(spark, []), benchmark).collect() == []
     assert decontaminate(documents(spark, [(1, QUESTION)]), benchmark.limit(0)).count() == 1
