@@ -166,17 +166,22 @@ def _segment_texts(texts: DataFrame, distinct: DataFrame, count: int) -> DataFra
     per_text = cuts.groupBy(*KEY).agg(
         F.collect_list(F.struct(*_SEGMENT, "offset", "size", "copies")).alias("cuts")
     )
-    return (
-        sources.dropDuplicates(KEY)
-        .join(per_text, KEY)
-        .selectExpr(
-            "inline(transform(cuts, cut -> struct(cut.anchor, cut.content,"
-            " substring(text, cut.offset + 1, cut.size), cut.copies)))"
-        )
-        .toDF(*_SEGMENT, "text", "copies")
+    # In SQL, a function over the cuts would copy the whole binary text for each of them.
+    return map_texts(
+        sources.dropDuplicates(KEY).join(per_text, KEY).select("text", "cuts"),
+        _copy_segments,
+        "anchor long, content long, text binary, copies long",
     )
 
 
+def _copy_segments(chunk: pa.RecordBatch) -> Columns:
+    data, offsets = utf8_bytes(chunk["text"])
+    anchors, contents, starts, sizes, copies = chunk["cuts"].flatten().flatten()
+    starts = offsets[owners_of(chunk["cuts"].value_lengths().to_numpy())] + starts.to_numpy()
+    raw, spans = data.tobytes(), zip(starts.tolist(), (starts + sizes.to_numpy()).tolist())
+    return anchors, contents, [raw[start:end] for start, end in spans], copies
+
+
 def _search_blocks(
     length: int, block_bytes: int, segments: pa.RecordBatch, groups: np.ndarray
 ) -> Iterator[Columns]:

@@ -75,6 +75,14 @@ def test_a_passage_with_too_many_contexts_for_one_block(spark):
     assert removed(spark, rows, 40, 1200) == brute_force(rows, 40)
 
 
+def test_two_copies_of_a_text_of_several_megabytes(spark):
+    text = random.Random(9).randbytes(2_000_000).hex()
+    assert removed(spark, [(1, text), (2, f"<{text}>")]) == {
+        (1, "[{0, 4000000}]", b""): 1,
+        (2, "[{1, 4000001}]", b"<>"): 1,
+    }
+
+
 def test_an_empty_table_and_impossible_settings(spark):
     assert removed(spark, []) == Counter()
     with pytest.raises(ValueError):
