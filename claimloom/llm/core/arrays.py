@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Tables for more values than this are not kept, or one long text would burden a worker for good.
+_KEPT_POWERS = 1 << 19
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -84,13 +86,17 @@ def rolling_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of non-zero values, the same wherever the span lies."""
-    powers, inverses = _powers(max(len(values).bit_length(), 19))
+    powers, inverses = _kept_powers() if len(values) < _KEPT_POWERS else _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
+def _powers(count: int) -> list[np.ndarray]:
     bases = (_BASE, pow(_BASE, -1, 1 << 64))
-    return [np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases]
+    return [np.cumprod(np.broadcast_to(np.uint64(base), count)) for base in bases]
+
+
+@cache
+def _kept_powers() -> list[np.ndarray]:
+    return _powers(_KEPT_POWERS)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimloom.llm.core import sieve, tokens
-from claimloom.llm.core.arrays import rolling_hashes, rolling_minima, slices
+from claimloom.llm.core.arrays import rolling_hashes, rolling_minima, slices, span_hashes
 from claimloom.llm.core.components import LINKS, connected_components, unite
 from claimloom.llm.core.documents import attach, keyed, unwrap
 from claimloom.llm.core.tiles import deal_into_tiles, map_tiles
@@ -36,6 +36,12 @@ def test_rolling_windows(values, width):
     assert rolling_minima(array, width).tolist() == [min(w) for w in windows if len(w) == width]
 
 
+def test_a_span_has_one_hash_in_short_and_in_very_long_arrays():
+    values, starts = np.tile(np.arange(1, 11, dtype=np.uint8), 100_000), np.array([0, 999_990])
+    (alone,) = span_hashes(values[:10], starts[:1], starts[:1] + 10)
+    assert span_hashes(values, starts, starts + 10).tolist() == [alone, alone]
+
+
 @given(st.lists(st.integers(0, 20)))
 def test_slices_cover_everything_within_the_limit(sizes):
     parts = [sizes[part] for part in slices(np.array(sizes, int), 10)]
