@@ -87,8 +87,35 @@ class ToxicityModel:
     vocabulary: np.ndarray
     parameters: gru.Parameters
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic; 0 for a text without words."""
+    def score(self, texts: pa.Array, passage_size: int = CHUNK_BYTES) -> np.ndarray:
+        """The probability that each text is toxic; 0 for a text without words.
+
+        The network needs about 80 bytes per character, so a long text is read passage by passage.
+        """
+        is_long, scores = pc.binary_length(texts).to_numpy() > passage_size, np.zeros(len(texts))
+        if not is_long.all():
+            scores[~is_long] = self._score_whole(texts.filter(~is_long))
+        for row in np.flatnonzero(is_long):
+            passages = self.passages(texts[row].as_py(), passage_size)
+            scores[row] = max(self._score_whole(pa.array([passage]))[0] for passage in passages)
+        return scores
+
+    def passages(self, text: str, size: int) -> Iterator[str]:
+        """Overlapping parts of about ``size`` characters that have the same windows as the text."""
+        window, stride = self.settings.window, self.settings.stride
+        start, reach = 0, size
+        while start + reach < len(text):
+            _, words = _read_words(pa.array([text[start : start + reach]]))
+            # The last word may be cut off. The next passage begins with this one's last window.
+            last = (len(words.starts) - 1 - window) // stride * stride
+            if last > 0:
+                yield text[start : start + words.ends[last + window - 1]]
+                start, reach = start + words.starts[last], size
+            else:
+                reach *= 2
+        yield text[start:]
+
+    def _score_whole(self, texts: pa.Array) -> np.ndarray:
         windows = self.cut(texts)
         logits = self.window_logits(windows, self.word_inputs(windows))
         scores = np.zeros(len(texts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,32 @@ def test_a_score_does_not_depend_on_its_neighbours(model):
     assert model.score(pa.array(texts)) == pytest.approx(alone, rel=1e-4)
 
 
+@pytest.mark.parametrize("size", [10, 700, 3000])
+def test_passages_have_the_windows_of_the_whole_text(model, size):
+    def window_logits(text):
+        windows = model.cut(pa.array([text]))
+        return model.window_logits(windows, model.word_inputs(windows))
+
+    rng = random.Random(size)
+    texts = [f"{insulting(rng, 900)}{' ' * 5000}{'a' * 5000} {prose(rng, n)}" for n in (0, 20, 555)]
+    for text in texts:
+        first, *later = map(window_logits, model.passages(text, size))
+        joined = np.concatenate([first, *[logits[1:] for logits in later]])
+        assert later and joined == pytest.approx(window_logits(text), abs=1e-4)
+    mixed = pa.array([*texts, "", "-" * 5000, "short"])
+    assert model.score(mixed, size) == pytest.approx(model.score(mixed), rel=1e-4)
+
+
+def test_a_very_long_text_is_scored_in_little_memory(model):
+    text = pa.array([" ".join([prose(random.Random(12), 10_000)] * 100) + " snarfle"])
+    tracemalloc.start()
+    try:
+        assert model.score(text)[0] >= 0.5
+        assert tracemalloc.get_traced_memory()[1] < 10 * text.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_stay(spark, model):
     docs = documents(spark, [*odd_rows(), (-7, "you vextrop snarfle")])
     assert bag(drop_toxic(docs, model), "doc_id", "text") == Counter(odd_rows())
