@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimloom.llm import jobs, sql
+from claimloom.llm.__main__ import main
+from claimloom.llm.token_store import TokenStore
 from claimloom.sources.scratch import materialize
 from tests.compare import assert_same, rows, run_sql
 from tests.llm.corpora import documents, odd_rows, token_ids
@@ -66,6 +68,13 @@ def test_stored_token_ids(spark, sample_dir, texts):
     assert rows(jobs.stored_token_ids(spark, sample_dir)) == expected
 
 
+def test_the_command_line_keeps_the_result_and_the_token_store(spark, sample_dir, texts, tmp_path):
+    main(["stored_token_ids", sample_dir, str(tmp_path)])
+    assert pq.read_table(tmp_path / "stored_token_ids").num_rows == len(texts)
+    ids = TokenStore.open(str(tmp_path / "tokens")).get(max(texts))
+    assert ids.tolist() == [*token_ids("byte_bpe_50k.json", texts[max(texts)]), 2]
+
+
 def test_repeated_substrings(spark, sample_dir, texts):
     expected = []
     for doc_id, spans, kept in brute_force(list(texts.items()), 200):
