@@ -3,6 +3,9 @@
 The claims are scanned once, however many studies there are. Facts are reduced to one row per
 person and year, or per person, condition and year, before they meet the definitions.
 
+Tables that grow with the population are joined by sorting. Spark would guess their size from a few
+columns' share of the compressed files, and take millions of rows to be small enough to broadcast.
+
 ``studies`` has ``study_id``, ``condition_name``, ``index_year``, ``min_age``, ``washout_days``,
 ``followup_days`` and ``needs_drug_cover``. ``events`` are diagnoses as ``bene_id``,
 ``condition_name`` and ``dx_dt``.
@@ -96,7 +99,7 @@ def cohorts(
         .groupBy(*_MEMBER, "index_dt", "followup_days")
         .agg(F.min("death_dt").alias("death_dt"))
     )
-    members = materialize(members, "study-members")
+    members = materialize(members, "study-members").hint("merge")
     admissions = first_event_after_index(members, inpatient, "followup_days", keys=_MEMBER)
     return time_to_event(members.join(admissions, _MEMBER, "left"), "followup_days").select(
         *_MEMBER, "index_dt", "first_admit_dt", "death_dt", "days_followed"
@@ -137,7 +140,7 @@ def design_sensitivity(
 
 def _enrolled_rows(beneficiaries: DataFrame) -> DataFrame:
     rows = beneficiaries.select(*PERSON_YEAR, "birth_dt", "death_dt")
-    return join_lookup(rows, two_year_enrollment(beneficiaries), PERSON_YEAR, "left")
+    return join_lookup(rows, two_year_enrollment(beneficiaries).hint("merge"), PERSON_YEAR, "left")
 
 
 def _diagnosed_rows(rows: DataFrame, events: DataFrame, studies: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def _diagnosed_rows(rows: DataFrame, events: DataFrame, studies: DataFrame) -> D
         .agg(F.min("dx_dt").alias("index_dt"), F.max("dx_dt").alias("last_dt"))
         .withColumn("prior_dt", F.lag("last_dt").over(earlier_years))
     )
-    diagnosed = join_lookup(rows, first_of_year, PERSON_YEAR)
+    diagnosed = join_lookup(rows, first_of_year.hint("merge"), PERSON_YEAR)
     return _judge_for_studies(diagnosed, studies, ["condition_name", "year"])
 
 
