@@ -19,13 +19,13 @@ from claimloom.operators.staging import (
 )
 from claimloom.sources.frames import union_by_name
 from claimloom.sources.store import TableStore
-from claimloom.streaming.live import LiveTable, appended_table, first_sightings, upserted_table
+from claimloom.streaming.live import LiveTable, appended_table, upserted_table
 
 
 def distinct_diagnoses(store: TableStore, inpatient: DataFrame, outpatient: DataFrame) -> LiveTable:
     """The long diagnosis table, to which a claim that is sent again adds nothing."""
     diagnoses = claim_diagnoses({"inpatient": inpatient, "outpatient": outpatient})
-    return appended_table(store, "claim_diagnoses", first_sightings(diagnoses))
+    return appended_table(store, "claim_diagnoses", diagnoses, "dx_dt")
 
 
 def episode_registry(

@@ -41,33 +41,31 @@ def fill_quality(store: TableStore, fills: DataFrame, beneficiaries: DataFrame)
 def monthly_drug_spend(store: TableStore, fills: DataFrame, products: DataFrame) -> LiveTable:
     """Distinct fills, distinct people and spending per month and drug class.
 
-    A distinct count cannot be added up across batches, but first sightings can. Each fill yields
-    two records, itself and "this person used this class this month", and one de-duplication passes
-    on only those never seen before.
+    A distinct count cannot be added up across batches, but first sightings can. Fills that were
+    never seen before are kept in ``monthly_drug_spend_fills``, and each first "this person used
+    this class this month" in ``monthly_drug_spend_users``. Only those add to the totals.
     """
-    key = ["month", "drug_class"]
-    # A stateful stream runs without adaptive execution, so the lookup's size is checked here.
+    name, key = "monthly_drug_spend", ["month", "drug_class"]
+    # A stream's size is unknown when its join is planned, so the lookup's size is checked here.
     classes, n_bytes = materialize_measured(products.select("ndc", "drug_class"), "drug-classes")
     if n_bytes <= BROADCASTABLE_BYTES:
         classes = F.broadcast(classes)
-    increments = (
+    classified = (
         stage_drug_events(fills)
         .where("fill_dt is not null")
         .join(classes, "ndc", "left")
-        .selectExpr(
-            "trunc(fill_dt, 'month') as month",
-            "coalesce(drug_class, 'unknown') as drug_class",
-            "bene_id",
-            "inline(array((pde_id, fill_dt, ndc, quantity, days_supply, total_cost), null))",
-        )
-        .transform(first_sightings)
-        .selectExpr(
-            *key,
-            "bigint(fill_dt is not null) as n_fills",
-            "bigint(fill_dt is null and bene_id is not null) as n_people",
-            "coalesce(total_cost, 0) as total_cost",
-        )
+        .fillna("unknown", "drug_class")
     )
+    new_fills = first_sightings(store, f"{name}_fills", "fill_dt")
+    new_users = first_sightings(store, f"{name}_users", "month")
+
+    def increments(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = new_fills(batch, batch_id).withColumn("month", F.trunc("fill_dt", "month"))
+        users = new_users(added.where("bene_id is not null").select(*key, "bene_id"), batch_id)
+        return added.selectExpr(
+            *key, "1L as n_fills", "0L as n_people", "coalesce(total_cost, 0) as total_cost"
+        ).unionByName(users.selectExpr(*key, "0L as n_fills", "1L as n_people", "0D as total_cost"))
+
     schema = "month date, drug_class string, n_fills bigint, n_people bigint, total_cost double"
     totals = partial(add_to_totals, key=key)
-    return upserted_table(store, "monthly_drug_spend", increments, schema, key, totals)
+    return upserted_table(store, name, classified, schema, key, totals, prepare=increments)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimloom.sources.frames import empty_table, union_tagged
-from claimloom.sources.scratch import scratch_scope
+from claimloom.sources.scratch import materialize_counted, scratch_scope
 from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
 
@@ -27,6 +27,12 @@ STATE_SETTINGS = {
 }
 _STARTING = threading.Lock()
 
+# The most rows of a batch that are sent whole to every executor.
+SMALL_BATCH_ROWS = 100_000
+
+# Takes a batch and its number, and returns the rows to go on with.
+BatchStep = Callable[[DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -58,27 +64,32 @@ class LiveTable:
         return self.read()
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch where it first occurs.
+def first_sightings(store: TableStore, name: str, day: str) -> BatchStep:
+    """A step that stores and returns the distinct rows of a batch that no earlier batch had.
 
-    ``dropDuplicates`` would ship every copy of a row to the one task that holds its state. An
-    aggregate combines copies before the shuffle. In a stream the current time is that of the batch,
-    also in a replay, so a row is new if its first and its latest sighting have the same time.
+    The rows seen so far lie in table ``name``, with one partition per batch, which a replayed batch
+    overwrites. Comparing whole batches with Parquet costs far less than a state lookup for each
+    row. Stored rows outside the batch's range of dates, in column ``day``, are skipped, and those
+    that a small batch does not repeat are not shuffled.
     """
-    return (
-        rows.withColumn("_seen", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg(F.expr("min(_seen) = max(_seen) as _new"))
-        .where("_new")
-        .drop("_new")
-    )
 
+    def record(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows, partition = batch.distinct(), f"{name}/batch={batch_id}"
+        if batch_id == 0:
+            return store.save(partition, rows)
+        if not store.has(f"{name}/batch={batch_id - 1}"):
+            raise FileNotFoundError(f"{store.path(name)} lacks the rows of earlier batches")
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(store.path(name))
+        seen = stored.where(f"batch < {batch_id}").drop("batch")
+        with scratch_scope(store.spark):
+            return store.save(partition, _unseen(rows, seen, day))
+
+    return record
 
-def appended_table(store: TableStore, name: str, rows: DataFrame) -> LiveTable:
-    """A table with one partition per batch, which a replayed batch overwrites."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.replace_partition(name, "batch", batch_id, batch)
+def appended_table(store: TableStore, name: str, rows: DataFrame, day: str) -> LiveTable:
+    """A table to which each batch adds its ``first_sightings``."""
+    append = first_sightings(store, name, day)
 
     def read() -> DataFrame:
         if not store.has(name):
@@ -96,16 +107,20 @@ def upserted_table(
     key: Sequence[str],
     changes: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = 0,
+    prepare: BatchStep | None = None,
 ) -> LiveTable:
     """A table in which each batch replaces the rows of some keys.
 
     ``changes`` gets a batch and the table as it was before that batch, and returns the new rows. A
     replayed batch sees the same table and overwrites its own output, so it takes effect once. With
-    ``buckets``, it gets only those parts of the table in which the batch's keys fall.
+    ``buckets``, it gets only those parts of the table in which the batch's keys fall. With
+    ``prepare``, it gets what that step makes of the batch.
     """
     path, columns = store.path(name), StructType.fromDDL(schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if prepare:
+            batch = prepare(batch, batch_id)
         table = UpsertTable(batch.sparkSession, path, columns, key, buckets=buckets)
         stored = table.read_near(batch, batch_id) if buckets else table.read(before=batch_id)
         with scratch_scope(store.spark):
@@ -124,3 +139,15 @@ def add_to_totals(increments: DataFrame, stored: DataFrame, key: Sequence[str])
         .agg(*sums, F.bool_or("_new").alias("_changed"))
         .where("_changed")
     )
+
+
+def _unseen(rows: DataFrame, seen: DataFrame, day: str) -> DataFrame:
+    """The rows that equal none of ``seen``, nulls being equal."""
+    rows, n_rows = materialize_counted(rows, "arrived")
+    first, last = rows.selectExpr(f"string(min({day}))", f"string(max({day}))").first()
+    in_range = F.col(day).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    seen = seen.where(in_range | F.isnull(day)).toDF(*[f"_seen_{name}" for name in seen.columns])
+    equal = F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in rows.columns))
+    if n_rows <= SMALL_BATCH_ROWS:
+        seen = seen.join(F.broadcast(rows), equal, "left_semi")
+    return rows.join(seen.hint("merge"), equal, "left_anti")

@@ -17,7 +17,7 @@ from claimloom.sources.store import TableStore
 from claimloom.sources.upserts import UpsertTable
 from claimloom.streaming.claims import episode_registry
 from claimloom.streaming.live import STATE_SETTINGS
-from tests.builders import claim, on, write_folder
+from tests.builders import claim, fill, on, write_folder
 from tests.compare import assert_same, rows, run_sql
 from tests.messy import messy_tables
 
@@ -111,3 +111,15 @@ def test_a_small_batch_reads_one_bucket_and_leaves_no_scratch(spark, tmp_path, m
     assert rows(history.where("clm_id = 'A/7'"), "version") == [(1,), (2,), (3,)]
     assert [len(buckets) for buckets in opened] == [0, 1, 1] and len(history.inputFiles()) > 20
     assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("small_batch", [0, 100], ids=["large batches", "small batches"])
+def test_resent_fills_count_once_without_state_per_fill(spark, tmp_path, monkeypatch, small_batch):
+    monkeypatch.setattr("claimloom.streaming.live.SMALL_BATCH_ROWS", small_batch)
+    early = [fill("A", 0, tot_rx_cst_amt="5"), fill(None, 0, None, None, pde_id=None)]
+    late = [*early, fill("A", 0, tot_rx_cst_amt="7"), fill("B", 1), fill("A", 400)]
+    for part, feed in enumerate([2 * early, late]):
+        data_dir = write_folder(tmp_path / "data", part, drug_events=feed)
+        spend = streams.stream_monthly_drug_spend(spark, data_dir, str(tmp_path / "out"))
+    assert rows(spend) == [(on(-14), "unknown", 4, 2, 12.0), (on(381), "unknown", 1, 1, 0.0)]
+    assert not list((tmp_path / "out").glob("*_progress/state/*"))
