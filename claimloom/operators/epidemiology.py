@@ -161,7 +161,7 @@ def monthly_incidence(
         .agg(F.expr("bit_or(today & ~coalesce(recent, 0)) as onsets"))
         .where("onsets != 0")
         .withColumn("year", F.year("month"))
-        .join(enrolled, PERSON_YEAR, "left_semi")
+        .join(enrolled.hint("merge"), PERSON_YEAR, "left_semi")
         .groupBy("month")
         .agg(_count_each("onsets", list(BITS)))
         .selectExpr("month", "inline(counts)")

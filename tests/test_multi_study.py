@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from claimloom.plans import cohorts
+from claimloom.plans import cohorts, conditions
 
 
 def broadcast_join_keys(spark, job, data_dir: str) -> set[str]:
@@ -28,3 +28,12 @@ def broadcast_join_keys(spark, job, data_dir: str) -> set[str]:
 def test_cohorts_broadcast_only_definitions_and_codes(spark, messy_dir):
     keys = broadcast_join_keys(spark, cohorts.multi_study_cohorts, messy_dir)
     assert keys == {"condition_name", "_stem"}
+
+
+def test_attrition_broadcasts_only_definitions_and_codes(spark, messy_dir):
+    keys = broadcast_join_keys(spark, cohorts.multi_study_attrition, messy_dir)
+    assert keys == {"condition_name", "year", "_stem"}
+
+
+def test_incidence_does_not_broadcast_enrollment(spark, messy_dir):
+    assert "bene_id" not in broadcast_join_keys(spark, conditions.monthly_incidence, messy_dir)
