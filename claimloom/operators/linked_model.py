@@ -29,6 +29,9 @@ PARENTS = {
     "drug_exposure": "person",
 }
 
+# Bare keys compress so well that tasks sized by shuffled bytes would hold over ten million of them.
+KEYS_PER_TASK = 1_000_000
+
 _VISIT = ["bene_id", "setting", "clm_id", "from_dt"]
 
 
@@ -57,23 +60,32 @@ def store_linked_model(
 
 
 def integrity_faults(tables: Mapping[str, DataFrame]) -> list[str]:
-    """A line for each table with a null or repeated key, or with a reference to no row."""
+    """A line for each table with a null or repeated key, or with a reference to no row.
+
+    Keys are compared as exact bitmaps, so a task holds one entry for 64 neighbouring keys.
+    """
     faults = {}
     for name, parent in PARENTS.items():
-        keys = tables[name].groupBy(F.col(f"{name}_id").alias("id")).count()
-        faults[f"{name}: null or repeated key"] = keys.where("id is null or count > 1").select("id")
+        keys = _key_bitmap(tables[name], f"{name}_id")
+        repeated = keys.where("word is null or n_rows > bit_count(bits)")
+        faults[f"{name}: null or repeated key"] = repeated.select("word")
         if parent:
             key = f"{parent}_id"
-            lost = tables[name].select(key).distinct().join(tables[parent], key, "left_anti")
-            faults[f"{name}: reference to no {parent}"] = lost.toDF("id")
+            known = _key_bitmap(tables[parent], key).selectExpr("word", "bits as known")
+            both = _key_bitmap(tables[name], key).join(known.hint("merge"), "word", "left")
+            lost = both.where("known is null or (bits & ~known) != 0")
+            faults[f"{name}: reference to no {parent}"] = lost.select("word")
     found = union_tagged(faults, "fault").select("fault").distinct()
     return sorted(row.fault for row in found.collect())
 
 
 def records_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each person with the number of their rows in the other tables, counted along the keys."""
-    per_visit = tables["condition"].groupBy("visit_id").agg(F.count("*").alias("n_conditions"))
-    visits = tables["visit"].join(per_visit, "visit_id", "left")
+    conditions, visits = tables["condition"], tables["visit"]
+    n_tasks = 1 + (conditions.count() + visits.count()) // KEYS_PER_TASK
+    conditions, visits = (rows.repartition(n_tasks, "visit_id") for rows in (conditions, visits))
+    per_visit = conditions.groupBy("visit_id").agg(F.count("*").alias("n_conditions"))
+    visits = visits.join(per_visit.hint("merge"), "visit_id", "left")
     ones = union_by_name(
         [
             tables["observation_period"].selectExpr("person_id", "1 as n_periods"),
@@ -89,6 +101,13 @@ def records_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counted.select("bene_id", "person_id", "birth_dt", "death_dt", *names)
 
 
+def _key_bitmap(table: DataFrame, key: str) -> DataFrame:
+    """Per ``word`` of 64 integers, the ``bits`` of those that occur as a key, and ``n_rows``."""
+    return table.groupBy(F.expr(f"shiftright(bigint({key}), 6) as word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) as bits"), F.expr("count(*) as n_rows")
+    )
+
+
 def _store_visits(store: TableStore, staged: StagedClaims, people: DataFrame) -> None:
     settings = ("inpatient", "outpatient", "carrier")
     claims = union_tagged({name: staged.table(f"stg_{name}") for name in settings}, "setting")

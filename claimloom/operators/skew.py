@@ -39,8 +39,7 @@ def rank_in_groups(
     is numbered on its own, and a group that began in earlier slices adds its count from those.
     """
     if not keys:
-        one_group = frame.withColumn("_all", F.lit(0))
-        return rank_in_groups(one_group, ["_all"], order, name).drop("_all")
+        return _rank_all(frame, order, name)
     sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "ranked")
     earlier_slices = (
@@ -74,3 +73,21 @@ def explode_range(frame: DataFrame, length: str, name: str, spread: bool = False
         blocks = blocks.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     copies = f"explode(sequence(_block, least(_block + {_BLOCK}, bigint({length})) - 1))"
     return blocks.selectExpr("*", f"{copies} as {name}").drop("_block")
+
+
+def _rank_all(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Rank a single group, whose slices can be numbered as they are written.
+
+    A window over the slices would shuffle them again, and give several of them to one task.
+    """
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places)
+    sliced = materialize(sliced, "ranked")
+    so_far = Window.partitionBy(F.lit(0)).orderBy("_slice")
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .select("_slice", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
+    )
+    shifted = sliced.join(F.broadcast(shifts), "_slice")
+    return shifted.select(*frame.columns, F.expr(f"_place + _shift as {name}"))

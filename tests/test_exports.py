@@ -74,6 +74,30 @@ def test_linked_tables_reject_with_a_reason_and_notice_broken_keys(spark, tmp_pa
     assert linked_model.integrity_faults(tables) == expected
 
 
+def linked_keys(spark, n_rows: int) -> dict:
+    """Five consistent tables of bare keys, half of which are negative."""
+    keys = [f"id as {name}_id" for name in linked_model.PARENTS]
+    table = spark.range(-n_rows // 2, n_rows // 2).selectExpr(*keys)
+    return dict.fromkeys(linked_model.PARENTS, table)
+
+
+@pytest.mark.parametrize(
+    "key, reference, faults",
+    [
+        (2**62, -100, []),
+        (63, 99, ["null or repeated key"]),
+        (-1, 100, ["null or repeated key", "reference to no visit"]),
+        (100, 2**40, ["reference to no visit"]),
+        ("null", "null", ["null or repeated key", "reference to no visit"]),
+    ],
+)
+def test_one_bad_key_is_found_among_its_neighbours(spark, key, reference, faults):
+    tables = linked_keys(spark, 200)
+    row = spark.sql(f"select bigint({key}) as condition_id, bigint({reference}) as visit_id")
+    tables["condition"] = tables["condition"].select(*row.columns).union(row)
+    assert linked_model.integrity_faults(tables) == [f"condition: {fault}" for fault in faults]
+
+
 def test_a_release_coarsens_traits_until_groups_are_large_enough(spark, configure, tmp_path):
     # Members, sex code, year of birth and state, with the level and traits that they must get.
     groups = [

@@ -108,6 +108,12 @@ def test_ranks_across_slices_equal_a_window(tiny_partitions, claims, keys):
     assert_same(rank_in_groups(claims, keys, order), claims.withColumn("rank", expected))
 
 
+def test_one_group_is_ranked_without_sorting_its_slices_again(tiny_partitions, claims):
+    plan = rank_in_groups(claims, [], ["from_dt", "id"])._jdf.queryExecution().executedPlan()
+    sorts = [line for line in plan.toString().splitlines() if "Sort [" in line]
+    assert not any("from_dt" in line for line in sorts)
+
+
 @pytest.mark.parametrize("spread", [False, True])
 def test_rows_are_repeated_across_block_edges(spark, spread):
     lengths = spark.range(1).selectExpr("explode(array(null, -1, 0, 1, 4096, 4097, 9000)) as n")
