@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom import __version__
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
 from claimloom.functions.parsing import parse_text, quoted
 from claimloom.operators import codesets, summaries
@@ -20,15 +21,22 @@ from claimloom.operators.staging import STAGED_TABLES, StagedClaims
 from claimloom.plans import reports
 from claimloom.session import once, run_together
 from claimloom.sources.csv_files import read_text_csv
-from claimloom.sources.delivery import PUBLIC_USE_LAYOUT, DeliveryLayout, load_raw
-from claimloom.sources.files import child, list_names, write_text
+from claimloom.sources.delivery import (
+    PUBLIC_USE_LAYOUT,
+    DeliveryLayout,
+    delivery_fingerprint,
+    load_raw,
+)
+from claimloom.sources.files import child, list_names, read_text, write_text
 from claimloom.sources.folder import STATUS_FILE, DataFolder
 from claimloom.sources.frames import union_by_name, union_tagged
+from claimloom.sources.progress import Progress
 from claimloom.sources.schemas import LOOKUP_TABLES, SUMMARY_COLUMNS
 from claimloom.sources.staged import save_staged
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
 
+RAW_TABLES = ("raw_bene", "raw_inpatient", "raw_outpatient", "raw_pde")
 PERSON_TABLES = (*STAGED_TABLES, "baseline_conditions", "charlson", "cohort")
 
 
@@ -44,20 +52,30 @@ def run_study(
 
     Returns the lines of the reports, or None if ``stop_after`` ends the run early. Each table is
     built from stored tables as soon as those are there, so the CSV text is parsed once and the
-    cohort does not wait for the fills. Every table and report is replaced, which also makes it safe
-    to start again after a run has stopped at any point. Any job accepts the output as its input.
+    cohort does not wait for the fills. A rerun replaces every table and report. After a run has
+    stopped at any point, the next one keeps only the raw and staged tables that were finished from
+    the same files, by path, size and modification time. Any job accepts the output as its input.
     ``status.txt`` reads ``complete`` only while everything stored comes from one finished run.
     Quality findings remove nothing and stop nothing.
     """
     if stop_after not in (None, "raw", "staging"):
         raise ValueError(f"unknown layer to stop after: {stop_after}")
-    store, delivered = TableStore(spark, out_dir), load_raw(spark, raw_dir, layout)
-    write_text(spark, store.path(STATUS_FILE), "incomplete")
-    raw = {name: once(partial(store.save, name, table)) for name, table in delivered.items()}
-    typed = StagedClaims.from_raw(lambda name: raw[name]())
-    staging = {name: once(partial(_store_staged, store, typed, name)) for name in STAGED_TABLES}
+    store, delivered = TableStore(spark, out_dir), once(partial(load_raw, spark, raw_dir, layout))
+    source = f"{__version__} {delivery_fingerprint(spark, raw_dir, layout)}"
+    progress = Progress(store, source, read_text(spark, store.path(STATUS_FILE)) == "incomplete")
+    if not progress.resuming:
+        # A delivery that cannot be opened leaves a complete output as it is.
+        delivered()
+        write_text(spark, store.path(STATUS_FILE), "incomplete")
+
+    def store_raw(name: str) -> DataFrame:
+        return store.save(name, delivered()[name])
+
+    raw = {name: once(partial(progress.table, name, store_raw)) for name in RAW_TABLES}
+    store_staged = partial(_store_staged, store, StagedClaims.from_raw(lambda name: raw[name]()))
+    staging = {name: once(partial(progress.table, name, store_staged)) for name in STAGED_TABLES}
     if stop_after:
-        run_together(spark, *(raw if stop_after == "raw" else staging).values())
+        run_together(spark, *(raw if stop_after == "raw" else raw | staging).values())
         return None
 
     # The cohort is a long chain of small steps. Its inputs go first, and the fills, which are most
@@ -73,6 +91,7 @@ def run_study(
         lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
         lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
         staging["stg_pde"],
+        *raw.values(),
     )
     write_text(spark, store.path(STATUS_FILE), "complete")
     lines = [

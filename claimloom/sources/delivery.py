@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.session import run_together
 from claimloom.sources.csv_files import read_text_csv, read_yearly_files
 from claimloom.sources.files import child
+from claimloom.sources.frames import union_tagged
 from claimloom.sources.schemas import SUMMARY_YEARS
 
 
@@ -48,3 +49,15 @@ def load_raw(
         "raw_pde": lambda: read(layout.fills),
     }
     return dict(zip(readers, run_together(spark, *readers.values())))
+
+
+def delivery_fingerprint(
+    spark: SparkSession, raw_dir: str, layout: DeliveryLayout = PUBLIC_USE_LAYOUT
+) -> str:
+    """A text that changes with the layout, and with any file's path, size or modification time."""
+    summaries = [layout.summary.format(year=year) for year in layout.years]
+    names = (*summaries, layout.inpatient, layout.outpatient, layout.fills)
+    files = {name: spark.read.format("binaryFile").load(child(raw_dir, name)) for name in names}
+    stamp = "bit_xor(xxhash64(name, path, length, modificationTime))"
+    n_files, stamps = union_tagged(files, "name").selectExpr("count(*)", stamp).first()
+    return f"{layout} {n_files} {stamps}"

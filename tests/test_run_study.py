@@ -133,3 +133,23 @@ def test_a_restart_over_stale_output_equals_a_clean_run(spark, messy_dir, tmp_pa
         assert report(tmp_path / "out", name)[1:] == expected
     sizes = {name: n for name, n, _ in rows(delivery.stored_table_sizes(spark, store.root))}
     assert sizes == {name: store.load(name).count() for name in delivery.PERSON_TABLES}
+
+
+def test_a_restart_keeps_only_what_was_finished_from_the_same_files(spark, tmp_path):
+    out, raw_dir = tmp_path / "out", write_delivery(tmp_path / "raw", **ONE_EXCLUSION_EACH)
+    tables = {*delivery.RAW_TABLES, *delivery.STAGED_TABLES}
+
+    def rewritten(**settings) -> set[str]:
+        before = set(out.rglob("part-*"))
+        delivery.run_study(spark, raw_dir, str(out), **settings)
+        written = set(out.rglob("part-*")) - before
+        return tables & {file.relative_to(out).parts[0] for file in written}
+
+    assert rewritten(stop_after="staging") == tables
+    write_delivery(tmp_path / "raw", **ONE_EXCLUSION_EACH, drug_events=[fill("member", 0)])
+    assert rewritten(stop_after="staging") == tables
+    store = TableStore(spark, str(out))
+    store.save_all({"raw_pde": spark.range(1), "stg_inpatient": spark.range(1)})
+    assert rewritten() == {"raw_pde", "stg_inpatient"}
+    assert [int(n) for _, n in report(out, "table_profile")[1:]] == [21, 7, 2, 9, 1, 16, 1]
+    assert rewritten(stop_after="staging") == tables
