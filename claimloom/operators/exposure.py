@@ -6,7 +6,7 @@ days from its ``start_dt`` to its ``end_dt``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
@@ -43,9 +43,20 @@ def usable_fills(fills: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def drug_eras(fills: DataFrame, max_gap: int = ERA_GAP_DAYS) -> DataFrame:
-    """Periods of exposure per person and ingredient that bridge at most ``max_gap`` days."""
-    eras = merge_intervals(fills.distinct(), ["bene_id", "ingredient"], max_gap)
+def drug_eras(
+    fills: DataFrame, max_gap: int = ERA_GAP_DAYS, hot: Column | None = None
+) -> DataFrame:
+    """Periods of exposure per person and ingredient that bridge at most ``max_gap`` days.
+
+    ``hot`` is a condition on ``bene_id`` for the people who may have too many fills for one task,
+    by default everybody. It changes no era, but the others' fills are shuffled only once.
+    """
+    keys = ["bene_id", "ingredient"]
+    is_hot = F.lit(True) if hot is None else hot.eqNullSafe(True)
+    eras = union_by_name(
+        merge_intervals(fills.where(theirs), keys, max_gap, distinct=True, hot_keys=hot_keys)
+        for theirs, hot_keys in ((is_hot, True), (~is_hot, False))
+    )
     return eras.withColumnRenamed("n_intervals", "n_fills")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -15,25 +15,35 @@ def number_runs(intervals: DataFrame, keys: Sequence[str], max_gap: int = 0) ->
     ``run`` number and ``new_days``, the days that no earlier interval covers. Intervals with the
     same start are combined first, so the window sees at most one row per key and calendar day.
     """
-    in_order = Window.partitionBy(*keys).orderBy("start_dt")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    opens_run = F.expr(f"_reach is null or datediff(start_dt, _reach) > {max_gap + 1}")
-    new_days = F.expr("greatest(datediff(end_dt, greatest(date_sub(start_dt, 1), _reach)), 0)")
-    return (
-        intervals.groupBy(*keys, "start_dt")
-        .agg(F.max("end_dt").alias("end_dt"), F.count("*").alias("n_intervals"))
-        .withColumn("_reach", F.max("end_dt").over(before))
-        .withColumns({"run": F.count_if(opens_run).over(so_far), "new_days": new_days})
-        .drop("_reach")
+    daily = intervals.groupBy(*keys, "start_dt").agg(
+        F.max("end_dt").alias("end_dt"), F.count("*").alias("n_intervals")
     )
+    return _with_runs(daily, Window.partitionBy(*keys).orderBy("start_dt"), max_gap)
+
 
+def merge_intervals(
+    intervals: DataFrame,
+    keys: Sequence[str],
+    max_gap: int = 0,
+    distinct: bool = False,
+    hot_keys: bool = True,
+) -> DataFrame:
+    """One row per key and run: ``start_dt``, ``end_dt``, ``n_intervals`` and ``days_covered``.
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int = 0) -> DataFrame:
-    """One row per key and run: ``start_dt``, ``end_dt``, ``n_intervals`` and ``days_covered``."""
+    With ``distinct``, rows that are equal in every column count as one interval. Without
+    ``hot_keys``, each key's rows are sorted as they are, which gives the same runs in one shuffle.
+    """
+    if hot_keys:
+        numbered = number_runs(intervals.distinct() if distinct else intervals, keys, max_gap)
+    else:
+        # Sorting by every column puts copies side by side, and only the first has its own rank.
+        others = intervals.drop(*keys, "start_dt").columns
+        in_order = Window.partitionBy(*keys).orderBy("start_dt", *others)
+        counts = F.rank().over(in_order) == F.row_number().over(in_order) if distinct else F.lit(1)
+        counted = intervals.withColumn("n_intervals", counts.cast("long"))
+        numbered = _with_runs(counted, in_order, max_gap)
     return (
-        number_runs(intervals, keys, max_gap)
-        .groupBy(*keys, "run")
+        numbered.groupBy(*keys, "run")
         .agg(
             F.min("start_dt").alias("start_dt"),
             F.max("end_dt").alias("end_dt"),
@@ -42,3 +52,15 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int = 0)
         )
         .drop("run")
     )
+
+
+def _with_runs(intervals: DataFrame, in_order: WindowSpec, max_gap: int) -> DataFrame:
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens_run = F.expr(f"_reach is null or datediff(start_dt, _reach) > {max_gap + 1}")
+    new_days = F.expr("greatest(datediff(end_dt, greatest(date_sub(start_dt, 1), _reach)), 0)")
+    return (
+        intervals.withColumn("_reach", F.max("end_dt").over(before))
+        .withColumns({"run": F.count_if(opens_run).over(so_far), "new_days": new_days})
+        .drop("_reach")
+    )

@@ -113,14 +113,19 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
         return None
     rows = beneficiaries.where(" or ".join(sorted(concerned)))
     parts = [months for months in COVERAGE_COLUMNS.values() if f"{months} = 0" in concerned]
-    if parts:
-        rows = rows.groupBy("bene_id", "year").agg(
-            F.min("death_dt").alias("death_dt"),
-            *[F.expr(f"count_if({months} = 0) as {months}") for months in parts],
-        )
-    gaps = "map_from_entries(collect_list(if({0} > 0, (year, {0}), null))) as _without_{0}"
-    status = rows.groupBy("bene_id").agg(
-        F.expr("min(death_dt) as _died"), *[F.expr(gaps.format(months)) for months in parts]
+    # There is one year per summary file. With a counter for each, people are grouped only once.
+    years = beneficiaries.select("year").dropna().distinct().collect() if parts else []
+    counters, gaps = [], []
+    for months in parts:
+        names = {year: f"`_{months}_{year}`" for (year,) in sorted(years)}
+        counters += [f"count_if(year = {y} and {months} = 0) as {n}" for y, n in names.items()]
+        entries = ", ".join(f"{year}, {name}" for year, name in names.items())
+        by_year = f"cast(map({entries}) as map<int, bigint>)"
+        gaps.append(f"map_filter({by_year}, (year, n) -> n > 0) as _without_{months}")
+    status = (
+        rows.groupBy("bene_id")
+        .agg(F.expr("min(death_dt) as _died"), *map(F.expr, counters))
+        .selectExpr("bene_id", "_died", *gaps)
     )
     return status.withColumn("_listed", F.lit(True))
 

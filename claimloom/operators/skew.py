@@ -4,12 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.sources.scratch import materialize
 
 _BLOCK = 4096
+_KEY_BUCKETS = 16_384
+
+# The rows that a bucket of keys may have beyond twice the mean before it counts as hot.
+HOT_KEY_ROWS = 100_000
+
+
+def find_hot_keys(frame: DataFrame, key: str) -> Column:
+    """A condition that holds for each key with too many rows for one task, and for few others.
+
+    Runs one job over the column. Rows are counted in a fixed number of hash buckets, which bounds
+    both the shuffle and what is collected.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(frame.groupBy(bucket).count().collect())
+    limit = HOT_KEY_ROWS + 2 * sum(sizes.values()) / _KEY_BUCKETS
+    return bucket.isin([number for number, n_rows in sizes.items() if n_rows > limit])
 
 
 def join_lookup(

@@ -32,7 +32,7 @@ from claimloom.sources.folder import STATUS_FILE, DataFolder
 from claimloom.sources.frames import union_by_name, union_tagged
 from claimloom.sources.progress import Progress
 from claimloom.sources.schemas import LOOKUP_TABLES, SUMMARY_COLUMNS
-from claimloom.sources.staged import save_staged
+from claimloom.sources.staged import save_raw, save_staged
 from claimloom.sources.store import TableStore
 from claimloom.study import Study
 
@@ -69,7 +69,7 @@ def run_study(
         write_text(spark, store.path(STATUS_FILE), "incomplete")
 
     def store_raw(name: str) -> DataFrame:
-        return store.save(name, delivered()[name])
+        return save_raw(store, name, delivered()[name])
 
     raw = {name: once(partial(progress.table, name, store_raw)) for name in RAW_TABLES}
     store_staged = partial(_store_staged, store, StagedClaims.from_raw(lambda name: raw[name]()))
@@ -129,12 +129,16 @@ def stage_delivery(
     tables = {f"{name}.parquet": lookups.table(name) for name in present}
     further = ["stg_inpatient_facility", "stg_outpatient_facility"]
     if has_carrier:
-        path = child(raw_dir, layout.carrier)
-        tables["raw_carrier"] = read_text_csv(spark, path, layout.multiline)
         further += ["stg_carrier", "stg_carrier_dx"]
-    store.save_all(tables)
-    typed = StagedClaims.from_raw(store.load)
-    run_together(spark, *[partial(_store_staged, store, typed, name) for name in further])
+
+    @once
+    def carrier() -> DataFrame:
+        delivered = read_text_csv(spark, child(raw_dir, layout.carrier), layout.multiline)
+        return save_raw(store, "raw_carrier", delivered)
+
+    typed = StagedClaims.from_raw(lambda n: carrier() if n == "raw_carrier" else store.load(n))
+    writes = [partial(_store_staged, store, typed, name) for name in further]
+    run_together(spark, partial(store.save_all, tables), *writes)
     write_text(spark, store.path(STATUS_FILE), "complete")
     return lines
 
@@ -178,7 +182,7 @@ def add_carrier_claims(
 ) -> DataFrame:
     """Load a CSV file of physician claims, store it typed and as diagnoses, and check it."""
     store = TableStore(spark, out_dir)
-    raw = store.save("raw_carrier", read_text_csv(spark, path))
+    raw = save_raw(store, "raw_carrier", read_text_csv(spark, path))
     typed = StagedClaims.from_raw(lambda _: raw)
     writes = [partial(_store_staged, store, typed, n) for n in ("stg_carrier", "stg_carrier_dx")]
     claims, diagnoses = run_together(spark, *writes)

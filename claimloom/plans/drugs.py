@@ -9,13 +9,15 @@ from claimloom.models import self_controlled
 from claimloom.operators import exposure, pathways, signals
 from claimloom.operators.episodes import stay_spans
 from claimloom.operators.persons import earliest_death, enrollment_spans
+from claimloom.operators.skew import find_hot_keys
 from claimloom.plans.inputs import open_staged, open_study, open_usable_fills
 from claimloom.sources.scratch import materialize
 
 
 def drug_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build periods of continuous exposure per person and ingredient from prescription fills."""
-    return exposure.drug_eras(open_usable_fills(spark, data_dir))
+    hot = find_hot_keys(open_staged(spark, data_dir).fills, "bene_id")
+    return exposure.drug_eras(open_usable_fills(spark, data_dir), hot=hot)
 
 
 def polypharmacy_days(spark: SparkSession, data_dir: str) -> DataFrame:

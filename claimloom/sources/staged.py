@@ -18,6 +18,19 @@ _SERVICE_DATES = {
     "stg_carrier_dx": "dx_dt",
 }
 
+# Parquet updates a dictionary, a minimum and maximum, and size histograms for every value written.
+# None repays that for raw text, which is read whole, or for ids, which no job selects by range.
+_PLAIN = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+_PLAIN_IDS = [f"{option}#{name}" for option in _PLAIN for name in ("bene_id", "clm_id", "pde_id")]
+_HISTOGRAMS = "parquet.size.statistics.enabled"
+_RAW_OPTIONS = dict.fromkeys([*_PLAIN, _HISTOGRAMS], "false")
+_STAGED_OPTIONS = dict.fromkeys([*_PLAIN_IDS, _HISTOGRAMS], "false")
+
+
+def save_raw(store: TableStore, name: str, frame: DataFrame) -> DataFrame:
+    """Replace a table of delivered text and return it as stored."""
+    return store.save(name, frame, **_RAW_OPTIONS)
+
 
 def save_staged(store: TableStore, name: str, frame: DataFrame) -> DataFrame:
     """Replace a staged table and return it as stored.
@@ -26,10 +39,10 @@ def save_staged(store: TableStore, name: str, frame: DataFrame) -> DataFrame:
     shuffle and no further column; Parquet's statistics then let a date filter skip the other years.
     """
     if name == "stg_bene":
-        return store.save(name, frame, partition_by=["year"])
+        return store.save(name, frame, partition_by=["year"], **_STAGED_OPTIONS)
     if name in _SERVICE_DATES:
         frame = frame.sortWithinPartitions(F.year(_SERVICE_DATES[name]))
-    return store.save(name, frame)
+    return store.save(name, frame, **_STAGED_OPTIONS)
 
 
 def load_staged(store: TableStore, name: str) -> DataFrame:

@@ -27,14 +27,17 @@ _WRITE_OPTIONS = {
 }
 
 
-def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Store a frame as Parquet in place of its earlier version, and return the stored table.
 
     A location that holds anything but Spark's own Parquet output is left alone, and is an error.
     """
     _refuse_foreign_content(frame.sparkSession, path)
     started = time.monotonic()
-    frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    writer = frame.write.mode("overwrite").options(**_WRITE_OPTIONS, **options)
+    writer.partitionBy(*partition_by).parquet(path)
     _LOG.info("stored %s in %.1f s", path, time.monotonic() - started)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*map(quoted, frame.columns)) if partition_by else stored
@@ -55,9 +58,11 @@ class TableStore:
         """Where a table or report lies."""
         return child(self.root, name)
 
-    def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as stored."""
-        return save_table(frame, self.path(name), partition_by)
+    def save(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
+        """Replace a table and return it as stored; ``options`` go to the Parquet writer."""
+        return save_table(frame, self.path(name), partition_by, **options)
 
     def save_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables concurrently and return them as stored."""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from claimloom.operators import quality, rules
 from claimloom.operators.events import first_event_after_index, people_filter
-from claimloom.operators.skew import explode_range, join_lookup, rank_in_groups
+from claimloom.operators.exposure import drug_eras
+from claimloom.operators.intervals import merge_intervals
+from claimloom.operators.skew import explode_range, find_hot_keys, join_lookup, rank_in_groups
 from claimloom.operators.staging import STAGED_TABLES, StagedClaims
 from claimloom.plans import conditions, reports
 from claimloom.plans.inputs import open_staged
@@ -94,6 +96,32 @@ def test_one_persons_thousand_rows_are_paired_by_many_tasks_or_not_at_all(spark,
     assert [value for *_, value in lines[:2]] == ["1,000,000", "78.0 (0.0)"]
 
 
+def test_a_hot_key_is_told_from_many_ordinary_ones(spark):
+    people = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) as bene_id")
+    found = people.where(find_hot_keys(people, "bene_id"))
+    hot, others = found.selectExpr("count_if(bene_id = 0)", "count_if(bene_id > 0)").first()
+    assert hot == 200_000 and others < 100
+
+
+def test_drug_eras_do_not_depend_on_who_is_hot(claims):
+    fills = claims.selectExpr(
+        "bene_id", "id % 2 as ingredient", "from_dt as start_dt", "from_dt + 9 as end_dt"
+    )
+    assert_same(drug_eras(fills, hot=F.expr("nullif(bene_id, '7') = '0'")), drug_eras(fills))
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_runs_are_the_same_with_and_without_care_for_hot_keys(claims, distinct):
+    spans = claims.selectExpr(
+        "nullif(bene_id, '7') as bene_id",
+        "nullif(id % 5, 0) as claim",
+        "from_dt as start_dt",
+        "date_add(from_dt, int(id % 4) * 9) as end_dt",
+    )
+    merged = merge_intervals(spans, ["bene_id"], 3, distinct, hot_keys=False)
+    assert_same(merged, merge_intervals(spans.distinct() if distinct else spans, ["bene_id"], 3))
+
+
 def test_thinning_keeps_every_member_and_few_others(spark):
     everybody = spark.range(100_000).selectExpr("id", "string(id) as bene_id")
     kept = people_filter(everybody.where("id < 2000"), words=500)(everybody)

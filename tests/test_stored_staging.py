@@ -11,7 +11,10 @@ from pyspark.errors import AnalysisException
 
 from claimloom.__main__ import main
 from claimloom.operators.audit import value_profile
+from claimloom.operators.quality import STANDARD_CHECKS
+from claimloom.operators.rules import person_status
 from claimloom.plans import catalog, cohorts, drugs, quality, staging
+from claimloom.plans.inputs import open_staged
 from claimloom.plans.sql import Statements
 from tests.builders import write_csv, write_delivery
 from tests.compare import assert_same, rows, run_sql
@@ -72,6 +75,27 @@ def test_a_study_reads_only_its_years(spark, capsys, staging_only):
         assert years == sorted(years)
 
 
+def test_drug_eras_shuffle_the_fills_once(spark, capsys, staging_only):
+    drugs.drug_eras(spark, staging_only).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_the_status_of_people_takes_one_shuffle(spark, capsys, staging_only):
+    rules = {check.name: check.rule for check in STANDARD_CHECKS}
+    person_status(open_staged(spark, staging_only).beneficiaries, rules).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_raw_text_and_ids_are_stored_without_dictionaries_or_statistics(stored):
+    def indexed(table: str) -> set[str]:
+        group = pq.read_metadata(next((stored / table).glob("*.parquet"))).row_group(0)
+        chunks = map(group.column, range(group.num_columns))
+        return {c.path_in_schema for c in chunks if c.has_dictionary_page or c.is_stats_set}
+
+    assert indexed("raw_pde") == indexed("raw_carrier") == set()
+    assert indexed("stg_claim_dx") == {"setting", "dx_dt", "dx_position", "icd9"}
+
+
 def test_a_missing_table_is_named_and_an_unfinished_run_refused(spark, stored, tmp_path):
     partial = copytree(stored, tmp_path / "partial", ignore=ignore_patterns("stg_pde"))
     with pytest.raises(AnalysisException, match="stg_pde"):
