repair_delivery: find the changes once and reuse them

Symptom: Repairing a delivery scanned the fills 11 times and each claim table 5 times, then checked the unchanged summaries once per version.
Evidence: The id lookup, the drug lookup, the copy and the log each went back to the raw rows, and every lookup split its input in two; at sf0.1 the job read 5,728,832 rows in 105 scans and 109 stages.
Fix: One pass counts the misformatted values and feeds both the log and the lookups, and one more writes the copy (two if the changes are too many to broadcast); the counts before and after share their work on the summaries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2021 -> 1987 s, shuffle 1.44 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 3.49 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 150 -> 150 MB; at 6 GB of input CPU 8571 -> 7149 s, shuffle 8.71 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 45.97 -> 20.91 GB, longest task 52 -> 61 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2684 -> 1783 s, shuffle 1.43 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 3.35 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 150 -> 150 MB.

@@ -107,6 +107,13 @@ class Check(NamedTuple):
     rule: Rule
 
 
+class WrittenStatus(NamedTuple):
+    """A written ``person_status`` and its size; both are None if the checks need none."""
+
+    people: DataFrame | None = None
+    n_bytes: int | None = None
+
+
 def _numbered(rules: Mapping[str, Mapping[str, Rule]]) -> tuple[Check, ...]:
     listed = [(table, *named) for table, by_name in rules.items() for named in by_name.items()]
     return tuple(Check(number, *entry) for number, entry in enumerate(listed, start=1))
@@ -115,15 +122,28 @@ def _numbered(rules: Mapping[str, Mapping[str, Rule]]) -> tuple[Check, ...]:
 STANDARD_CHECKS = _numbered(_STANDARD_RULES)
 
 
-def quality_counts(staged: StagedClaims, checks: Sequence[Check] = STANDARD_CHECKS) -> DataFrame:
+def write_status(
+    beneficiaries: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS
+) -> WrittenStatus:
+    """Write down what some checks need to know of each person."""
+    status = person_status(beneficiaries, {check.name: check.rule for check in checks})
+    written = () if status is None else materialize_measured(status, "person-status")
+    return WrittenStatus(*written)
+
+
+def quality_counts(
+    staged: StagedClaims,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+    status: WrittenStatus | None = None,
+) -> DataFrame:
     """``rule_no``, ``check_name``, ``n_flagged`` and ``n_records`` of each check.
 
-    What the checks need to know of each person is worked out once, for all tables.
+    What the checks need to know of each person is worked out once, for all tables. Calls on the
+    same summaries can share a ``status`` that was written for all their checks.
     """
-    status = person_status(staged.beneficiaries, {check.name: check.rule for check in checks})
-    written = () if status is None else materialize_measured(status, "person-status")
+    status = status or write_status(staged.beneficiaries, checks)
     counts = union_by_name(
-        count_violations(staged.table(table), rules, *written)
+        count_violations(staged.table(table), rules, *status)
         for table, rules in _by_table(checks).items()
     )
     return counts.select(_rule_number(checks), "*")

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.parsing import quoted
-from claimloom.functions.rows import as_rows
+from claimloom.functions.rows import as_rows, each_of
 from claimloom.operators.skew import join_lookup
 from claimloom.operators.staging import ANY_DIAGNOSIS
-from claimloom.sources.scratch import materialize
+from claimloom.sources.frames import union_tagged
+from claimloom.sources.scratch import BROADCASTABLE_BYTES, materialize, materialize_measured
 
 
 class Repair(NamedTuple):
@@ -29,50 +32,81 @@ class Repair(NamedTuple):
 
 
 def repair(raw: DataFrame, people: DataFrame, drugs: DataFrame) -> Repair:
-    """Mend a raw table, given one-column tables of the known person ids and drug codes."""
-    rows, mended = raw.select(F.struct("*").alias("old")), {}
-    for name in raw.columns:
-        old, lowered = F.col("old")[name], name.lower()
+    """Mend a raw table, given one-column tables of the known person ids and drug codes.
+
+    One pass counts the misformatted values. The log and the replacements for ids and drug codes
+    both come from those counts, so only the mended table reads the rows again.
+    """
+    rows, forms = raw.select(F.struct("*").alias("old")), {}
+    old = {name: F.col("old")[name] for name in raw.columns}
+    for name, value in old.items():
+        lowered = name.lower()
         if lowered == "desynpuf_id":
-            rows = _with_listed_form(rows, old, _tidy, people, "person")
-            mended[name] = "person", F.col("person")
+            forms[name] = "person", _tidy(value)
         elif lowered == "prod_srvc_id":
-            rows = _with_listed_form(rows, old, _padded_drug, drugs, "drug")
-            mended[name] = "drug", F.col("drug")
+            forms[name] = "drug", _padded_drug(value)
         elif lowered.endswith("_dt"):
-            mended[name] = "date", _compact_date(old)
+            forms[name] = "date", _compact_date(value)
         elif re.fullmatch(ANY_DIAGNOSIS, lowered):
-            mended[name] = "diagnosis", _plain_diagnosis(old)
-    values = {name: F.col("old")[name] for name in raw.columns}
-    values |= {name: F.coalesce(new, values[name]) for name, (_, new) in mended.items()}
+            forms[name] = "diagnosis", _plain_diagnosis(value)
     cells = as_rows(
-        {"column_name": name, "old_value": F.col("old")[name], "new_value": new, "rule": rule}
-        for name, (rule, new) in mended.items()
+        {"column_name": name, "old_value": old[name], "new_value": form, "rule": rule}
+        for name, (rule, form) in forms.items()
     )
-    changes = rows.select(cells).where("old_value != new_value")
+    changes = rows.select(cells).where("old_value != new_value and new_value != ''")
+    counted = changes.groupBy(*map(quoted, changes.columns)).agg(F.count("*").alias("n_rows"))
+    proposed = materialize(counted, "misformed")
+
+    lists = {"person": people, "drug": drugs}
+    confirmed, n_bytes = materialize_measured(_confirmed(proposed, lists), "repairs")
+    listed = {name: form for name, (rule, form) in forms.items() if rule in lists}
+    new = {name: F.col(name) if name in listed else form for name, (_, form) in forms.items()}
+    values = old | {name: F.coalesce(value, old[name]) for name, value in new.items()}
+    looked_up = _with_listed_form(rows, listed, confirmed, n_bytes)
     return Repair(
-        rows.select(*[value.alias(name) for name, value in values.items()]),
-        changes.groupBy(*map(quoted, changes.columns)).agg(F.count("*").alias("n_rows")),
+        looked_up.select(*[value.alias(name) for name, value in values.items()]),
+        proposed.where(~F.col("rule").isin(*lists)).unionByName(confirmed),
+    )
+
+
+def _confirmed(proposed: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The proposed changes whose new value is on their rule's list, and whose old value is not.
+
+    In an inner join Spark may broadcast the few changes, which saves shuffling the long lists.
+    """
+    known = union_tagged({rule: values.toDF("_value") for rule, values in lists.items()}, "rule")
+    return (
+        proposed.withColumn("_value", each_of([F.col("old_value"), F.col("new_value")]))
+        .join(known, ["rule", "_value"])
+        .groupBy(*proposed.columns)
+        .agg(F.expr("bool_or(_value = old_value) as _listed_already"))
+        .where("not _listed_already")
+        .drop("_listed_already")
     )
 
 
 def _with_listed_form(
-    rows: DataFrame, value: Column, reform: Callable[[Column], Column], listed: DataFrame, name: str
+    rows: DataFrame, forms: Mapping[str, Column], confirmed: DataFrame, n_bytes: int
 ) -> DataFrame:
-    """Add the reformed value as ``name``, where that is listed and the value itself is not.
+    """Add the ``confirmed`` new value of each column in ``forms``, under that column's name.
 
-    Only the few rows whose value would change are joined, so the others are not shuffled.
+    If the changes are too many to broadcast, only the rows with a misformatted value are joined,
+    so the others are not shuffled.
     """
-    misformed = F.coalesce((reform(value) != value) & (reform(value) != ""), F.lit(False))
-    suspects = rows.where(misformed).withColumn("_value", value)
-    mapping = (
-        suspects.select("_value", reform(F.col("_value")).alias(name))
-        .distinct()
-        .join(listed.toDF("_value").distinct(), "_value", "left_anti")
-        .join(listed.toDF(name).distinct(), name, "left_semi")
-    )
-    looked_up = join_lookup(suspects, materialize(mapping, "repairs"), "_value", "left")
-    return rows.where(~misformed).unionByName(looked_up.drop("_value"), allowMissingColumns=True)
+
+    def look_up(some: DataFrame, changes: DataFrame) -> DataFrame:
+        for name in forms:
+            mapping = changes.where(F.col("column_name") == name).select("old_value", "new_value")
+            keyed = some.withColumn("_value", F.col("old")[name])
+            some = join_lookup(keyed, mapping.toDF("_value", name), "_value", "left").drop("_value")
+        return some
+
+    if n_bytes <= BROADCASTABLE_BYTES:
+        return look_up(rows, F.broadcast(confirmed))
+    differs = [form != F.col("old")[name] for name, form in forms.items()]
+    misformed = reduce(or_, differs, F.lit(False)).eqNullSafe(True)
+    suspects = look_up(rows.where(misformed), confirmed)
+    return rows.where(~misformed).unionByName(suspects, allowMissingColumns=True)
 
 
 def _tidy(text: Column) -> Column:

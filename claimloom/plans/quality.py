@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.design import DEPRESSION_STUDY, StudyDesign
+from claimloom.functions.rows import each_of
 from claimloom.operators import audit, quality
 from claimloom.operators.repair import repair
 from claimloom.operators.rules import count_violations_by, person_status
@@ -158,14 +158,27 @@ def repair_delivery(
 
     folders = {"before": data_dir, "after": store.root}
     studies = {version: open_study(spark, path, design) for version, path in folders.items()}
-
-    def compare(name: str, counts: Callable[[Study], DataFrame]) -> None:
-        both = {version: counts(study) for version, study in studies.items()}
-        store.save(name, union_tagged(both, "version"))
-
     run_together(
         spark,
-        partial(compare, "repair_quality", lambda study: quality.quality_counts(study.staged)),
-        partial(compare, "repair_attrition", lambda study: study.attrition),
+        lambda: store.save("repair_quality", _compare_quality(**studies)),
+        lambda: store.save("repair_attrition", _compare_attrition(**studies)),
     )
     return stored["repair_log"]
+
+
+def _compare_quality(before: Study, after: Study) -> DataFrame:
+    """The quality counts of each ``version``. The summaries do not change and are checked once."""
+    versions = {"before": before.staged, "after": after.staged}
+    status = quality.write_status(before.staged.beneficiaries)
+    count = partial(quality.quality_counts, status=status)
+    on_summaries = [check for check in quality.STANDARD_CHECKS if check.table == "stg_bene"]
+    on_claims = [check for check in quality.STANDARD_CHECKS if check not in on_summaries]
+    shared = count(before.staged, on_summaries).withColumn("version", each_of(versions))
+    own = {version: count(staged, on_claims) for version, staged in versions.items()}
+    return shared.unionByName(union_tagged(own, "version"))
+
+
+def _compare_attrition(before: Study, after: Study) -> DataFrame:
+    """The attrition of each ``version``, from one table of summaries that Spark shuffles once."""
+    repaired = Study(after.staged.with_tables(stg_bene=before.staged.beneficiaries), after.design)
+    return union_tagged({"before": before.attrition, "after": repaired.attrition}, "version")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,35 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scans(spark, configure):
+    """Counts the scans that have read rows from a path with a given ending since the test began."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {run.executionId() for run in as_list(history.executionsList())}
+
+    @cache
+    def scanned(run: int) -> list[str]:
+        measured = set(as_list(history.executionMetrics(run)))
+        return [
+            node.desc()
+            for node in as_list(history.planGraph(run).allNodes())
+            if node.name().startswith("Scan")
+            for metric in as_list(node.metrics())
+            if metric.name() == "number of output rows" and metric.accumulatorId() in measured
+        ]
+
+    def count(ending: str) -> int:
+        return sum(f"{ending}]" in scan for run in executions() - earlier for scan in scanned(run))
+
+    earlier = executions()
+    return count
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 2,000 people."""

@@ -9,11 +9,14 @@ from datetime import timedelta
 import pytest
 
 from claimloom.operators import linked_model
+from claimloom.operators.repair import repair
 from claimloom.plans import exports, quality
 from claimloom.plans.inputs import open_table
+from claimloom.plans.sql import Statements
+from claimloom.sources.frames import constant_table
 from claimloom.sources.store import TableStore
 from tests.builders import INDEX, claim, fill, insured, write_folder
-from tests.compare import rows
+from tests.compare import assert_same, rows, run_sql
 
 PRODUCTS = [{"ndc": ndc, "ingredient": "alpha"} for ndc in ("00000000012", "00000000007", "7")]
 
@@ -51,6 +54,57 @@ def test_repairs_are_logged_restore_a_member_and_are_final(spark, tmp_path):
         quality.repair_delivery(spark, data_dir, data_dir)
 
 
+def test_a_repair_reads_each_table_once_per_step(spark, scans, messy_dir, tmp_path):
+    quality.repair_delivery(spark, messy_dir, str(tmp_path))
+    # Finding the changes and writing the copy; the other two are for quality and attrition.
+    assert scans(f"{messy_dir}/carrier_claims.parquet") == 2
+    assert scans(f"{messy_dir}/outpatient_claims.parquet") == 4
+    assert scans(f"{messy_dir}/drug_events.parquet") <= 4
+    assert scans(f"{tmp_path}/bene_summary_2009.parquet") == 0
+
+    store = TableStore(spark, str(tmp_path))
+    for version, folder in {"before": messy_dir, "after": store.root}.items():
+        for name in ("quality", "attrition"):
+            counts = store.load(f"repair_{name}").where(f"version = '{version}'").drop("version")
+            expected = run_sql(folder, Statements()[f"{name}_report"])
+            assert_same(counts, expected.select(counts.columns))
+
+
+@pytest.mark.parametrize("limit, n_scans", [(2**20, 2), (0, 3)], ids=["broadcast", "shuffled"])
+def test_nulls_and_repeats_survive_a_repair(
+    spark, configure, monkeypatch, scans, tmp_path, limit, n_scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("claimloom.operators.repair.BROADCASTABLE_BYTES", limit)
+    # These ids and codes are made up, and misformatted on purpose.
+    kept = [(None, None), ("", ""), ("  ", "7"), ("cd", "13"), ("éf", " 12"), ("AB", "ab")]
+    mended = {
+        (" ab", "12"): ("AB", "00000000012"),
+        (" ab", None): ("AB", None),
+        (None, "12"): (None, "00000000012"),
+        ("12", "012"): ("12", "00000000012"),
+        ("éb", "7"): ("éB", "7"),
+    }
+    fills = [fill(person, 0, ndc) for person, ndc in 2 * [*kept, *mended]]
+    data_dir = write_folder(tmp_path, drug_events=fills, drug_products=2 * PRODUCTS)
+    known = ["AB", "AB", "CD", "cd", "éB", "ÉF", "", None]
+    people = constant_table(spark, zip(known), "id string")
+    drugs = open_table(spark, data_dir, "drug_products").select("ndc")
+
+    table, log = repair(open_table(spark, data_dir, "drug_events"), people, drugs)
+    expected = Counter(2 * [*kept, *mended.values()])
+    assert Counter(rows(table, "desynpuf_id", "prod_srvc_id")) == expected
+    assert rows(log) == [
+        ("desynpuf_id", " ab", "AB", "person", 4),
+        ("desynpuf_id", "éb", "éB", "person", 2),
+        ("prod_srvc_id", "012", "00000000012", "drug", 2),
+        ("prod_srvc_id", "12", "00000000012", "drug", 4),
+    ]
+    assert scans("drug_events.parquet") == n_scans
+    empty = repair(open_table(spark, data_dir, "carrier_claims"), people, drugs)
+    assert rows(empty.table) == rows(empty.log) == []
+
+
 def test_linked_tables_reject_with_a_reason_and_notice_broken_keys(spark, tmp_path):
     data_dir = write_folder(
         tmp_path / "data",
