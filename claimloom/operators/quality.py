@@ -97,6 +97,14 @@ TABLE_KEYS = {
     "pde: duplicate fill id": ("stg_pde", ("pde_id",)),
 }
 
+# The checked table behind each row count of the table profile.
+_PROFILED_TABLES = {
+    "person_years": "stg_bene",
+    "inpatient": "stg_inpatient",
+    "outpatient": "stg_outpatient",
+    "fills": "stg_pde",
+}
+
 
 class Check(NamedTuple):
     """A numbered, named rule on one staged table."""
@@ -123,10 +131,12 @@ STANDARD_CHECKS = _numbered(_STANDARD_RULES)
 
 
 def write_status(
-    beneficiaries: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS
+    beneficiaries: DataFrame,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+    years: Sequence[int] | None = None,
 ) -> WrittenStatus:
-    """Write down what some checks need to know of each person."""
-    status = person_status(beneficiaries, {check.name: check.rule for check in checks})
+    """Write down what some checks need to know of each person; see ``person_status``."""
+    status = person_status(beneficiaries, {check.name: check.rule for check in checks}, years)
     written = () if status is None else materialize_measured(status, "person-status")
     return WrittenStatus(*written)
 
@@ -149,6 +159,21 @@ def quality_counts(
     return counts.select(_rule_number(checks), "*")
 
 
+def checked_sizes(counts: DataFrame, status: WrittenStatus) -> list[DataFrame]:
+    """The counts of the table profile that a run of the standard checks has already made.
+
+    Each check counts its table's rows, and the search for unknown people puts everybody in
+    ``status``.
+    """
+    checks = _by_table(STANDARD_CHECKS)
+    n_rows = [
+        F.max(F.when(F.col("check_name").isin(*checks[table]), F.col("n_records"))).alias(name)
+        for name, table in _PROFILED_TABLES.items()
+    ]
+    n_people = ["count(bene_id) as people", "count(if(_died is null, null, bene_id)) as deaths"]
+    return [counts.agg(*n_rows), status.people.selectExpr(*n_people)]
+
+
 def with_percent_flagged(counts: DataFrame) -> DataFrame:
     """Add ``pct_flagged`` to quality counts and put them in rule order."""
     return counts.withColumn("pct_flagged", percent_of("n_flagged", "n_records")).orderBy("rule_no")

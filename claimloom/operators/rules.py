@@ -101,12 +101,14 @@ def covered(day: str, part: str) -> RowRule:
     return RowRule(hits, f"{months} = 0", f"size(_without_{months}) > 0")
 
 
-def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFrame | None:
+def person_status(
+    beneficiaries: DataFrame, rules: Mapping[str, Rule], years: Sequence[int] | None = None
+) -> DataFrame | None:
     """What some rules need to know of each person, in one row so that one join serves them all.
 
     The row holds the earliest death and, for each kind of coverage, a map from year to the number
     of summary rows without any month of it. Repeated summary rows cannot multiply the checked rows.
-    Returns None if the rules need nothing.
+    Giving all ``years`` of the summaries saves a scan. Returns None if the rules need nothing.
     """
     concerned = {rule.concerns for rule in rules.values() if rule.concerns}
     if not concerned:
@@ -114,10 +116,11 @@ def person_status(beneficiaries: DataFrame, rules: Mapping[str, Rule]) -> DataFr
     rows = beneficiaries.where(" or ".join(sorted(concerned)))
     parts = [months for months in COVERAGE_COLUMNS.values() if f"{months} = 0" in concerned]
     # There is one year per summary file. With a counter for each, people are grouped only once.
-    years = beneficiaries.select("year").dropna().distinct().collect() if parts else []
+    if parts and years is None:
+        years = [year for (year,) in beneficiaries.select("year").dropna().distinct().collect()]
     counters, gaps = [], []
     for months in parts:
-        names = {year: f"`_{months}_{year}`" for (year,) in sorted(years)}
+        names = {year: f"`_{months}_{year}`" for year in sorted(years)}
         counters += [f"count_if(year = {y} and {months} = 0) as {n}" for y, n in names.items()]
         entries = ", ".join(f"{year}, {name}" for year, name in names.items())
         by_year = f"cast(map({entries}) as map<int, bigint>)"
@@ -145,17 +148,19 @@ def count_violations(
 
     Rules that need no person are counted in the scan. If the others can flag only some people, just
     their rows are joined; ``status_bytes``, the size of a written ``status``, keeps the rest out of
-    the shuffle as well.
+    the shuffle as well. If it is small enough to broadcast, row rules all share a single scan.
     """
     numbered = [(rule, f"{rule.total} as _{n}") for n, rule in enumerate(rules.values())]
     personal = [total for rule, total in numbered if rule.concerns]
-    totals = rows.selectExpr(
-        "count(*) as n_records", *[total for rule, total in numbered if not rule.concerns]
-    )
+    plain = ["count(*) as n_records", *[total for rule, total in numbered if not rule.concerns]]
+    totals = rows.selectExpr(*plain)
     if personal:
-        joined = _rows_in_question(rows, rules, status, status_bytes)
-        both = union_by_name([totals, joined.selectExpr(*personal)])
-        totals = both.agg(*[F.max(name).alias(name) for name in both.columns])
+        joined, serves_all = _rows_in_question(rows, rules, status, status_bytes)
+        if serves_all:
+            totals = joined.selectExpr(*plain, *personal)
+        else:
+            both = union_by_name([totals, joined.selectExpr(*personal)])
+            totals = both.agg(*[F.max(name).alias(name) for name in both.columns])
     lines = ({"check_name": name, "n_flagged": F.col(f"_{n}")} for n, name in enumerate(rules))
     return totals.select(as_rows(lines), "n_records")
 
@@ -189,16 +194,21 @@ def list_violations(
 
 def _rows_in_question(
     rows: DataFrame, rules: Mapping[str, Rule], status: DataFrame, status_bytes: int | None
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
+    """The joined rows for the rules that need a person, and whether the others can use them too."""
     conditions = [rule.suspects for rule in rules.values() if rule.concerns]
     if None in conditions:
-        return with_status(rows, status)
+        return with_status(rows, status), False
     suspects = status.where(" or ".join(conditions))
     if status_bytes is None:
-        return join_lookup(rows, suspects, "bene_id")
+        return join_lookup(rows, suspects, "bene_id"), False
     if status_bytes <= BROADCASTABLE_BYTES:
-        return rows.join(F.broadcast(suspects), "bene_id")
-    return join_lookup(people_filter(suspects, status_bytes // 64)(rows), suspects, "bene_id")
+        # A key rule groups by its key, and would hold every other total once per key.
+        keep_all = all(isinstance(rule, RowRule) for rule in rules.values())
+        how = "left" if keep_all else "inner"
+        return rows.join(F.broadcast(suspects), "bene_id", how), keep_all
+    thinned = people_filter(suspects, status_bytes // 64)(rows)
+    return join_lookup(thinned, suspects, "bene_id"), False
 
 
 def _any_hit(rules: Mapping[str, RowRule]) -> str:

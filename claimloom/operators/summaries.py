@@ -48,8 +48,11 @@ def stack_metrics(frames: Sequence[DataFrame], labels: Mapping[str, str]) -> Dat
     return union_by_name(map(lines, frames)).orderBy("line_no")
 
 
-def profile_tables(staged: StagedClaims) -> DataFrame:
-    """The size of the staged data in seven counts."""
+def profile_tables(staged: StagedClaims, known: Sequence[DataFrame] = ()) -> DataFrame:
+    """The size of the staged data in seven counts.
+
+    ``known`` are one-row frames of counts, named as in ``PROFILE_LINES``, that need no scan again.
+    """
     counts = [
         staged.beneficiaries.groupBy("bene_id")
         .agg(F.count("*").alias("n_rows"), F.count("death_dt").alias("n_deaths"))
@@ -63,7 +66,9 @@ def profile_tables(staged: StagedClaims) -> DataFrame:
         staged.fills.selectExpr("count(*) as fills"),
         staged.diagnoses.selectExpr("count(*) as diagnoses"),
     ]
-    return stack_metrics(counts, PROFILE_LINES)
+    given = [name for frame in known for name in frame.columns]
+    missing = [frame.drop(*given) for frame in counts]
+    return stack_metrics([frame for frame in (*known, *missing) if frame.columns], PROFILE_LINES)
 
 
 def flags(columns: Mapping[str, str]) -> Variables:

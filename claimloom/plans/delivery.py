@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -15,7 +16,7 @@ from claimloom.operators import codesets, summaries
 from claimloom.operators.audit import column_profile
 from claimloom.operators.comorbidity import charlson_index
 from claimloom.operators.outcomes import expand_cohort
-from claimloom.operators.quality import CARRIER_RULES
+from claimloom.operators.quality import CARRIER_RULES, checked_sizes, write_status
 from claimloom.operators.rules import count_violations, person_status
 from claimloom.operators.staging import STAGED_TABLES, StagedClaims
 from claimloom.plans import reports
@@ -83,13 +84,15 @@ def run_study(
     for_cohort = [write for name, write in staging.items() if name != "stg_pde"]
     run_together(spark, *for_cohort)
     staged = StagedClaims(lambda name: staging[name]())
-    (attrition, table_one), quality, profile, *_ = run_together(
+    code_tables = {
+        "charlson_codes": codesets.charlson_codes(spark).coalesce(1),
+        "charlson_hierarchy": codesets.charlson_hierarchy(spark).coalesce(1),
+    }
+    (attrition, table_one), (quality, profile), *_ = run_together(
         spark,
         lambda: _report_cohort(Study(staged, design, store), store),
-        lambda: reports.check_quality(staged, store),
-        lambda: reports.PROFILE.write(store, summaries.profile_tables(staged)),
-        lambda: store.save("charlson_codes", codesets.charlson_codes(spark).coalesce(1)),
-        lambda: store.save("charlson_hierarchy", codesets.charlson_hierarchy(spark).coalesce(1)),
+        lambda: _report_staging(staged, layout.years, store),
+        lambda: store.save_all(code_tables),
         staging["stg_pde"],
         *raw.values(),
     )
@@ -194,6 +197,16 @@ def _store_staged(store: TableStore, typed: StagedClaims, name: str) -> DataFram
     return save_staged(store, name, typed.table(name))
 
 
+def _report_staging(
+    staged: StagedClaims, years: Sequence[int], store: TableStore
+) -> tuple[DataFrame, DataFrame]:
+    """Check the staged tables, and return the quality report and the table profile as written."""
+    status = write_status(staged.beneficiaries, years=years)
+    checked = reports.check_quality(staged, store, status)
+    profile = summaries.profile_tables(staged, known=checked_sizes(checked, status))
+    return checked, reports.PROFILE.write(store, profile)
+
+
 def _report_cohort(study: Study, store: TableStore) -> list[DataFrame]:
     """Store a study's tables, and return its attrition report and Table 1 as written."""
     spark, attrition = store.spark, study.attrition
@@ -204,9 +217,8 @@ def _report_cohort(study: Study, store: TableStore) -> list[DataFrame]:
     def describe() -> DataFrame:
         conditions = store.save("baseline_conditions", study.baseline_conditions)
         scores = charlson_index(conditions, codesets.charlson_hierarchy(spark))
-        cohort = expand_cohort(study.cohort_scored_by(scores))
-        stored = store.save_all({"cohort": cohort, "charlson": scores})
-        lines = summaries.table_one(stored["cohort"], study.design.index_year)
+        cohort = expand_cohort(study.cohort_scored_by(store.save("charlson", scores)))
+        lines = summaries.table_one(store.save("cohort", cohort), study.design.index_year)
         return reports.TABLE_ONE.write(store, lines)
 
     return run_together(spark, account, describe)

@@ -64,9 +64,11 @@ TABLE_ONE = Report(
 )
 
 
-def check_quality(staged: StagedClaims, store: TableStore) -> DataFrame:
+def check_quality(
+    staged: StagedClaims, store: TableStore, status: quality.WrittenStatus | None = None
+) -> DataFrame:
     """Store the standard checks as ``dq_checks``, write their report and return it as written."""
-    counts = store.save("dq_checks", quality.quality_counts(staged))
+    counts = store.save("dq_checks", quality.quality_counts(staged, status=status))
     return QUALITY.write(store, quality.with_percent_flagged(counts))
 
 

@@ -44,21 +44,23 @@ def scans(spark, configure):
     """Counts the scans that have read rows from a path with a given ending since the test began."""
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     history = spark._jsparkSession.sharedState().statusStore()
-    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def items(sequence) -> list:
+        return [sequence.apply(n) for n in range(sequence.size())]
 
     def executions() -> set[int]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return {run.executionId() for run in as_list(history.executionsList())}
+        return {run.executionId() for run in items(history.executionsList())}
 
     @cache
     def scanned(run: int) -> list[str]:
-        measured = set(as_list(history.executionMetrics(run)))
+        measured = history.executionMetrics(run).keys().mkString(" ").split()
         return [
             node.desc()
-            for node in as_list(history.planGraph(run).allNodes())
+            for node in items(history.planGraph(run).allNodes())
             if node.name().startswith("Scan")
-            for metric in as_list(node.metrics())
-            if metric.name() == "number of output rows" and metric.accumulatorId() in measured
+            for metric in items(node.metrics())
+            if metric.name() == "number of output rows" and str(metric.accumulatorId()) in measured
         ]
 
     def count(ending: str) -> int:

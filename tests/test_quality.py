@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from claimloom.operators import quality, rules
+from claimloom.operators.summaries import profile_tables
 from claimloom.plans import quality as jobs
 from claimloom.plans.inputs import open_staged
 from claimloom.sources.frames import constant_table
+from claimloom.sources.schemas import SUMMARY_YEARS
 from claimloom.sources.store import TableStore
 from tests.builders import claim, fill, summary, write_folder
 from tests.compare import rows
@@ -53,6 +55,22 @@ def test_counts_of_all_rules(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("limit", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_checks_and_profile_count_null_and_repeated_people(spark, monkeypatch, tmp_path, limit):
+    monkeypatch.setattr(rules, "BROADCASTABLE_BYTES", limit)
+    people = [summary(name, 2009, died=0, months="12 12 0 0") for name in ("A", "A", None, "")]
+    fills = [fill(name, 1) for name in ("A", "A", None, "", "B", "stranger")] + [fill("A", None)]
+    data_dir = write_folder(tmp_path, summaries=[*people, summary("B", 2008)], drug_events=fills)
+    staged = open_staged(spark, data_dir)
+    status = quality.write_status(staged.beneficiaries, years=SUMMARY_YEARS)
+    counts = TableStore(spark).save("counts", quality.quality_counts(staged, status=status))
+    of_fills = rows(counts.where("rule_no >= 14"), "rule_no", "n_flagged", "n_records")
+    assert of_fills == [(14, 1, 7), (15, 0, 7), (16, 2, 7), (17, 4, 7)]
+    profile = rows(profile_tables(staged, quality.checked_sizes(counts, status)))
+    assert profile == rows(profile_tables(staged))
+    assert [n for *_, n in profile] == [5, 2, 0, 0, 7, 0, 1]
+
+
 def test_one_check_can_run_alone(spark, folder):
     checks = [check for check in quality.STANDARD_CHECKS if check.number == 11]
     report = quality.quality_report(open_staged(spark, folder), checks)

@@ -135,6 +135,14 @@ def test_a_restart_over_stale_output_equals_a_clean_run(spark, messy_dir, tmp_pa
     assert sizes == {name: store.load(name).count() for name in delivery.PERSON_TABLES}
 
 
+def test_a_restart_counts_and_scores_nothing_twice(spark, scans, tmp_path):
+    raw_dir = write_delivery(tmp_path / "raw", **messy_tables(seed=7))
+    delivery.run_study(spark, raw_dir, str(tmp_path / "out"), stop_after="staging")
+    delivery.run_study(spark, raw_dir, str(tmp_path / "out"))
+    expected = dict(stg_pde=1, stg_outpatient=1, stg_inpatient=3, stg_bene=6, baseline_conditions=1)
+    assert {name: scans(name) for name in expected} == expected
+
+
 def test_a_restart_keeps_only_what_was_finished_from_the_same_files(spark, tmp_path):
     out, raw_dir = tmp_path / "out", write_delivery(tmp_path / "raw", **ONE_EXCLUSION_EACH)
     tables = {*delivery.RAW_TABLES, *delivery.STAGED_TABLES}
