@@ -12,13 +12,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import plans
+from claimloom.design import DEPRESSION_STUDY
 from claimloom.operators.audit import value_profile
 from claimloom.plans import delivery
-from claimloom.session import run_together
+from claimloom.plans.inputs import open_study
+from claimloom.session import once, run_together
 from claimloom.sources.store import TableStore
+from claimloom.study import Study
 
 _NOT_JOBS = ("catalog", "inputs", "sql")
 
+# The jobs that accept a ready ``study``.
+_ON_COHORT = {"study_cohort", "table_one", "carrier_definition_comparison"}
+
 
 def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a data folder."""
@@ -54,7 +60,23 @@ def run_job(
 def run_analyses(
     spark: SparkSession, names: Sequence[str], source: str, out_dir: str, **settings: Any
 ) -> DataFrame:
-    """Run several jobs side by side, and account for every column of their stored results."""
-    runs = [partial(run_job, spark, name, source, out_dir, **settings) for name in names]
+    """Run several jobs side by side, and account for every column of their stored results.
+
+    If ``study_cohort`` runs along with other jobs on the same cohort, that cohort is built once
+    from ``source`` and handed to each of them as ``study``. The remaining jobs do not wait for it.
+    """
+    on_cohort = _ON_COHORT.intersection(names)
+    sharing = on_cohort if "study_cohort" in on_cohort and len(on_cohort) > 1 else ()
+
+    @once
+    def study() -> Study:
+        design = settings.get("design", DEPRESSION_STUDY)
+        return open_study(spark, source, design).written(TableStore(spark, out_dir))
+
+    def run(name: str) -> DataFrame:
+        shared = {"study": study()} if name in sharing else {}
+        return run_job(spark, name, source, out_dir, **settings, **shared)
+
+    runs = [partial(run, name) for name in names]
     profile = value_profile(dict(zip(names, run_together(spark, *runs))))
     return profile.withColumnRenamed("table_name", "job")

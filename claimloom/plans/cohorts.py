@@ -50,10 +50,11 @@ def study_cohort(
     data_dir: str,
     out_dir: str | None = None,
     design: StudyDesign = DEPRESSION_STUDY,
+    study: Study | None = None,
 ) -> DataFrame:
     """Build the analysis-ready cohort with score and outcomes, and store it with its attrition."""
     store = TableStore(spark, out_dir)
-    study = Study(open_staged(spark, data_dir), design, store)
+    study = study or Study(open_staged(spark, data_dir), design, store)
     return store.save_all({"cohort": study.cohort, "attrition": study.attrition})["cohort"]
 
 
@@ -97,19 +98,23 @@ def design_sensitivity(
 
 
 def carrier_definition_comparison(
-    spark: SparkSession, data_dir: str, design: StudyDesign = DEPRESSION_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    design: StudyDesign = DEPRESSION_STUDY,
+    study: Study | None = None,
 ) -> DataFrame:
     """Compare who enters the cohort, and when, with and without physician claims."""
-    study = open_study(spark, data_dir, design)
+    study = study or open_study(spark, data_dir, design)
     carrier = open_diagnoses(spark, data_dir, ["carrier"])
-    carrier_events = codesets.code_events(carrier, design.entry_prefixes)
+    carrier_events = codesets.code_events(carrier, study.design.entry_prefixes)
+    all_events = study.entry_events.unionByName(carrier_events)
+    widened = funnel.eligibility_flags(study.staged.beneficiaries, all_events, study.design)
 
-    def index_dates(events: DataFrame, name: str) -> DataFrame:
-        flags = funnel.eligibility_flags(study.staged.beneficiaries, events, design)
+    def index_dates(flags: DataFrame, name: str) -> DataFrame:
         return funnel.passing_rows(flags).selectExpr("bene_id", f"index_dt as {name}").distinct()
 
-    without = index_dates(study.entry_events, "index_without")
-    with_carrier = index_dates(study.entry_events.unionByName(carrier_events), "index_with")
+    without = index_dates(study.eligibility, "index_without")
+    with_carrier = index_dates(widened, "index_with")
     return without.join(with_carrier, "bene_id", "full").selectExpr(
         "*",
         "case when index_without is null then 'added' when index_with is null then 'dropped'"

@@ -14,6 +14,7 @@ from claimloom.plans.inputs import open_staged, open_study
 from claimloom.sources.csv_files import read_report_csv, write_report_csv
 from claimloom.sources.folder import DataFolder
 from claimloom.sources.store import TableStore
+from claimloom.study import Study
 
 
 class Report(NamedTuple):
@@ -104,8 +105,9 @@ def table_one(
     data_dir: str,
     out_dir: str | None = None,
     design: StudyDesign = DEPRESSION_STUDY,
+    study: Study | None = None,
 ) -> DataFrame:
     """Describe the cohort's baseline and outcomes in 14 lines, and write ``table1.csv``."""
-    cohort = open_study(spark, data_dir, design).counted_cohort
-    lines = summaries.table_one(cohort, design.index_year, "copies")
+    study = study or open_study(spark, data_dir, design)
+    lines = summaries.table_one(study.counted_cohort, study.design.index_year, "copies")
     return TABLE_ONE.write(TableStore(spark, out_dir), lines)

@@ -135,6 +135,15 @@ class Study:
             self.design.followup_days,
         )
 
+    def written(self, store: TableStore) -> Study:
+        """The same study with its ``eligibility`` in a store and its cohort in scratch.
+
+        Several jobs can use it at once, and none of them selects or scores the members again.
+        """
+        study = Study(self.staged, self.design, store)
+        study.counted_cohort = materialize(study.counted_cohort, "counted-cohort")
+        return study
+
     @cached_property
     def _written_entries(self) -> tuple[DataFrame, int]:
         return materialize_measured(funnel.cohort_entries(self.eligibility), "entries")

@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from claimloom.__main__ import main
+from claimloom.design import StudyDesign
 from claimloom.operators.audit import value_profile
 from claimloom.operators.quality import STANDARD_CHECKS
 from claimloom.operators.rules import person_status
 from claimloom.plans import catalog, cohorts, drugs, quality, staging
 from claimloom.plans.inputs import open_staged
 from claimloom.plans.sql import Statements
-from tests.builders import write_csv, write_delivery
+from tests.builders import claim, insured, write_csv, write_delivery, write_folder
 from tests.compare import assert_same, rows, run_sql
 from tests.messy import messy_tables
 
@@ -30,6 +31,7 @@ ANALYSES = [
     "carrier_definition_comparison",
     "multi_study_cohorts",
 ]
+ON_COHORT = ["table_one", "carrier_definition_comparison", "study_cohort"]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,35 @@ def test_analyses_need_no_raw_table(spark, messy_dir, staging_only, tmp_path):
     assert dict(rows(profile, "job", "n_rows")) == {name: len(expected[name]) for name in ANALYSES}
 
 
+def test_analyses_of_one_cohort_select_and_score_it_once(
+    spark, messy_dir, staging_only, scans, tmp_path
+):
+    catalog.run_analyses(spark, ON_COHORT, staging_only, str(tmp_path))
+    # The diagnoses select the members, score them, and select again with the physician claims.
+    assert (scans("stg_claim_dx"), scans("stg_inpatient")) == (3, 1)
+    tables = {f"results/{name}": name for name in ON_COHORT} | {"attrition": "attrition_report"}
+    for table, job in tables.items():
+        expected = run_sql(messy_dir, Statements()[job])
+        assert_same(spark.read.parquet(str(tmp_path / table)), expected)
+    assert {"cohort", "eligibility", "table1.csv"} <= {path.name for path in tmp_path.iterdir()}
+
+
+@pytest.mark.parametrize("code, n_rows", [("428", 4), ("999", 0)], ids=["repeats", "nobody"])
+def test_a_shared_cohort_follows_the_design_like_each_job_alone(spark, tmp_path, code, n_rows):
+    data_dir = write_folder(
+        tmp_path / "data",
+        summaries=[*2 * insured("A"), *insured("B"), *insured(None)],
+        outpatient_claims=[claim("A", 0, "4280"), claim("B", 0, "311"), claim(None, 0, "4280")],
+        carrier_claims=[claim("A", -9, "4280"), claim("B", 0, "4280"), claim("B", None, "4280")],
+    )
+    design, out = StudyDesign(entry_prefixes=(code,)), tmp_path / "out"
+    profile = catalog.run_analyses(spark, ON_COHORT, data_dir, str(out), design=design)
+    assert dict(rows(profile, "job", "n_rows"))["study_cohort"] == n_rows
+    for name in ON_COHORT:
+        alone = catalog.all_jobs()[name](spark, data_dir, design=design)
+        assert_same(spark.read.parquet(str(out / "results" / name)), alone)
+
+
 def test_jobs_about_raw_text_find_the_raw_tables(spark, messy_dir, stored):
     for job in (quality.parse_failure_audit, staging.beneficiary_sample):
         assert_same(job(spark, str(stored)), job(spark, messy_dir))
